@@ -182,24 +182,30 @@ def _merge_labels(points: np.ndarray, labels: np.ndarray, eps: float) -> np.ndar
     """Each point's least label among those linked to it by shared labels and steps within ``eps``.
 
     Each leaf meets the later leaves in range, nearest first. Once the leaf is all of one set, the
-    points of that set are skipped, which in a dense area is nearly all of them.
+    leaves and points of that set are skipped, which in a dense area is nearly all of them.
     """
     names, item = np.unique(labels, return_inverse=True)
     sets = DisjointSets(len(names))
     leaves = split_boxes(points, _LEAF_SIZE).leaves()
     lows, highs = corners(leaves)
+    delegates = item[[leaf.members[0] for leaf in leaves]]
+    is_clique = distances(highs - lows, np.zeros_like(lows[:1]))[:, 0] <= eps
+    for at in np.flatnonzero(is_clique):
+        sets.unite(item[leaves[at].members], np.full(len(leaves[at].members), delegates[at]))
+
     for at, leaf in enumerate(leaves):
         gaps = box_gaps(leaf.low, leaf.high, lows[at:], highs[at:])
         queue, step = at + np.argsort(gaps, kind="stable")[: np.count_nonzero(gaps <= eps)], 1
         while len(queue):
             near = np.concatenate([leaves[other].members for other in queue[:step]])
+            queue, step = queue[step:], min(4 * step, _MAX_LEAVES_PER_STEP)
             own = sets.find(item[leaf.members])
             united = own.min() == own.max()
             if united:
                 near = near[sets.find(item[near]) != own[0]]
+                queue = queue[~is_clique[queue] | (sets.find(delegates[queue]) != own[0])]
             near = near[box_gaps(points[near], points[near], leaf.low, leaf.high) <= eps]
             touches = distances(points[leaf.members], points[near]) <= eps
             member, other = np.nonzero(touches.any(axis=0, keepdims=True) if united else touches)
             sets.unite(own[member], item[near[other]])
-            queue, step = queue[step:], min(4 * step, _MAX_LEAVES_PER_STEP)
     return names[sets.find(item)]

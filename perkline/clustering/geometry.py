@@ -12,10 +12,10 @@ _SAFE_GAP = 1 - 1e-12
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances, one row per point. Differences come first, so near points stay exact."""
-    total = np.zeros((len(points), len(others)))
-    for own, other in zip(points.T, np.ascontiguousarray(others.T), strict=True):
-        gap = own[:, None] - other
-        total += np.square(gap, out=gap)
+    gaps = np.ascontiguousarray(points.T)[:, :, None] - np.ascontiguousarray(others.T)[:, None, :]
+    total, *rest = np.square(gaps, out=gaps)
+    for term in rest:
+        total += term
     return total
 
 

@@ -7,7 +7,7 @@ points that serves every model still moving. Only per-centre sums come back.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -35,7 +35,7 @@ MAX_ITERATIONS = 300
 # Fitting stops once the centres' squared movements in one iteration sum to no more than this.
 TOLERANCE = 1e-4
 
-CORESET_SIZE = 2048
+CORESET_SIZE = 4096
 
 Centres = Sequence[Sequence[float]]
 
@@ -52,6 +52,11 @@ class KMeansFit:
     sizes: np.ndarray
     cost: float
 
+    @property
+    def movement(self) -> float:
+        """The summed squared distance from each centre to the mean of its points."""
+        return float(np.square(self.means - self.centres).sum())
+
     def cluster_rows(self) -> list[tuple]:
         """Each cluster's number, centre and size, and the total cost; nothing without points."""
         clusters = enumerate(zip(self.centres.tolist(), self.sizes, strict=True))
@@ -91,7 +96,23 @@ def refit_without_folds(
         return [fit.means for fit in _lloyd(tally, starts, max_iterations)]
 
 
-def fit_random_starts(
+def fit_each_start(
+    rows: DataFrame,
+    coordinates: Sequence[str],
+    k: int,
+    n_starts: int = N_STARTS,
+    seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
+    key: str = "user_id",
+) -> list[KMeansFit]:
+    """The fit that each of ``n_starts`` random starts leads to."""
+    with _cached(distinct_points(rows, coordinates, key)) as points:
+        tally = _tally_on_spark(points, len(coordinates))
+        starts = _random_starts(points, tally, len(coordinates), [k], n_starts, seed)
+        return _lloyd(tally, starts, max_iterations)
+
+
+def fit_best_start(
     rows: DataFrame,
     coordinates: Sequence[str],
     cluster_counts: Sequence[int],
@@ -99,34 +120,16 @@ def fit_random_starts(
     seed: int = SEED,
     max_iterations: int = MAX_ITERATIONS,
     key: str = "user_id",
-) -> dict[int, list[KMeansFit]]:
-    """For each number of clusters, the fit that each of ``n_starts`` k-means++ starts leads to.
+) -> dict[int, KMeansFit]:
+    """For each number of clusters, the best fit out of ``n_starts`` random starts.
 
-    A start is drawn, and takes its first long steps, on a weighted sample of fixed size. That
-    leaves only the last few iterations to run over all points. Starts that have met by then are
-    carried on as one. Without rows, every centre is at the origin.
+    The starts race over all points, and the race ends when the one in the lead has converged.
     """
-    if n_starts < 1 or min(cluster_counts) < 1:
-        raise ValueError("k-means needs at least one start and one cluster")
     with _cached(distinct_points(rows, coordinates, key)) as points:
         tally = _tally_on_spark(points, len(coordinates))
-        sample, weights = _coreset(points, tally, len(coordinates), seed)
-        starts = {
-            k: [
-                _draw_start(sample, weights, k, np.random.default_rng([seed, k, number]))
-                for number in range(n_starts)
-            ]
-            for k in cluster_counts
-        }
-        distinct = {start.tobytes(): start for group in starts.values() for start in group}
-        fitted = _lloyd(tally, list(distinct.values()), max_iterations)
-    fits = dict(zip(distinct, fitted, strict=True))
-    return {k: [fits[start.tobytes()] for start in group] for k, group in starts.items()}
-
-
-def best_fit(fits: Sequence[KMeansFit]) -> KMeansFit:
-    """The cheapest of the fits that leave the fewest clusters empty; the earliest if tied."""
-    return min(fits, key=lambda fit: (np.count_nonzero(fit.sizes == 0), fit.cost))
+        starts = _random_starts(points, tally, len(coordinates), cluster_counts, n_starts, seed)
+        distinct = list({start.tobytes(): start for start in starts}.values())
+        return _leaders(_lloyd(tally, distinct, max_iterations, race=True))
 
 
 def _checked(start: Centres, coordinates: Sequence[str]) -> np.ndarray:
@@ -144,7 +147,14 @@ def _cached(points: DataFrame) -> Iterator[DataFrame]:
         points.unpersist()
 
 
-def _lloyd(tally: _Tally, starts: Sequence[np.ndarray], max_iterations: int) -> list[KMeansFit]:
+def _lloyd(
+    tally: _Tally,
+    starts: Sequence[np.ndarray],
+    max_iterations: int,
+    tolerance: float = TOLERANCE,
+    race: bool = False,
+) -> list[KMeansFit]:
+    """Iterate each start until it converges or, in a ``race``, until the leader of its size has."""
     if max_iterations < 1:
         raise ValueError("k-means needs at least one iteration")
     moving, fits = dict(enumerate(starts)), {}
@@ -153,16 +163,26 @@ def _lloyd(tally: _Tally, starts: Sequence[np.ndarray], max_iterations: int) ->
             sizes, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
             means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
             fits[number] = KMeansFit(centres, means, sizes.ravel(), float(costs.sum()))
+        leaders = _leaders(fits.values()) if race else {}
+        decided = {k for k, leader in leaders.items() if leader.movement <= tolerance}
         moving = {
             number: fits[number].means
             for number, centres in moving.items()
-            if np.square(fits[number].means - centres).sum() > TOLERANCE
+            if fits[number].movement > tolerance and len(centres) not in decided
         }
         if not moving:
             break
     return list(fits.values())
 
 
+def _leaders(fits: Iterable[KMeansFit]) -> dict[int, KMeansFit]:
+    """For each number of centres, the cheapest of the fits that leave the fewest clusters empty."""
+    leaders = {}
+    for fit in sorted(fits, key=lambda fit: (np.count_nonzero(fit.sizes == 0), fit.cost)):
+        leaders.setdefault(len(fit.centres), fit)
+    return dict(sorted(leaders.items()))
+
+
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     squared = squared_distances(centres, points)
     nearest = squared.argmin(axis=0)
@@ -187,6 +207,29 @@ def _tally_on_spark(points: DataFrame, dimensions: int, hold_out: bool = False)
     return tally
 
 
+def _random_starts(
+    points: DataFrame,
+    tally: _Tally,
+    dimensions: int,
+    cluster_counts: Sequence[int],
+    n_starts: int,
+    seed: int,
+) -> list[np.ndarray]:
+    """``n_starts`` sets of centres for each number of clusters; at the origin if there are no points.
+
+    Each is drawn, and takes its first long steps, on a weighted sample of fixed size. That leaves
+    only the last few iterations to run over all points.
+    """
+    if n_starts < 1 or min(cluster_counts) < 1:
+        raise ValueError("k-means needs at least one start and one cluster")
+    sample, weights = _coreset(points, tally, dimensions, seed)
+    return [
+        _draw_start(sample, weights, k, np.random.default_rng([seed, k, number]))
+        for k in cluster_counts
+        for number in range(n_starts)
+    ]
+
+
 def _coreset(
     points: DataFrame, tally: _Tally, dimensions: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -233,5 +276,5 @@ def _draw_start(
     def tally(models: Mapping[int, np.ndarray]) -> list[np.ndarray]:
         return [_tally(points, weights, centres) for centres in models.values()]
 
-    [fit] = _lloyd(tally, [points[chosen]], MAX_ITERATIONS)
+    [fit] = _lloyd(tally, [points[chosen]], MAX_ITERATIONS, tolerance=0.0)
     return fit.means[np.lexsort(fit.means.T[::-1])]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
+from math import isfinite
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ PLANE = ("pca_x", "pca_y")
 # Loadings whose magnitudes differ by no more than this count as equally large.
 _LOADING_TIE = 1e-9
 
+# An input's typical value is the median of this many rows.
+_TYPICAL_OF = 101
+
 
 @dataclass(frozen=True)
 class Projection:
@@ -131,29 +135,33 @@ def _add(rows: DataFrame, names: Sequence[str], values: Sequence[str]) -> DataFr
 
 
 def _moments(rows: DataFrame, inputs: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Row count, means and population covariances. Those of a constant are exactly 0."""
+    """Row count, means and population covariances.
+
+    Plain sums are several times faster than ``covar_pop``. They are taken around a typical value,
+    so that no precision is lost and a constant has a variance of exactly 0.
+    """
     width = len(inputs)
-    pairs = list(combinations_with_replacement(range(width), 2))
     values = [f"ifnull(double({identifier(name)}), double('nan'))" for name in inputs]
-    [(n_rows, means, varies, upper_triangle)] = (
-        rows.selectExpr(*(f"{value} AS v{at}" for at, value in enumerate(values)))
+    first_rows = rows.selectExpr(*values).head(_TYPICAL_OF)
+    if not first_rows:
+        return 0, np.zeros(width), np.zeros((width, width))
+    typical = np.median(first_rows, axis=0)
+    pairs = list(combinations_with_replacement(range(width), 2))
+    [(n_rows, sums, products)] = (
+        rows.selectExpr(*(f"{values[at]} - {double(typical[at])} AS v{at}" for at in range(width)))
         .selectExpr(
             "count(*)",
-            f"array({', '.join(f'avg(v{at})' for at in range(width))})",
-            f"array({', '.join(f'min(v{at}) < max(v{at})' for at in range(width))})",
-            f"array({', '.join(f'covar_pop(v{a}, v{b})' for a, b in pairs)})",
+            f"array({', '.join(f'sum(v{at})' for at in range(width))})",
+            f"array({', '.join(f'sum(v{a} * v{b})' for a, b in pairs)})",
         )
         .collect()
     )
-    covariances = np.zeros((width, width))
-    if n_rows == 0:
-        return 0, np.zeros(width), covariances
-    for (a, b), covariance in zip(pairs, upper_triangle, strict=True):
-        covariances[a, b] = covariances[b, a] = covariance if varies[a] and varies[b] else 0.0
-    finite = np.isfinite(means) & np.isfinite(np.diag(covariances))
-    if not finite.all():
-        raise ValueError(f"missing or infinite values in {', '.join(np.array(inputs)[~finite])}")
-    return n_rows, np.array(means), covariances
+    if unusable := [name for name, total in zip(inputs, sums, strict=True) if not isfinite(total)]:
+        raise ValueError(f"missing or infinite values in {', '.join(unusable)}")
+    offsets, covariances = np.array(sums) / n_rows, np.zeros((width, width))
+    for (a, b), product in zip(pairs, products, strict=True):
+        covariances[a, b] = covariances[b, a] = product / n_rows - offsets[a] * offsets[b]
+    return n_rows, typical + offsets, covariances
 
 
 def _principal_axes(correlations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

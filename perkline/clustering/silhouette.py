@@ -31,16 +31,22 @@ from perkline.clustering.points import (
     uniform_draw,
 )
 from perkline.clustering.regions import POINTS_PER_REGION, Regions
+from perkline.functions.literals import double, identifier
+from perkline.runtime import collect_if_small
 
 # Stand-ins per axis. Each one more divides the error of a summed distance by at least four.
 EXACT_NODES = 16
-COARSE_NODES = 5
+COARSE_NODES = 4
+
+CELLS_BETWEEN_MEANS = 200
 
 # Beyond this, a grid of stand-ins is no smaller than the groups that it would replace.
 MAX_DIMENSIONS = 3
 
 N_PROBES = 4096
-MAX_PROBED_CLUSTERS = 256
+
+# The estimates hold a few values per cluster in memory.
+MAX_CLUSTERS = 256
 
 _LEAF_SIZE = 256
 _CHUNK = 256
@@ -49,16 +55,80 @@ _CHUNK = 256
 def silhouette(
     rows: DataFrame,
     coordinates: Sequence[str],
-    nodes: int = EXACT_NODES,
     key: str = "user_id",
     region_capacity: int = POINTS_PER_REGION,
 ) -> DataFrame:
     """Per ``cluster_id``: ``n_users``, ``cluster_silhouette`` and the ``overall_silhouette``.
 
     Noise is scored as one more cluster, but the scores are null unless there are two real ones.
-    With ``COARSE_NODES``, every score is within 0.001 of the exact one.
     """
-    dimensions = len(coordinates)
+    points = distinct_points(rows, coordinates, key, apart_by=["cluster_id"])
+    return _score_points(points, len(coordinates), EXACT_NODES, region_capacity)
+
+
+def approx_silhouette(rows: DataFrame, coordinates: Sequence[str], key: str = "user_id") -> DataFrame:
+    """``silhouette`` to within 0.01, at the cost of two aggregations however many rows there are.
+
+    Each cluster's rows are merged into their centroid within each cell of a fine grid. No score's
+    divisor is below half the least distance between two cluster means, so that sets the grid.
+    """
+    axes = axis_names(len(coordinates))
+    located = rows.selectExpr(*as_axes(coordinates), "cluster_id", f"{identifier(key)} AS _key")
+    centroid = [F.expr(f"avg({axis}) AS {axis}") for axis in axes]
+    means = collect_if_small(located.groupBy("cluster_id").agg(*centroid), MAX_CLUSTERS)
+    side = 0.0 if means is None else _least_distance(matrix_of(means, axes)) / CELLS_BETWEEN_MEANS
+    cells = [F.expr(f"rint({axis} / {double(side)})" if side else axis) for axis in axes]
+    points = (
+        located.groupBy("cluster_id", *(cell.alias(f"cell{at}") for at, cell in enumerate(cells)))
+        .agg(*centroid, F.expr("bigint(min(_key)) AS point_id"), F.expr("count(*) AS weight"))
+        .select(*axes, "cluster_id", "point_id", "weight")
+    )
+    return _score_points(points, len(coordinates), COARSE_NODES, POINTS_PER_REGION)
+
+
+def sampled_silhouettes(
+    rows: DataFrame,
+    coordinates: Sequence[str],
+    labellings: Mapping[str, Sequence[int]],
+    n_probes: int = N_PROBES,
+    key: str = "user_id",
+) -> dict[str, float | None]:
+    """Estimate the overall silhouette of several labellings in one pass, in any dimension.
+
+    ``labellings`` maps each label column to the labels that it may hold. A random ``n_probes`` rows
+    are scored exactly against all rows, so the estimate is unbiased, with a standard error of
+    about 0.2 / sqrt(``n_probes``). It is None for a labelling with fewer than two real clusters.
+    """
+    clusters = [(column, label) for column, labels in labellings.items() for label in labels]
+    if len(clusters) > MAX_CLUSTERS:
+        raise ValueError(f"at most {MAX_CLUSTERS} clusters can be probed in one pass")
+    axes = axis_names(len(coordinates))
+    points = rows.selectExpr(*as_axes(coordinates), *labellings, f"{uniform_draw(key, 1)} AS draw")
+    probes = points.orderBy("draw").limit(n_probes).toArrow()
+    # Single precision halves the work, and its error is far below that of sampling.
+    places = matrix_of(probes, axes).astype(np.float32)
+
+    def membership(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return np.column_stack([batch[column].to_numpy() == label for column, label in clusters])
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        others = matrix_of(batch, axes).astype(np.float32)
+        members = membership(batch).astype(np.float32)
+        sums = [_distance_sums(places[part], others, members) for part in _chunks(len(places))]
+        return np.vstack([members.sum(axis=0), *sums])
+
+    totals = sum_over_batches(points.drop("draw"), measure, (len(places) + 1, len(clusters)))
+    sizes, sums, estimates = totals[0], totals[1:], dict.fromkeys(labellings)
+    for name in labellings:
+        used = [at for at, (column, _) in enumerate(clusters) if column == name and sizes[at]]
+        if sum(clusters[at][1] != NOISE for at in used) > 1:
+            own = membership(probes)[:, used].argmax(axis=1)
+            estimates[name] = round(float(_scores(sums[:, used], sizes[used], own).mean()), 4)
+    return estimates
+
+
+def _score_points(points: DataFrame, dimensions: int, nodes: int, region_capacity: int) -> DataFrame:
+    """Each region tells every region how it looks from there; then each scores its own points."""
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"use sampled_silhouettes for more than {MAX_DIMENSIONS} dimensions")
 
@@ -66,7 +136,6 @@ def silhouette(
         """Every region hears from every other; this keeps that no larger than the region."""
         return max(region_capacity, math.isqrt(n_points * nodes**dimensions))
 
-    points = distinct_points(rows, coordinates, key, apart_by=["cluster_id"])
     regions = Regions.cut(points, dimensions, capacity)
     axes, cells = regions.axes, regions.cells
 
@@ -109,43 +178,9 @@ def silhouette(
     )
 
 
-def sampled_silhouettes(
-    rows: DataFrame,
-    coordinates: Sequence[str],
-    labellings: Mapping[str, Sequence[int]],
-    n_probes: int = N_PROBES,
-    key: str = "user_id",
-) -> dict[str, float | None]:
-    """Estimate the overall silhouette of several labellings in one pass, in any dimension.
-
-    ``labellings`` maps each label column to the labels that it may hold. A random ``n_probes`` rows
-    are scored exactly against all rows, so the estimate is unbiased, with a standard error of
-    about 0.2 / sqrt(``n_probes``). It is None for a labelling with fewer than two real clusters.
-    """
-    clusters = [(column, label) for column, labels in labellings.items() for label in labels]
-    if len(clusters) > MAX_PROBED_CLUSTERS:
-        raise ValueError(f"at most {MAX_PROBED_CLUSTERS} clusters can be probed in one pass")
-    axes = axis_names(len(coordinates))
-    points = rows.selectExpr(*as_axes(coordinates), *labellings, f"{uniform_draw(key, 1)} AS draw")
-    probes = points.orderBy("draw").limit(n_probes).toArrow()
-    places = matrix_of(probes, axes)
-
-    def membership(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return np.column_stack([batch[column].to_numpy() == label for column, label in clusters])
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        others, members = matrix_of(batch, axes), membership(batch).astype(float)
-        sums = [_distance_sums(places[part], others, members) for part in _chunks(len(places))]
-        return np.vstack([members.sum(axis=0), *sums])
-
-    totals = sum_over_batches(points.drop("draw"), measure, (len(places) + 1, len(clusters)))
-    sizes, sums, estimates = totals[0], totals[1:], dict.fromkeys(labellings)
-    for name in labellings:
-        used = [at for at, (column, _) in enumerate(clusters) if column == name and sizes[at]]
-        if sum(clusters[at][1] != NOISE for at in used) > 1:
-            own = membership(probes)[:, used].argmax(axis=1)
-            estimates[name] = float(_scores(sums[:, used], sizes[used], own).mean())
-    return estimates
+def _least_distance(points: np.ndarray) -> float:
+    between = distances(points, points)[np.triu_indices(len(points), 1)]
+    return float(between.min()) if len(between) else 0.0
 
 
 def _chunks(length: int) -> Iterator[slice]:

@@ -80,9 +80,11 @@ def fare_fanout(sessions: DataFrame, flights: DataFrame, rule: CohortRule = CAMP
     )
     cancelled = sessions.where("boolean(cancellation)").selectExpr("trip_id", "1L AS n_cancelled")
     trips = add_up([booked, cancelled], ["trip_id"]).where("n_rows > 0")
-    visits = trip_visits(sessions, rule).groupBy("user_id", "trip_id").count()
+    visits = trip_visits(sessions, rule).select("user_id", "trip_id")
     per_user = (
         lookup_join(visits, trips, "trip_id")
+        .groupBy("user_id", *trips.columns)
+        .count()
         .selectExpr("*", "try_divide(fare_sum, n_fares) AS trip_fare", "n_cancelled IS NULL AS kept")
         .groupBy("user_id")
         .agg(

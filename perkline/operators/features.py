@@ -101,26 +101,28 @@ def trip_totals(flights: DataFrame | None, hotels: DataFrame | None) -> DataFram
     return add_up(parts, ["trip_id"]).where("trip_id IS NOT NULL") if parts else None
 
 
-def session_terms(sessions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """What each session itself adds to the totals."""
+def session_totals(sessions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Totals of the sessions' own clicks and flags. Works on a batch or on a stream."""
     counts = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in _SESSION_COUNTS.items()]
-    return sessions.selectExpr(*keys, *counts, *_mean_terms(_SESSION_MEANS))
+    return add_up([sessions.selectExpr(*keys, *counts, *_mean_terms(_SESSION_MEANS))], keys)
 
 
-def booking_terms(
+def booking_totals(
     sessions: DataFrame, trips: DataFrame, keys: Sequence[str] = ("user_id",)
 ) -> DataFrame:
-    """What each session's trip adds to the totals, given the ``trip_totals``."""
+    """Totals of the sessions' bookings, given the ``trip_totals``."""
     visits = sessions.select(*keys, "trip_id").where("trip_id IS NOT NULL")
-    return lookup_join(visits, trips, "trip_id").drop("trip_id")
+    return add_up([lookup_join(visits, trips, "trip_id").drop("trip_id")], keys)
 
 
 def user_totals(
     sessions: DataFrame, trips: DataFrame | None, keys: Sequence[str] = ("user_id",)
 ) -> DataFrame:
     """Totals over all the given sessions, and over their bookings if there are ``trip_totals``."""
-    bookings = [] if trips is None else [booking_terms(sessions, trips, keys)]
-    return add_up([session_terms(sessions, keys), *bookings], keys)
+    own = session_totals(sessions, keys)
+    if trips is None:
+        return own
+    return own.join(booking_totals(sessions, trips, keys), list(keys), "left")
 
 
 def user_metrics(totals: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:

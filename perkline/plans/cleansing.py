@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from perkline.operators.audits import row_counts
 from perkline.operators.cleaning import clean_stays
 from perkline.operators.cohort import CAMPAIGN, CohortRule, cohort_sessions, sessions_in_period
@@ -27,7 +29,7 @@ def write_silver(source: TravelTables, silver: SilverLayer, rule: CohortRule = C
     others = source.present()
     sessions = silver.write_table("sessions", cohort_sessions(others.pop("sessions"), rule))
 
-    def write_matching(name: str):
+    def write_matching(name: str) -> DataFrame:
         return silver.write_table(name, keep_matching(others[name], sessions, ID_COLUMNS[name][0]))
 
     stored = TravelTables(sessions=sessions, **in_parallel(silver.spark, write_matching, others))

@@ -5,17 +5,20 @@ The output root gets three folders: ``silver``, ``gold`` and ``reports``.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.operators.extraction import SIGN_UPS_2022, SignUpWindow, extract_tables
 from perkline.operators.features import build_features
-from perkline.plans.cleansing import ensure_silver
+from perkline.plans.cleansing import build_silver, ensure_silver
+from perkline.plans.refresh import refresh_gold
 from perkline.plans.reporting import GoldReports, report_gold
 from perkline.plans.segmentation import (
     THREE_SEGMENTS,
+    Segmentation,
     SegmentationSettings,
     SegmentationSummary,
     segment,
@@ -45,10 +48,11 @@ class Pipeline:
     output_root: str
     rule: CohortRule = CAMPAIGN
     settings: SegmentationSettings = THREE_SEGMENTS
+    multiline: bool = False
 
     @property
     def bronze(self) -> BronzeLayer:
-        return BronzeLayer(self.spark, self.bronze_root)
+        return BronzeLayer(self.spark, self.bronze_root, self.multiline)
 
     @property
     def silver(self) -> SilverLayer:
@@ -63,7 +67,7 @@ class Pipeline:
         return self.bronze.add(extract_tables(source, window).present())
 
     def run(self, rebuild_silver: bool = False) -> PipelineResult:
-        """Go from bronze to gold and its reports. If loading or cleaning fails, gold is untouched."""
+        """Go from bronze to gold and reports. If loading or cleaning fails, gold is untouched."""
         summary = self._write_gold(rebuild_silver).summarize()
         folder = f"{self.output_root}/reports"
         Journal(self.spark, f"{folder}/summary").append(asdict(summary))
@@ -76,7 +80,16 @@ class Pipeline:
         self._write_gold(rebuild_silver=False)
         return self.gold.read()
 
-    def _write_gold(self, rebuild_silver: bool):
+    def refresh(self, since: datetime) -> DataFrame:
+        """Rebuild silver, and rescore the users active from ``since`` on with the saved model."""
+        tables = build_silver(self.bronze, self.silver, self.rule)
+        return refresh_gold(self.gold, tables, since, self.rule)
+
+    def from_saved_centres(self) -> Pipeline:
+        """This pipeline, starting k-means where the last run ended so that numbers keep their meaning."""
+        return replace(self, settings=replace(self.settings, start_centres=self.gold.model().centres))
+
+    def _write_gold(self, rebuild_silver: bool) -> Segmentation:
         tables, _ = ensure_silver(self.bronze, self.silver, self.rule, rebuild_silver)
         features = build_features(tables, self.rule)
         fit = segment(features.rows, self.settings)

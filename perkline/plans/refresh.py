@@ -1,4 +1,4 @@
-"""Bringing gold up to date between fits, with the model that was saved with it."""
+"""Revising saved gold between fits: adding perks, and rescoring users with the saved model."""
 
 from __future__ import annotations
 
@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 from perkline.operators.cohort import CAMPAIGN, CohortRule, sessions_in_period
 from perkline.operators.features import uncapped_features
 from perkline.operators.joins import keep_matching, lookup_join, summary_join
+from perkline.operators.perks import recommend_perks
 from perkline.runtime import materialize
 from perkline.schemas import TravelTables
 from perkline.sources.gold import GoldLayer
 
 
+def publish_perks(gold: GoldLayer) -> DataFrame:
+    """Add each user's recommended perk to saved gold, and return the new gold."""
+    return gold.revise(recommend_perks(gold.read_for_revision()))
+
+
 def refresh_gold(
     gold: GoldLayer, tables: TravelTables, since: datetime, rule: CohortRule = CAMPAIGN
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from perkline.clustering import kmeans
 from perkline.clustering.dbscan import EPS, MIN_SAMPLES, NOISE, dbscan
 from perkline.clustering.model import SegmentModel, segment_columns
 from perkline.clustering.projection import MODEL_INPUTS, Projection
-from perkline.clustering.silhouette import MAX_PROBED_CLUSTERS, sampled_silhouettes
+from perkline.clustering.silhouette import MAX_CLUSTERS, sampled_silhouettes
 from perkline.operators.profiles import cluster_count
 from perkline.operators.quantiles import Bounds
 from perkline.runtime import materialize
@@ -62,8 +62,7 @@ class SegmentationSummary:
     n_users: int
     n_clusters: int
     explained_variance: float | None
-    silhouette: float | None
-    silhouette_is_estimate: bool
+    estimated_silhouette: float | None
 
 
 @dataclass(frozen=True)
@@ -98,7 +97,7 @@ class Segmentation:
         projection, n_clusters = self.projection, self.count_clusters()
         labels = range(NOISE, n_clusters) if self.centres is None else range(len(self.centres))
         score = None
-        if n_clusters > 1 and len(labels) <= MAX_PROBED_CLUSTERS:
+        if n_clusters > 1 and len(labels) <= MAX_CLUSTERS:
             [score] = sampled_silhouettes(
                 self.points, projection.coordinates, {"cluster_id": labels}, SUMMARY_PROBES
             ).values()
@@ -106,8 +105,7 @@ class Segmentation:
             n_users=projection.n_rows,
             n_clusters=n_clusters,
             explained_variance=projection.explained_variance if projection.n_components else None,
-            silhouette=score,
-            silhouette_is_estimate=projection.n_rows > SUMMARY_PROBES,
+            estimated_silhouette=score,
         )
         logger.info("%s", summary)
         return summary
@@ -132,7 +130,6 @@ def fit_centres(
     k, iterations = settings.n_clusters, settings.max_iterations
     if settings.start_centres is not None:
         return kmeans.refit_centres(placed, coordinates, settings.start_centres, iterations).tolist()
-    fits = kmeans.fit_random_starts(
-        placed, coordinates, [k], settings.n_starts, settings.seed, iterations
-    )
-    return kmeans.best_fit(fits[k]).means.tolist()
+    n_starts, seed = settings.n_starts, settings.seed
+    fits = kmeans.fit_best_start(placed, coordinates, [k], n_starts, seed, iterations)
+    return fits[k].means.tolist()

@@ -6,7 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from perkline.clustering.kmeans import N_STARTS, SEED, assign_clusters, best_fit, fit_random_starts
+from perkline.clustering.kmeans import (
+    N_STARTS,
+    SEED,
+    assign_clusters,
+    fit_best_start,
+    fit_each_start,
+)
 from perkline.clustering.points import uniform_draw
 from perkline.clustering.projection import PLANE
 from perkline.clustering.silhouette import sampled_silhouettes
@@ -21,7 +27,7 @@ def compare_starts(
     placed: DataFrame, k: int = 3, n_starts: int = N_STARTS, seed: int = SEED
 ) -> DataFrame:
     """The clusters that each random start ends with; ``is_best`` marks the cheapest start."""
-    fits = fit_random_starts(placed, PLANE, [k], n_starts, seed)[k]
+    fits = fit_each_start(placed, PLANE, k, n_starts, seed)
     cheapest = min(range(n_starts), key=lambda start: fits[start].cost)
     rows = [
         (start + 1, *cluster, start == cheapest)
@@ -35,8 +41,7 @@ def compare_cluster_counts(
     placed: DataFrame, cluster_counts: Sequence[int] = range(2, 9), seed: int = SEED
 ) -> DataFrame:
     """The best clusters for each k, with an estimated silhouette; ``is_chosen`` marks the highest."""
-    starts = fit_random_starts(placed, PLANE, cluster_counts, seed=seed)
-    fits = {k: best_fit(starts[k]) for k in sorted(starts)}
+    fits = fit_best_start(placed, PLANE, cluster_counts, seed=seed)
     labels = [f"{nearest_centre(PLANE, fit.centres)} AS k{k}" for k, fit in fits.items()]
     estimates = sampled_silhouettes(
         placed.selectExpr("*", *labels), PLANE, {f"k{k}": range(k) for k in fits}
@@ -56,5 +61,5 @@ def segment_from_sample(
     # The fit draws its own sample with ``seed``, and the two draws must be independent.
     drawn = f"{uniform_draw('user_id', seed + 1)} <= {double(chance)} AS in_sample"
     marked = placed.selectExpr("*", drawn)
-    fits = fit_random_starts(marked.where("in_sample"), PLANE, [k], seed=seed)
-    return assign_clusters(marked, PLANE, best_fit(fits[k]).means)
+    fits = fit_best_start(marked.where("in_sample"), PLANE, [k], seed=seed)
+    return assign_clusters(marked, PLANE, fits[k].means)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkline.clustering.projection import MODEL_INPUTS
 from perkline.functions.literals import wall_clock
 from perkline.operators import cleaning, features, quantiles
-from perkline.operators.cohort import cohort_visits, user_sessions
+from perkline.operators.cohort import engaged_ids, user_sessions
 from perkline.operators.quantiles import LOWER_CAP, UPPER_CAP
 from perkline.plans.backfill import backfill_features
 from perkline.plans.incremental import IncrementalFeatures
@@ -29,7 +29,7 @@ def user_base(spark: SparkSession, sf_dir: str) -> DataFrame:
 def session_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clicks, discounts, bookings and cancellations of every user with a campaign session."""
     sessions = user_sessions(read_table(spark, sf_dir, "sessions"))
-    return features.user_metrics(features.user_totals(sessions, trips=None))
+    return features.user_metrics(features.session_totals(sessions))
 
 
 def cancellation_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,5 +134,5 @@ def winsorize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _booking_metrics(sessions: DataFrame, trips: DataFrame) -> DataFrame:
-    terms = features.booking_terms(cohort_visits(sessions), trips)
-    return features.user_metrics(features.add_up([terms]))
+    totals = features.booking_totals(user_sessions(sessions), trips)
+    return features.user_metrics(totals.join(engaged_ids(sessions), "user_id"))

@@ -150,8 +150,8 @@ def silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same to about three decimals, for a fraction of the work."""
-    return silhouettes.silhouette(standing_segments(spark, sf_dir), PLANE, silhouettes.COARSE_NODES)
+    """The same to within 0.01, for a fraction of the work."""
+    return silhouettes.approx_silhouette(standing_segments(spark, sf_dir), PLANE)
 
 
 def segment_stability(spark: SparkSession, sf_dir: str) -> DataFrame:

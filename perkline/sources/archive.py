@@ -21,7 +21,8 @@ from perkline.sources.exports import exports_of
 from perkline.sources.records import layout, type_records
 from perkline.sources.tables import read_raw_table
 
-PIECE_BYTES = 128 * 2**20
+# Pieces are sized to give every core one, within these limits.
+MIN_PIECE_BYTES, MAX_PIECE_BYTES = 4 * 2**20, 128 * 2**20
 
 
 @dataclass(frozen=True, order=True)
@@ -81,14 +82,14 @@ class ExportArchive:
         column_types = COLUMN_TYPES[table]
         return type_records(self.laid_out_lines(column_types), column_types, required)
 
-    def land(self, bronze_folder: str, piece_bytes: int = PIECE_BYTES) -> None:
+    def land(self, bronze_folder: str, max_piece_bytes: int = MAX_PIECE_BYTES) -> None:
         """Put each export into the bronze folder, unless it is there already.
 
         An export becomes a folder of headered pieces. All are written in one pass, and each gets
         its name only once it is complete.
         """
         spark = self.lines.sparkSession
-        landed = set(files.visible_names(spark, bronze_folder))
+        landed = set(files.list_names(spark, bronze_folder))
         due = self.only(set(self.file_names) - landed)
         for name in due.file_names:
             if "/" in name or not name.strip("."):
@@ -96,14 +97,17 @@ class ExportArchive:
         if not due.exports:
             return
         draft = f"{bronze_folder}/_landing-{uuid.uuid4().hex}"
-        due._headered_pieces(piece_bytes).write.partitionBy("export").text(draft, lineSep="\r\n")
+        pieces = due._headered_pieces(max_piece_bytes)
+        pieces.write.partitionBy("export").option("maxRecordsPerFile", 0).text(draft, lineSep="\r\n")
         for number, name in enumerate(due.file_names):
             files.publish(spark, f"{draft}/export={number}", f"{bronze_folder}/{name}")
 
-    def _headered_pieces(self, piece_bytes: int) -> DataFrame:
+    def _headered_pieces(self, max_piece_bytes: int) -> DataFrame:
         """``export`` number and ``line_text``, with one piece per partition and its header first."""
         spark, lines = self.lines.sparkSession, self.own_lines()
         sizes = dict(lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text"))).collect())
+        per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+        piece_bytes = min(max(per_core, MIN_PIECE_BYTES), max_piece_bytes)
         shares, headers = [], []
         for number, export in enumerate(self.exports):
             first = len(headers)

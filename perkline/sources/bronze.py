@@ -21,7 +21,14 @@ from perkline.functions.literals import identifier
 from perkline.runtime import in_parallel
 from perkline.schemas import COLUMN_TYPES, REQUIRED_TABLES, TABLE_NAMES, TravelTables
 from perkline.sources import files
-from perkline.sources.exports import EXPORT_SUFFIX, latest_export, read_csv, write_csv
+from perkline.sources.exports import (
+    EXPORT_SUFFIX,
+    latest_export,
+    read_csv,
+    read_lines,
+    read_multiline_records,
+    write_csv,
+)
 from perkline.sources.records import (
     LANE_BY_VERDICT,
     MALFORMED,
@@ -99,14 +106,19 @@ class BronzeLoad:
 
 @dataclass(frozen=True)
 class BronzeLayer:
-    """The exports in ``folder``."""
+    """The exports in ``folder``.
+
+    Set ``multiline`` if other systems put their own line end inside quoted values. Each piece is
+    then read by a single task, and broken quoting is repaired rather than quarantined.
+    """
 
     spark: SparkSession
     folder: str
+    multiline: bool = False
 
     def latest(self) -> dict[str, str]:
         """The name of the latest export of each table that has one."""
-        names = list(files.visible_names(self.spark, self.folder))
+        names = list(files.list_names(self.spark, self.folder))
         return {table: name for table in TABLE_NAMES if (name := latest_export(table, names))}
 
     def add(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -146,7 +158,7 @@ class BronzeLayer:
         types, path = COLUMN_TYPES[table], self._path(file_name)
         names = header_names(self._first_line(self._leading_pieces(path))[0])
         schema = ", ".join(f"{identifier(name)} {types.get(name, 'string')}" for name in names)
-        return read_csv(self.spark, files.literal_path(path), schema).selectExpr(
+        return read_csv(self.spark, path, schema).selectExpr(
             *(name if name in names else f"CAST(NULL AS {types[name]}) AS {name}" for name in types)
         )
 
@@ -171,17 +183,17 @@ class BronzeLayer:
     def _judge_lines(self, table: str, path: str, target: str) -> SortedRecords:
         types, pieces = COLUMN_TYPES[table], self._leading_pieces(path)
         header, line_end = self._first_line(pieces)
-        lines = self.spark.read.text(files.literal_path(path), lineSep=line_end).select(
-            F.expr("_metadata.file_name AS piece"),
-            F.expr("value AS line_text"),
-            (F.col("value") == header).alias("is_header"),
-        )
-        records = type_records(with_layout(lines, header, types), types).withColumn(
+        if self.multiline:
+            lines = read_multiline_records(self.spark, path, line_end, len(header_names(header)))
+        else:
+            lines = read_lines(self.spark, path, line_end)
+        marked = lines.withColumn("is_header", F.col("line_text") == header)
+        records = type_records(with_layout(marked, header, types), types).withColumn(
             "reason", F.expr(f"if(is_header, '{UNREADABLE}', reason)")
         )
         lane = f"if(is_header, '{_HEADER_LANE}', {LANE_BY_VERDICT})"
         stored = sort_records(records, types, target, lane).stored
-        if len(pieces) > 1:
+        if len(pieces) > 1 and not self.multiline:
             headed = stored.groupBy("piece").agg(F.expr("bool_or(is_header) AS headed"))
             if odd := headed.where("NOT headed").first():
                 raise ValueError(f"{odd.piece} lacks the header of the other pieces of {path}")
@@ -191,7 +203,8 @@ class BronzeLayer:
         """Up to two files of an export: enough to read its header and to tell if there are more."""
         if not files.is_folder(self.spark, path):
             return [path]
-        pieces = (f"{path}/{name}" for name in files.visible_names(self.spark, path))
+        names = files.list_names(self.spark, path)
+        pieces = (f"{path}/{name}" for name in names if not name.startswith(("_", ".")))
         filled = (piece for piece in pieces if files.read_bytes(self.spark, piece, 1))
         return list(itertools.islice(filled, 2))
 

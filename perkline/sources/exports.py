@@ -1,4 +1,4 @@
-"""CSV exports: how they are named, and the dialect in which this library writes them."""
+"""CSV exports: how they are named, read, and written by this library."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.sources.files import literal_path
+
 EXPORT_SUFFIX = ".csv"
 
 # A piece with line breaks inside values can be read by only one task, so pieces are kept small.
@@ -15,6 +17,7 @@ ROWS_PER_PIECE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,7 +29,7 @@ _READING = {
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
-    "nullValue": "￿null￿",
+    "nullValue": "\uffffnull\uffff",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
 }
@@ -52,4 +55,27 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. ``schema`` is in the header's order; any damage is an error."""
-    return spark.read.options(**_DIALECT, **_READING).csv(path, schema=schema)
+    return spark.read.options(**_DIALECT, **_READING).csv(literal_path(path), schema=schema)
+
+
+def read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """The ``line_text`` and the ``piece`` of every line of an export, headers included."""
+    lines = spark.read.text(literal_path(path), lineSep=line_end)
+    return lines.selectExpr("_metadata.file_name AS piece", "value AS line_text")
+
+
+def read_multiline_records(spark: SparkSession, path: str, line_end: str, width: int) -> DataFrame:
+    """Like ``read_lines``, but for the records below the headers, each of which may span lines."""
+    fields = [f"field_{at}" for at in range(width)]
+    records = spark.read.csv(
+        literal_path(path),
+        schema=", ".join(f"{name} string" for name in [*fields, "misfit"]),
+        header=True,
+        multiLine=True,
+        escape='"',
+        lineSep=line_end,
+        columnNameOfCorruptRecord="misfit",
+    )
+    quoted = [f"""concat('"', replace(ifnull({name}, ''), '"', '""'), '"')""" for name in fields]
+    text = f"coalesce(misfit, concat_ws(',', {', '.join(quoted)})) AS line_text"
+    return records.selectExpr("_metadata.file_name AS piece", text)

@@ -27,13 +27,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(target).isDirectory()
 
 
-def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Names in a folder, without those that Spark treats as hidden. An absent folder has none."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder. An absent folder has none."""
     system, target = _resolve(spark, folder)
     for status in system.listStatus(target) if system.exists(target) else ():
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name
+        yield status.getPath().getName()
 
 
 def literal_path(path: str) -> str:

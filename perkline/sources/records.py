@@ -42,19 +42,20 @@ def with_layout(lines: DataFrame, header_line: str, columns: Iterable[str]) -> D
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add each non-empty line's ``cells``, and whether it is ``well_formed``."""
+    """Add whether each non-empty line is ``well_formed``, and its ``cells`` if it is."""
     filled = lines.where("line_text != ''")
     split = _evaluated_once(filled.selectExpr("*", f"{split_record('line_text')} AS cells"))
-    return split.selectExpr("*", "array_size(cells) <=> n_fields AS well_formed")
+    judged = split.selectExpr("*", "array_size(cells) <=> n_fields AS well_formed")
+    return judged.selectExpr(*lines.columns, "well_formed", "if(well_formed, cells, NULL) AS cells")
 
 
 def bind_cells(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace the layout by ``well_formed`` and a ``<column>_text`` each, null if missing."""
     texts = [
-        f"if(well_formed, {unless_missing(f'get(cells, positions[{at}])')}, NULL) AS {column}_text"
+        f"{unless_missing(f'get(cells, positions[{at}])')} AS {column}_text"
         for at, column in enumerate(columns)
     ]
-    return split_lines(lines).selectExpr(*_carried(lines), "well_formed", *texts)
+    return _evaluated_once(split_lines(lines).selectExpr(*_carried(lines), "well_formed", *texts))
 
 
 def type_records(
@@ -77,15 +78,15 @@ def type_records(
     )
     absent = _names_where({name: f"well_formed AND {name} IS NULL" for name in required})
     reason = f"""CASE WHEN NOT well_formed THEN '{MALFORMED}'
-        WHEN unreadable IS NOT NULL THEN '{UNREADABLE}'
-        WHEN absent IS NOT NULL THEN '{MISSING_ID}'
+        WHEN _unreadable IS NOT NULL THEN '{UNREADABLE}'
+        WHEN _absent IS NOT NULL THEN '{MISSING_ID}'
     END"""
     kept = [*_carried(lines), *column_types]
     return _evaluated_once(
         bind_cells(lines, column_types)
         .selectExpr("*", *values)
-        .selectExpr("*", f"{unreadable} AS unreadable", f"{absent} AS absent")
-        .selectExpr(*kept, f"{reason} AS reason", "coalesce(unreadable, absent) AS bad_columns")
+        .selectExpr("*", f"{unreadable} AS _unreadable", f"{absent} AS _absent")
+        .selectExpr(*kept, f"{reason} AS reason", "coalesce(_unreadable, _absent) AS bad_columns")
     )
 
 
@@ -142,6 +143,7 @@ def _evaluated_once(frame: DataFrame) -> DataFrame:
     """Pass rows through a generator, below which the planner pushes no filter.
 
     A filter pushed through a projection gets its own copy of every expression it uses, so one on
-    ``reason`` would split and parse each line dozens of times.
+    ``reason`` would split and parse each line dozens of times. The generator also starts a new
+    generated method, and the JVM compiles only methods below a certain size.
     """
     return frame.selectExpr("inline(array(struct(*)))")

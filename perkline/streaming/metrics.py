@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from perkline.clustering.model import SegmentModel
 from perkline.operators.cohort import CAMPAIGN, CohortRule, user_sessions
 from perkline.operators.engagement import daily_activity
-from perkline.operators.features import add_up, booking_terms, trip_totals, user_metrics, user_totals
+from perkline.operators.features import booking_totals, session_totals, trip_totals, user_metrics
 from perkline.plans.incremental import IncrementalFeatures, RunningTotals
 from perkline.runtime import materialize
 from perkline.schemas import TravelTables, ddl
@@ -17,7 +19,7 @@ from perkline.streaming.runner import for_each_batch
 
 def track_session_metrics(sessions: DataFrame, folder: str, rule: CohortRule = CAMPAIGN) -> DataFrame:
     """Every user's click, discount, booking and cancellation metrics, engaged or not."""
-    metrics = user_metrics(user_totals(user_sessions(sessions, rule), trips=None))
+    metrics = user_metrics(session_totals(user_sessions(sessions, rule)))
     return _upsert_updates(metrics, folder, "user_id")
 
 
@@ -33,11 +35,7 @@ def track_hotel_metrics(
 
     Batches are joined to the stays as ordinary frames, where a heavy trip can be split.
     """
-    trips = materialize(trip_totals(None, hotels))
-
-    def totals_of(rows: DataFrame) -> DataFrame:
-        return add_up([booking_terms(rows, trips)])
-
+    totals_of = partial(booking_totals, trips=materialize(trip_totals(None, hotels)))
     totals = RunningTotals.open(sessions.sparkSession, f"{folder}/totals", totals_of)
     visits = user_sessions(sessions, rule).where("trip_id IS NOT NULL").select("user_id", "trip_id")
     for_each_batch(visits, folder, totals.add)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from perkline.runtime import fresh_folder
+from perkline.runtime import fresh_folder, is_local
 from perkline.schemas import COLUMN_TYPES, ddl
 from perkline.sources.tables import read_raw_table, table_path
 
@@ -19,6 +19,7 @@ STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -70,9 +71,13 @@ def for_each_batch(
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the defaults for as long as it takes a starting query to copy the session's settings."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

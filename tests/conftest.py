@@ -3,11 +3,18 @@
 import os
 
 import pytest
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.odd_site import odd_site
 from tests.support import archive_records, write_tables
 
+# Every example runs Spark jobs, so there are few of them and failures are not shrunk.
+settings.register_profile(
+    "spark", max_examples=15, deadline=None, derandomize=True, phases=[Phase.generate]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,8 +1,11 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from perkline.schemas import COLUMN_TYPES, ddl
+from perkline.sources.files import Journal
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -91,13 +95,34 @@ def assert_matches_frame(actual, expected, tolerance=1e-9):
     assert_same_rows(actual, wanted, tolerance)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at_journal_entry(number, after=False):
+    """Stop at the given journal entry from now: just before it is made, or just ``after``."""
+    append, entries = Journal.append, itertools.count(1)
+
+    def append_or_stop(journal, entry):
+        due = next(entries) == number
+        if after or not due:
+            append(journal, entry)
+        if due:
+            raise Stopped
+
+    with mock.patch.object(Journal, "append", append_or_stop):
+        yield
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _order(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{round(value, 6) + 0.0:.9g}" for value in row if isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [f"{round(value, 6) + 0.0:.9g}" for value in floats], floats
 
 
 def _close(a, b, tolerance):
