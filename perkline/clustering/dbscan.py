@@ -29,10 +29,10 @@ from perkline.clustering.regions import POINTS_PER_REGION, Regions
 from perkline.functions.literals import double
 from perkline.operators.joins import lookup_join
 from perkline.runtime import in_parallel, materialize
+from perkline.schemas import NOISE
 
 EPS = 0.5
 MIN_SAMPLES = 5
-NOISE = -1
 
 # Where regions are much smaller than the radius, a point has very many to visit. So with more
 # regions than this, a thinned set of scouts goes first and leaves few labels that still differ.

@@ -27,6 +27,7 @@ from perkline.clustering.points import (
 )
 from perkline.functions.literals import double
 from perkline.functions.numbers import nearest_centre, squared_distance
+from perkline.runtime import materialize
 
 N_STARTS = 10
 SEED = 42
@@ -106,7 +107,7 @@ def fit_each_start(
     key: str = "user_id",
 ) -> list[KMeansFit]:
     """The fit that each of ``n_starts`` random starts leads to."""
-    with _cached(distinct_points(rows, coordinates, key)) as points:
+    with _cached(materialize(distinct_points(rows, coordinates, key))) as points:
         tally = _tally_on_spark(points, len(coordinates))
         starts = _random_starts(points, tally, len(coordinates), [k], n_starts, seed)
         return _lloyd(tally, starts, max_iterations)
@@ -125,7 +126,7 @@ def fit_best_start(
 
     The starts race over all points, and the race ends when the one in the lead has converged.
     """
-    with _cached(distinct_points(rows, coordinates, key)) as points:
+    with _cached(materialize(distinct_points(rows, coordinates, key))) as points:
         tally = _tally_on_spark(points, len(coordinates))
         starts = _random_starts(points, tally, len(coordinates), cluster_counts, n_starts, seed)
         distinct = list({start.tobytes(): start for start in starts}.values())

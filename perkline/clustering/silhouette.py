@@ -20,7 +20,6 @@ from numpy.polynomial.chebyshev import chebpts1, chebvander
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.clustering.dbscan import NOISE
 from perkline.clustering.geometry import Box, box_gaps, distances, split_boxes
 from perkline.clustering.points import (
     as_axes,
@@ -33,6 +32,7 @@ from perkline.clustering.points import (
 from perkline.clustering.regions import POINTS_PER_REGION, Regions
 from perkline.functions.literals import double, identifier
 from perkline.runtime import collect_if_small
+from perkline.schemas import NOISE
 
 # Stand-ins per axis. Each one more divides the error of a summed distance by at least four.
 EXACT_NODES = 16

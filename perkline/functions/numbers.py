@@ -38,9 +38,13 @@ def _distances(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> st
 
 
 def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    """Position of the nearest of ``centres``, from 0. Ties go to the lowest."""
+    """Position of the nearest of ``centres``, from 0. Ties go to the lowest.
+
+    A point with a null coordinate gets -1. The result being non-nullable keeps a join on it from
+    pushing a null check, and with it a second copy of the whole model, down to the scan.
+    """
     distances = _distances(columns, centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    return f"int(ifnull(array_position({distances}, array_min({distances})), 0) - 1)"
 
 
 def centre_distance(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> str:

@@ -87,20 +87,18 @@ def trip_visits(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> DataFrame:
     return user_sessions(sessions, rule).where("trip_id IS NOT NULL").select(*VISIT_COLUMNS)
 
 
-def cohort_visits(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> DataFrame:
-    """The ``trip_visits`` of the cohort."""
-    return keep_matching(trip_visits(sessions, rule), engaged_ids(sessions, rule), "user_id")
-
-
 def cohort_bookings(
     bookings: DataFrame, sessions: DataFrame, rule: CohortRule = CAMPAIGN
 ) -> DataFrame:
     """Flights or stays of the trips in the cohort's sessions. Many sessions don't multiply them."""
-    return keep_matching(bookings, cohort_visits(sessions, rule), "trip_id")
+    links = trip_visits(sessions, rule).select("user_id", "trip_id")
+    cohort_links = keep_matching(links, engaged_ids(sessions, rule), "user_id")
+    return keep_matching(bookings, cohort_links, "trip_id")
 
 
 def attribute_bookings(
     bookings: DataFrame, sessions: DataFrame, rule: CohortRule = CAMPAIGN
 ) -> DataFrame:
     """One row for each cohort session and each flight or stay of its trip."""
-    return pair_join(materialize(cohort_visits(sessions, rule)), bookings, "trip_id")
+    visits = keep_matching(trip_visits(sessions, rule), engaged_ids(sessions, rule), "user_id")
+    return pair_join(materialize(visits), bookings, "trip_id")

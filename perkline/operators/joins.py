@@ -20,6 +20,9 @@ from perkline.runtime import SMALL_TABLE_ROWS, collect_if_small, shuffle_width
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 
+# Slices are hashed to partitions, so they must be much smaller than one to fill them evenly.
+SLICES_PER_PARTITION = 16
+
 Keys = str | Sequence[str]
 
 
@@ -31,7 +34,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner"
     heavy = _heavy_keys(rows, keys)
     if heavy is None:
         return rows.join(lookup, keys, how)
-    dealt = _deal(rows, heavy, keys, "_slice", spread_by=[])
+    dealt = _deal(rows, heavy, keys, "_slice")
     copied = _copy(lookup, heavy, keys, "_slice")
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
@@ -50,11 +53,11 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     heavy_left, heavy_right = _heavy_keys(left, keys), _heavy_keys(right, keys)
     slices = []
     if heavy_left is not None:
-        left = _deal(left, heavy_left, keys, "_left_slice", spread_by=left.columns)
+        left = _deal(left, heavy_left, keys, "_left_slice")
         right = _copy(right, heavy_left, keys, "_left_slice")
         slices.append("_left_slice")
     if heavy_right is not None:
-        right = _deal(right, heavy_right, keys, "_right_slice", spread_by=right.columns)
+        right = _deal(right, heavy_right, keys, "_right_slice")
         left = _copy(left, heavy_right, keys, "_right_slice")
         slices.append("_right_slice")
     return left.join(right, [*keys, *slices]).drop(*slices)
@@ -95,36 +98,36 @@ def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
     There can be no more of them than twice the number of partitions, which bounds the broadcast.
     """
-    half_partitions = 2 * shuffle_width(rows.sparkSession)
+    partitions = shuffle_width(rows.sparkSession)
     sample = rows.select(*keys).dropna().sample(fraction=SAMPLE_FRACTION, seed=0)
     counts = sample.groupingSets([keys, []], *keys).agg(F.expr("count(*) AS _rows"))
-    top = counts.orderBy(F.desc("_rows")).limit(half_partitions + 1).toArrow()
+    top = counts.orderBy(F.desc("_rows")).limit(2 * partitions + 1).toArrow()
     total = pc.max(top["_rows"]).as_py() or 0
-    rows_per_slice = max(total // half_partitions, MIN_SAMPLED_ROWS)
-    heavy = top.filter(pc.greater(top["_rows"], rows_per_slice)).drop_null()
+    threshold = max(total // (2 * partitions), MIN_SAMPLED_ROWS)
+    heavy = top.filter(pc.greater(top["_rows"], threshold)).drop_null()
     if heavy.num_rows == 0:
         return None
-    return rows.sparkSession.createDataFrame(heavy, counts.schema).selectExpr(
-        *map(identifier, keys), f"int(ceil(_rows / {rows_per_slice})) AS _slices"
-    )
+    slices = f"int(ceil(_rows / {total} * {partitions * SLICES_PER_PARTITION})) AS _slices"
+    listed = rows.sparkSession.createDataFrame(heavy, counts.schema)
+    return listed.selectExpr(*map(identifier, keys), slices)
 
 
-def _deal(
-    rows: DataFrame, heavy: DataFrame, keys: list[str], name: str, spread_by: Sequence[str]
-) -> DataFrame:
+def _deal(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Give each row one slice of its key.
 
     The input partition is part of the hash, so identical copies are separated too. Row order is
     not, so a task that is run again deals its rows the same way.
     """
-    seeds = ", ".join(["spark_partition_id()", *map(identifier, spread_by)])
+    hashable = (identifier(column) for column, kind in rows.dtypes if "map<" not in kind)
+    seeds = ", ".join(["spark_partition_id()", *hashable])
     choice = f"int(pmod(xxhash64({seeds}), coalesce(_slices, 1)))"
     return _with_slice(rows, heavy, keys, f"{choice} AS {name}")
 
 
 def _copy(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Repeat each row for every slice of its key."""
-    return _with_slice(rows, heavy, keys, f"explode(sequence(0, coalesce(_slices, 1) - 1)) AS {name}")
+    every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
+    return _with_slice(rows, heavy, keys, f"{every_slice} AS {name}")
 
 
 def _with_slice(rows: DataFrame, heavy: DataFrame, keys: list[str], column: str) -> DataFrame:

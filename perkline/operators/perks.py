@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.clustering.dbscan import NOISE
 from perkline.functions.numbers import clip, steady_mean
 from perkline.operators.joins import summary_join
 from perkline.operators.profiles import scale_across_clusters
+from perkline.schemas import NOISE
 
 # Each perk under the metric that shows who would value it. Ties go to the earlier perk.
 PERKS = {

@@ -11,14 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkline.clustering.dbscan import NOISE
 from perkline.clustering.projection import MODEL_INPUTS
 from perkline.functions.literals import double
 from perkline.functions.numbers import measured, steady_mean
 from perkline.operators.cleaning import clean_stays
 from perkline.operators.cohort import CAMPAIGN, CohortRule, trip_visits
 from perkline.operators.joins import lookup_join, summary_join
-from perkline.schemas import TravelTables
+from perkline.schemas import NOISE, TravelTables
 
 # The axes of the radar chart, in order.
 RADAR_METRICS = ("avg_clicks", "avg_flight_fare", "avg_hotel_price", "nights", "checked_bags")

@@ -51,22 +51,6 @@ class _Bracket:
     high: float
     listed: bool
 
-    @property
-    def zone(self) -> str:
-        """SQL numbering values below, at the start of, inside, at the end of and above it."""
-        value, low, high = _value(self.column), double(self.low), double(self.high)
-        return f"""CASE WHEN {value} < {low} THEN 0 WHEN {value} = {low} THEN 1
-            WHEN {value} < {high} THEN 2 WHEN {value} = {high} THEN 3 WHEN {value} > {high} THEN 4
-        END"""
-
-    @property
-    def named_value(self) -> str:
-        """SQL for the values that are counted one by one; the others are counted by zone."""
-        value, low, high = _value(self.column), double(self.low), double(self.high)
-        inside = f"{value} >= {low} AND {value} <= {high}"
-        at_an_end = f"{value} = {low} OR {value} = {high}"
-        return f"if({inside if self.listed else at_an_end}, {value}, NULL)"
-
 
 def approx_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
@@ -141,6 +125,13 @@ def _value(column: str) -> str:
     return measured(identifier(column))
 
 
+def _zone(value: str, low: str, high: str) -> str:
+    """SQL that numbers values below, at the start of, inside, at the end of and above a bracket."""
+    return f"""CASE WHEN {value} < {low} THEN 0 WHEN {value} = {low} THEN 1
+        WHEN {value} < {high} THEN 2 WHEN {value} = {high} THEN 3 ELSE 4
+    END"""
+
+
 def _sketch(
     frame: DataFrame, requests: Sequence[tuple[str, Sequence[float]]]
 ) -> list[ColumnSpread]:
@@ -180,16 +171,28 @@ def _bracket(
 
 
 def _histograms(frame: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, list[Row]]:
-    """For each bracket, its column's counts by zone and named value, in ascending order."""
+    """For each bracket, its column's counts by ``_zone``, in ascending order.
+
+    The values at its ends, and those inside it if it is listed, are counted one by one.
+    """
     numbered = list(dict.fromkeys(brackets))
+    columns = list(dict.fromkeys(bracket.column for bracket in numbered))
     entries = ", ".join(
-        f"struct({number} AS bracket, {bracket.zone} AS zone, {bracket.named_value} AS value)"
+        f"""struct({number} AS bracket, {columns.index(bracket.column)} AS at,
+            {double(bracket.low)} AS low, {double(bracket.high)} AS high, {bracket.listed} AS listed)"""
         for number, bracket in enumerate(numbered)
     )
+    by_itself = "x = low OR x = high OR listed AND x > low AND x < high"
     bins = (
-        frame.selectExpr(f"inline(array({entries}))")
-        .where("zone IS NOT NULL")
-        .groupBy("bracket", "zone", "value")
+        frame.selectExpr(f"array({', '.join(map(_value, columns))}) AS xs")
+        .selectExpr("xs", f"inline(array({entries}))")
+        .selectExpr("*", "xs[at] AS x")
+        .where("x IS NOT NULL")
+        .groupBy(
+            "bracket",
+            F.expr(f"{_zone('x', 'low', 'high')} AS zone"),
+            F.expr(f"if({by_itself}, x, NULL) AS value"),
+        )
         .agg(F.expr("count(*) AS size"))
         .collect()
     )
@@ -211,7 +214,7 @@ def _locate(histogram: Sequence[Row], rank: int) -> tuple[Row, float]:
 def _values_at_ranks(
     frame: DataFrame, wanted: Mapping[_Rank, _Bracket], max_listed: int
 ) -> dict[_Rank, float]:
-    """Narrow every bracket until its rank falls on a named value."""
+    """Narrow every bracket until its rank falls on a value that is counted by itself."""
     found = {}
     while wanted:
         histograms = _histograms(frame, wanted.values())
@@ -219,7 +222,8 @@ def _values_at_ranks(
         for (column, rank), bracket in wanted.items():
             entry, share = _locate(histograms[bracket], rank)
             if entry.value is None:
-                zone_values = f"if({bracket.zone} = {entry.zone}, {_value(column)}, NULL)"
+                zone = _zone(_value(column), double(bracket.low), double(bracket.high))
+                zone_values = f"if({zone} = {entry.zone}, {_value(column)}, NULL)"
                 unresolved[column, rank] = (zone_values, share)
             else:
                 found[column, rank] = entry.value

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from perkline.clustering import kmeans
-from perkline.clustering.dbscan import EPS, MIN_SAMPLES, NOISE, dbscan
+from perkline.clustering.dbscan import EPS, MIN_SAMPLES, dbscan
 from perkline.clustering.model import SegmentModel, segment_columns
 from perkline.clustering.projection import MODEL_INPUTS, Projection
 from perkline.clustering.silhouette import MAX_CLUSTERS, sampled_silhouettes
 from perkline.operators.profiles import cluster_count
 from perkline.operators.quantiles import Bounds
 from perkline.runtime import materialize
+from perkline.schemas import NOISE
 
 logger = logging.getLogger(__name__)
 

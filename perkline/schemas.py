@@ -75,6 +75,9 @@ ID_COLUMNS = {
     "hotels": ("trip_id",),
 }
 
+# The ``cluster_id`` of a user who is in no segment.
+NOISE = -1
+
 
 def ddl(column_types: Mapping[str, str]) -> str:
     """Schema string for a mapping from column name to Spark type."""
