@@ -37,6 +37,7 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
 CORESET_SIZE = 4096
+DRAWS_PER_CENTRE = 3
 
 Centres = Sequence[Sequence[float]]
 
@@ -263,16 +264,20 @@ def _coreset(
 def _draw_start(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Greedy k-means++ centres (Arthur and Vassilvitskii, SODA 2007), settled on the coreset."""
+    """Centres drawn by k-means++ (Arthur and Vassilvitskii, SODA 2007) and settled on the coreset.
+
+    Drawing goes on beyond k centres, and each time the least useful one is dropped again. That
+    makes poor local optima much rarer (Lattanzi and Sohler, ICML 2019).
+    """
     chosen = [random.choice(len(points), p=weights / weights.sum())]
-    nearest = squared_distances(points[chosen], points)[0]
-    while len(chosen) < k:
+    for _ in range(DRAWS_PER_CENTRE * k - 1):
+        nearest = squared_distances(points[chosen], points).min(axis=0)
         odds = weights * nearest if nearest.any() else weights
-        candidates = random.choice(len(points), size=2 + int(np.log(k)), p=odds / odds.sum())
-        outcomes = np.minimum(nearest, squared_distances(points[candidates], points))
-        winner = np.argmin(outcomes @ weights)
-        chosen.append(candidates[winner])
-        nearest = outcomes[winner]
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        if len(chosen) > k:
+            squared = squared_distances(points[chosen], points)
+            first, second = np.partition(squared, 1, axis=0)[:2]
+            chosen.pop(np.bincount(squared.argmin(axis=0), weights * (second - first), k + 1).argmin())
 
     def tally(models: Mapping[int, np.ndarray]) -> list[np.ndarray]:
         return [_tally(points, weights, centres) for centres in models.values()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.numbers import ratio_or_zero
 from perkline.operators.cohort import BOOKED, CAMPAIGN, CohortRule, sessions_in_period, user_sessions
+from perkline.runtime import one_partition_per_core
 
 CUTOFFS = (date(2022, 10, 1), date(2023, 1, 4), date(2023, 4, 1), date(2023, 7, 1))
 SESSION_THRESHOLDS = (2, 4, 8)
@@ -87,7 +88,7 @@ def approx_active_users(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> Dat
     # Values are hashed first, because a sketch would skip the empty string.
     hashed = {name: f"nvl2({value}, xxhash64({value}), NULL)" for name, value in counted.items()}
     monthly = (
-        sessions_in_period(sessions, rule)
+        one_partition_per_core(sessions_in_period(sessions, rule))
         .groupBy(F.expr("trunc(date(session_start), 'month') AS month"))
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -2,8 +2,8 @@
 
 Spark's exact ``percentile`` gathers every distinct value in one task. Instead, a sketch brackets
 each wanted rank, and a counting pass finds the exact value inside the bracket. A bracket with too
-many values to list is sketched again, which shrinks it over a thousandfold. Two passes suffice for
-about a hundred million values, and four for about a hundred billion. All columns share the passes.
+many values to list is sketched again, which shrinks it over three hundredfold. Two passes suffice
+for thirty million values, and four for ten billion. All columns share the passes.
 """
 
 from __future__ import annotations
@@ -11,22 +11,28 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from perkline.functions.literals import double, identifier
 from perkline.functions.numbers import clip, measured
+from perkline.runtime import one_partition_per_core
 
 LOWER_CAP, UPPER_CAP = 0.01, 0.99
 
-# A sketched value is off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 10_000
 MAX_LISTED_VALUES = 100_000
 
+# Estimates come from a sketch that is repeatable and never off by more than 1/2000 of the ranks.
+_GUARANTEED_SKETCH = "approx_percentile({value}, array({shares}), 2000)"
+
+# Brackets come from a faster, randomised one. If it errs by more than usual, that costs a pass.
+_FAST_SKETCH = "kll_sketch_get_quantile_double(kll_sketch_agg_double({value}, 8192), array({shares}))"
+_FAST_SKETCH_ERROR = 0.0005
+
 # Bracket half-widths, as shares of the ranks. Short columns need wider ones to span whole ranks.
-_MARGINS = (3 / SKETCH_ACCURACY, 30 / SKETCH_ACCURACY, 300 / SKETCH_ACCURACY, 1.0)
+_MARGINS = (0.001, 0.01, 0.1, 1.0)
 
 Bounds = Mapping[str, Sequence[float | None]]
 _Rank = tuple[str, int]
@@ -55,11 +61,9 @@ class _Bracket:
 def approx_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, ColumnSpread]:
-    """Quantiles from a single pass, each within 1 / ``SKETCH_ACCURACY`` of the true rank."""
-    if not all(0 <= probability <= 1 for probability in probabilities):
-        raise ValueError(f"probabilities must lie between 0 and 1, got {probabilities}")
-    spreads = _sketch(frame, [(_value(column), probabilities) for column in columns])
-    return dict(zip(columns, spreads, strict=True))
+    """Quantiles from a single pass, each within 0.05% of the ranks from the true one."""
+    requests = [(_value(column), probabilities) for column in columns]
+    return dict(zip(columns, _sketch(frame, requests, _GUARANTEED_SKETCH), strict=True))
 
 
 def exact_quantiles(
@@ -69,9 +73,9 @@ def exact_quantiles(
     max_listed: int = MAX_LISTED_VALUES,
 ) -> dict[str, ColumnSpread]:
     """The values at positions p * (n - 1) of each sorted column, interpolated linearly."""
-    ladders = [_ladder(probability) for probability in probabilities]
-    shares = [*probabilities, *(share for ladder in ladders for share in ladder)]
-    sketches = approx_quantiles(frame, columns, shares)
+    shares = [share for probability in probabilities for share in _ladder(probability)]
+    requests = [(_value(column), shares) for column in columns]
+    sketches = dict(zip(columns, _sketch(frame, requests, _FAST_SKETCH), strict=True))
 
     wanted: dict[_Rank, _Bracket] = {}
     for column, sketch in sketches.items():
@@ -82,20 +86,15 @@ def exact_quantiles(
             wanted[column, math.floor(position)] = wanted[column, math.ceil(position)] = bracket
     ranked = _values_at_ranks(frame, wanted, max_listed)
 
-    def interpolate(column: str, position: float) -> float:
+    def quantile(column: str, probability: float) -> float | None:
+        if sketches[column].count == 0:
+            return None
+        position = probability * (sketches[column].count - 1)
         below, above = ranked[column, math.floor(position)], ranked[column, math.ceil(position)]
         return below if below == above else below + (above - below) * (position % 1)
 
     return {
-        column: ColumnSpread(
-            sketch.count,
-            sketch.minimum,
-            sketch.maximum,
-            tuple(
-                interpolate(column, probability * (sketch.count - 1)) if sketch.count else None
-                for probability in probabilities
-            ),
-        )
+        column: replace(sketch, quantiles=tuple(quantile(column, p) for p in probabilities))
         for column, sketch in sketches.items()
     }
 
@@ -125,26 +124,22 @@ def _value(column: str) -> str:
     return measured(identifier(column))
 
 
-def _zone(value: str, low: str, high: str) -> str:
-    """SQL that numbers values below, at the start of, inside, at the end of and above a bracket."""
-    return f"""CASE WHEN {value} < {low} THEN 0 WHEN {value} = {low} THEN 1
-        WHEN {value} < {high} THEN 2 WHEN {value} = {high} THEN 3 ELSE 4
-    END"""
-
-
 def _sketch(
-    frame: DataFrame, requests: Sequence[tuple[str, Sequence[float]]]
+    frame: DataFrame, requests: Sequence[tuple[str, Sequence[float]]], sketch_sql: str
 ) -> list[ColumnSpread]:
     """Sketch several SQL values, each at its own shares of the ranks, in one pass."""
-    if not requests:
+    summaries = []
+    for value, shares in requests:
+        if not all(0 <= share <= 1 for share in shares):
+            raise ValueError("quantiles must lie between 0 and 1")
+        estimates = sketch_sql.format(value=value, shares=", ".join(map(double, shares)))
+        summaries.append(
+            f"struct(count({value}), min({value}), max({value}), if(count({value}) > 0, {estimates}, NULL))"
+            f" AS summary_{len(summaries)}"
+        )
+    if not summaries:
         return []
-    summaries = [
-        f"""struct(count({value}), min({value}), max({value}),
-            approx_percentile({value}, array({", ".join(map(double, shares))}), {SKETCH_ACCURACY})
-        ) AS summary_{number}"""
-        for number, (value, shares) in enumerate(requests)
-    ]
-    [row] = frame.selectExpr(*summaries).collect()
+    [row] = one_partition_per_core(frame).selectExpr(*summaries).collect()
     return [
         ColumnSpread(count, minimum, maximum, tuple(values or [None] * len(shares)))
         for (count, minimum, maximum, values), (_, shares) in zip(row, requests, strict=True)
@@ -156,20 +151,27 @@ def _around(share: float, margin: float) -> tuple[float, float]:
 
 
 def _ladder(share: float) -> list[float]:
-    return [end for margin in _MARGINS for end in _around(share, margin)]
+    """A share, and both ends of every bracket around it that might be needed."""
+    return [share, *(end for margin in _MARGINS for end in _around(share, margin))]
 
 
 def _bracket(
     column: str, share: float, count: int, estimates: Mapping[float, float], max_listed: int
 ) -> _Bracket:
     """The narrowest sketched bracket that holds the two ranks around ``share`` of ``count``."""
-    error = 1 / SKETCH_ACCURACY
-    margin = next((m for m in _MARGINS if (m - error) * count >= 2), _MARGINS[-1])
+    margin = next((m for m in _MARGINS if (m - _FAST_SKETCH_ERROR) * count >= 2), _MARGINS[-1])
     low, high = _around(share, margin)
-    listed = (high - low + 2 * error) * count <= max_listed
+    listed = (high - low + 2 * _FAST_SKETCH_ERROR) * count <= max_listed
     return _Bracket(column, estimates[low], estimates[high], listed)
 
 
+def _zone(value: str, low: str, high: str) -> str:
+    """SQL that numbers values below, at the start of, inside, at the end of and above a bracket."""
+    return f"""CASE WHEN {value} < {low} THEN 0 WHEN {value} = {low} THEN 1
+        WHEN {value} < {high} THEN 2 WHEN {value} = {high} THEN 3 ELSE 4
+    END"""
+
+
 def _histograms(frame: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, list[Row]]:
     """For each bracket, its column's counts by ``_zone``, in ascending order.
 
@@ -182,7 +184,7 @@ def _histograms(frame: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket
             {double(bracket.low)} AS low, {double(bracket.high)} AS high, {bracket.listed} AS listed)"""
         for number, bracket in enumerate(numbered)
     )
-    by_itself = "x = low OR x = high OR listed AND x > low AND x < high"
+    by_itself = "x = low OR x = high OR (listed AND x > low AND x < high)"
     bins = (
         frame.selectExpr(f"array({', '.join(map(_value, columns))}) AS xs")
         .selectExpr("xs", f"inline(array({entries}))")
@@ -223,12 +225,11 @@ def _values_at_ranks(
             entry, share = _locate(histograms[bracket], rank)
             if entry.value is None:
                 zone = _zone(_value(column), double(bracket.low), double(bracket.high))
-                zone_values = f"if({zone} = {entry.zone}, {_value(column)}, NULL)"
-                unresolved[column, rank] = (zone_values, share)
+                unresolved[column, rank] = (f"if({zone} = {entry.zone}, {_value(column)}, NULL)", share)
             else:
                 found[column, rank] = entry.value
-        sketches = _sketch(frame, [(sql, _ladder(share)) for sql, share in unresolved.values()])
-        wanted = {}
+        requests = [(zone_values, _ladder(share)) for zone_values, share in unresolved.values()]
+        sketches, wanted = _sketch(frame, requests, _FAST_SKETCH), {}
         for ((column, rank), (_, share)), sketch in zip(unresolved.items(), sketches, strict=True):
             estimates = dict(zip(_ladder(share), sketch.quantiles, strict=True))
             wanted[column, rank] = _bracket(column, share, sketch.count, estimates, max_listed)

@@ -30,6 +30,7 @@ def build_session(app_name: str = "perkline") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "128m")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
@@ -76,6 +77,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def one_partition_per_core(frame: DataFrame) -> DataFrame:
+    """Coalesce to the ``shuffle_width``, so that the sketches to merge don't grow with the data."""
+    return frame.coalesce(shuffle_width(frame.sparkSession))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of model-sized values that is held in the plan, so that its size is known."""
     struct = StructType.fromDDL(schema)
