@@ -1,7 +1,8 @@
 """Bootstrap intervals for segment means, in one pass and without resampled copies of the rows.
 
-In each resample every row is counted a Poisson(1) number of times (Oza and Russell, AISTATS 2001).
-The draws are independent, so each partition resamples by itself and only its sums are shuffled.
+In each resample every user is counted a Poisson(1) number of times (Oza and Russell, AISTATS 2001).
+That number is a hash of the seed, the user and the resample. So each partition resamples by itself,
+only its sums are shuffled, and the intervals don't depend on how the rows are laid out.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.functions.literals import double
+from perkline.functions.literals import double, identifier
 from perkline.functions.numbers import clip, steady_mean
 
 N_RESAMPLES = 1000
 
-_ROWS_PER_DRAW = 512
+_ROWS_PER_DRAW = 64
+
+# The step and the two shift-multiply stages of the SplitMix64 generator.
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_STAGES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
 def mean_intervals(
@@ -30,16 +34,21 @@ def mean_intervals(
     level: float = 0.95,
     n_resamples: int = N_RESAMPLES,
     seed: int = 42,
+    key: str = "user_id",
 ) -> DataFrame:
     """Per segment and metric: the exact mean, and its percentile interval ``ci_low`` to ``ci_high``.
 
     The metrics must have no missing values.
     """
     metrics = list(metrics)
-    values = segments.selectExpr("cluster_id", *(f"double({name}) AS {name}" for name in metrics))
+    values = segments.selectExpr(
+        "cluster_id",
+        f"xxhash64({seed}L, {identifier(key)}) AS user_seed",
+        *(f"double({name}) AS {name}" for name in metrics),
+    )
     tails = f"array({double((1 - level) / 2)}, {double((1 + level) / 2)})"
     ends = (
-        _resampled_sums(values, metrics, n_resamples, seed)
+        _resampled_sums(values, metrics, n_resamples)
         .groupBy("cluster_id", "resample")
         .agg(*(F.expr(f"try_divide(sum({name}), sum(size)) AS {name}") for name in metrics))
         .groupBy("cluster_id")
@@ -62,18 +71,17 @@ def mean_intervals(
     return observed.join(ends, "cluster_id").selectExpr("cluster_id", intervals)
 
 
-def _resampled_sums(values: DataFrame, metrics: list[str], n_resamples: int, seed: int) -> DataFrame:
-    """Per partition, segment and ``resample``: the rows drawn and the sum of each metric."""
+def _resampled_sums(values: DataFrame, metrics: list[str], n_resamples: int) -> DataFrame:
+    """Per partition, segment and ``resample``: the ``size`` drawn and the sum of each metric."""
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         counts = _poisson_table()
         sums = defaultdict(lambda: np.zeros((n_resamples, len(metrics) + 1)))
-        for cluster_id, members in (group for b in batches for group in b.groupby("cluster_id")):
-            terms = members[metrics].assign(size=1.0).to_numpy()
-            for block in np.array_split(terms, math.ceil(len(terms) / _ROWS_PER_DRAW)):
-                draws = random.integers(len(counts), size=(n_resamples, len(block)), dtype=np.uint16)
-                sums[cluster_id] += counts[draws] @ block
+        for cluster_id, members in (group for batch in batches for group in batch.groupby("cluster_id")):
+            seeds, terms = members["user_seed"].to_numpy(), members[metrics].assign(size=1.0).to_numpy()
+            for start in range(0, len(members), _ROWS_PER_DRAW):
+                block = slice(start, start + _ROWS_PER_DRAW)
+                sums[cluster_id] += counts.take(_draws(seeds[block], n_resamples)).T @ terms[block]
         for cluster_id, totals in sums.items():
             frame = pd.DataFrame(totals, columns=[*metrics, "size"])
             yield frame.assign(cluster_id=cluster_id, resample=frame.index)
@@ -82,7 +90,16 @@ def _resampled_sums(values: DataFrame, metrics: list[str], n_resamples: int, see
     return values.mapInPandas(resample, f"{totals}, cluster_id int, resample int")
 
 
+def _draws(seeds: np.ndarray, length: int) -> np.ndarray:
+    """For each 64-bit seed, a row of ``length`` random 16-bit numbers."""
+    steps = np.arange(1, math.ceil(length / 4) + 1, dtype=np.uint64) * _SPLITMIX_STEP
+    bits = seeds.astype(np.uint64)[:, None] + steps
+    for shift, factor in _SPLITMIX_STAGES:
+        bits = (bits ^ (bits >> shift)) * factor
+    return (bits ^ (bits >> 31)).view(np.uint16)[:, :length]
+
+
 def _poisson_table() -> np.ndarray:
-    """The Poisson(1) count for each 16-bit number; a lookup is far cheaper than a direct draw."""
+    """The Poisson(1) count that each 16-bit number stands for."""
     cumulative = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(float)

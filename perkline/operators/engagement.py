@@ -8,6 +8,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkline.functions.literals import identifier
 from perkline.functions.numbers import ratio_or_zero
 from perkline.operators.cohort import BOOKED, CAMPAIGN, CohortRule, sessions_in_period, user_sessions
 from perkline.runtime import one_partition_per_core
@@ -108,17 +109,27 @@ def approx_active_users(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> Dat
 def daily_activity(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> DataFrame:
     """Each day's sessions, clicks, bookings and cancellations. A redelivered row counts once.
 
-    Works on a batch or on a stream.
+    Works on a batch or on a stream. A stream must remember every row it has seen, so rows are told
+    apart by a SHA-256 digest of all their columns, which is a fraction of their size.
     """
-    # Streaming state compares bytes; adding zero makes 0.0 and -0.0 the same.
-    doubles = {name: F.expr(f"{name} + 0D") for name, kind in sessions.dtypes if kind == "double"}
+    # Adding zero makes 0.0 and -0.0 the same.
+    fields = [
+        f"{identifier(name)} + 0D AS {identifier(name)}" if kind == "double" else identifier(name)
+        for name, kind in sessions.dtypes
+    ]
+    text = f"to_json(struct({', '.join(fields)}), map('timestampNTZFormat', 'y-M-d H:m:s.SSSSSS'))"
     return (
         sessions_in_period(sessions, rule)
-        .withColumns(doubles)
-        .dropDuplicates()
-        .groupBy(F.expr("date(session_start) AS activity_date"))
+        .selectExpr(
+            f"unhex(sha2({text}, 256)) AS digest",
+            "date(session_start) AS activity_date",
+            "session_id IS NOT NULL AS identified",
+            *("page_clicks", "flight_booked", "hotel_booked", "cancellation"),
+        )
+        .dropDuplicates(["activity_date", "digest"])
+        .groupBy("activity_date")
         .agg(
-            F.expr("count(session_id) AS n_sessions"),
+            F.expr("count_if(identified) AS n_sessions"),
             F.expr("ifnull(sum(page_clicks), 0) AS total_clicks"),
             F.expr("count_if(boolean(flight_booked)) AS total_flights"),
             F.expr("count_if(boolean(hotel_booked)) AS hotel_booked"),

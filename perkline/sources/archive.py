@@ -75,7 +75,8 @@ class ExportArchive:
             [(export.file_name, *layout(export.header_line, columns)) for export in self.exports],
             "file_name string, n_fields int, positions array<int>",
         )
-        return self.own_lines().join(F.broadcast(layouts), "file_name")
+        # An export's lines lie together, and parsing them costs far more than spreading them out.
+        return self.own_lines().repartition("line_id").join(F.broadcast(layouts), "file_name")
 
     def records(self, table: str, required: Sequence[str] = ()) -> DataFrame:
         """The exports' lines as typed records of ``table``, with their verdicts."""

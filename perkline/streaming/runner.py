@@ -22,6 +22,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A replayed batch gets a file for each core, unless that would make the files smaller than this.
+MIN_FILE_ROWS = 50_000
+
 
 def watch_folder(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -42,7 +45,9 @@ def replay_table(spark: SparkSession, folder: str, table: str, n_batches: int =
     n_files = len(rows.inputFiles())
     if n_files < max(n_batches, 2):
         path = fresh_folder(spark, f"{table}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(path)
+        per_batch = rows.count() / n_batches
+        per_file = max(per_batch / spark.sparkContext.defaultParallelism, min(per_batch, MIN_FILE_ROWS))
+        rows.write.option("maxRecordsPerFile", math.ceil(per_file)).parquet(path)
         n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     return watch_folder(spark, path, table, max(round(n_files / n_batches), 1))
 

@@ -51,6 +51,11 @@ def test_intervals_of_a_large_a_single_and_a_constant_segment(spark):
     assert rows[0, "avg_clicks"][-3:] == (0.1, 0.1, 0.1)
 
 
+def test_intervals_do_not_depend_on_how_rows_are_laid_out(spark):
+    users = segments(spark, 500, "id % 2", nights="id % 7")
+    assert_same_rows(mean_intervals(users.repartition(5), ["nights"]), mean_intervals(users, ["nights"]))
+
+
 def test_exemplars_are_cut_down_before_the_shuffle_and_ties_go_by_id(spark):
     chosen = profiles.exemplars(segments(spark, 50, "id div 48", pca_x="1", pca_y="1"), per_cluster=3)
     assert "row_number(), 3, Partial" in physical_plan(chosen)
