@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from perkline.clustering.components import connected_components, number_ascending
 from perkline.clustering.geometry import DisjointSets, box_gaps, corners, distances, split_boxes
 from perkline.clustering.neighbours import search_all_regions, search_own_region
-from perkline.clustering.points import as_axes, distinct_points
+from perkline.clustering.points import as_axes, distinct_points, uniform_draw
 from perkline.clustering.regions import POINTS_PER_REGION, Regions
 from perkline.functions.literals import double
 from perkline.operators.joins import lookup_join
@@ -127,8 +127,9 @@ class _Density:
         is_core = f"core_distance <= {double(eps)}"
         cores = _link_within(self.regions, self.points.where(is_core).select("region", *columns), eps)
         if len(self.regions) > _UNSCOUTED_REGIONS:
-            cores = materialize(_link_across(self.regions, cores, eps, every=len(self.regions)))
-        cores = _link_across(self.regions, cores, eps, every=1)
+            scouts = f"{uniform_draw('point_id', 2)} <= {double(1 / len(self.regions))}"
+            cores = materialize(_link_across(self.regions, cores, eps, travelling=scouts))
+        cores = _link_across(self.regions, cores, eps, travelling="true")
 
         others = self.points.where(f"NOT {is_core}").selectExpr(*columns, "inline(nearest)")
         reached = (
@@ -151,8 +152,8 @@ def _link_within(regions: Regions, cores: DataFrame, eps: float) -> DataFrame:
     return materialize(regions.apply(cores, link, f"{cores.schema.toDDL()}, label bigint"))
 
 
-def _link_across(regions: Regions, cores: DataFrame, eps: float, every: int) -> DataFrame:
-    """Merge the labels that touch across regions, as found by one in ``every`` core points."""
+def _link_across(regions: Regions, cores: DataFrame, eps: float, travelling: str) -> DataFrame:
+    """Merge the labels that touch across regions, as found by the points that meet ``travelling``."""
     axes = regions.axes
     lows = np.full((len(regions), len(axes)), np.inf)
     highs, least_label = -lows, np.zeros(len(regions), dtype=np.int64)
@@ -170,8 +171,7 @@ def _link_across(regions: Regions, cores: DataFrame, eps: float, every: int) ->
         return pd.DataFrame({"a": before, "b": after})[before != after].drop_duplicates()
 
     residents = cores.selectExpr("region", "point_id", "label", *axes, f"{double(eps)} AS radius")
-    travellers = residents.where(f"pmod(xxhash64(point_id), {every}) = 0")
-    visitors = regions.route(travellers, (lows, highs), admit)
+    visitors = regions.route(residents.where(travelling), (lows, highs), admit)
     touching = regions.host(residents, visitors, meet, "a bigint, b bigint")
     merged = connected_components(touching).withColumnRenamed("node", "label")
     relabelled = lookup_join(cores, merged, "label", "left")

@@ -54,6 +54,7 @@ class Regions:
         n_regions = max(n_points / capacity, min(cores, n_points / MIN_POINTS_PER_REGION), 2)
         share = min(n_regions * SAMPLED_PER_REGION, MAX_SAMPLED) / max(n_points, 1)
         drawn = points.where(f"{uniform_draw('point_id', 0)} <= {double(share)}").select(*axes)
+        # The origin is added so that there is something to cut even without points.
         sample = np.vstack([matrix_of(drawn.toArrow(), axes), np.zeros(dimensions)])
         # Halving stops anywhere between the leaf size and half of it.
         leaf_size = math.ceil(1.4 * len(sample) / n_regions)
@@ -104,15 +105,6 @@ class Regions:
         A region with more visitors than its capacity receives them in several parties, each with
         its own copy of the residents.
         """
-        n_parties, party = len(self), "region"
-        if self.n_points > self.capacity:
-            plan, n_parties, party = *self._plan_parties(visitors), "party"
-            residents = residents.join(F.broadcast(plan), "region").selectExpr(
-                *residents.columns, "explode(sequence(first, first + parties - 1)) AS party"
-            )
-            visitors = visitors.join(F.broadcast(plan), "region").selectExpr(
-                *visitors.columns, "first + pmod(hash(point_id), parties) AS party"
-            )
 
         def separate(guests: pd.DataFrame) -> pd.DataFrame:
             visiting = guests["visiting"].to_numpy()
@@ -123,7 +115,18 @@ class Regions:
         guests = residents.selectExpr("*", "false AS visiting").unionByName(
             visitors.selectExpr("*", "true AS visiting")
         )
-        return guests.repartitionById(n_parties, party).groupBy(party).applyInPandas(separate, schema)
+        if self.n_points <= self.capacity:
+            return self.apply(guests, separate, schema)
+        plan, n_parties = self._plan_parties(visitors)
+        one_party = "array(first + pmod(hash(point_id), parties))"
+        every_party = "sequence(first, first + parties - 1)"
+        return (
+            guests.join(F.broadcast(plan), "region")
+            .selectExpr(*guests.columns, f"explode(if(visiting, {one_party}, {every_party})) AS party")
+            .repartitionById(n_parties, "party")
+            .groupBy("party")
+            .applyInPandas(separate, schema)
+        )
 
     def _plan_parties(self, visitors: DataFrame) -> tuple[DataFrame, int]:
         """Per visited region, its ``first`` party and number of ``parties``; and their total."""
@@ -140,6 +143,7 @@ def _flatten(root: Box) -> tuple[Callable[..., pd.Series], Corners]:
     """A function from coordinates to region number, and the unbounded cell of each region."""
     unbounded = np.full(len(root.low), np.inf)
     boxes, cells, lower_half = [root], [(-unbounded, unbounded)], []
+    # Breadth first: both lists grow while they are walked, and two halves lie side by side.
     for box, (low, high) in zip(boxes, cells, strict=True):
         lower_half.append(len(boxes) if box.halves else -1)
         if box.halves:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,22 +112,19 @@ def daily_activity(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> DataFram
     """Each day's sessions, clicks, bookings and cancellations. A redelivered row counts once.
 
     Works on a batch or on a stream. A stream must remember every row it has seen, so rows are told
-    apart by a SHA-256 digest of all their columns, which is a fraction of their size.
+    apart by a digest of all their columns, which is a fraction of their size.
     """
-    # Adding zero makes 0.0 and -0.0 the same.
-    fields = [
-        f"{identifier(name)} + 0D AS {identifier(name)}" if kind == "double" else identifier(name)
-        for name, kind in sessions.dtypes
-    ]
-    text = f"to_json(struct({', '.join(fields)}), map('timestampNTZFormat', 'y-M-d H:m:s.SSSSSS'))"
+    rows = sessions_in_period(sessions, rule).selectExpr(
+        f"{_row_digest(sessions)} AS digest",
+        "date(session_start) AS activity_date",
+        "session_id IS NOT NULL AS identified",
+        "page_clicks",
+        "flight_booked",
+        "hotel_booked",
+        "cancellation",
+    )
     return (
-        sessions_in_period(sessions, rule)
-        .selectExpr(
-            f"unhex(sha2({text}, 256)) AS digest",
-            "date(session_start) AS activity_date",
-            "session_id IS NOT NULL AS identified",
-            *("page_clicks", "flight_booked", "hotel_booked", "cancellation"),
-        )
+        rows.mapInArrow(_drop_nearby_copies, rows.schema)
         .dropDuplicates(["activity_date", "digest"])
         .groupBy("activity_date")
         .agg(
@@ -137,3 +136,20 @@ def daily_activity(sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> DataFram
         )
         .selectExpr("*", f"{ratio_or_zero('total_cancellations', 'n_sessions')} AS cancellation_rate")
     )
+
+
+def _row_digest(frame: DataFrame) -> str:
+    """SQL for the SHA-256 of a whole row. Adding zero makes 0.0 and -0.0 the same."""
+    fields = [
+        f"{identifier(name)} + 0D AS {identifier(name)}" if kind == "double" else identifier(name)
+        for name, kind in frame.dtypes
+    ]
+    microseconds = "'y-M-d H:m:s.SSSSSS'"
+    options = f"map('timestampNTZFormat', {microseconds}, 'timestampFormat', {microseconds})"
+    return f"unhex(sha2(to_json(struct({', '.join(fields)}), {options}), 256))"
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every row, so a flood of copies is thinned out before it."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))

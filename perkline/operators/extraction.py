@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from perkline.functions.literals import identifier, wall_clock
 from perkline.operators.joins import keep_matching, pair_join
 from perkline.runtime import materialize
-from perkline.schemas import TravelTables
+from perkline.schemas import REQUIRED_TABLES, TravelTables
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,7 @@ def extract_bookings(bookings: DataFrame, trip_mentions: DataFrame) -> DataFrame
 def extract_tables(source: TravelTables, window: SignUpWindow = SIGN_UPS_2022) -> TravelTables:
     """All extracts of a site."""
     users, sessions = source.users, source.sessions
-    bookings = {name: source.present().get(name) for name in ("flights", "hotels")}
-    bookings = {name: table for name, table in bookings.items() if table is not None}
+    bookings = {name: table for name, table in source.present().items() if name not in REQUIRED_TABLES}
     if bookings:
         mentions = extract_trip_mentions(sessions, users, window)
         bookings = {name: extract_bookings(table, mentions) for name, table in bookings.items()}

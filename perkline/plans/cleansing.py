@@ -50,9 +50,9 @@ def ensure_silver(
 ) -> tuple[TravelTables, bool]:
     """The silver tables, and whether they were reused.
 
-    A complete layer is reused as it is, without a look at bronze, unless ``rebuild`` is set.
+    A complete layer made by the same rule is reused without a look at bronze, unless ``rebuild`` is set.
     """
-    if rebuild or not silver.is_complete():
+    if rebuild or not silver.is_complete() or silver.details().get("rule") != repr(rule):
         return build_silver(bronze, silver, rule), False
     logger.info("reusing the silver layer in %s", silver.folder)
     return silver.read(), True

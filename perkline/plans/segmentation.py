@@ -58,7 +58,7 @@ BY_DENSITY = SegmentationSettings(method="dbscan")
 
 @dataclass(frozen=True)
 class SegmentationSummary:
-    """The figures by which to judge a run. Those that don't apply to it are None."""
+    """The figures that show how good a run was. Those that don't apply to it are None."""
 
     n_users: int
     n_clusters: int
@@ -94,7 +94,7 @@ class Segmentation:
         return n_clusters
 
     def summarize(self) -> SegmentationSummary:
-        """Measure and log the fit's quality."""
+        """Measure and log the fit's quality. The silhouette needs 2 to ``MAX_CLUSTERS`` clusters."""
         projection, n_clusters = self.projection, self.count_clusters()
         labels = range(NOISE, n_clusters) if self.centres is None else range(len(self.centres))
         score = None

@@ -110,7 +110,7 @@ def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.row_counts(audits.pipeline_stages(read_tables(spark, sf_dir)))
 
 
-def pipeline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def headline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three of those counts that every run reports."""
     stages = audits.pipeline_stages(read_tables(spark, sf_dir))
     headline = ("sessions_in_period", "cohort_users", "user_features")

@@ -40,14 +40,13 @@ class BatchTable:
         if _includes(state, batch):
             return
         version = state["version"] + 1
-        entry = {"version": version}
-        entry |= {"names": [*state["names"], batch]} if isinstance(batch, str) else {"last_number": batch}
+        entry = _including(state, batch) | {"version": version}
         versioned = rows.selectExpr("*", f"{version}L AS _version")
         if self.key and version - state["oldest"] >= self.max_versions:
             versioned = self._newest(self._stored(state).unionByName(versioned))
             entry["oldest"] = version
         versioned.write.parquet(self._path(version), mode="overwrite")
-        self._journal.append(state | entry)
+        self._journal.append(entry)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key is in ``keys``."""
@@ -89,3 +88,9 @@ class BatchTable:
 
 def _includes(state: dict, batch: BatchId) -> bool:
     return batch in state["names"] if isinstance(batch, str) else batch <= state["last_number"]
+
+
+def _including(state: dict, batch: BatchId) -> dict:
+    if isinstance(batch, str):
+        return state | {"names": [*state["names"], batch]}
+    return state | {"last_number": batch}

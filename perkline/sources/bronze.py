@@ -1,7 +1,7 @@
 """The bronze layer: a folder of CSV exports that are added to but never changed.
 
 An export is one file, or a folder of that name whose pieces all start with the same header.
-Exports from other systems are judged line by line, and bad lines are quarantined. Exports that
+Exports from other systems are checked line by line, and bad lines are quarantined. Exports that
 ``add`` wrote are marked as such and read back exactly, line breaks inside values included.
 """
 
@@ -178,9 +178,9 @@ class BronzeLayer:
             blanks = [f"string(NULL) AS {c}" for c in ("piece", "line_text", "reason", "bad_columns")]
             rows = self.read_own_export(table, file_name).selectExpr("*", *blanks)
             return LoadedExport(table, file_name, sort_records(rows, COLUMN_TYPES[table], target))
-        return LoadedExport(table, file_name, self._judge_lines(table, path, target))
+        return LoadedExport(table, file_name, self._check_lines(table, path, target))
 
-    def _judge_lines(self, table: str, path: str, target: str) -> SortedRecords:
+    def _check_lines(self, table: str, path: str, target: str) -> SortedRecords:
         types, pieces = COLUMN_TYPES[table], self._leading_pieces(path)
         header, line_end = self._first_line(pieces)
         if self.multiline:

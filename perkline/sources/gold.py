@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from perkline.clustering.model import SegmentModel
 from perkline.operators.joins import lookup_join
 from perkline.sources.exports import read_csv, write_csv
-from perkline.sources.files import Journal
+from perkline.sources.files import Journal, exists
 
 PARQUET_NAME = "user_segments.parquet"
 CSV_NAME = "user_segments.csv"
@@ -51,8 +51,12 @@ class GoldLayer:
     def overwrite(
         self, segments: DataFrame, model: SegmentModel | None = None, csv: bool = True
     ) -> DataFrame:
-        """Replace gold by a new fit and return it as read back. Meanwhile it counts as missing."""
+        """Replace gold by a new fit and return it as read back. Meanwhile it counts as missing.
+
+        Once there is a CSV copy, it is kept current whatever ``csv`` says.
+        """
         self._journal.append({"current": None})
+        csv = csv or exists(self.spark, f"{self.folder}/{CSV_NAME}")
         saved_model = model.to_dict() if model else None
         self._install(segments, {"model": saved_model, "csv": csv})
         return self.read()

@@ -45,8 +45,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add whether each non-empty line is ``well_formed``, and its ``cells`` if it is."""
     filled = lines.where("line_text != ''")
     split = _evaluated_once(filled.selectExpr("*", f"{split_record('line_text')} AS cells"))
-    judged = split.selectExpr("*", "array_size(cells) <=> n_fields AS well_formed")
-    return judged.selectExpr(*lines.columns, "well_formed", "if(well_formed, cells, NULL) AS cells")
+    checked = split.selectExpr("*", "array_size(cells) <=> n_fields AS well_formed")
+    return checked.selectExpr(*lines.columns, "well_formed", "if(well_formed, cells, NULL) AS cells")
 
 
 def bind_cells(lines: DataFrame, columns: Iterable[str]) -> DataFrame:

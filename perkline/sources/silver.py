@@ -50,12 +50,16 @@ class SilverLayer:
         """Declare that ``tables`` belong together, and record how they were made."""
         self._seal.append({"tables": list(tables), **details})
 
+    def details(self) -> dict:
+        """What the seal records; nothing but an empty list of tables if it is broken or absent."""
+        return self._seal.latest() or {"tables": []}
+
     @property
     def _seal(self) -> files.Journal:
         return files.Journal(self.spark, f"{self.folder}/_seal")
 
     def _sealed_tables(self) -> list[str]:
-        return (self._seal.latest() or {}).get("tables", [])
+        return self.details()["tables"]
 
     def _path(self, name: str) -> str:
         return table_path(self.folder, name)

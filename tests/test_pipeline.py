@@ -1,10 +1,13 @@
 """The application as its users run it: by commands, over folders that last from run to run."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from perkline.cli import parse_options
+from perkline.operators.cohort import CAMPAIGN, CohortRule
+from perkline.plans.cleansing import ensure_silver
 from perkline.plans.pipeline import Pipeline
 from perkline.sources.bronze import MissingExportError
 from perkline.sources.gold import GoldLayer, MissingGoldError
@@ -53,6 +56,17 @@ def test_complete_silver_is_reused_without_bronze(spark, small_dir, tmp_path):
     assert_same_rows(resumed.gold.read(), first)
 
 
+def test_silver_of_another_cohort_rule_is_not_reused(spark, small_dir, tmp_path):
+    pipeline = Pipeline(spark, str(tmp_path / "bronze"), str(tmp_path))
+    pipeline.extract(read_tables(spark, small_dir))
+    later, outcomes = CohortRule(datetime(2023, 6, 1)), []
+    for rule in (later, later, CAMPAIGN):
+        tables, reused = ensure_silver(pipeline.bronze, pipeline.silver, rule)
+        assert pipeline.silver.details()["cohort_users"] == tables.users.count()
+        outcomes.append(reused)
+    assert outcomes == [False, True, False]
+
+
 def test_without_exports_nothing_is_written_and_nothing_can_be_reported(spark, tmp_path):
     with pytest.raises(MissingExportError, match=r"\*users\*.csv or \*sessions\*.csv"):
         perkline(spark, "run", "--bronze", tmp_path / "bronze", "--output", tmp_path)

@@ -46,7 +46,7 @@ QUERY_SQL = {
     cohort.silver_sink: cohort_sql.SILVER_SIZES,
     cohort.silver_scan: cohort_sql.SILVER_ROWS,
     cohort.stage_counts: cohort_sql.STAGE_COUNTS,
-    cohort.pipeline_counts: cohort_sql.HEADLINE_COUNTS,
+    cohort.headline_counts: cohort_sql.HEADLINE_COUNTS,
     cohort.stay_repair_audit: cohort_sql.STAY_REPAIRS,
     cohort.key_integrity_audit: cohort_sql.KEY_INTEGRITY,
     cohort.trip_fanout_effect: cohort_sql.FARE_FANOUT,

@@ -60,7 +60,7 @@ def test_gold_is_overwritten_in_both_formats(spark, tmp_path):
     with pytest.raises(MissingGoldError):
         gold.read()
     gold.overwrite(segments(spark, (1, 0), (2, 1)))
-    gold.overwrite(segments(spark, (3, 2)))
+    gold.overwrite(segments(spark, (3, 2)), csv=False)
     assert rows_of(gold.read()) == rows_of(gold.read_csv()) == [(3, 2)]
     with pytest.raises(MissingGoldError, match="without a model"):
         gold.model()
