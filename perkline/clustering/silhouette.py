@@ -1,26 +1,24 @@
 """The Euclidean silhouette (Rousseeuw, 1987), which MLlib offers only for squared distances.
 
-A row's score needs its summed distance to all rows of each cluster. Seen from further away than
-their own width, the distances to a group of points vary smoothly, so the group can be replaced by
-a fixed grid of weighted *stand-ins* at Chebyshev nodes (Wang, Krasny and Tlupova, 2020). Near points
-are measured one by one. Every pair of rows contributes, yet the work grows only as n log n. With
-``EXACT_NODES`` per axis, the result equals the pair-by-pair sum up to floating-point rounding.
+A row's score needs its summed distance to all rows of each cluster. Space is cut into regions, and
+each region tells every region how its clusters look from there: near points as they are, far ones
+as the stand-ins of a ``Crowd``. Each region then scores its own points. Every pair of rows
+contributes, yet no pairs are listed and the work grows only as n log n.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from functools import cache, reduce
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.polynomial.chebyshev import chebpts1, chebvander
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.clustering.geometry import Box, box_gaps, distances, split_boxes
+from perkline.clustering.crowds import BLOCK, Crowd, distance_sums
+from perkline.clustering.geometry import distances, split_boxes
 from perkline.clustering.points import (
     as_axes,
     axis_names,
@@ -29,28 +27,24 @@ from perkline.clustering.points import (
     sum_over_batches,
     uniform_draw,
 )
-from perkline.clustering.regions import POINTS_PER_REGION, Regions
+from perkline.clustering.regions import POINTS_PER_REGION, Corners, Regions
 from perkline.functions.literals import double, identifier
 from perkline.runtime import collect_if_small
 from perkline.schemas import NOISE
 
-# Stand-ins per axis. Each one more divides the error of a summed distance by at least four.
+# Stand-ins per axis. With 16, a sum equals the pair-by-pair one up to floating-point rounding.
 EXACT_NODES = 16
 COARSE_NODES = 4
 
-CELLS_BETWEEN_MEANS = 200
-
 # Beyond this, a grid of stand-ins is no smaller than the groups that it would replace.
 MAX_DIMENSIONS = 3
 
+CELLS_BETWEEN_MEANS = 200
 N_PROBES = 4096
 
 # The estimates hold a few values per cluster in memory.
 MAX_CLUSTERS = 256
 
-_LEAF_SIZE = 256
-_CHUNK = 256
-
 
 def silhouette(
     rows: DataFrame,
@@ -67,7 +61,7 @@ def silhouette(
 
 
 def approx_silhouette(rows: DataFrame, coordinates: Sequence[str], key: str = "user_id") -> DataFrame:
-    """``silhouette`` to within 0.01, at the cost of two aggregations however many rows there are.
+    """``silhouette`` to within 0.01, for little more than the cost of two aggregations.
 
     Each cluster's rows are merged into their centroid within each cell of a fine grid. No score's
     divisor is below half the least distance between two cluster means, so that sets the grid.
@@ -103,22 +97,26 @@ def sampled_silhouettes(
     if len(clusters) > MAX_CLUSTERS:
         raise ValueError(f"at most {MAX_CLUSTERS} clusters can be probed in one pass")
     axes = axis_names(len(coordinates))
-    points = rows.selectExpr(*as_axes(coordinates), *labellings, f"{uniform_draw(key, 1)} AS draw")
-    probes = points.orderBy("draw").limit(n_probes).toArrow()
+
     # Single precision halves the work, and its error is far below that of sampling.
-    places = matrix_of(probes, axes).astype(np.float32)
+    def places(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return matrix_of(batch, axes).astype(np.float32)
 
     def membership(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return np.column_stack([batch[column].to_numpy() == label for column, label in clusters])
+        flags = [batch[column].to_numpy() == label for column, label in clusters]
+        return np.column_stack(flags).astype(np.float32)
+
+    points = rows.selectExpr(*as_axes(coordinates), *labellings, f"{uniform_draw(key, 1)} AS draw")
+    probes = points.orderBy("draw").limit(n_probes).toArrow()
+    probe_places = places(probes)
 
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        others = matrix_of(batch, axes).astype(np.float32)
-        members = membership(batch).astype(np.float32)
-        sums = [_distance_sums(places[part], others, members) for part in _chunks(len(places))]
-        return np.vstack([members.sum(axis=0), *sums])
+    def sizes_and_sums(batch: pa.RecordBatch) -> np.ndarray:
+        members = membership(batch)
+        return np.vstack([members.sum(axis=0), distance_sums(probe_places, places(batch), members)])
 
-    totals = sum_over_batches(points.drop("draw"), measure, (len(places) + 1, len(clusters)))
-    sizes, sums, estimates = totals[0], totals[1:], dict.fromkeys(labellings)
+    totals = sum_over_batches(points.drop("draw"), sizes_and_sums, (1 + len(probes), len(clusters)))
+    sizes, sums = totals[0], totals[1:]
+    estimates = dict.fromkeys(labellings)
     for name in labellings:
         used = [at for at, (column, _) in enumerate(clusters) if column == name and sizes[at]]
         if sum(clusters[at][1] != NOISE for at in used) > 1:
@@ -128,7 +126,6 @@ def sampled_silhouettes(
 
 
 def _score_points(points: DataFrame, dimensions: int, nodes: int, region_capacity: int) -> DataFrame:
-    """Each region tells every region how it looks from there; then each scores its own points."""
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"use sampled_silhouettes for more than {MAX_DIMENSIONS} dimensions")
 
@@ -138,34 +135,17 @@ def _score_points(points: DataFrame, dimensions: int, nodes: int, region_capacit
 
     regions = Regions.cut(points, dimensions, capacity)
     axes, cells = regions.axes, regions.cells
-
-    def describe_to_regions(residents: pd.DataFrame) -> pd.DataFrame:
-        home, views = residents["region"].iloc[0], []
-        for cluster_id, crowd in _crowds(residents, axes, nodes).items():
-            seen = [crowd.seen_from(low, high) for low, high in zip(*cells, strict=True)]
-            region = np.repeat(np.arange(len(seen)), [len(part) for part in seen])
-            view = pd.DataFrame(np.vstack(seen), columns=[*axes, "weight"])
-            views.append(view.assign(cluster_id=cluster_id, region=region, resident=region == home))
-        return pd.concat(views)
-
-    def score_residents(seen: pd.DataFrame) -> pd.DataFrame:
-        residents = seen[seen["resident"]]
-        if residents.empty:
-            return pd.DataFrame()
-        crowds, places = _crowds(seen, axes, nodes), residents[axes].to_numpy()
-        sizes = np.array([crowd.size for crowd in crowds.values()])
-        own, scores = np.searchsorted(list(crowds), residents["cluster_id"]), np.zeros(len(places))
-        for leaf in split_boxes(places, _LEAF_SIZE).leaves():
-            views = (crowd.seen_from(leaf.low, leaf.high) for crowd in crowds.values())
-            sums = [_distance_sums(places[leaf.members], v[:, :-1], v[:, -1]) for v in views]
-            scores[leaf.members] = _scores(np.column_stack(sums), sizes, own[leaf.members])
-        scored = residents.assign(score=scores * residents["weight"])
-        return scored.groupby("cluster_id", as_index=False)[["weight", "score"]].sum()
-
     place = ", ".join(f"{axis} double" for axis in axes)
-    view_schema = f"{place}, weight double, cluster_id int, region int, resident boolean"
-    views = regions.apply(regions.points, describe_to_regions, view_schema)
-    partial = regions.apply(views, score_residents, "cluster_id int, weight double, score double")
+    views = regions.apply(
+        regions.points,
+        lambda residents: _describe_to_regions(residents, axes, nodes, cells),
+        f"{place}, weight double, cluster_id int, region int, resident boolean",
+    )
+    partial = regions.apply(
+        views,
+        lambda seen: _score_residents(seen, axes, nodes),
+        "cluster_id int, weight double, score double",
+    )
     clusters = partial.groupBy("cluster_id").agg(
         F.expr("bigint(sum(weight)) AS n_users"), F.expr("sum(score) AS score")
     )
@@ -178,18 +158,41 @@ def _score_points(points: DataFrame, dimensions: int, nodes: int, region_capacit
     )
 
 
-def _least_distance(points: np.ndarray) -> float:
-    between = distances(points, points)[np.triu_indices(len(points), 1)]
-    return float(between.min()) if len(between) else 0.0
-
-
-def _chunks(length: int) -> Iterator[slice]:
-    """Slices that keep a block of distances within the processor's cache."""
-    return (slice(start, start + _CHUNK) for start in range(0, length, _CHUNK))
-
-
-def _distance_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return sum(distances(points, others[part]) @ weights[part] for part in _chunks(len(others)))
+def _describe_to_regions(
+    residents: pd.DataFrame, axes: list[str], nodes: int, cells: Corners
+) -> pd.DataFrame:
+    """One region's clusters as seen from every ``region``. From its own, it sees its residents."""
+    home, views = residents["region"].iloc[0], []
+    for cluster_id, crowd in _crowds(residents, axes, nodes).items():
+        seen = [crowd.seen_from(low, high) for low, high in zip(*cells, strict=True)]
+        region = np.repeat(np.arange(len(seen)), [len(part) for part in seen])
+        view = pd.DataFrame(np.vstack(seen), columns=[*axes, "weight"])
+        views.append(view.assign(cluster_id=cluster_id, region=region, resident=region == home))
+    return pd.concat(views)
+
+
+def _score_residents(seen: pd.DataFrame, axes: list[str], nodes: int) -> pd.DataFrame:
+    """Per cluster, the weight and summed score of the residents among what one region sees."""
+    residents = seen[seen["resident"]]
+    if residents.empty:
+        return pd.DataFrame()
+    crowds = _crowds(seen, axes, nodes)
+    sizes = np.array([crowd.size for crowd in crowds.values()])
+    own = np.searchsorted(list(crowds), residents["cluster_id"])
+    places, scores = residents[axes].to_numpy(), np.zeros(len(residents))
+    for leaf in split_boxes(places, BLOCK).leaves():
+        sums = [crowd.distance_from(places[leaf.members]) for crowd in crowds.values()]
+        scores[leaf.members] = _scores(np.column_stack(sums), sizes, own[leaf.members])
+    scored = residents.assign(score=scores * residents["weight"])
+    return scored.groupby("cluster_id", as_index=False)[["weight", "score"]].sum()
+
+
+def _crowds(points: pd.DataFrame, axes: list[str], nodes: int) -> dict[int, Crowd]:
+    """One crowd per cluster, in ascending order of ``cluster_id``."""
+    return {
+        cluster_id: Crowd(members[[*axes, "weight"]].to_numpy(dtype=float), nodes)
+        for cluster_id, members in points.groupby("cluster_id")
+    }
 
 
 def _scores(sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -202,46 +205,6 @@ def _scores(sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.divide(between - within, scale, out=np.zeros(len(own)), where=defined)
 
 
-def _crowds(points: pd.DataFrame, axes: list[str], nodes: int) -> dict[int, _Crowd]:
-    return {
-        cluster_id: _Crowd(members[[*axes, "weight"]].to_numpy(dtype=float), nodes)
-        for cluster_id, members in points.groupby("cluster_id")
-    }
-
-
-class _Crowd:
-    """The points of one cluster, as rows of coordinates followed by a weight."""
-
-    def __init__(self, weighted: np.ndarray, nodes: int) -> None:
-        self.size = np.rint(weighted[:, -1].sum())
-        self._weighted, self._nodes = weighted, chebpts1(nodes)
-        self._grid_size = nodes ** (weighted.shape[1] - 1)
-        self._root = split_boxes(weighted[:, :-1], max(self._grid_size, _LEAF_SIZE))
-        self._stand_ins = cache(self._interpolate)
-
-    def seen_from(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Weighted points with the crowd's summed distance to anywhere between two corners."""
-        parts, pending = [], [self._root]
-        while pending:
-            box = pending.pop()
-            far = box_gaps(low, high, box.low, box.high) > (box.high - box.low).max()
-            if far and len(box.members) > self._grid_size:
-                parts.append(self._stand_ins(box))
-            elif box.halves:
-                pending += box.halves
-            else:
-                parts.append(self._weighted[box.members])
-        return np.vstack(parts)
-
-    def _interpolate(self, box: Box) -> np.ndarray:
-        """Spread each member's weight over the box's grid by Lagrange interpolation."""
-        members, degree = self._weighted[box.members], len(self._nodes) - 1
-        middle, half_width = (box.low + box.high) / 2, (box.high - box.low) / 2
-        scaled = ((members[:, :-1] - middle) / np.where(half_width > 0, half_width, 1)).clip(-1, 1)
-        to_lagrange = np.linalg.inv(chebvander(self._nodes, degree))
-        *leading, last = (chebvander(axis, degree) @ to_lagrange for axis in scaled.T)
-        shares = reduce(
-            lambda a, b: (a[:, :, None] * b[:, None, :]).reshape(len(a), -1), leading, members[:, -1:]
-        )
-        grid = np.meshgrid(*(middle[:, None] + half_width[:, None] * self._nodes), indexing="ij")
-        return np.column_stack([*(axis.ravel() for axis in grid), (shares.T @ last).ravel()])
+def _least_distance(points: np.ndarray) -> float:
+    between = distances(points, points)[np.triu_indices(len(points), 1)]
+    return float(between.min()) if len(between) else 0.0

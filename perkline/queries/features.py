@@ -87,10 +87,14 @@ def incremental_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = read_tables(spark, sf_dir)
     folder = fresh_folder(spark, "feature-state")
     state = IncrementalFeatures.open(spark, folder, tables.flights, tables.hotels)
-    batches = {f"until-{day}": f"session_end < {wall_clock(day)}" for day in DELIVERY_DATES}
-    choices = " ".join(f"WHEN {ended} THEN '{name}'" for name, ended in batches.items())
-    for name in [*batches, "rest"]:
-        state.add(name, tables.sessions.where(f"CASE {choices} ELSE 'rest' END = '{name}'"))
+    april, july = map(wall_clock, DELIVERY_DATES)
+    batches = {
+        "winter": f"session_end < {april}",
+        "spring": f"session_end >= {april} AND session_end < {july}",
+        "rest": f"session_end >= {july} OR session_end IS NULL",
+    }
+    for name, condition in batches.items():
+        state.add(name, tables.sessions.where(condition))
     return state.features(tables.users).rows
 
 

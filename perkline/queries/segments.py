@@ -176,9 +176,12 @@ def cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dbscan_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size, core users and means of each density-based segment, and their joint silhouette."""
-    points = segment(user_features(spark, sf_dir), BY_DENSITY).points
-    scores = silhouettes.silhouette(points, PLANE).select("cluster_id", "overall_silhouette")
-    return profiles.density_profile(points).join(scores, "cluster_id")
+    fit = segment(user_features(spark, sf_dir), BY_DENSITY)
+    profile = profiles.density_profile(fit.points)
+    if fit.count_clusters() < 2:
+        return profile.selectExpr("*", "double(NULL) AS overall_silhouette")
+    scores = silhouettes.silhouette(fit.points, PLANE).select("cluster_id", "overall_silhouette")
+    return profile.join(scores, "cluster_id")
 
 
 def dbscan_eps_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
