@@ -31,12 +31,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner"
     keys = _as_list(on)
     if _fits_broadcast(rows) or _fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    heavy = _heavy_keys(rows, keys)
-    if heavy is None:
-        return rows.join(lookup, keys, how)
-    dealt = _deal(rows, heavy, keys, "_slice")
-    copied = _copy(lookup, heavy, keys, "_slice")
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return salted_join(rows, lookup, keys, heavy_keys(rows, keys), None, how)
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -50,8 +45,41 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     keys = _as_list(on)
     if _fits_broadcast(left) or _fits_broadcast(right):
         return left.join(right, keys)
-    heavy_left, heavy_right = _heavy_keys(left, keys), _heavy_keys(right, keys)
-    slices = []
+    return salted_join(left, right, keys, heavy_keys(left, keys), heavy_keys(right, keys))
+
+
+def heavy_keys(rows: DataFrame, on: Keys) -> DataFrame | None:
+    """Keys that would fill over half a shuffle partition, and the ``_slices`` that each needs; or None.
+
+    There can be no more of them than twice the number of partitions, which bounds the broadcast.
+    """
+    keys, partitions = _as_list(on), shuffle_width(rows.sparkSession)
+    sample = rows.select(*keys).dropna().sample(fraction=SAMPLE_FRACTION, seed=0)
+    counts = sample.groupingSets([keys, []], *keys).agg(F.expr("count(*) AS _rows"))
+    top = counts.orderBy(F.desc("_rows")).limit(2 * partitions + 1).toArrow()
+    total = pc.max(top["_rows"]).as_py() or 0
+    threshold = max(total // (2 * partitions), MIN_SAMPLED_ROWS)
+    heavy = top.filter(pc.greater(top["_rows"], threshold)).drop_null()
+    if heavy.num_rows == 0:
+        return None
+    slices = f"int(ceil(_rows / {total} * {partitions * SLICES_PER_PARTITION})) AS _slices"
+    listed = rows.sparkSession.createDataFrame(heavy, counts.schema)
+    return listed.selectExpr(*map(identifier, keys), slices)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    heavy_left: DataFrame | None,
+    heavy_right: DataFrame | None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join two batches or streams, splitting each side's ``heavy_keys``.
+
+    Splitting the right side copies left rows, which is sound only in an inner join.
+    """
+    keys, slices = _as_list(on), []
     if heavy_left is not None:
         left = _deal(left, heavy_left, keys, "_left_slice")
         right = _copy(right, heavy_left, keys, "_left_slice")
@@ -60,7 +88,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
         right = _deal(right, heavy_right, keys, "_right_slice")
         left = _copy(left, heavy_right, keys, "_right_slice")
         slices.append("_right_slice")
-    return left.join(right, [*keys, *slices]).drop(*slices)
+    return left.join(right, [*keys, *slices], how).drop(*slices)
 
 
 def summary_join(
@@ -93,25 +121,6 @@ def _fits_broadcast(frame: DataFrame) -> bool:
     return int(str(estimate)) <= threshold
 
 
-def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Keys that would fill over half a shuffle partition, and the ``_slices`` that each needs.
-
-    There can be no more of them than twice the number of partitions, which bounds the broadcast.
-    """
-    partitions = shuffle_width(rows.sparkSession)
-    sample = rows.select(*keys).dropna().sample(fraction=SAMPLE_FRACTION, seed=0)
-    counts = sample.groupingSets([keys, []], *keys).agg(F.expr("count(*) AS _rows"))
-    top = counts.orderBy(F.desc("_rows")).limit(2 * partitions + 1).toArrow()
-    total = pc.max(top["_rows"]).as_py() or 0
-    threshold = max(total // (2 * partitions), MIN_SAMPLED_ROWS)
-    heavy = top.filter(pc.greater(top["_rows"], threshold)).drop_null()
-    if heavy.num_rows == 0:
-        return None
-    slices = f"int(ceil(_rows / {total} * {partitions * SLICES_PER_PARTITION})) AS _slices"
-    listed = rows.sparkSession.createDataFrame(heavy, counts.schema)
-    return listed.selectExpr(*map(identifier, keys), slices)
-
-
 def _deal(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Give each row one slice of its key.
 

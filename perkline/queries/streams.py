@@ -38,8 +38,10 @@ def stream_session_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_session_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flights attributed to users, with both sides arriving as streams."""
-    streams = in_parallel(spark, lambda name: replay_table(spark, sf_dir, name), ["sessions", "flights"])
-    return attribution.attribute_flights(**streams, folder=fresh_folder(spark, "session-flights"))
+    names = ("sessions", "flights")
+    sessions, flights = in_parallel(spark, lambda name: replay_table(spark, sf_dir, name), names).values()
+    backlog = tuple(read_table(spark, sf_dir, name) for name in names)
+    return attribution.attribute_flights(sessions, flights, fresh_folder(spark, "session-flights"), backlog)
 
 
 def stream_hotel_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,19 +22,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most rows that are ever pulled out of the cluster, or broadcast, on the strength of a count.
 SMALL_TABLE_ROWS = 100_000
 
+# The jobs are fastest with these, but give the same results without them.
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "perkline") -> SparkSession:
-    """A session with the settings the jobs are written for; sizing is left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "128m")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """A session with the ``SESSION_SETTINGS``; sizing is left to spark-submit."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

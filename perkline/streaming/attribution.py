@@ -2,48 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from perkline.operators.cleaning import nan_to_null
 from perkline.operators.cohort import CAMPAIGN, CohortRule, trip_visits
-from perkline.operators.joins import pair_join
-from perkline.runtime import in_parallel
-from perkline.schemas import ddl
-from perkline.sources.batch_table import BatchTable
-from perkline.streaming.runner import for_each_batch
+from perkline.operators.joins import heavy_keys, salted_join
+from perkline.runtime import small_table
+from perkline.sources.files import Journal
+from perkline.streaming.runner import append_to_table
 
 _SESSION_COLUMNS = ("user_id", "session_id", "session_start", "cancellation", "trip_id")
-_FLIGHT_COLUMNS = ("trip_id", "departure_time", "base_fare_usd", "checked_bags", "seats")
+_FLIGHT_COLUMNS = ("departure_time", "base_fare_usd", "checked_bags", "seats")
+
+# Sessions and flights, in this order.
+Sides = tuple[DataFrame, DataFrame]
 
 
 def attribute_flights(
-    sessions: DataFrame, flights: DataFrame, folder: str, rule: CohortRule = CAMPAIGN
+    sessions: DataFrame,
+    flights: DataFrame,
+    folder: str,
+    backlog: Sides | None = None,
+    rule: CohortRule = CAMPAIGN,
 ) -> DataFrame:
     """Append a row to ``folder/pairs`` for each session and flight of the same trip.
 
-    Either may come first by any length of time, so both histories must be kept for good. A
-    stream-to-stream join would hold them in executor state, with each trip in one partition. Here
-    they are Parquet tables, and each batch is joined to them in a way that splits heavy trips.
+    Either may come first by any length of time, so the join keeps both sides in its state for good.
+    A trip's state lies in one partition, unless the trip is heavy in the ``backlog``: static frames
+    of the sessions and flights so far. Those trips are salted.
     """
-    spark = sessions.sparkSession
-    sides = {
-        "visits": trip_visits(sessions, rule).select(*_SESSION_COLUMNS),
-        "flights": nan_to_null(flights.where("trip_id IS NOT NULL").select(*_FLIGHT_COLUMNS)),
-    }
-    history = {n: BatchTable(spark, f"{folder}/{n}", ddl(dict(s.dtypes))) for n, s in sides.items()}
-    tagged = [side.selectExpr("*", f"'{name}' AS side") for name, side in sides.items()]
-    arrivals = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
-    pairs = BatchTable(spark, f"{folder}/pairs", ddl(dict(arrivals.drop("side").dtypes)))
-
-    def handle(batch: int, rows: DataFrame) -> None:
-        new = {name: rows.where(f"side = '{name}'").select(*sides[name].columns) for name in sides}
-        # Pairs are committed first, so they are never worked out from a history that has the batch.
-        if not pairs.has(batch):
-            all_flights = history["flights"].read().union(new["flights"])
-            of_new_visits = pair_join(new["visits"], all_flights, "trip_id")
-            of_old_visits = pair_join(history["visits"].read(), new["flights"], "trip_id")
-            pairs.commit(batch, of_new_visits.union(of_old_visits))
-        in_parallel(spark, lambda name: history[name].commit(batch, new[name]), sides)
-
-    for_each_batch(arrivals, folder, handle)
-    return pairs.read()
+    heavy = _heavy_trips(sessions.sparkSession, folder, backlog and _sides(*backlog, rule))
+    pairs = salted_join(*_sides(sessions, flights, rule), "trip_id", *heavy)
+    return append_to_table(pairs.select(*_SESSION_COLUMNS, *_FLIGHT_COLUMNS), folder, "pairs")
+
+
+def _sides(sessions: DataFrame, flights: DataFrame, rule: CohortRule) -> Sides:
+    booked = flights.where("trip_id IS NOT NULL").select("trip_id", *_FLIGHT_COLUMNS)
+    return trip_visits(sessions, rule), nan_to_null(booked)
+
+
+def _heavy_trips(spark: SparkSession, folder: str, backlog: Sides | None) -> list[DataFrame | None]:
+    """Each side's ``heavy_keys``. They say where state lies, so they are fixed at the first start."""
+    journal = Journal(spark, f"{folder}/heavy_trips")
+    if journal.latest() is None:
+        found = [heavy_keys(side, "trip_id") for side in backlog] if backlog else [None, None]
+        journal.append({"sides": [[] if trips is None else trips.collect() for trips in found]})
+    schema = "trip_id string, _slices int"
+    return [small_table(spark, trips, schema) if trips else None for trips in journal.latest()["sides"]]

@@ -14,7 +14,7 @@ from perkline.sources.archive import ExportArchive
 from perkline.sources.batch_table import BatchTable
 from perkline.sources.exports import exports_of
 from perkline.sources.records import SortedRecords, with_lane
-from perkline.streaming.runner import catch_up, for_each_batch
+from perkline.streaming.runner import append_to_table, for_each_batch
 
 _ACTIVITY_SCHEMA = "user_id bigint, n_sessions bigint, n_bookings bigint, newly_engaged boolean"
 
@@ -24,12 +24,11 @@ def ingest_stays(archive: ExportArchive, folder: str) -> SortedRecords:
 
     Good stays and the quarantine are two lanes of one file sink, so both get each batch exactly once.
     """
-    spark, path = archive.lines.sparkSession, f"{folder}/stays"
     records = archive.only(exports_of("hotels", archive.file_names)).records("hotels")
     repaired = records.withColumn("nights", F.expr(STAY_NIGHTS))
     laned = with_lane(repaired.where("reason IS NOT NULL OR nights > 0"))
-    catch_up(spark, laned.writeStream.format("parquet").partitionBy("lane").option("path", path), folder)
-    return SortedRecords(spark.read.schema(laned.schema).parquet(path), list(COLUMN_TYPES["hotels"]))
+    stored = append_to_table(laned, folder, "stays", partition_by="lane")
+    return SortedRecords(stored, list(COLUMN_TYPES["hotels"]))
 
 
 def feed_cohort_sessions(sessions: DataFrame, folder: str, rule: CohortRule = CAMPAIGN) -> DataFrame:

@@ -14,10 +14,10 @@ from perkline.schemas import COLUMN_TYPES, ddl
 from perkline.sources.tables import read_raw_table, table_path
 
 # Without a watermark, state only grows, so it is kept off the heap unless the session says otherwise.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -62,6 +62,14 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
         query.stop()
 
 
+def append_to_table(stream: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """``catch_up``, appending each row exactly once to the Parquet table ``folder/name``; return it."""
+    spark, path = stream.sparkSession, f"{folder}/{name}"
+    writer = stream.writeStream.format("parquet").option("path", path)
+    catch_up(spark, writer.partitionBy(partition_by) if partition_by else writer, folder)
+    return spark.read.schema(stream.schema).parquet(path)
+
+
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[int, DataFrame], None], mode: str = "append"
 ) -> None:
@@ -76,7 +84,7 @@ def for_each_batch(
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the defaults for as long as it takes a starting query to copy the session's settings."""
-    defaults = dict(STATE_STORE_DEFAULTS)
+    defaults = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(STATE_STORE_DEFAULTS)
     if is_local(spark):
         # State partitions are never coalesced, and one machine has no use for Spark's 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
+from perkline.runtime import SESSION_SETTINGS
 from tests.odd_site import odd_site
 from tests.support import archive_records, write_tables
 
@@ -21,11 +22,10 @@ def spark(tmp_path_factory):
     """A session whose time zone has daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -17,15 +17,18 @@ from perkline.plans.snapshots import merge_exports
 from perkline.queries import cohort_sql, exports_sql, features_sql, streams_sql
 from perkline.queries.segments import saved_gold, stored_model
 from perkline.sources.archive import ExportArchive
+from perkline.sources.files import Journal
 from perkline.sources.tables import read_table, read_tables
 from perkline.streaming import attribution, ingest, metrics
 from perkline.streaming.runner import replay_table, watch_folder
+from tests.odd_site import odd_site
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
     rows_of,
     stop_at_journal_entry,
+    write_tables,
 )
 
 N_DELIVERIES = 3
@@ -92,12 +95,30 @@ def test_a_stateful_batch_that_is_stored_but_comes_again(feed, state):
     assert_matches_sql(job(), feed.source, features_sql.SESSION_METRICS)
 
 
-@pytest.mark.parametrize("entry", [1, 2, 3])
-def test_attributing_flights(feed, state, entry):
-    def job():
-        return attribution.attribute_flights(feed.stream("sessions"), feed.stream("flights"), state)
+def test_attributing_flights_keeps_the_salting_that_it_began_with(spark, tmp_path, state):
+    site = odd_site()
+    visit = dict(user_id=1, session_start="2023-02-01")
+    site["sessions"] += [visit | {"trip_id": "much visited"}] * 5000 + [visit | {"trip_id": "much booked"}]
+    site["flights"] += [{"trip_id": "much booked"}] * 5000 + [{"trip_id": "much visited"}] * 2
+    feed = Feed(spark, write_tables(tmp_path / "db", **site), tmp_path, "sessions", "flights")
+    backlog = tuple(read_table(spark, feed.source, name) for name in feed.tables)
+    for part in range(N_DELIVERIES):
+        feed.deliver(part)
+        streams = map(feed.stream, feed.tables)
+        pairs = attribution.attribute_flights(*streams, state, backlog if part == 0 else None)
+    salted = Journal(spark, f"{state}/heavy_trips").latest()["sides"]
+    assert [[trip for trip, _ in side] for side in salted] == [["much visited"], ["much booked"]]
+    assert_matches_sql(pairs, feed.source, streams_sql.ATTRIBUTED_FLIGHTS)
 
-    assert_matches_sql(feed.run_with_a_stop(job, entry), feed.source, streams_sql.ATTRIBUTED_FLIGHTS)
+
+def test_attributed_flights_are_not_doubled_when_a_batch_comes_again(feed, state):
+    for part in range(N_DELIVERIES):
+        feed.deliver(part)
+        pairs = attribution.attribute_flights(feed.stream("sessions"), feed.stream("flights"), state)
+        # As if the job had stopped after storing the pairs, but before noting the batch as done.
+        Path(state, "checkpoint", "commits", str(part)).unlink()
+        Path(state, "checkpoint", "commits", f".{part}.crc").unlink(missing_ok=True)
+    assert_matches_sql(pairs, feed.source, streams_sql.ATTRIBUTED_FLIGHTS)
 
 
 def test_hotel_metrics(spark, feed, state):
