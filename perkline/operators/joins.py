@@ -43,7 +43,12 @@ def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Inner join in which both sides may repeat a key, and either may be skewed."""
     keys = _as_list(on)
-    if _fits_broadcast(left) or _fits_broadcast(right):
+    small_left, small_right = _fits_broadcast(left), _fits_broadcast(right)
+    if small_left and small_right:
+        # Two small sides can still make very many pairs, which one task shouldn't make alone.
+        spread = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
+        return spread.join(F.broadcast(right), keys)
+    if small_left or small_right:
         return left.join(right, keys)
     return salted_join(left, right, keys, heavy_keys(left, keys), heavy_keys(right, keys))
 

@@ -56,6 +56,14 @@ def test_pair_join_with_heavy_keys_on_both_sides(spark, right_heavy_key):
     assert joined.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
 
 
+def test_the_pairs_of_two_small_sides_are_made_by_several_tasks(spark):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    copies = spark.range(1000, numPartitions=1).selectExpr("id div 1000 AS key")
+    pairs = pair_join(copies, copies, "key")
+    assert pairs.count() == 1000**2
+    assert largest_share(pairs) <= 1.1 / spark.sparkContext.defaultParallelism
+
+
 def test_keep_matching_neither_multiplies_rows_nor_matches_null(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "A"), (3, None)], "n int, key string")
     other = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
