@@ -17,7 +17,7 @@ from perkline.plans.refresh import publish_perks
 from perkline.plans.reporting import report_gold
 from perkline.plans.segmentation import METHODS, THREE_SEGMENTS, SegmentationSettings
 from perkline.runtime import build_session
-from perkline.sources.bronze import BronzeLayer
+from perkline.sources.bronze import BronzeLayer, ExportDialect
 from perkline.sources.gold import GoldLayer
 from perkline.sources.tables import read_tables
 
@@ -100,6 +100,7 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 
     for loading in (running, refreshing):
         loading.add_argument("--multiline", action="store_true", help="records may span lines")
+        loading.add_argument("--time-format", action="append", default=[], help="a further time pattern")
         loading.add_argument("--campaign-start", type=moment, default=CAMPAIGN.start)
         loading.add_argument("--min-sessions", type=int, default=CAMPAIGN.min_sessions)
     return parser.parse_args(arguments)
@@ -120,7 +121,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _pipeline(spark: SparkSession, options: argparse.Namespace) -> Pipeline:
     rule = CohortRule(start=options.campaign_start, min_sessions=options.min_sessions)
-    return Pipeline(spark, options.bronze, options.output, rule, multiline=options.multiline)
+    dialect = ExportDialect(options.multiline, options.time_format)
+    return Pipeline(spark, options.bronze, options.output, rule, dialect=dialect)
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> GoldLayer:

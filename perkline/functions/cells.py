@@ -7,6 +7,10 @@ grammar, so each cast here is guarded by a pattern. A cell that doesn't fit give
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from perkline.functions.literals import string
+
 # The words that exports use for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
 
@@ -70,19 +74,21 @@ def read_timestamp(cell: str) -> str:
     return f"if({_matches(cell, _TIME)}, try_cast(concat({day}, {clock}) AS timestamp_ntz), NULL)"
 
 
+def read_formatted_time(cell: str, pattern: str) -> str:
+    """A time in a Spark datetime pattern without a zone. It is read as UTC, which skips no hour."""
+    instant = f"try_to_timestamp(concat({cell}, ' Z'), {string(f'{pattern} X')})"
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def written_zone(cell: str) -> str:
     """The zone that a readable time ends in, or null if it has none."""
     return rf"nullif(regexp_extract({cell}, r'(?:Z|[+-]{_HOUR_MINUTE})\z', 0), '')"
 
 
-_READERS = {
-    "bigint": read_bigint,
-    "double": read_double,
-    "boolean": read_boolean,
-    "timestamp_ntz": read_timestamp,
-}
-
-
-def read_as(cell: str, kind: str) -> str:
-    """The cell as a value of the Spark type ``kind``."""
-    return cell if kind == "string" else _READERS[kind](cell)
+def read_as(cell: str, kind: str, time_formats: Sequence[str] = ()) -> str:
+    """The cell as a value of the Spark type ``kind``. A time may also be in one of ``time_formats``."""
+    if kind == "timestamp_ntz":
+        readings = [read_timestamp(cell), *(read_formatted_time(cell, form) for form in time_formats)]
+        return f"coalesce({', '.join(readings)})"
+    readers = {"bigint": read_bigint, "double": read_double, "boolean": read_boolean}
+    return cell if kind == "string" else readers[kind](cell)

@@ -10,6 +10,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string(text: str) -> str:
+    """A string, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double(value: float | None) -> str:
     """A double, exact to the last bit."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -24,7 +24,7 @@ from perkline.plans.segmentation import (
     segment,
 )
 from perkline.schemas import TravelTables
-from perkline.sources.bronze import BronzeLayer
+from perkline.sources.bronze import USUAL_DIALECT, BronzeLayer, ExportDialect
 from perkline.sources.files import Journal
 from perkline.sources.gold import GoldLayer
 from perkline.sources.silver import SilverLayer
@@ -48,11 +48,11 @@ class Pipeline:
     output_root: str
     rule: CohortRule = CAMPAIGN
     settings: SegmentationSettings = THREE_SEGMENTS
-    multiline: bool = False
+    dialect: ExportDialect = USUAL_DIALECT
 
     @property
     def bronze(self) -> BronzeLayer:
-        return BronzeLayer(self.spark, self.bronze_root, self.multiline)
+        return BronzeLayer(self.spark, self.bronze_root, self.dialect)
 
     @property
     def silver(self) -> SilverLayer:

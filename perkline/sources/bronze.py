@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -52,6 +52,22 @@ class MissingExportError(FileNotFoundError):
     """The bronze folder has no export of a table that the job needs."""
 
 
+@dataclass(frozen=True)
+class ExportDialect:
+    """What the exports of other systems may do beyond the usual.
+
+    With ``multiline``, a quoted value may hold the file's own line end. Each piece is then read by a
+    single task, and broken quoting is repaired rather than quarantined. ``time_formats`` are further
+    Spark datetime patterns, such as ``dd.MM.yyyy HH:mm``.
+    """
+
+    multiline: bool = False
+    time_formats: Sequence[str] = ()
+
+
+USUAL_DIALECT = ExportDialect()
+
+
 @dataclass(frozen=True)
 class LoadedExport:
     """An export after loading: its typed rows and its quarantine, both stored as Parquet."""
@@ -106,15 +122,11 @@ class BronzeLoad:
 
 @dataclass(frozen=True)
 class BronzeLayer:
-    """The exports in ``folder``.
-
-    Set ``multiline`` if other systems put their own line end inside quoted values. Each piece is
-    then read by a single task, and broken quoting is repaired rather than quarantined.
-    """
+    """The exports in ``folder``."""
 
     spark: SparkSession
     folder: str
-    multiline: bool = False
+    dialect: ExportDialect = USUAL_DIALECT
 
     def latest(self) -> dict[str, str]:
         """The name of the latest export of each table that has one."""
@@ -183,17 +195,17 @@ class BronzeLayer:
     def _check_lines(self, table: str, path: str, target: str) -> SortedRecords:
         types, pieces = COLUMN_TYPES[table], self._leading_pieces(path)
         header, line_end = self._first_line(pieces)
-        if self.multiline:
+        if self.dialect.multiline:
             lines = read_multiline_records(self.spark, path, line_end, len(header_names(header)))
         else:
             lines = read_lines(self.spark, path, line_end)
         marked = lines.withColumn("is_header", F.col("line_text") == header)
-        records = type_records(with_layout(marked, header, types), types).withColumn(
-            "reason", F.expr(f"if(is_header, '{UNREADABLE}', reason)")
-        )
+        laid_out = with_layout(marked, header, types)
+        typed = type_records(laid_out, types, time_formats=self.dialect.time_formats)
+        records = typed.withColumn("reason", F.expr(f"if(is_header, '{UNREADABLE}', reason)"))
         lane = f"if(is_header, '{_HEADER_LANE}', {LANE_BY_VERDICT})"
         stored = sort_records(records, types, target, lane).stored
-        if len(pieces) > 1 and not self.multiline:
+        if len(pieces) > 1 and not self.dialect.multiline:
             headed = stored.groupBy("piece").agg(F.expr("bool_or(is_header) AS headed"))
             if odd := headed.where("NOT headed").first():
                 raise ValueError(f"{odd.piece} lacks the header of the other pieces of {path}")

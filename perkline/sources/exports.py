@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,10 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# The reader takes "" for null unless null is given another spelling, here one made of non-characters.
 _READING = {
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
-    "nullValue": "\uffffnull\uffff",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
 }
@@ -55,7 +54,9 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. ``schema`` is in the header's order; any damage is an error."""
-    return spark.read.options(**_DIALECT, **_READING).csv(literal_path(path), schema=schema)
+    # The reader takes "" for null unless null is given another spelling, so it gets one that no text has.
+    reader = spark.read.options(**_DIALECT, **_READING, nullValue=uuid.uuid4().hex)
+    return reader.csv(literal_path(path), schema=schema)
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:

@@ -59,7 +59,10 @@ def bind_cells(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def type_records(
-    lines: DataFrame, column_types: Mapping[str, str], required: Sequence[str] = ()
+    lines: DataFrame,
+    column_types: Mapping[str, str],
+    required: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the layout by the typed columns and a verdict.
 
@@ -68,7 +71,9 @@ def type_records(
     column's type) and ``MISSING_ID`` (a ``required`` column is null). ``bad_columns`` lists the
     columns at fault.
     """
-    values = [f"{read_as(f'{name}_text', kind)} AS {name}" for name, kind in column_types.items()]
+    values = [
+        f"{read_as(f'{name}_text', kind, time_formats)} AS {name}" for name, kind in column_types.items()
+    ]
     unreadable = _names_where(
         {
             name: f"{name}_text IS NOT NULL AND {name} IS NULL"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ STATE_STORE_DEFAULTS = {
 # A replayed batch gets a file for each core, unless that would make the files smaller than this.
 MIN_FILE_ROWS = 50_000
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 def watch_folder(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -54,7 +57,7 @@ def replay_table(spark: SparkSession, folder: str, table: str, n_batches: int =
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the checkpoint in ``folder``, then return."""
-    with _state_store_defaults(spark):
+    with _ONE_START_AT_A_TIME, _state_store_defaults(spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
