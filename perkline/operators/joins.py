@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.functions.literals import identifier
-from perkline.runtime import SMALL_TABLE_ROWS, collect_if_small, shuffle_width
+from perkline.runtime import SMALL_TABLE_ROWS, collect_if_small, fits_broadcast, shuffle_width
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -29,7 +29,7 @@ Keys = str | Sequence[str]
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key: inner, left, semi or anti."""
     keys = _as_list(on)
-    if _fits_broadcast(rows) or _fits_broadcast(lookup):
+    if fits_broadcast(rows) or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     return salted_join(rows, lookup, keys, heavy_keys(rows, keys), None, how)
 
@@ -43,7 +43,7 @@ def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Inner join in which both sides may repeat a key, and either may be skewed."""
     keys = _as_list(on)
-    small_left, small_right = _fits_broadcast(left), _fits_broadcast(right)
+    small_left, small_right = fits_broadcast(left), fits_broadcast(right)
     if small_left and small_right:
         # Two small sides can still make very many pairs, which one task shouldn't make alone.
         spread = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
@@ -119,13 +119,6 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
-
-
 def _deal(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Give each row one slice of its key.
 

@@ -77,6 +77,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of a batch frame's size. No rows are read for it."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the ``estimated_bytes`` are within the session's broadcast threshold."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
 def one_partition_per_core(frame: DataFrame) -> DataFrame:
     """Coalesce to the ``shuffle_width``, so that the sketches to merge don't grow with the data."""
     return frame.coalesce(shuffle_width(frame.sparkSession))

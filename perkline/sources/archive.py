@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.runtime import SMALL_TABLE_ROWS, collect_if_small, small_table
+from perkline.runtime import SMALL_TABLE_ROWS, collect_if_small, estimated_bytes, small_table
 from perkline.schemas import COLUMN_TYPES
 from perkline.sources import files
 from perkline.sources.exports import exports_of
@@ -24,6 +24,9 @@ from perkline.sources.tables import read_raw_table
 # Pieces are sized to give every core one, within these limits.
 MIN_PIECE_BYTES, MAX_PIECE_BYTES = 4 * 2**20, 128 * 2**20
 
+# From this many stored bytes per core on, an archive's own splits keep the cluster busy.
+BUSY_BYTES_PER_CORE = 128 * 2**20
+
 
 @dataclass(frozen=True, order=True)
 class ExportFile:
@@ -75,8 +78,7 @@ class ExportArchive:
             [(export.file_name, *layout(export.header_line, columns)) for export in self.exports],
             "file_name string, n_fields int, positions array<int>",
         )
-        # An export's lines lie together, and parsing them costs far more than spreading them out.
-        return self.own_lines().repartition("line_id").join(F.broadcast(layouts), "file_name")
+        return _spread_if_few(self.own_lines()).join(F.broadcast(layouts), "file_name")
 
     def records(self, table: str, required: Sequence[str] = ()) -> DataFrame:
         """The exports' lines as typed records of ``table``, with their verdicts."""
@@ -126,3 +128,14 @@ class ExportArchive:
             .sortWithinPartitions("export", F.asc_nulls_first("line_id"))
             .select("export", "line_text")
         )
+
+
+def _spread_if_few(lines: DataFrame) -> DataFrame:
+    """Deal out the lines of a small archive, where each export would be parsed by a task or two.
+
+    Large archives and streams are parsed where they are read, without a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or estimated_bytes(lines) >= cores * BUSY_BYTES_PER_CORE:
+        return lines
+    return lines.repartition("line_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from perkline.sources.files import Journal
 # A stream numbers its batches in ascending order; other deliveries go by name.
 BatchId = int | str
 
+MAX_VERSIONS = 16
+
 _EMPTY = {"version": 0, "oldest": 1, "last_number": -1, "names": []}
 
 
@@ -21,14 +24,18 @@ class BatchTable:
 
     Each batch is written to a folder of its own and then entered in a journal, so a stop leaves
     either all of it or none. An upsert writes only the changed rows, and readers take each key's
-    newest version. After ``max_versions`` upserts, the next one writes the merged table.
+    newest version.
+
+    After ``max_versions`` batches, the next one rewrites the table without its outdated rows: the
+    older versions of each key or, in an appended table, whatever ``prune`` leaves out.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: str | None = None
-    max_versions: int = 16
+    max_versions: int = MAX_VERSIONS
+    prune: Callable[[DataFrame], DataFrame] | None = None
 
     def has(self, batch: BatchId) -> bool:
         """Whether the batch is already in the table."""
@@ -42,8 +49,9 @@ class BatchTable:
         version = state["version"] + 1
         entry = _including(state, batch) | {"version": version}
         versioned = rows.selectExpr("*", f"{version}L AS _version")
-        if self.key and version - state["oldest"] >= self.max_versions:
-            versioned = self._newest(self._stored(state).unionByName(versioned))
+        compact = self._newest if self.key else self.prune
+        if compact and version - state["oldest"] >= self.max_versions:
+            versioned = compact(self._stored(state).unionByName(versioned))
             entry["oldest"] = version
         versioned.write.parquet(self._path(version), mode="overwrite")
         self._journal.append(entry)

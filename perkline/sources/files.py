@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -94,5 +95,12 @@ class Journal:
         return f"{self.folder}/{number:010d}.json"
 
     def _length(self) -> int:
-        system, pattern = _resolve(self.spark, f"{literal_path(self.folder)}/*.json")
-        return len(system.globStatus(pattern) or ())
+        """Numbers have no gaps, so bisection finds the last one without listing a long history."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1

@@ -23,7 +23,11 @@ class MissingGoldError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class GoldLayer:
-    """The segments in ``folder``. A journal says which copy of them is whole and current."""
+    """The segments in ``folder``. A journal says which copy of them is whole and current.
+
+    Replacement rows are completed in a standby copy, which serves readers while the main copy is
+    rewritten. Wherever a job stops, ``read`` and ``model`` give all of the old gold or all of the new.
+    """
 
     spark: SparkSession
     folder: str
@@ -51,34 +55,32 @@ class GoldLayer:
     def overwrite(
         self, segments: DataFrame, model: SegmentModel | None = None, csv: bool = True
     ) -> DataFrame:
-        """Replace gold by a new fit and return it as read back. Meanwhile it counts as missing.
+        """Replace gold by a new fit and return it as read back.
 
         Once there is a CSV copy, it is kept current whatever ``csv`` says.
         """
-        self._journal.append({"current": None})
-        csv = csv or exists(self.spark, f"{self.folder}/{CSV_NAME}")
-        saved_model = model.to_dict() if model else None
-        self._install(segments, {"model": saved_model, "csv": csv})
+        state = {
+            "model": model.to_dict() if model else None,
+            "csv": csv or exists(self.spark, f"{self.folder}/{CSV_NAME}"),
+        }
+        if self._journal.latest() is None:
+            self._install(segments, state)
+        else:
+            self._finish_replacing()
+            self._replace(segments, state)
         return self.read()
 
     def revise(self, segments: DataFrame) -> DataFrame:
-        """Replace the segments by rows derived from ``read_for_revision``, keeping the model.
-
-        The new rows are completed in a standby copy, which serves readers while the main copy is
-        rewritten. Wherever the job stops, ``read`` gives all the old rows or all the new ones.
-        """
+        """Replace the segments by rows derived from ``read_for_revision``, keeping the model."""
         state = self._state()
         if state["current"] != PARQUET_NAME:
             raise RuntimeError("an earlier revision is unfinished; start from read_for_revision()")
-        segments.write.parquet(f"{self.folder}/{STANDBY_NAME}", mode="overwrite")
-        self._journal.append(state | {"current": STANDBY_NAME, "schema": segments.schema.jsonValue()})
-        return self.read_for_revision()
+        self._replace(segments, state)
+        return self.read()
 
     def read_for_revision(self) -> DataFrame:
         """The saved segments, after finishing any revision that was stopped."""
-        state = self._state()
-        if state["current"] == STANDBY_NAME:
-            self._install(self._read_copy(STANDBY_NAME, state), state)
+        self._finish_replacing()
         return self.read()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ class GoldLayer:
 
     def _state(self) -> dict:
         state = self._journal.latest()
-        if state is None or state["current"] is None:
+        if state is None:
             raise MissingGoldError(f"{self.folder} holds no complete gold; run the pipeline first")
         return state
 
@@ -101,6 +103,16 @@ class GoldLayer:
         schema = StructType.fromJson(state["schema"])
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
+    def _replace(self, segments: DataFrame, state: dict) -> None:
+        segments.write.parquet(f"{self.folder}/{STANDBY_NAME}", mode="overwrite")
+        self._journal.append(state | {"current": STANDBY_NAME, "schema": segments.schema.jsonValue()})
+        self._finish_replacing()
+
+    def _finish_replacing(self) -> None:
+        state = self._state()
+        if state["current"] == STANDBY_NAME:
+            self._install(self._read_copy(STANDBY_NAME, state), state)
+
     def _install(self, segments: DataFrame, state: dict) -> None:
         state = state | {"current": PARQUET_NAME, "schema": segments.schema.jsonValue()}
         segments.write.parquet(f"{self.folder}/{PARQUET_NAME}", mode="overwrite")

@@ -11,7 +11,7 @@ from perkline.operators.features import add_up
 from perkline.operators.joins import lookup_join
 from perkline.schemas import COLUMN_TYPES, ddl
 from perkline.sources.archive import ExportArchive
-from perkline.sources.batch_table import BatchTable
+from perkline.sources.batch_table import MAX_VERSIONS, BatchTable
 from perkline.sources.exports import exports_of
 from perkline.sources.records import SortedRecords, with_lane
 from perkline.streaming.runner import append_to_table, for_each_batch
@@ -31,18 +31,26 @@ def ingest_stays(archive: ExportArchive, folder: str) -> SortedRecords:
     return SortedRecords(stored, list(COLUMN_TYPES["hotels"]))
 
 
-def feed_cohort_sessions(sessions: DataFrame, folder: str, rule: CohortRule = CAMPAIGN) -> DataFrame:
+def feed_cohort_sessions(
+    sessions: DataFrame, folder: str, rule: CohortRule = CAMPAIGN, compact_every: int = MAX_VERSIONS
+) -> DataFrame:
     """Append each user's sessions to ``folder/silver_sessions`` from when the user is engaged.
 
     Earlier sessions wait in a table of their own and are released with the batch that engages the
     user. They are kept there rather than in per-user streaming state, where one very active user
-    would fill a single task.
+    would fill a single task. Released sessions leave that table every ``compact_every`` batches.
     """
     spark, columns = sessions.sparkSession, list(COLUMN_TYPES["sessions"])
-    silver = BatchTable(spark, f"{folder}/silver_sessions", ddl(COLUMN_TYPES["sessions"]))
-    held = BatchTable(spark, f"{folder}/held_sessions", silver.schema)
-    activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY_SCHEMA, key="user_id")
     engaged = rule.engaged("n_sessions", "n_bookings")
+    activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY_SCHEMA, "user_id", compact_every)
+
+    def still_waiting(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, activity.read().where(engaged).select("user_id"), "user_id", "left_anti")
+
+    silver = BatchTable(spark, f"{folder}/silver_sessions", ddl(COLUMN_TYPES["sessions"]))
+    held = BatchTable(
+        spark, f"{folder}/held_sessions", silver.schema, max_versions=compact_every, prune=still_waiting
+    )
 
     def handle(batch: int, rows: DataFrame) -> None:
         arrived = user_activity(rows, rule).selectExpr(

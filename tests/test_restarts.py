@@ -17,6 +17,7 @@ from perkline.plans.snapshots import merge_exports
 from perkline.queries import cohort_sql, exports_sql, features_sql, streams_sql
 from perkline.queries.segments import saved_gold, stored_model
 from perkline.sources.archive import ExportArchive
+from perkline.sources.batch_table import BatchTable
 from perkline.sources.files import Journal
 from perkline.sources.tables import read_table, read_tables
 from perkline.streaming import attribution, ingest, metrics
@@ -84,6 +85,20 @@ def test_session_streams(feed, state, job, entry, sql):
     assert_matches_sql(result, feed.source, sql)
 
 
+def test_released_sessions_leave_the_waiting_table(spark, feed, state):
+    def job():
+        return ingest.feed_cohort_sessions(feed.stream("sessions"), state, compact_every=1)
+
+    assert_matches_sql(feed.run_with_a_stop(job, 3), feed.source, cohort_sql.COHORT_SESSIONS)
+    waiting = f"""
+    SELECT user_id FROM ({cohort_sql.CAMPAIGN_SESSIONS})
+    WHERE user_id NOT IN ({cohort_sql.ENGAGED_IDS})
+    """
+    held = BatchTable(spark, f"{state}/held_sessions", "user_id bigint").read()
+    assert not held.isEmpty()
+    assert_matches_sql(held, feed.source, waiting)
+
+
 def test_a_stateful_batch_that_is_stored_but_comes_again(feed, state):
     def job():
         return metrics.track_session_metrics(feed.stream("sessions"), state)

@@ -78,6 +78,24 @@ def test_a_stopped_upsert_shows_all_or_nothing_and_can_be_repeated(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / PARQUET_NAME))) == merged
 
 
+@pytest.mark.parametrize(("entry", "visible"), [(1, [(1, 0)]), (2, [(2, 1)])])
+def test_a_stopped_overwrite_leaves_the_old_gold_or_the_new(spark, tmp_path, entry, visible):
+    gold = GoldLayer(spark, str(tmp_path))
+    gold.overwrite(segments(spark, (1, 0)))
+    with stop_at_journal_entry(entry), pytest.raises(Stopped):
+        gold.overwrite(segments(spark, (2, 1)))
+    assert rows_of(gold.read()) == visible
+    assert rows_of(gold.overwrite(segments(spark, (3, 2)))) == rows_of(gold.read_csv()) == [(3, 2)]
+
+
+def test_a_journal_finds_its_last_entry_at_any_length(spark, tmp_path):
+    journal = files.Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() is None
+    for number in range(20):
+        journal.append({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_appended_batches_count_once_but_keep_their_repeats(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []
