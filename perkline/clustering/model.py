@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from perkline.clustering.kmeans import assign_clusters
 from perkline.clustering.projection import PLANE, Projection
-from perkline.functions.numbers import centre_distance
+from perkline.functions.literals import double, identifier, string
+from perkline.functions.numbers import centre_distance, clip
 from perkline.operators.quantiles import clip_columns
 
 
@@ -38,6 +39,28 @@ class SegmentModel:
         )
         return scored if self.projection.n_rows else scored.limit(0)
 
+    def drift(self, uncapped: DataFrame) -> DataFrame:
+        """Per model input, how far these users have moved from those that the model was fitted on.
+
+        ``mean_shift`` is in fitted deviations and ``spread_ratio`` divides the current deviation by
+        the fitted one. Without drift they are 0 and 1; for an input that didn't vary they are null.
+        ``capped_share`` is the share of users beyond the model's caps.
+        """
+        projection, entries = self.projection, []
+        for name, mean, spread in zip(projection.inputs, projection.means, projection.deviations):
+            raw = f"double({identifier(name)})"
+            capped = clip(raw, *map(double, self.bounds[name])) if name in self.bounds else raw
+            entries.append(f"""struct(
+                {string(name)} AS feature,
+                count(*) AS n_users,
+                {double(mean if projection.n_rows else None)} AS fitted_mean,
+                avg({capped}) AS current_mean,
+                try_divide(avg({capped}) - {double(mean)}, {double(spread)}) AS mean_shift,
+                try_divide(stddev_pop({capped}), {double(spread)}) AS spread_ratio,
+                avg(int({capped} != {raw})) AS capped_share
+            )""")
+        return uncapped.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+
     def to_dict(self) -> dict:
         return asdict(self)
 

@@ -9,7 +9,9 @@ contributes, yet no pairs are listed and the work grows only as n log n.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -42,7 +44,7 @@ MAX_DIMENSIONS = 3
 CELLS_BETWEEN_MEANS = 200
 N_PROBES = 4096
 
-# The estimates hold a few values per cluster in memory.
+# The most clusters for which a few values each are held in memory.
 MAX_CLUSTERS = 256
 
 
@@ -106,8 +108,7 @@ def sampled_silhouettes(
         flags = [batch[column].to_numpy() == label for column, label in clusters]
         return np.column_stack(flags).astype(np.float32)
 
-    points = rows.selectExpr(*as_axes(coordinates), *labellings, f"{uniform_draw(key, 1)} AS draw")
-    probes = points.orderBy("draw").limit(n_probes).toArrow()
+    points, probes = _draw_probes(rows, coordinates, list(labellings), n_probes, key)
     probe_places = places(probes)
 
     def sizes_and_sums(batch: pa.RecordBatch) -> np.ndarray:
@@ -125,6 +126,54 @@ def sampled_silhouettes(
     return estimates
 
 
+def sampled_silhouette(
+    rows: DataFrame, coordinates: Sequence[str], n_probes: int = N_PROBES, key: str = "user_id"
+) -> float | None:
+    """Like ``sampled_silhouettes``, for a ``cluster_id`` that may hold any number of labels.
+
+    Rows are sorted by cluster and then at random, which splits a large cluster over tasks and keeps
+    a small one together. Each stretch of a cluster gives one sum per probe, and Spark adds them up.
+    """
+    axes = axis_names(len(coordinates))
+    points, probes = _draw_probes(rows, coordinates, ["cluster_id"], n_probes, key)
+    places, homes = matrix_of(probes, axes), probes["cluster_id"].to_numpy()
+
+    def sum_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for batch in batches for part in batch.groupby("cluster_id"))
+        for cluster_id, stretch in groupby(parts, itemgetter(0)):
+            size, sums = 0, np.zeros(len(places))
+            for _, members in stretch:
+                size += len(members)
+                sums += distance_sums(places, members[axes].to_numpy(), np.ones(len(members)))
+            measured = pd.DataFrame({"is_own": homes == cluster_id, "distance": sums})
+            yield measured.assign(probe=measured.index, cluster_id=cluster_id, size=size)
+
+    [(estimate,)] = (
+        points.orderBy("cluster_id", "draw")
+        .mapInPandas(sum_stretches, "is_own boolean, distance double, probe int, cluster_id int, size bigint")
+        .groupBy("probe", "cluster_id", "is_own")
+        .agg(F.sum("distance").alias("distance"), F.sum("size").alias("size"))
+        .groupBy("probe")
+        .agg(
+            F.expr("min(try_divide(distance, size - 1)) FILTER (WHERE is_own) AS to_own"),
+            F.expr("min(distance / size) FILTER (WHERE NOT is_own) AS to_other"),
+            F.expr(f"count_if(cluster_id != {NOISE}) AS n_clusters"),
+        )
+        .where("n_clusters > 1")
+        .selectExpr("round(avg(ifnull(try_divide(to_other - to_own, greatest(to_own, to_other)), 0)), 4)")
+        .collect()
+    )
+    return estimate
+
+
+def _draw_probes(
+    rows: DataFrame, coordinates: Sequence[str], labels: Sequence[str], n_probes: int, key: str
+) -> tuple[DataFrame, pa.Table]:
+    """All labelled points, each with a random ``draw``; and the ``n_probes`` with the lowest draws."""
+    points = rows.selectExpr(*as_axes(coordinates), *labels, f"{uniform_draw(key, 1)} AS draw")
+    return points, points.orderBy("draw").limit(n_probes).toArrow()
+
+
 def _score_points(points: DataFrame, dimensions: int, nodes: int, region_capacity: int) -> DataFrame:
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"use sampled_silhouettes for more than {MAX_DIMENSIONS} dimensions")

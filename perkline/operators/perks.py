@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.functions.numbers import clip, steady_mean
+from perkline.operators.cohort import CAMPAIGN, CohortRule, user_sessions
+from perkline.operators.features import add_up
 from perkline.operators.joins import summary_join
 from perkline.operators.profiles import scale_across_clusters
 from perkline.schemas import NOISE
@@ -26,6 +28,8 @@ PERKS = {
 }
 PERK_METRICS = tuple(PERKS)
 
+DISCOUNTED_PRODUCTS = ("flight", "hotel")
+
 # Each marketing persona under its score. Ties go to the earlier persona.
 PERSONAS = {
     "efficiency_score": "Efficiency Travelers",
@@ -109,6 +113,36 @@ def recommend_perks(segments: DataFrame) -> DataFrame:
     return summary_join(plain, best, "cluster_id").select(*plain.columns, "perk", "perk_score")
 
 
+def discount_response(segments: DataFrame, sessions: DataFrame, rule: CohortRule = CAMPAIGN) -> DataFrame:
+    """Per segment and product, the share of sessions that book it with and without a discount offer.
+
+    A cancelling session repeats its trip's booking flags, so it is left out, as is a session that
+    doesn't say whether there was an offer. Offers aren't made at random, so ``rate_gap`` shows where
+    a discount is worth testing, not what it would cause.
+    """
+    terms, entries = [], []
+    for product in DISCOUNTED_PRODUCTS:
+        offered, booked = f"boolean({product}_discount)", f"boolean({product}_booked)"
+        for group, condition in (("offered", offered), ("plain", f"NOT {offered}")):
+            terms.append(f"if({condition}, 1L, 0L) AS {product}_{group}")
+            terms.append(f"if({condition} AND {booked}, 1L, 0L) AS {product}_{group}_booked")
+        entries.append(f"""struct(
+            '{product}' AS product,
+            {product}_offered AS n_offered,
+            {product}_plain AS n_plain,
+            try_divide({product}_offered_booked, {product}_offered) AS offered_rate,
+            try_divide({product}_plain_booked, {product}_plain) AS plain_rate
+        )""")
+    shopping = user_sessions(sessions, rule).where("boolean(cancellation) IS NOT TRUE")
+    per_user = add_up([shopping.selectExpr("user_id", *terms)])
+    labelled = per_user.join(segments.select("user_id", "cluster_id").distinct(), "user_id")
+    return (
+        add_up([labelled.drop("user_id")], ["cluster_id"])
+        .selectExpr("cluster_id", f"inline(array({', '.join(entries)}))")
+        .selectExpr("*", "offered_rate - plain_rate AS rate_gap")
+    )
+
+
 def _cluster_moments(segments: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per segment and metric: the mean, its ``offset`` from the overall mean, and the variance."""
     entries = ", ".join(

@@ -12,11 +12,10 @@ from perkline.clustering import kmeans
 from perkline.clustering.dbscan import EPS, MIN_SAMPLES, dbscan
 from perkline.clustering.model import SegmentModel, segment_columns
 from perkline.clustering.projection import MODEL_INPUTS, Projection
-from perkline.clustering.silhouette import MAX_CLUSTERS, sampled_silhouettes
+from perkline.clustering.silhouette import MAX_CLUSTERS, sampled_silhouette, sampled_silhouettes
 from perkline.operators.profiles import cluster_count
 from perkline.operators.quantiles import Bounds
 from perkline.runtime import materialize
-from perkline.schemas import NOISE
 
 logger = logging.getLogger(__name__)
 
@@ -93,20 +92,22 @@ class Segmentation:
         logger.info("found %d clusters and %d noise users", n_clusters, n_noise)
         return n_clusters
 
+    def estimate_silhouette(self, n_probes: int = SUMMARY_PROBES) -> float | None:
+        """The mean silhouette of ``n_probes`` random users, in the space that was clustered."""
+        coordinates = self.projection.coordinates
+        if self.centres is None or len(self.centres) > MAX_CLUSTERS:
+            return sampled_silhouette(self.points, coordinates, n_probes)
+        labelling = {"cluster_id": range(len(self.centres))}
+        return sampled_silhouettes(self.points, coordinates, labelling, n_probes)["cluster_id"]
+
     def summarize(self) -> SegmentationSummary:
-        """Measure and log the fit's quality. The silhouette needs 2 to ``MAX_CLUSTERS`` clusters."""
+        """Measure and log the fit's quality. The silhouette needs two clusters."""
         projection, n_clusters = self.projection, self.count_clusters()
-        labels = range(NOISE, n_clusters) if self.centres is None else range(len(self.centres))
-        score = None
-        if n_clusters > 1 and len(labels) <= MAX_CLUSTERS:
-            [score] = sampled_silhouettes(
-                self.points, projection.coordinates, {"cluster_id": labels}, SUMMARY_PROBES
-            ).values()
         summary = SegmentationSummary(
             n_users=projection.n_rows,
             n_clusters=n_clusters,
             explained_variance=projection.explained_variance if projection.n_components else None,
-            estimated_silhouette=score,
+            estimated_silhouette=self.estimate_silhouette() if n_clusters > 1 else None,
         )
         logger.info("%s", summary)
         return summary

@@ -10,7 +10,7 @@ from perkline.plans.reporting import report_gold
 from perkline.queries.segments import saved_gold, standing_segments, warm_start
 from perkline.runtime import fresh_folder
 from perkline.sources.gold import GoldLayer
-from perkline.sources.tables import read_tables
+from perkline.sources.tables import read_table, read_tables
 
 
 def cluster_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,3 +86,8 @@ def segment_scatter_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 def segment_trip_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The value of each segment's kept and cancelled trips, to weigh what its perk may cost."""
     return profiles.trip_value(standing_segments(spark, sf_dir), read_tables(spark, sf_dir))
+
+
+def segment_discount_response(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each segment books with and without a discount, to see where that perk may pay."""
+    return perks.discount_response(standing_segments(spark, sf_dir), read_table(spark, sf_dir, "sessions"))

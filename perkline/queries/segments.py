@@ -12,7 +12,7 @@ from perkline.clustering import silhouette as silhouettes
 from perkline.clustering.model import SegmentModel
 from perkline.clustering.neighbours import kth_distances
 from perkline.clustering.projection import MODEL_INPUTS, PLANE, Projection
-from perkline.functions.literals import wall_clock
+from perkline.functions.literals import double, wall_clock
 from perkline.operators import comparisons, profiles
 from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.operators.features import build_features, uncapped_features
@@ -184,6 +184,17 @@ def dbscan_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.join(scores, "cluster_id")
 
 
+def dbscan_quality_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Profile the density-based segments of all seven z-scores, and estimate their joint silhouette.
+
+    In seven dimensions the exact score would cost a distance for every pair of users. The estimate
+    has a standard error of about 0.003, and is exact for up to ``N_PROBES`` users.
+    """
+    fit = segment(user_features(spark, sf_dir), replace(BY_DENSITY, n_components=None))
+    score = double(fit.estimate_silhouette(silhouettes.N_PROBES))
+    return profiles.density_profile(fit.points).selectExpr("*", f"{score} AS estimated_silhouette")
+
+
 def dbscan_eps_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of the density clustering at each of four radii."""
     return dbscan.compare_radii(pca_project(spark, sf_dir), PLANE, CANDIDATE_RADII)
@@ -213,6 +224,12 @@ def score_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.score(newer).select("user_id", "cluster_id", *PLANE, "centre_distance")
 
 
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each model input has moved since a model was saved in mid-campaign, to tell when to refit."""
+    tables = read_tables(spark, sf_dir)
+    return stored_model(tables, CohortRule(end=MID_CAMPAIGN)).drift(uncapped_features(tables))
+
+
 def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold as fitted at the end of June, refreshed with the users who have been active since."""
     tables = read_tables(spark, sf_dir)

@@ -11,7 +11,12 @@ from perkline.clustering.neighbours import kth_distances
 from perkline.clustering.points import distinct_points, matrix_of, sum_over_batches
 from perkline.clustering.projection import Projection
 from perkline.clustering.regions import Regions
-from perkline.clustering.silhouette import approx_silhouette, sampled_silhouettes, silhouette
+from perkline.clustering.silhouette import (
+    approx_silhouette,
+    sampled_silhouette,
+    sampled_silhouettes,
+    silhouette,
+)
 from perkline.plans.segmentation import SegmentationSettings, segment
 from perkline.plans.tuning import segment_from_sample
 from perkline.runtime import small_table
@@ -209,6 +214,18 @@ def test_silhouettes_by_hand(spark, points, labels, overall):
     assert approx_silhouette(rows, names).first().overall_silhouette == pytest.approx(overall)
     estimate = sampled_silhouettes(rows, names, {"cluster_id": [-1, 0, 1]})
     assert estimate == {"cluster_id": pytest.approx(overall, abs=1e-4)}
+    assert sampled_silhouette(rows, names) == pytest.approx(overall, abs=1e-4)
+
+
+def test_a_silhouette_is_estimated_for_one_huge_cluster_among_hundreds_of_small_ones(spark):
+    points = landscape(1500, 7)
+    by_place = points[:, 0].argsort().argsort()
+    labels = np.maximum(by_place // 3 - 200, -1)
+    rows, names = labelled(spark, points, labels)
+    exact = brute_force.silhouettes(points, labels).mean()
+    assert len(set(labels)) > 300
+    assert sampled_silhouette(rows, names) == pytest.approx(exact, abs=1e-4)
+    assert sampled_silhouette(rows, names, n_probes=1000) == pytest.approx(exact, abs=0.02)
 
 
 @pytest.mark.parametrize("dimensions", [1, 2])

@@ -185,6 +185,20 @@ def test_density_quality(spark, site):
     assert_matches_frame(queries.dbscan_quality(spark, site.folder), expected.reset_index())
 
 
+def test_density_quality_without_projection(spark, site):
+    points = site.model.scale(site.segments)
+    labels, core = brute_force.dbscan(points, 0.5, 5)
+    groups = site.segments.assign(cluster_id=labels, core=core).groupby("cluster_id")
+    score = brute_force.silhouettes(points, labels).mean() if labels.max() > 0 else np.nan
+    expected = groups[INPUTS].mean().assign(
+        n_users=groups.size(),
+        n_core=groups.core.sum(),
+        n_clusters=labels.max() + 1,
+        estimated_silhouette=round(score, 4),
+    )
+    assert_matches_frame(queries.dbscan_quality_no_pca(spark, site.folder), expected.reset_index())
+
+
 def test_radius_sweep(spark, site):
     expected = []
     for eps in (0.05, 0.1, 0.2, 0.5):
@@ -223,6 +237,37 @@ def test_scoring_new_users(spark, site):
     assert_matches_frame(queries.score_new_users(spark, site.folder), expected)
 
 
+def test_drift(spark, site):
+    model = Model.fit(uncapped_features(site.folder, sessions="session_start < '2023-05-01'"))
+    uncapped = uncapped_features(site.folder)
+    capped, deviations = model.score(uncapped)[INPUTS], model.deviations.replace(np.inf, np.nan)
+    expected = pd.DataFrame(
+        {
+            "n_users": len(capped),
+            "fitted_mean": model.means,
+            "current_mean": capped.mean(),
+            "mean_shift": (capped.mean() - model.means) / deviations,
+            "spread_ratio": capped.std(ddof=0) / deviations,
+            "capped_share": (capped != uncapped[INPUTS]).mean(),
+        }
+    )
+    assert_matches_frame(queries.feature_drift(spark, site.folder), expected.reset_index(names="feature"))
+
+
+def test_discount_response(spark, site):
+    sql = "FROM sessions WHERE session_start >= '2023-01-04' AND user_id IS NOT NULL"
+    sessions = run_sql(site.folder, f"{sql} AND cancellation IS NOT TRUE").to_pandas()
+    expected = []
+    for cluster_id, rows in sessions.merge(site.segments[["user_id", "cluster_id"]]).groupby("cluster_id"):
+        for product in ("flight", "hotel"):
+            booked, offer = rows[f"{product}_booked"].eq(True), rows[f"{product}_discount"]
+            offered, plain = booked[offer.eq(True)], booked[offer.eq(False)]
+            rates = (offered.mean(), plain.mean(), offered.mean() - plain.mean())
+            expected.append((cluster_id, product, len(offered), len(plain), *rates))
+    result = reports.segment_discount_response(spark, site.folder)
+    assert_matches_frame(result, pd.DataFrame(expected, columns=result.columns))
+
+
 def test_refresh(spark, site):
     before = uncapped_features(site.folder, sessions="session_start < '2023-07-01'")
     model = Model.fit(before)
@@ -424,9 +469,11 @@ def test_whole_pipeline(spark, request, query, inputs, tables):
         (queries.sampled_fit_segments, 0),
         (queries.segment_stability, 0),
         (queries.dbscan_quality, 0),
+        (queries.dbscan_quality_no_pca, 0),
         (queries.dbscan_eps_sweep, 4),
         (queries.dbscan_core_distances, 0),
         (queries.score_new_users, 0),
+        (queries.feature_drift, 7),
         (queries.gold_refresh, 0),
         (queries.segment_migration, 0),
         (reports.gold_report, 0),
