@@ -1,37 +1,45 @@
-"""The batch jobs as commands, for ``python -m perkline`` or spark-submit."""
+"""The jobs as commands, for ``python -m perkline`` or spark-submit."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.operators.extraction import SIGN_UPS_2022, SignUpWindow, extract_tables
+from perkline.operators.features import uncapped_features
+from perkline.plans.backfill import backfill_features
 from perkline.plans.pipeline import Pipeline
 from perkline.plans.refresh import publish_perks
 from perkline.plans.reporting import report_gold
 from perkline.plans.segmentation import METHODS, THREE_SEGMENTS, SegmentationSettings
-from perkline.runtime import build_session
+from perkline.queries.catalog import all_queries
+from perkline.runtime import build_session, materialize
+from perkline.schemas import CELL_TYPES, TABLE_NAMES, ExtraColumn
 from perkline.sources.bronze import BronzeLayer, ExportDialect
 from perkline.sources.gold import GoldLayer
-from perkline.sources.tables import read_tables
+from perkline.sources.tables import read_tables, write_table
+from perkline.streaming.site import STREAMS, SiteStreams
 
 _FOLDERS = {
     "source": "folder with users.parquet, sessions.parquet, flights.parquet and hotels.parquet",
     "bronze": "folder of CSV exports",
-    "output": "folder for silver, gold and reports",
+    "output": "folder for silver, gold, reports and other results",
 }
 
+_EXTRA_COLUMN = re.compile(rf"({'|'.join(TABLE_NAMES)})\.([A-Za-z]\w*):({'|'.join(CELL_TYPES)})", re.ASCII)
+
 
 def extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export one sign-up cohort of the source tables to bronze."""
     window = SignUpWindow(options.first_sign_up, options.last_sign_up)
-    extracts = extract_tables(read_tables(spark, options.source), window)
+    extracts = extract_tables(read_tables(spark, options.source, options.keep_column), window)
     print(*BronzeLayer(spark, options.bronze).add(extracts.present()).values(), sep="\n")
 
 
@@ -68,41 +76,66 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     merged.groupBy("outcome").count().orderBy("outcome").show()
 
 
+def score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Place the source tables' users in the saved segments, and show how far they have drifted."""
+    model = _gold(spark, options).model()
+    users = materialize(uncapped_features(read_tables(spark, options.source), _rule(options)))
+    write_table(model.score(users), options.output, "scored_users")
+    _deliver(model.drift(users), f"{options.output}/reports", "feature_drift")
+
+
+def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the feature table as it stood on past dates, leaving other dates alone."""
+    tables, path = read_tables(spark, options.source), f"{options.output}/feature_history.parquet"
+    history = backfill_features(tables, options.dates, path, _rule(options))
+    history.groupBy("as_of_date").count().orderBy("as_of_date").show()
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring one streaming job up to date with the files that have landed in the source tables."""
+    site = SiteStreams(spark, options.source, options.output, _rule(options), options.files_per_batch)
+    current = options.chosen(site)
+    if options.snapshot:
+        _deliver(current, f"{options.output}/snapshots", options.chosen.__name__)
+
+
+def query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one ready-made audit, experiment or report on the source tables, and save its result."""
+    _deliver(options.chosen(spark, options.source), f"{options.output}/queries", options.chosen.__name__)
+
+
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The options of one command, with the function that carries it out as ``job``."""
     parser = argparse.ArgumentParser(prog="perkline", description="Segment a travel site's users.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(job, *folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
-        for folder in folders:
-            added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        return added
-
-    extracting = command(extract, "source", "bronze")
-    extracting.add_argument("--first-sign-up", type=moment, default=SIGN_UPS_2022.first)
-    extracting.add_argument("--last-sign-up", type=moment, default=SIGN_UPS_2022.last)
-
-    running, usual = command(run, "bronze", "output"), THREE_SEGMENTS
-    running.add_argument("--method", choices=METHODS, default=usual.method)
-    running.add_argument("--clusters", type=int, default=usual.n_clusters, help="k for k-means")
-    running.add_argument("--components", type=int, default=usual.n_components, help="0 for no PCA")
-    running.add_argument("--eps", type=float, default=usual.eps, help="radius for DBSCAN")
-    running.add_argument("--min-samples", type=int, default=usual.min_samples)
-    running.add_argument("--warm-start", action="store_true", help="start at the saved centres")
-    running.add_argument("--rebuild-silver", action="store_true", help="even if it is complete")
-
-    command(report, "output")
-    command(perks, "output")
-    refreshing = command(refresh, "bronze", "output")
-    refreshing.add_argument("--since", type=moment, required=True)
-
-    for loading in (running, refreshing):
-        loading.add_argument("--multiline", action="store_true", help="records may span lines")
-        loading.add_argument("--time-format", action="append", default=[], help="a further time pattern")
-        loading.add_argument("--campaign-start", type=moment, default=CAMPAIGN.start)
-        loading.add_argument("--min-sessions", type=int, default=CAMPAIGN.min_sessions)
+    commands = _subcommands(
+        parser, "job", (extract, run, report, perks, refresh, score, backfill, stream, query)
+    )
+    _add_folders(commands[extract], "source", "bronze")
+    _add_extraction_options(commands[extract])
+
+    for job in (run, refresh):
+        _add_folders(commands[job], "bronze", "output")
+        _add_loading_options(commands[job])
+        _add_cohort_options(commands[job])
+    _add_fitting_options(commands[run])
+    commands[refresh].add_argument("--since", type=moment, required=True, help="rescore who was active since")
+
+    for job in (report, perks):
+        _add_folders(commands[job], "output")
+
+    for job in (score, backfill):
+        _add_folders(commands[job], "source", "output")
+        _add_cohort_options(commands[job])
+    commands[backfill].add_argument("--dates", type=date.fromisoformat, nargs="+", required=True)
+
+    for choice in _subcommands(commands[stream], "chosen", STREAMS).values():
+        _add_folders(choice, "source", "output")
+        _add_cohort_options(choice)
+        choice.add_argument("--files-per-batch", type=int, help="by default, all new files are one batch")
+        choice.add_argument("--snapshot", action="store_true", help="also save the table as plain Parquet")
+
+    for choice in _subcommands(commands[query], "chosen", all_queries()).values():
+        _add_folders(choice, "source", "output")
     return parser.parse_args(arguments)
 
 
@@ -111,6 +144,13 @@ def moment(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def extra_column(text: str) -> ExtraColumn:
+    """A column spelled like ``users.birthdate:timestamp_ntz``."""
+    if match := _EXTRA_COLUMN.fullmatch(text):
+        return ExtraColumn(*match.groups())
+    raise argparse.ArgumentTypeError(f"expected TABLE.NAME:TYPE, the type one of {', '.join(CELL_TYPES)}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -119,11 +159,70 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.job(spark, options)
 
 
+def _subcommands(
+    parser: argparse.ArgumentParser, option: str, functions: Iterable[Callable]
+) -> dict[Callable, argparse.ArgumentParser]:
+    """A subcommand for each function, described by its docstring. The chosen one becomes ``option``."""
+    choices, added = parser.add_subparsers(required=True, metavar="name"), {}
+    for function in functions:
+        described = function.__doc__ or ""
+        summary = described.partition("\n")[0].replace("%", "%%")
+        added[function] = choices.add_parser(function.__name__, help=summary, description=described)
+        added[function].set_defaults(**{option: function})
+    return added
+
+
+def _add_folders(parser: argparse.ArgumentParser, *folders: str) -> None:
+    for folder in folders:
+        parser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+
+
+def _add_extraction_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--first-sign-up", type=moment, default=SIGN_UPS_2022.first, help="included")
+    parser.add_argument("--last-sign-up", type=moment, default=SIGN_UPS_2022.last, help="included")
+    _add_extra_columns(parser)
+
+
+def _add_loading_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--multiline", action="store_true", help="records may span lines")
+    parser.add_argument("--time-format", action="append", default=[], help="a further time pattern")
+    _add_extra_columns(parser)
+
+
+def _add_extra_columns(parser: argparse.ArgumentParser) -> None:
+    purpose = "a further column to carry along, such as users.birthdate:timestamp_ntz"
+    parser.add_argument("--keep-column", type=extra_column, action="append", default=[], help=purpose)
+
+
+def _add_cohort_options(parser: argparse.ArgumentParser) -> None:
+    usual = CAMPAIGN
+    parser.add_argument("--campaign-start", type=moment, default=usual.start, help="first session to count")
+    parser.add_argument("--min-sessions", type=int, default=usual.min_sessions, help="without a booking")
+
+
+def _add_fitting_options(parser: argparse.ArgumentParser) -> None:
+    usual = THREE_SEGMENTS
+    parser.add_argument("--method", choices=METHODS, default=usual.method)
+    parser.add_argument("--clusters", type=int, default=usual.n_clusters, help="k for k-means")
+    parser.add_argument("--components", type=int, default=usual.n_components, help="0 for no PCA")
+    parser.add_argument("--eps", type=float, default=usual.eps, help="radius for DBSCAN")
+    parser.add_argument("--min-samples", type=int, default=usual.min_samples, help="neighbours for DBSCAN")
+    parser.add_argument("--warm-start", action="store_true", help="start at the saved centres")
+    parser.add_argument("--rebuild-silver", action="store_true", help="even if it is complete")
+
+
+def _rule(options: argparse.Namespace) -> CohortRule:
+    return CohortRule(start=options.campaign_start, min_sessions=options.min_sessions)
+
+
 def _pipeline(spark: SparkSession, options: argparse.Namespace) -> Pipeline:
-    rule = CohortRule(start=options.campaign_start, min_sessions=options.min_sessions)
-    dialect = ExportDialect(options.multiline, options.time_format)
-    return Pipeline(spark, options.bronze, options.output, rule, dialect=dialect)
+    dialect = ExportDialect(options.multiline, options.time_format, options.keep_column)
+    return Pipeline(spark, options.bronze, options.output, _rule(options), dialect=dialect)
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> GoldLayer:
     return GoldLayer(spark, f"{options.output}/gold")
+
+
+def _deliver(rows: DataFrame, folder: str, name: str) -> None:
+    write_table(rows, folder, name).show()

@@ -11,7 +11,7 @@ from perkline.operators.perks import PERK_METRICS, perk_comparison
 from perkline.operators.profiles import cluster_means, radar_series
 from perkline.runtime import in_parallel
 from perkline.sources.gold import GoldLayer
-from perkline.sources.tables import table_path
+from perkline.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,7 @@ def report_gold(gold: GoldLayer, folder: str) -> GoldReports:
     spark, segments = gold.spark, gold.read()
 
     def save(**reports: DataFrame) -> dict[str, DataFrame]:
-        def save_one(name: str) -> DataFrame:
-            reports[name].write.parquet(table_path(folder, name), mode="overwrite")
-            return spark.read.schema(reports[name].schema).parquet(table_path(folder, name))
-
-        return in_parallel(spark, save_one, reports)
+        return in_parallel(spark, lambda name: write_table(reports[name], folder, name), reports)
 
     measured = save(
         cluster_means=cluster_means(segments), perk_intervals=mean_intervals(segments, PERK_METRICS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,6 +64,9 @@ COLUMN_TYPES = {
     "export_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
 }
 
+# The types that a cell of a CSV export can be read as.
+CELL_TYPES = ("string", "bigint", "double", "boolean", "timestamp_ntz")
+
 TABLE_NAMES = ("users", "sessions", "flights", "hotels")
 REQUIRED_TABLES = ("users", "sessions")
 
@@ -79,6 +82,21 @@ ID_COLUMNS = {
 NOISE = -1
 
 
+@dataclass(frozen=True)
+class ExtraColumn:
+    """A column of one site that no job needs, but that is carried as far as silver."""
+
+    table: str
+    name: str
+    kind: str
+
+
+def columns_of(table: str, extra_columns: Iterable[ExtraColumn] = ()) -> dict[str, str]:
+    """The declared columns of a table with their types, followed by its extra ones."""
+    declared = COLUMN_TYPES[table]
+    return declared | {c.name: c.kind for c in extra_columns if c.table == table and c.name not in declared}
+
+
 def ddl(column_types: Mapping[str, str]) -> str:
     """Schema string for a mapping from column name to Spark type."""
     return ", ".join(f"{name} {kind}" for name, kind in column_types.items())

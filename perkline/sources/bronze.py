@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.literals import identifier
 from perkline.runtime import in_parallel
-from perkline.schemas import COLUMN_TYPES, REQUIRED_TABLES, TABLE_NAMES, TravelTables
+from perkline.schemas import REQUIRED_TABLES, TABLE_NAMES, ExtraColumn, TravelTables, columns_of
 from perkline.sources import files
 from perkline.sources.exports import (
     EXPORT_SUFFIX,
@@ -58,11 +58,13 @@ class ExportDialect:
 
     With ``multiline``, a quoted value may hold the file's own line end. Each piece is then read by a
     single task, and broken quoting is repaired rather than quarantined. ``time_formats`` are further
-    Spark datetime patterns, such as ``dd.MM.yyyy HH:mm``.
+    Spark datetime patterns, such as ``dd.MM.yyyy HH:mm``. ``extra_columns`` are loaded and checked
+    like the declared ones; any other column is ignored.
     """
 
     multiline: bool = False
     time_formats: Sequence[str] = ()
+    extra_columns: Sequence[ExtraColumn] = ()
 
 
 USUAL_DIALECT = ExportDialect()
@@ -167,7 +169,7 @@ class BronzeLayer:
 
     def read_own_export(self, table: str, file_name: str) -> DataFrame:
         """The rows of an export that ``add`` wrote, bound by name to the table's columns."""
-        types, path = COLUMN_TYPES[table], self._path(file_name)
+        types, path = self._columns(table), self._path(file_name)
         names = header_names(self._first_line(self._leading_pieces(path))[0])
         schema = ", ".join(f"{identifier(name)} {types.get(name, 'string')}" for name in names)
         return read_csv(self.spark, path, schema).selectExpr(
@@ -177,6 +179,9 @@ class BronzeLayer:
     def _path(self, file_name: str) -> str:
         return f"{self.folder}/{file_name}"
 
+    def _columns(self, table: str) -> dict[str, str]:
+        return columns_of(table, self.dialect.extra_columns)
+
     def _require(self, *tables: str) -> dict[str, str]:
         latest = self.latest()
         if missing := [f"*{table}*{EXPORT_SUFFIX}" for table in tables if table not in latest]:
@@ -189,11 +194,11 @@ class BronzeLayer:
         if files.exists(self.spark, f"{path}/{OWN_EXPORT_MARKER}"):
             blanks = [f"string(NULL) AS {c}" for c in ("piece", "line_text", "reason", "bad_columns")]
             rows = self.read_own_export(table, file_name).selectExpr("*", *blanks)
-            return LoadedExport(table, file_name, sort_records(rows, COLUMN_TYPES[table], target))
+            return LoadedExport(table, file_name, sort_records(rows, self._columns(table), target))
         return LoadedExport(table, file_name, self._check_lines(table, path, target))
 
     def _check_lines(self, table: str, path: str, target: str) -> SortedRecords:
-        types, pieces = COLUMN_TYPES[table], self._leading_pieces(path)
+        types, pieces = self._columns(table), self._leading_pieces(path)
         header, line_end = self._first_line(pieces)
         if self.dialect.multiline:
             lines = read_multiline_records(self.spark, path, line_end, len(header_names(header)))

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -91,6 +91,12 @@ class Journal:
         write_text(self.spark, draft, json.dumps(entry, indent=1))
         publish(self.spark, draft, self._path(self._length() + 1))
 
+    def settle(self, first_entry: Callable[[], dict]) -> dict:
+        """The current state, which ``first_entry`` is asked for only if there is none yet."""
+        if self.latest() is None:
+            self.append(first_entry())
+        return self.latest()
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkline.schemas import TravelTables
 from perkline.sources import files
-from perkline.sources.tables import table_path
+from perkline.sources.tables import table_path, write_table
 
 
 class IncompleteSilverError(FileNotFoundError):
@@ -43,8 +43,7 @@ class SilverLayer:
         """Break the seal, overwrite one table and return it as read back."""
         if self._sealed_tables():
             self._seal.append({"tables": []})
-        rows.write.parquet(self._path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self._path(name))
+        return write_table(rows, self.folder, name)
 
     def seal(self, tables: Sequence[str], details: Mapping[str, object]) -> None:
         """Declare that ``tables`` belong together, and record how they were made."""

@@ -1,11 +1,13 @@
-"""A site's source database, as one ``<name>.parquet`` file or folder per table."""
+"""A folder of tables, such as a site's source database: one ``<name>.parquet`` file or folder per table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perkline.operators.cleaning import nan_to_null
-from perkline.schemas import COLUMN_TYPES, REQUIRED_TABLES, TABLE_NAMES, TravelTables, ddl
+from perkline.schemas import REQUIRED_TABLES, TABLE_NAMES, ExtraColumn, TravelTables, columns_of, ddl
 from perkline.sources import files
 
 
@@ -13,22 +15,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_raw_table(
+    spark: SparkSession, folder: str, name: str, extra_columns: Sequence[ExtraColumn] = ()
+) -> DataFrame:
     """The declared columns of a table, exactly as stored."""
-    return spark.read.schema(ddl(COLUMN_TYPES[name])).parquet(table_path(folder, name))
+    return spark.read.schema(ddl(columns_of(name, extra_columns))).parquet(table_path(folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, extra_columns: Sequence[ExtraColumn] = ()
+) -> DataFrame:
     """The declared columns of a table, with NaN read as null."""
-    return nan_to_null(read_raw_table(spark, folder, name))
+    return nan_to_null(read_raw_table(spark, folder, name, extra_columns))
 
 
-def read_tables(spark: SparkSession, folder: str) -> TravelTables:
+def read_tables(spark: SparkSession, folder: str, extra_columns: Sequence[ExtraColumn] = ()) -> TravelTables:
     """Users and sessions, and flights and hotels where the site has them."""
     return TravelTables(
         **{
-            name: read_table(spark, folder, name)
+            name: read_table(spark, folder, name, extra_columns)
             for name in TABLE_NAMES
             if name in REQUIRED_TABLES or files.exists(spark, table_path(folder, name))
         }
     )
+
+
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Overwrite a table, and return it as read back."""
+    rows.write.parquet(table_path(folder, name), mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))

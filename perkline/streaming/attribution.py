@@ -43,9 +43,10 @@ def _sides(sessions: DataFrame, flights: DataFrame, rule: CohortRule) -> Sides:
 
 def _heavy_trips(spark: SparkSession, folder: str, backlog: Sides | None) -> list[DataFrame | None]:
     """Each side's ``heavy_keys``. They say where state lies, so they are fixed at the first start."""
-    journal = Journal(spark, f"{folder}/heavy_trips")
-    if journal.latest() is None:
+
+    def measure() -> dict:
         found = [heavy_keys(side, "trip_id") for side in backlog] if backlog else [None, None]
-        journal.append({"sides": [[] if trips is None else trips.collect() for trips in found]})
-    schema = "trip_id string, _slices int"
-    return [small_table(spark, trips, schema) if trips else None for trips in journal.latest()["sides"]]
+        return {"sides": [[] if trips is None else trips.collect() for trips in found]}
+
+    sides = Journal(spark, f"{folder}/heavy_trips").settle(measure)["sides"]
+    return [small_table(spark, trips, "trip_id string, _slices int") if trips else None for trips in sides]

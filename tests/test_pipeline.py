@@ -1,18 +1,24 @@
 """The application as its users run it: by commands, over folders that last from run to run."""
 
 import json
+import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from perkline.cli import parse_options
 from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.plans.cleansing import ensure_silver
 from perkline.plans.pipeline import Pipeline
+from perkline.queries import cohort_sql, features_sql, streams_sql
+from perkline.queries.catalog import all_queries
+from perkline.queries.features import HISTORY_DATES
+from perkline.queries.segments import warm_start
 from perkline.sources.bronze import MissingExportError
 from perkline.sources.gold import GoldLayer, MissingGoldError
 from perkline.sources.tables import read_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def perkline(spark, *arguments):
@@ -20,6 +26,16 @@ def perkline(spark, *arguments):
     options.job(spark, options)
 
 
+def land(folder, source, part):
+    """Deliver one of two parts of the sessions to a source folder that has all the other tables."""
+    for name in ("users", "sessions", "flights", "hotels"):
+        rows = pq.read_table(f"{source}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        if name == "sessions" or part == 0:
+            due = rows[part::2] if name == "sessions" else rows
+            pq.write_table(due, folder / f"{name}.parquet" / f"{part}.parquet")
+
+
 def test_from_extraction_to_refreshed_perks(spark, small_dir, tmp_path, capsys):
     bronze, output = ("--bronze", tmp_path / "bronze"), ("--output", tmp_path)
     gold = GoldLayer(spark, str(tmp_path / "gold"))
@@ -73,3 +89,74 @@ def test_without_exports_nothing_is_written_and_nothing_can_be_reported(spark, t
     with pytest.raises(MissingGoldError):
         perkline(spark, "report", "--output", tmp_path)
     assert list(tmp_path.iterdir()) == []
+
+
+def test_extra_columns_are_carried_from_the_source_to_silver(spark, small_dir, tmp_path):
+    source, born = tmp_path / "db", "sign_up_date - INTERVAL 30 YEARS"
+    users = read_tables(spark, small_dir).users.selectExpr("*", f"{born} AS birthdate", "1 AS unwanted")
+    users.write.parquet(str(source / "users.parquet"))
+    for name in ("sessions", "flights", "hotels"):
+        shutil.copy(f"{small_dir}/{name}.parquet", source)
+    bronze = ("--bronze", tmp_path / "bronze", "--keep-column", "users.birthdate:timestamp_ntz")
+    perkline(spark, "extract", "--source", source, *bronze)
+    perkline(spark, "run", *bronze, "--output", tmp_path)
+    silver = spark.read.parquet(str(tmp_path / "silver" / "users.parquet"))
+    assert_same_rows(silver, users.drop("unwanted").join(silver, "user_id", "left_semi"))
+
+
+@pytest.mark.parametrize(
+    ("command", "saved", "sql"),
+    [
+        (("query", "stay_repair_audit"), "queries/stay_repair_audit", cohort_sql.STAY_REPAIRS),
+        (("backfill", "--dates", *HISTORY_DATES), "feature_history", features_sql.FEATURE_HISTORY),
+    ],
+    ids=["query", "backfill"],
+)
+def test_results_are_saved_as_plain_parquet(spark, odd_dir, tmp_path, command, saved, sql):
+    perkline(spark, *command, "--source", odd_dir, "--output", tmp_path)
+    result = spark.read.parquet(f"{tmp_path}/{saved}.parquet")
+    assert_matches_sql(result, odd_dir, f"SELECT {', '.join(result.columns)} FROM ({sql})")
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        parse_options(["query", "--help"])
+    listed = capsys.readouterr().out.split()
+    assert all(query.__name__ in listed for query in all_queries())
+    assert "end_to_end" in listed and "landed_bronze" not in listed
+
+
+STREAM_SQL = {
+    "cohort_sessions": cohort_sql.COHORT_SESSIONS,
+    "session_metrics": features_sql.SESSION_METRICS,
+    "daily_activity": streams_sql.DAILY_ACTIVITY,
+    "hotel_metrics": streams_sql.STAY_METRICS,
+    "session_flights": streams_sql.ATTRIBUTED_FLIGHTS,
+}
+
+
+@pytest.mark.parametrize("name", STREAM_SQL)
+def test_a_stream_continues_with_new_files_but_not_with_a_new_rule(spark, odd_dir, tmp_path, name):
+    command = ("stream", name, "--source", tmp_path / "db", "--output", tmp_path)
+    land(tmp_path / "db", odd_dir, 0)
+    perkline(spark, *command)
+    land(tmp_path / "db", odd_dir, 1)
+    with pytest.raises(ValueError, match="was begun with"):
+        perkline(spark, *command, "--campaign-start", "2023-06-01")
+    perkline(spark, *command, "--snapshot")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/snapshots/{name}.parquet"), odd_dir, STREAM_SQL[name])
+
+
+def test_streamed_segments_keep_the_model_that_they_began_with(spark, odd_dir, tmp_path):
+    tables, gold = read_tables(spark, odd_dir), GoldLayer(spark, str(tmp_path / "gold"))
+    labels = rows_of(gold.overwrite(*warm_start(tables)).select("user_id", "cluster_id", "pca_x"))
+    perkline(spark, "score", "--source", odd_dir, "--output", tmp_path)
+    for part in (0, 1):
+        land(tmp_path / "db", odd_dir, part)
+        perkline(spark, "stream", "segments", "--source", tmp_path / "db", "--output", tmp_path, "--snapshot")
+        gold.overwrite(spark.range(1), csv=False)
+    for saved in ("scored_users", "snapshots/segments"):
+        scored = spark.read.parquet(f"{tmp_path}/{saved}.parquet")
+        assert_same_rows(scored.select("user_id", "cluster_id", "pca_x"), labels)
+    drift = spark.read.parquet(f"{tmp_path}/reports/feature_drift.parquet")
+    assert_same_rows(drift.select("mean_shift", "spread_ratio"), [(0.0, 1.0)] * 7)
