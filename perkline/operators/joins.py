@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +86,14 @@ def salted_join(
     Splitting the right side copies left rows, which is sound only in an inner join.
     """
     keys, slices = _as_list(on), []
+    # Each side is dealt before it is copied, while its rows are still where they were read.
+    if heavy_right is not None:
+        right = _deal(right, heavy_right, keys, "_right_slice")
     if heavy_left is not None:
         left = _deal(left, heavy_left, keys, "_left_slice")
         right = _copy(right, heavy_left, keys, "_left_slice")
         slices.append("_left_slice")
     if heavy_right is not None:
-        right = _deal(right, heavy_right, keys, "_right_slice")
         left = _copy(left, heavy_right, keys, "_right_slice")
         slices.append("_right_slice")
     return left.join(right, [*keys, *slices], how).drop(*slices)
@@ -122,21 +125,47 @@ def _as_list(keys: Keys) -> list[str]:
 def _deal(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Give each row one slice of its key.
 
-    The input partition is part of the hash, so identical copies are separated too. Row order is
-    not, so a task that is run again deals its rows the same way.
+    The slice follows from the row's position, not its content, so identical copies are separated
+    too. A task that is run again must deal the same way, so the position has to be repeatable.
     """
-    hashable = (identifier(column) for column, kind in rows.dtypes if "map<" not in kind)
-    seeds = ", ".join(["spark_partition_id()", *hashable])
-    choice = f"int(pmod(xxhash64({seeds}), coalesce(_slices, 1)))"
-    return _with_slice(rows, heavy, keys, f"{choice} AS {name}")
+    if rows.isStreaming:
+        placed = _mark(_with_stream_position(rows), heavy, keys)
+    else:
+        placed = _with_sorted_position(_mark(rows, heavy, keys))
+    choice = "int(pmod(xxhash64(_position), coalesce(_slices, 1)))"
+    return placed.selectExpr(*map(identifier, rows.columns), f"{choice} AS {name}")
+
+
+def _with_sorted_position(marked: DataFrame) -> DataFrame:
+    """Number each partition's rows. A shuffle delivers them in any order, so heavy ones are sorted first."""
+    content = _content(marked)
+    return (
+        marked.selectExpr("*", f"nvl2(_slices, xxhash64({content}), NULL) AS _digest")
+        .sortWithinPartitions("_digest", F.expr(f"nvl2(_slices, {content}, NULL)"))
+        .selectExpr("*", "monotonically_increasing_id() AS _position")
+    )
+
+
+def _with_stream_position(rows: DataFrame) -> DataFrame:
+    """A stream can't be sorted, so rows go by their place in their Parquet file, or else by content."""
+    try:
+        return rows.selectExpr("*", "struct(_metadata.file_name, _metadata.row_index) AS _position")
+    except AnalysisException:
+        return rows.selectExpr("*", f"struct(spark_partition_id(), {_content(rows)}) AS _position")
+
+
+def _content(rows: DataFrame) -> str:
+    """SQL for a whole row as one value that can be hashed and sorted, which a map can't."""
+    values = (f"string({identifier(c)})" if "map<" in kind else identifier(c) for c, kind in rows.dtypes)
+    return f"struct({', '.join(values)})"
 
 
 def _copy(rows: DataFrame, heavy: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Repeat each row for every slice of its key."""
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
-    return _with_slice(rows, heavy, keys, f"{every_slice} AS {name}")
+    return _mark(rows, heavy, keys).selectExpr(*map(identifier, rows.columns), f"{every_slice} AS {name}")
 
 
-def _with_slice(rows: DataFrame, heavy: DataFrame, keys: list[str], column: str) -> DataFrame:
-    marked = rows.join(F.broadcast(heavy), keys, "left")
-    return marked.selectExpr(*map(identifier, rows.columns), column)
+def _mark(rows: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the ``_slices`` of each row's key, null if it isn't heavy."""
+    return rows.join(F.broadcast(heavy), keys, "left")

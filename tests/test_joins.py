@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from perkline.operators.joins import keep_matching, lookup_join, pair_join, summary_join
+from perkline.operators.joins import keep_matching, lookup_join, pair_join, salted_join, summary_join
+from perkline.streaming.runner import append_to_table
 from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -14,6 +15,14 @@ def skewed(spark, n_rows, heavy_key, name):
     )
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep one task per shuffle partition, as large tables do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def largest_share(frame):
     """The share of the rows that come out of the busiest task."""
     conf = frame.sparkSession.conf
@@ -42,6 +51,42 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
     assert largest_share(lookup_join(rows, lookup, "key")) < 0.3
 
 
+def test_copies_that_lie_in_one_partition_are_spread_too(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id % 2 * id AS key")
+    assert largest_share(lookup_join(rows, spark.range(100_000).toDF("key"), "key")) < 0.25
+
+
+def test_rows_are_dealt_alike_in_whatever_order_they_arrive(spark, uncoalesced):
+    # Spark's hashes skip nulls, so these rows collide in pairs.
+    rows = spark.range(2000, numPartitions=2).selectExpr(
+        "id div 1500 AS key", "if(id % 2 = 0, id div 2, NULL) AS a", "if(id % 2 = 1, id div 2, NULL) AS b"
+    )
+    heavy = spark.range(1).selectExpr("id AS key", "64 AS _slices")
+
+    def destinations(order):
+        arrived = rows.sortWithinPartitions(order).mapInArrow(lambda batches: batches, rows.schema)
+        joined = salted_join(arrived, spark.range(2).toDF("key"), "key", heavy, None)
+        return joined.withColumn("task", F.spark_partition_id())
+
+    assert destinations("a").select("task").distinct().count() > 2
+    assert_same_rows(destinations("a"), destinations("b"))
+
+
+@pytest.mark.parametrize(("file_format", "value"), [("parquet", "0L"), ("json", "id")])
+def test_a_heavy_key_of_a_stream_is_spread(spark, tmp_path, file_format, value):
+    def stream(name, rows):
+        rows.write.save(str(tmp_path / name), file_format)
+        landed = spark.readStream.load(str(tmp_path / name), file_format, rows.schema)
+        return landed.where("key IS NOT NULL").select(*rows.columns)
+
+    visits = stream("visits", spark.range(4000, numPartitions=1).selectExpr("0L AS key", f"{value} AS value"))
+    heavy = spark.range(1).selectExpr("id AS key", "128 AS _slices")
+    pairs = salted_join(visits, stream("bookings", spark.range(2).toDF("key")), "key", heavy, None)
+    stored = append_to_table(pairs, str(tmp_path), "pairs")
+    sizes = [size for _, size in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_even_keys_are_not_salted(spark):
     rows = spark.range(100_000).selectExpr("id % 5000 AS key")
     assert "_slice" not in physical_plan(lookup_join(rows, spark.range(9).toDF("key"), "key"))
