@@ -29,7 +29,10 @@ def sessions_in_period(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's campaign sessions and bookings, and whether they are engaged."""
+    """Count each user's campaign sessions and bookings, and decide who is ``engaged``.
+
+    One visit without a booking says too little about a user to segment them.
+    """
     return cohort.user_activity(read_table(spark, sf_dir, "sessions"))
 
 
@@ -46,30 +49,30 @@ def stay_nights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_stays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All possible stays, with their nights repaired."""
+    """Repair the unreliable ``nights`` of all stays from their dates, and drop stays without a night."""
     return cleaning.clean_stays(read_table(spark, sf_dir, "hotels"))
 
 
 def cohort_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the silver users table and return it."""
+    """Write the silver users table: the accounts of those who came back or booked in the campaign."""
     users, sessions = read_table(spark, sf_dir, "users"), read_table(spark, sf_dir, "sessions")
     return _fresh_silver(spark).write_table("users", cohort.cohort_users(users, sessions))
 
 
 def cohort_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the silver sessions table and return it."""
+    """Write the silver sessions table: the campaign sessions of users who came back or booked."""
     sessions = read_table(spark, sf_dir, "sessions")
     return _fresh_silver(spark).write_table("sessions", cohort.cohort_sessions(sessions))
 
 
 def cohort_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the silver flights table and return it."""
+    """Write the silver flights table: the flights of trips in the cohort's campaign sessions."""
     flights, sessions = read_table(spark, sf_dir, "flights"), read_table(spark, sf_dir, "sessions")
     return _fresh_silver(spark).write_table("flights", cohort.cohort_bookings(flights, sessions))
 
 
 def cohort_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the silver hotels table and return it."""
+    """Write the silver hotels table: the repaired stays of trips in the cohort's campaign sessions."""
     stays, sessions = clean_stays(spark, sf_dir), read_table(spark, sf_dir, "sessions")
     return _fresh_silver(spark).write_table("hotels", cohort.cohort_bookings(stays, sessions))
 
@@ -88,7 +91,10 @@ def session_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build silver from the latest CSV exports, and list the rows of its tables."""
+    """Turn the latest CSV exports into the typed, repaired silver tables of the engaged cohort.
+
+    Bad lines are quarantined. The result lists the ids and time of every silver row, by table.
+    """
     return _list_rows(build_silver(landed_bronze(spark, sf_dir), _fresh_silver(spark)))
 
 
@@ -99,7 +105,7 @@ def silver_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the rows of that silver layer, as a later job would find them."""
+    """Build silver from the source tables, and list its rows as a later job would find them."""
     silver = _fresh_silver(spark)
     write_silver(read_tables(spark, sf_dir), silver)
     return _list_rows(silver.read())
@@ -111,7 +117,7 @@ def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def headline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three of those counts that every run reports."""
+    """Count the sessions in the period, the cohort's users and the feature rows, as a run reports them."""
     stages = audits.pipeline_stages(read_tables(spark, sf_dir))
     headline = ("sessions_in_period", "cohort_users", "user_features")
     return audits.row_counts({name: stages[name] for name in headline})
@@ -123,7 +129,7 @@ def stay_repair_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def key_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nulls, repeats, skew and unmatched rows of the join keys."""
+    """Count the nulls, repeats, skew and unmatched rows of the join keys, which the jobs take on trust."""
     return audits.key_integrity(read_tables(spark, sf_dir))
 
 
@@ -134,19 +140,22 @@ def trip_fanout_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_cutoff_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cohort's size under other start dates and session thresholds."""
+    """Size the cohort under other start dates and session thresholds, to see how much the rule matters."""
     users, sessions = read_table(spark, sf_dir, "users"), read_table(spark, sf_dir, "sessions")
     return engagement.cutoff_sweep(users, sessions)
 
 
 def signup_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many of each month's sign-ups visit and book in each month."""
+    """Track retention, the campaign's aim: how many of each month's sign-ups visit and book each month."""
     users, sessions = read_table(spark, sf_dir, "users"), read_table(spark, sf_dir, "sessions")
     return engagement.monthly_retention(users, sessions)
 
 
 def approx_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct visitors, bookers and trips per campaign month and overall."""
+    """Estimate distinct visitors, bookers and trips per campaign month and overall.
+
+    Sketches take the place of a shuffle of every id, at a standard error of under 1%.
+    """
     return engagement.approx_active_users(read_table(spark, sf_dir, "sessions"))
 
 

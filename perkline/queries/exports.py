@@ -34,24 +34,37 @@ def latest_snapshot_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load each table's latest export, and count its malformed, unreadable and loaded lines."""
+    """Load each table's latest export, and count its malformed, unreadable and loaded lines.
+
+    The counts add up to the export's lines, so a broken delivery shows before silver is built on it.
+    """
     return landed_bronze(spark, sf_dir).load(fresh_folder(spark, "intake")).report()
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The typed rows of the latest sessions export. Its bad lines are quarantined."""
+    """Read the latest sessions export into typed rows, and quarantine its bad lines.
+
+    Columns bind by header name. Missing values, booleans and times may be spelled in several ways.
+    """
     return landed_bronze(spark, sf_dir).load_table("sessions", fresh_folder(spark, "intake")).rows
 
 
 def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The inferred type of every column of every CSV export."""
+    """Infer the type of every column of every CSV export.
+
+    One junk cell makes a column a string, so the cells that do fit each type are counted beside it.
+    """
     archive = ExportArchive.read(spark, sf_dir)
     exports = archive.only(name for name in archive.file_names if name.endswith(EXPORT_SUFFIX))
     return export_checks.infer_column_types(exports)
 
 
 def parse_mixed_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each sign-up, session start, check-in and check-out time as written and as read."""
+    """List each sign-up, session start, check-in and check-out time as written and as read.
+
+    These times decide the cohort and the stay lengths, and their format varies from row to row.
+    ``parse_status`` is ok, missing or unreadable.
+    """
     return export_checks.parse_times(ExportArchive.read(spark, sf_dir))
 
 
@@ -66,18 +79,27 @@ def strip_timezone(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the valid rows and the quarantine of the latest exports, and list the rejected lines."""
+    """Enforce types and ids on the latest exports, so that no corrupt record reaches the model.
+
+    Valid rows and the quarantine are both stored. The result lists each rejected line with its reason.
+    """
     archive = ExportArchive.read(spark, sf_dir)
     rejected = export_checks.validate_latest(archive, fresh_folder(spark, "validated"))
     return rejected.select("table_name", "line_id", "reason", "bad_columns")
 
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The records that differ between the last two exports; any means that silver is stale."""
+    """List the records added, removed or changed between each table's last two exports.
+
+    Silver is reused without a freshness check, and any row here means that it has gone stale.
+    """
     return export_checks.diff_latest(ExportArchive.read(spark, sf_dir))
 
 
 def snapshot_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The newest version of every session over all sessions exports, and where it came from."""
+    """Merge all sessions exports into one stored table with the newest version of every session.
+
+    A session that a later export lacks is kept. ``file_name`` says where each row came from.
+    """
     archive = ExportArchive.read(spark, sf_dir)
     return merge_exports(archive, "sessions", fresh_folder(spark, "snapshots"))

@@ -11,23 +11,31 @@ from perkline.sources.tables import read_table
 
 
 def extract_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The users who signed up in 2022."""
+    """Export the users who signed up in 2022 to bronze, so that all have a comparable tenure."""
     return _export("users", extraction.extract_users(read_table(spark, sf_dir, "users")))
 
 
 def extract_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All their sessions."""
+    """Export every session of the 2022 sign-ups to bronze, whenever it took place."""
     sessions, users = read_table(spark, sf_dir, "sessions"), read_table(spark, sf_dir, "users")
     return _export("sessions", extraction.extract_sessions(sessions, users))
 
 
 def extract_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Their flights, once for each session of the trip."""
+    """Export the flights of the 2022 sign-ups to bronze.
+
+    A flight has no user id and is linked through sessions, so it is listed once for each session of its
+    trip.
+    """
     return _export_bookings(spark, sf_dir, "flights")
 
 
 def extract_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Their stays, unrepaired, once for each session of the trip."""
+    """Export the hotel stays of the 2022 sign-ups to bronze.
+
+    A stay is listed once for each session of its trip. Nothing is repaired, since bronze is the raw
+    record.
+    """
     return _export_bookings(spark, sf_dir, "hotels")
 
 

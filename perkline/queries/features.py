@@ -61,7 +61,11 @@ def zero_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The behaviour table: 17 columns for each engaged user."""
+    """Build the behaviour table that segmentation starts from: 17 columns for each engaged user.
+
+    Gaps become zero. Then clicks, fares, room prices and nights are capped at their exact 1st and 99th
+    percentiles, so that a few extreme users don't decide the segments.
+    """
     return features.build_features(read_tables(spark, sf_dir)).rows
 
 
@@ -72,7 +76,10 @@ def user_features_sessions_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The behaviour table, capped at estimated bounds."""
+    """Build the behaviour table with estimated caps, which take one pass whatever the population.
+
+    Each cap is within 0.05% of the ranks from the exact one. The caps used are logged.
+    """
     return features.build_features(read_tables(spark, sf_dir), exact=False).rows
 
 
@@ -83,7 +90,11 @@ def feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The behaviour table after sessions have been delivered in three batches, by their end."""
+    """Keep the behaviour table current as sessions arrive, here in three batches by their end.
+
+    Each batch is added to stored per-user totals and never read again. The result equals
+    ``user_features``.
+    """
     tables = read_tables(spark, sf_dir)
     folder = fresh_folder(spark, "feature-state")
     state = IncrementalFeatures.open(spark, folder, tables.flights, tables.hotels)
@@ -99,7 +110,10 @@ def incremental_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The behaviour table as it stood on four past dates."""
+    """Rebuild the behaviour table as it stood on four past dates, for audits and trends.
+
+    Each date has its own cohort and caps, and no later session affects it.
+    """
     path = fresh_folder(spark, "feature-history")
     return backfill_features(read_tables(spark, sf_dir), HISTORY_DATES, path)
 

@@ -24,7 +24,7 @@ def profile_minmax(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def radar_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The closed polygons of the radar chart."""
+    """Give the closed polygons of the radar chart that compares the segments' behaviour."""
     return profiles.radar_series(cluster_stats(spark, sf_dir))
 
 
@@ -40,7 +40,11 @@ def gold_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save gold, make all reports from what was saved, and return the perk comparison."""
+    """Report how each segment scores on the metric behind each of the five perks.
+
+    Gold is saved first, and all reports are made from what was saved, without refitting. The cluster
+    means, radar series and intervals are stored beside the comparison that is returned.
+    """
     gold = saved_gold(read_tables(spark, sf_dir))
     return report_gold(gold, fresh_folder(spark, "reports")).perk_comparison
 
@@ -69,12 +73,12 @@ def recommend_perk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def segment_households(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which segments families and couples fall into."""
+    """Show which segments families and couples fall into, to aim perks at them."""
     return profiles.households(standing_segments(spark, sf_dir))
 
 
 def segment_exemplars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten most typical users of each segment."""
+    """List the ten users nearest to each segment's mean, as typical cases for marketers to inspect."""
     return profiles.exemplars(standing_segments(spark, sf_dir))
 
 

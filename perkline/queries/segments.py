@@ -72,7 +72,7 @@ def stored_model(tables: TravelTables, rule: CohortRule = CAMPAIGN) -> SegmentMo
 
 
 def standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The z-scores of each user's seven model inputs."""
+    """Turn each user's seven model inputs into z-scores, so that dollars don't outweigh counts."""
     features = user_features(spark, sf_dir)
     projection = Projection.fit(features)
     scores = projection.standardize(features).select("user_id", *projection.z_columns)
@@ -80,7 +80,7 @@ def standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pca_project(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's place on the first two principal components."""
+    """Place each user on the first two principal components, the plane in which segments are found."""
     features = user_features(spark, sf_dir)
     return Projection.fit(features).project(features).select("user_id", *PLANE)
 
@@ -91,17 +91,23 @@ def pca_explained_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The correlation of every two model inputs."""
+    """Correlate every two model inputs, to show which of them carry the same information."""
     return Projection.fit(user_features(spark, sf_dir)).correlation_table(spark)
 
 
 def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five k-means segments on two components. The fit's quality is logged."""
+    """Segment users with the defaults: standardise, project on two components, then k-means with five.
+
+    The best of ten starts is kept. The explained variance and an estimated silhouette are logged.
+    """
     return _summarized(user_features(spark, sf_dir), FIVE_SEGMENTS)
 
 
 def segment_users_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five k-means segments on all seven z-scores. The fit's quality is logged."""
+    """Find five k-means segments on all seven z-scores, so that projection loses nothing.
+
+    The best of ten starts is kept, and an estimated silhouette is logged.
+    """
     return _summarized(user_features(spark, sf_dir), replace(FIVE_SEGMENTS, n_components=None))
 
 
@@ -112,7 +118,10 @@ def kmeans_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warm_start_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save the standing segments and their final centres as gold, and return them."""
+    """Refit the three standing segments from their usual centres, and save them and their model as gold.
+
+    With no random start, results repeat exactly and segment numbers keep their meaning.
+    """
     return saved_gold(read_tables(spark, sf_dir)).read()
 
 
@@ -130,42 +139,52 @@ def gold_csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def kmeans_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three clusters that each of ten random starts ends with."""
+    """Show where each of ten random k-means starts ends, to see how much the start matters."""
     return tuning.compare_starts(pca_project(spark, sf_dir))
 
 
 def choose_k(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two to eight segments, compared by cost and silhouette."""
+    """Compare two to eight segments by cost and estimated silhouette, to choose their number."""
     return tuning.compare_cluster_counts(pca_project(spark, sf_dir))
 
 
 def sampled_fit_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three segments for everyone, from centres fitted on a sample."""
+    """Segment a very large population cheaply: fit three centres on a sample, then assign everyone."""
     return tuning.segment_from_sample(pca_project(spark, sf_dir))
 
 
 def silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exact silhouette of the standing segments, each and overall."""
+    """Measure how well the standing segments are separated, by the exact Euclidean silhouette.
+
+    It is near 1 for compact segments that lie far apart, and near 0 for ones that overlap.
+    """
     return silhouettes.silhouette(standing_segments(spark, sf_dir), PLANE)
 
 
 def approx_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same to within 0.01, for a fraction of the work."""
+    """Estimate the standing segments' silhouette to within 0.01, for a fraction of the exact work."""
     return silhouettes.approx_silhouette(standing_segments(spark, sf_dir), PLANE)
 
 
 def segment_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five-fold cross-validation of the standing segments."""
+    """Cross-validate the standing segments: do users keep theirs when it is fitted without their fold?"""
     return comparisons.fold_stability(standing_segments(spark, sf_dir), WARM_START.start_centres)
 
 
 def dbscan_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Density-based segments and outliers on two components. Their number is logged."""
+    """Find density-based segments and outlying users on two components.
+
+    Unlike k-means, this needs no number of segments, and leaves outliers in none, with ``cluster_id``
+    -1.
+    """
     return _counted(user_features(spark, sf_dir), BY_DENSITY)
 
 
 def dbscan_segments_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Density-based segments and outliers on all seven z-scores. Their number is logged."""
+    """Find density-based segments and outlying users on all seven z-scores.
+
+    Users who differ only in what the projection drops stay apart. The number of segments is logged.
+    """
     return _counted(user_features(spark, sf_dir), replace(BY_DENSITY, n_components=None))
 
 
@@ -196,7 +215,7 @@ def dbscan_quality_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dbscan_eps_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size of the density clustering at each of four radii."""
+    """Count clusters and core, border and noise users at four radii, to tune the density radius."""
     return dbscan.compare_radii(pca_project(spark, sf_dir), PLANE, CANDIDATE_RADII)
 
 
@@ -208,7 +227,10 @@ def dbscan_core_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def segment_method_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The standing segments against the density-based ones."""
+    """Cross-tabulate the standing segments with the density-based ones.
+
+    A high adjusted Rand index means that the groups don't depend on the method.
+    """
     by_centre = standing_segments(spark, sf_dir).selectExpr("user_id", *PLANE, "cluster_id AS kmeans_id")
     by_both = dbscan.dbscan(by_centre, PLANE).withColumnRenamed("cluster_id", "dbscan_id")
     table = comparisons.cross_table(by_both, "kmeans_id", "dbscan_id", "share_of_kmeans")

@@ -17,7 +17,7 @@ from perkline.streaming.runner import replay_table
 
 
 def stream_bronze_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Typed and repaired stays from hotel export lines as they land."""
+    """Ingest hotel export lines as they land: append typed, repaired stays and quarantine bad lines."""
     lines = replay_table(spark, sf_dir, "export_lines")
     archive = replace(ExportArchive.read(spark, sf_dir), lines=lines)
     stays = ingest.ingest_stays(archive, fresh_folder(spark, "stays"))
@@ -25,19 +25,19 @@ def stream_bronze_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_cohort_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The silver sessions table, fed as users come back or book."""
+    """Feed silver from the session stream, holding each user's sessions until they come back or book."""
     sessions = replay_table(spark, sf_dir, "sessions")
     return ingest.feed_cohort_sessions(sessions, fresh_folder(spark, "cohort"))
 
 
 def stream_session_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's click, discount, booking and cancellation metrics."""
+    """Keep each user's click, discount, booking and cancellation metrics current from the session stream."""
     sessions = replay_table(spark, sf_dir, "sessions")
     return metrics.track_session_metrics(sessions, fresh_folder(spark, "session-metrics"))
 
 
 def stream_session_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flights attributed to users, with both sides arriving as streams."""
+    """Attribute flights to users while sessions and flights both arrive as streams, in either order."""
     names = ("sessions", "flights")
     sessions, flights = in_parallel(spark, lambda name: replay_table(spark, sf_dir, name), names).values()
     backlog = tuple(read_table(spark, sf_dir, name) for name in names)
@@ -45,19 +45,19 @@ def stream_session_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_hotel_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's mean stay length and room price."""
+    """Keep each user's mean stay length and room price current by matching sessions with repaired stays."""
     sessions, hotels = replay_table(spark, sf_dir, "sessions"), read_table(spark, sf_dir, "hotels")
     return metrics.track_hotel_metrics(sessions, hotels, fresh_folder(spark, "hotel-metrics"))
 
 
 def stream_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The campaign's daily sessions, bookings and cancellations."""
+    """Monitor daily sessions, bookings and cancellations from a stream with late and redelivered rows."""
     sessions = replay_table(spark, sf_dir, "sessions")
     return metrics.track_daily_activity(sessions, fresh_folder(spark, "daily-activity"))
 
 
 def stream_segment_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every engaged user's segment, under a saved model from the campaign's first months."""
+    """Keep every engaged user's segment current, under a saved model from the campaign's first months."""
     tables = read_tables(spark, sf_dir)
     model = stored_model(tables, CohortRule(end=MID_CAMPAIGN))
     live = replace(tables, sessions=replay_table(spark, sf_dir, "sessions"))
