@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkline.clustering.model import SegmentModel
 from perkline.operators.cohort import CAMPAIGN, CohortRule
+from perkline.sources.archive import ExportArchive
 from perkline.sources.files import Journal
 from perkline.sources.gold import GoldLayer
 from perkline.sources.tables import read_table, read_tables, table_path
@@ -28,6 +29,12 @@ class SiteStreams:
     rule: CohortRule = CAMPAIGN
     files_per_batch: int | None = None
 
+    def stays(self) -> DataFrame:
+        """Typed and repaired stays from the export archive. An export must be listed before its lines."""
+        archive = replace(ExportArchive.read(self.spark, self.source_root), lines=self._watch("export_lines"))
+        stays = ingest.ingest_stays(archive, self._state("stays"))
+        return stays.valid.select("line_id", "file_name", *stays.columns)
+
     def cohort_sessions(self) -> DataFrame:
         """The sessions of users who have come back or booked, including their earlier ones."""
         return ingest.feed_cohort_sessions(self._watch("sessions"), self._state("cohort_sessions"), self.rule)
@@ -74,6 +81,7 @@ class SiteStreams:
 
 
 STREAMS = (
+    SiteStreams.stays,
     SiteStreams.cohort_sessions,
     SiteStreams.session_metrics,
     SiteStreams.daily_activity,

@@ -11,15 +11,18 @@ from perkline.cli import parse_options
 from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.plans.cleansing import ensure_silver
 from perkline.plans.pipeline import Pipeline
-from perkline.queries import cohort_sql, features_sql, streams_sql
+from perkline.queries import cohort_sql, exports_sql, features_sql, streams_sql
 from perkline.queries.catalog import all_queries
 from perkline.queries.features import HISTORY_DATES
 from perkline.queries.segments import warm_start
+from perkline.schemas import COLUMN_TYPES
 from perkline.sources.bronze import MissingExportError
 from perkline.sources.gold import GoldLayer, MissingGoldError
 from perkline.sources.tables import read_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
+GROWING_TABLES = ("sessions", "export_lines")
+
 
 def perkline(spark, *arguments):
     options = parse_options([str(argument) for argument in arguments])
@@ -27,12 +30,12 @@ def perkline(spark, *arguments):
 
 
 def land(folder, source, part):
-    """Deliver one of two parts of the sessions to a source folder that has all the other tables."""
-    for name in ("users", "sessions", "flights", "hotels"):
+    """Deliver half of the sessions and export lines to a source folder that has all the other tables."""
+    for name in COLUMN_TYPES:
         rows = pq.read_table(f"{source}/{name}.parquet")
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        if name == "sessions" or part == 0:
-            due = rows[part::2] if name == "sessions" else rows
+        if name in GROWING_TABLES or part == 0:
+            due = rows[part::2] if name in GROWING_TABLES else rows
             pq.write_table(due, folder / f"{name}.parquet" / f"{part}.parquet")
 
 
@@ -127,6 +130,7 @@ def test_help_describes_every_query(capsys):
 
 
 STREAM_SQL = {
+    "stays": exports_sql.EXPORTED_STAYS,
     "cohort_sessions": cohort_sql.COHORT_SESSIONS,
     "session_metrics": features_sql.SESSION_METRICS,
     "daily_activity": streams_sql.DAILY_ACTIVITY,
