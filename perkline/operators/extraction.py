@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from perkline.functions.literals import identifier, wall_clock
-from perkline.operators.joins import keep_matching, pair_join
+from perkline.operators.joins import keep_matching, lookup_join, repeat_rows
 from perkline.runtime import materialize
 from perkline.schemas import REQUIRED_TABLES, TravelTables
 
@@ -40,14 +41,16 @@ def extract_sessions(
 def extract_trip_mentions(
     sessions: DataFrame, users: DataFrame, window: SignUpWindow = SIGN_UPS_2022
 ) -> DataFrame:
-    """One ``trip_id`` for each of those sessions that names a trip."""
-    mentions = sessions.select("user_id", "trip_id").where("trip_id IS NOT NULL")
-    return materialize(extract_sessions(mentions, users, window).select("trip_id"))
+    """Each ``trip_id`` that those sessions name, and in ``_mentions`` how many of them do."""
+    named = sessions.select("user_id", "trip_id").where("trip_id IS NOT NULL")
+    mentions = extract_sessions(named, users, window).groupBy("trip_id")
+    return materialize(mentions.agg(F.expr("count(*) AS _mentions")))
 
 
 def extract_bookings(bookings: DataFrame, trip_mentions: DataFrame) -> DataFrame:
     """Flights or stays, each listed once for every session that names its trip."""
-    return pair_join(bookings, trip_mentions, "trip_id").select(*map(identifier, bookings.columns))
+    counted = lookup_join(bookings, trip_mentions, "trip_id")
+    return repeat_rows(counted, "_mentions").select(*map(identifier, bookings.columns))
 
 
 def extract_tables(source: TravelTables, window: SignUpWindow = SIGN_UPS_2022) -> TravelTables:

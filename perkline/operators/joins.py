@@ -4,13 +4,15 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 one input is nearly always an aggregate, so heavy keys are found in a sample and salted: their rows
 are dealt into slices, and the other side's rows for those keys are copied to every slice. The
 sample decides only where rows go, never which rows come out.
+
+A side is broadcast only after it has been measured. Every other join names its strategy, because
+the planner would otherwise broadcast whatever compresses well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +26,16 @@ MIN_SAMPLED_ROWS = 20
 # Slices are hashed to partitions, so they must be much smaller than one to fill them evenly.
 SLICES_PER_PARTITION = 16
 
+COPIES_PER_LOT = 10_000
+
 Keys = str | Sequence[str]
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key: inner, left, semi or anti."""
     keys = _as_list(on)
-    if fits_broadcast(rows) or fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, heavy_keys(rows, keys), None, how)
 
 
@@ -44,16 +48,28 @@ def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Inner join in which both sides may repeat a key, and either may be skewed."""
     keys = _as_list(on)
-    small_left, small_right = fits_broadcast(left), fits_broadcast(right)
-    if small_left and small_right:
+    if fits_broadcast(right) and fits_broadcast(left):
         # Two small sides can still make very many pairs, which one task shouldn't make alone.
         spread = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
         return spread.join(F.broadcast(right), keys)
-    if small_left or small_right:
-        return left.join(right, keys)
     return salted_join(left, right, keys, heavy_keys(left, keys), heavy_keys(right, keys))
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    The copies are dealt out in lots before they are made, so no task makes all those of one row.
+    """
+    count = identifier(times)
+    others = [identifier(name) for name in rows.columns if name != times]
+    lots = rows.where(f"{count} > 0").selectExpr(
+        *others, f"explode(sequence(bigint({count}), 1, -{COPIES_PER_LOT})) AS {count}"
+    )
+    dealt = lots.repartition(shuffle_width(rows.sparkSession))
+    copies = f"explode(sequence(1, least({count}, {COPIES_PER_LOT}))) AS {count}"
+    return dealt.selectExpr(*others, copies).select(*others)
+
+
 def heavy_keys(rows: DataFrame, on: Keys) -> DataFrame | None:
     """Keys that would fill over half a shuffle partition, and the ``_slices`` that each needs; or None.
 
@@ -61,16 +77,15 @@ def heavy_keys(rows: DataFrame, on: Keys) -> DataFrame | None:
     """
     keys, partitions = _as_list(on), shuffle_width(rows.sparkSession)
     sample = rows.select(*keys).dropna().sample(fraction=SAMPLE_FRACTION, seed=0)
-    counts = sample.groupingSets([keys, []], *keys).agg(F.expr("count(*) AS _rows"))
-    top = counts.orderBy(F.desc("_rows")).limit(2 * partitions + 1).toArrow()
-    total = pc.max(top["_rows"]).as_py() or 0
-    threshold = max(total // (2 * partitions), MIN_SAMPLED_ROWS)
-    heavy = top.filter(pc.greater(top["_rows"], threshold)).drop_null()
-    if heavy.num_rows == 0:
-        return None
-    slices = f"int(ceil(_rows / {total} * {partitions * SLICES_PER_PARTITION})) AS _slices"
-    listed = rows.sparkSession.createDataFrame(heavy, counts.schema)
-    return listed.selectExpr(*map(identifier, keys), slices)
+    counts = sample.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    filled = F.try_divide(F.col("_rows") * partitions, counts.agg(F.sum("_rows")).scalar())
+    heavy = (
+        counts.withColumn("_filled", filled)
+        .where(f"_filled > 0.5 AND _rows > {MIN_SAMPLED_ROWS}")
+        .selectExpr(*map(identifier, keys), f"int(ceil(_filled * {SLICES_PER_PARTITION})) AS _slices")
+    )
+    listed = heavy.toArrow()
+    return rows.sparkSession.createDataFrame(listed, heavy.schema) if listed.num_rows else None
 
 
 def salted_join(
@@ -96,7 +111,7 @@ def salted_join(
     if heavy_right is not None:
         left = _copy(left, heavy_right, keys, "_right_slice")
         slices.append("_right_slice")
-    return left.join(right, [*keys, *slices], how).drop(*slices)
+    return left.join(right.hint("merge"), [*keys, *slices], how).drop(*slices)
 
 
 def summary_join(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from perkline.functions.literals import identifier
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -22,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most rows that are ever pulled out of the cluster, or broadcast, on the strength of a count.
 SMALL_TABLE_ROWS = 100_000
 
+_UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct", "variant")
+
 # The jobs are fastest with these, but give the same results without them.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -83,9 +87,21 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the ``estimated_bytes`` are within the session's broadcast threshold."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    """Whether a frame's rows, once unpacked, are within the session's broadcast threshold.
+
+    The planner goes by compressed files, in which a flood of copies takes no room. So its estimate
+    is trusted only to rule a frame out; whatever looks small is measured.
+    """
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= threshold and measured_bytes(frame) <= threshold
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """Eight bytes for every cell, and the length of every string, binary or nested value besides."""
+    sized = [name for name, kind in frame.dtypes if kind.startswith(_UNBOUNDED_TYPES)]
+    lengths = [f"coalesce(octet_length(string({identifier(name)})), 0)" for name in sized]
+    row_bytes = " + ".join([f"{8 * len(frame.columns)}L", *lengths])
+    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def one_partition_per_core(frame: DataFrame) -> DataFrame:

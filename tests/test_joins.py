@@ -1,7 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from perkline.operators.joins import keep_matching, lookup_join, pair_join, salted_join, summary_join
+from perkline.operators.extraction import extract_bookings
+from perkline.operators.joins import (
+    keep_matching,
+    lookup_join,
+    pair_join,
+    repeat_rows,
+    salted_join,
+    summary_join,
+)
+from perkline.runtime import estimated_bytes, fits_broadcast, materialize
 from perkline.streaming.runner import append_to_table
 from tests.support import assert_same_rows, physical_plan
 
@@ -109,6 +118,41 @@ def test_the_pairs_of_two_small_sides_are_made_by_several_tasks(spark):
     assert largest_share(pairs) <= 1.1 / spark.sparkContext.defaultParallelism
 
 
+@pytest.fixture
+def flood(spark, no_broadcasts):
+    """Two million copies of one key, which take a few kilobytes as Parquet."""
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return materialize(spark.range(2_000_000, numPartitions=1).selectExpr("7L AS key"))
+
+
+def test_a_flood_of_copies_is_not_taken_for_small(flood):
+    assert estimated_bytes(flood) < 100_000 and not fits_broadcast(flood)
+
+
+@pytest.mark.parametrize("flood_first", [True, False])
+def test_a_flood_of_copies_is_salted_and_not_broadcast(spark, flood, flood_first):
+    sides = [flood, spark.range(100_000).toDF("key")]
+    pairs = pair_join(*(sides if flood_first else sides[::-1]), "key")
+    assert "SortMergeJoin" in physical_plan(pairs)
+    assert largest_share(pairs) < 0.3
+
+
+def test_a_flood_of_copies_is_salted_in_a_semi_join(spark, flood):
+    assert largest_share(lookup_join(flood, spark.range(2_000_000).toDF("key"), "key", "left_semi")) < 0.3
+
+
+def test_the_bookings_of_a_much_mentioned_trip_are_listed_by_many_tasks(spark):
+    mentions = spark.createDataFrame([("hot", 3_000_001), ("other", 2)], "trip_id string, _mentions long")
+    listed = extract_bookings(spark.createDataFrame([("hot",), (None,)], "trip_id string"), mentions)
+    assert listed.count() == 3_000_001
+    assert largest_share(listed) < 0.2
+
+
+def test_rows_are_repeated_as_often_as_they_say(spark):
+    rows = spark.createDataFrame([("a", 2), ("b", 0), ("c", None), ("d", 1)], "name string, n int")
+    assert_same_rows(repeat_rows(rows, "n"), [("a",), ("a",), ("d",)])
+
+
 def test_keep_matching_neither_multiplies_rows_nor_matches_null(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "A"), (3, None)], "n int, key string")
     other = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
