@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most rows that are ever pulled out of the cluster, or broadcast, on the strength of a count.
 SMALL_TABLE_ROWS = 100_000
 
+_SCRATCH_SCOPES: list[list[str]] = []
 _UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct", "variant")
 
 # The jobs are fastest with these, but give the same results without them.
@@ -58,20 +60,42 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{shared_folder(spark)}/perkline-{spark.sparkContext.applicationId}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/perkline-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the ``application_folder``."""
+    path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    for made in _SCRATCH_SCOPES[-1:]:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove each ``fresh_folder`` that was made within it, and nothing else.
+
+    Frames that were built in the block can't be read afterwards, so results must be saved inside it.
+    """
+    _SCRATCH_SCOPES.append([])
+    try:
+        yield
+    finally:
+        for path in _SCRATCH_SCOPES.pop():
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, by way of a Parquet table in the shared folder.
 
     The copy outlives any executor. Unlike an RDD checkpoint, it lets later passes read only the
     columns they need and gives the planner its true size.
     """
     path = fresh_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -119,6 +119,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark, action):
+    """The physical plans of all the Spark actions that ``action`` takes."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    spark.range(1).count()
+    last = executions().last().executionId()
+    action()
+    numbers = range(last + 1, executions().last().executionId() + 1)
+    return "\n".join(history.execution(number).get().physicalPlanDescription() for number in numbers)
+
+
 def _order(row):
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     floats = [value for value in row if isinstance(value, float)]
