@@ -27,10 +27,15 @@ def distance_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray) -
 
 
 class Crowd:
-    """Weighted points, given as rows of coordinates followed by a weight."""
+    """Weighted points, given as rows of coordinates followed by a weight.
+
+    Their ``spread`` is their root mean square distance from their ``mean``.
+    """
 
     def __init__(self, weighted: np.ndarray, nodes_per_axis: int) -> None:
         self.size = np.rint(weighted[:, -1].sum())
+        self.mean = weighted[:, -1] @ weighted[:, :-1] / self.size
+        self.spread = np.sqrt(abs(weighted[:, -1] @ np.square(weighted[:, :-1] - self.mean)).sum() / self.size)
         self._weighted = weighted
         self._nodes = chebpts1(nodes_per_axis)
         self._grid_size = nodes_per_axis ** (weighted.shape[1] - 1)

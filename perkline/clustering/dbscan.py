@@ -161,9 +161,6 @@ def _link_across(regions: Regions, cores: DataFrame, eps: float, travelling: str
     for region, low, high, label in cores.groupBy("region").agg(*extent, F.min("label")).collect():
         lows[region], highs[region], least_label[region] = low, high, label
 
-    def admit(group: pd.DataFrame, region: int) -> np.ndarray:
-        return ((group["label"] > least_label[region]) & (group["region"] != region)).to_numpy()
-
     def meet(residents: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         guests = pd.concat([residents, visitors])
         before = guests["label"].to_numpy()
@@ -171,7 +168,7 @@ def _link_across(regions: Regions, cores: DataFrame, eps: float, travelling: str
         return pd.DataFrame({"a": before, "b": after})[before != after].drop_duplicates()
 
     residents = cores.selectExpr("region", "point_id", "label", *axes, f"{double(eps)} AS radius")
-    visitors = regions.route(residents.where(travelling), (lows, highs), admit)
+    visitors = regions.route(residents.where(travelling), (lows, highs), least_label)
     touching = regions.host(residents, visitors, meet, "a bigint, b bigint")
     merged = connected_components(touching).withColumnRenamed("node", "label")
     relabelled = lookup_join(cores, merged, "label", "left")

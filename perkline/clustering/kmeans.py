@@ -1,8 +1,8 @@
 """K-means that gives the same result on any cluster, and fits many models in the same passes.
 
 MLlib's result depends on the partitioning, it takes no starting centres, and each restart or
-choice of k would scan the points anew. Here each iteration is one shuffle-free pass over the cached
-points that serves every model still moving. Only per-centre sums come back.
+choice of k would scan the points anew. Here one pass over all the cached points draws the next centre
+of every start, or takes every model that is still moving one iteration further.
 """
 
 from __future__ import annotations
@@ -17,15 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.clustering.geometry import squared_distances
-from perkline.clustering.points import (
-    as_axes,
-    axis_names,
-    distinct_points,
-    matrix_of,
-    sum_over_batches,
-    uniform_draw,
-)
-from perkline.functions.literals import double
+from perkline.clustering.points import as_axes, axis_names, distinct_points, matrix_of, sum_over_batches
 from perkline.functions.numbers import nearest_centre, squared_distance
 from perkline.runtime import materialize
 
@@ -36,9 +28,6 @@ MAX_ITERATIONS = 300
 # Fitting stops once the centres' squared movements in one iteration sum to no more than this.
 TOLERANCE = 1e-4
 
-CORESET_SIZE = 4096
-DRAWS_PER_CENTRE = 3
-
 Centres = Sequence[Sequence[float]]
 
 # For each numbered model's centres: per centre, its points' weight, cost and coordinate sums.
@@ -79,8 +68,8 @@ def refit_centres(
 ) -> np.ndarray:
     """Lloyd's algorithm from given centres, which keep their order. One without points stays."""
     starts = [_checked(start, coordinates)]
-    with _cached(rows.selectExpr(*as_axes(coordinates), "1D AS weight")) as points:
-        [fit] = _lloyd(_tally_on_spark(points, len(coordinates)), starts, max_iterations)
+    with _cached(rows.selectExpr(*as_axes(coordinates))) as points:
+        [fit] = _lloyd(lambda models: [_tally_in_sql(points, models[0])], starts, max_iterations)
     return fit.means
 
 
@@ -108,10 +97,7 @@ def fit_each_start(
     key: str = "user_id",
 ) -> list[KMeansFit]:
     """The fit that each of ``n_starts`` random starts leads to."""
-    with _cached(materialize(distinct_points(rows, coordinates, key))) as points:
-        tally = _tally_on_spark(points, len(coordinates))
-        starts = _random_starts(points, tally, len(coordinates), [k], n_starts, seed)
-        return _lloyd(tally, starts, max_iterations)
+    return _fit_random_starts(distinct_points(rows, coordinates, key), [k], n_starts, seed, max_iterations)
 
 
 def fit_best_start(
@@ -123,15 +109,30 @@ def fit_best_start(
     max_iterations: int = MAX_ITERATIONS,
     key: str = "user_id",
 ) -> dict[int, KMeansFit]:
-    """For each number of clusters, the best fit out of ``n_starts`` random starts.
+    """For each number of clusters, the best of ``n_starts`` random starts, each run to its own end."""
+    points = distinct_points(rows, coordinates, key)
+    return _leaders(_fit_random_starts(points, cluster_counts, n_starts, seed, max_iterations))
 
-    The starts race over all points, and the race ends when the one in the lead has converged.
-    """
-    with _cached(materialize(distinct_points(rows, coordinates, key))) as points:
-        tally = _tally_on_spark(points, len(coordinates))
-        starts = _random_starts(points, tally, len(coordinates), cluster_counts, n_starts, seed)
-        distinct = list({start.tobytes(): start for start in starts}.values())
-        return _leaders(_lloyd(tally, distinct, max_iterations, race=True))
+
+def _fit_random_starts(
+    distinct: DataFrame, cluster_counts: Sequence[int], n_starts: int, seed: int, max_iterations: int
+) -> list[KMeansFit]:
+    if n_starts < 1 or min(cluster_counts) < 1:
+        raise ValueError("k-means needs at least one start and one cluster")
+    dimensions = len(distinct.drop("point_id", "weight").columns)
+    salts = [
+        np.random.default_rng([seed, k, number]).integers(2**64, size=k, dtype=np.uint64)
+        for k in cluster_counts
+        for number in range(n_starts)
+    ]
+    with _cached(materialize(distinct)) as points:
+        starts = _draw_starts(points, dimensions, salts)
+        return _lloyd(_tally_on_spark(points, dimensions), starts, max_iterations, _in_order)
+
+
+def _in_order(centres: np.ndarray) -> np.ndarray:
+    """Centres numbered by their coordinates, so that like fits get like numbers."""
+    return centres[np.lexsort(centres.T[::-1])]
 
 
 def _checked(start: Centres, coordinates: Sequence[str]) -> np.ndarray:
@@ -153,25 +154,18 @@ def _lloyd(
     tally: _Tally,
     starts: Sequence[np.ndarray],
     max_iterations: int,
-    tolerance: float = TOLERANCE,
-    race: bool = False,
+    arrange: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> list[KMeansFit]:
-    """Iterate each start until it converges or, in a ``race``, until the leader of its size has."""
+    """Iterate each start until it converges, or for ``max_iterations``."""
     if max_iterations < 1:
         raise ValueError("k-means needs at least one iteration")
-    moving, fits = dict(enumerate(starts)), {}
+    moving, fits = dict(enumerate(map(arrange, starts))), {}
     for _ in range(max_iterations):
         for (number, centres), totals in zip(moving.items(), tally(moving), strict=True):
             sizes, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
             means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
             fits[number] = KMeansFit(centres, means, sizes.ravel(), float(costs.sum()))
-        leaders = _leaders(fits.values()) if race else {}
-        decided = {k for k, leader in leaders.items() if leader.movement <= tolerance}
-        moving = {
-            number: fits[number].means
-            for number, centres in moving.items()
-            if fits[number].movement > tolerance and len(centres) not in decided
-        }
+        moving = {n: arrange(fits[n].means) for n in moving if fits[n].movement > TOLERANCE}
         if not moving:
             break
     return list(fits.values())
@@ -194,7 +188,7 @@ def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
 
 def _tally_on_spark(points: DataFrame, dimensions: int, hold_out: bool = False) -> _Tally:
     """A tally over all points. With ``hold_out``, each model skips the fold of its own number."""
-    axes = axis_names(dimensions)
+    axes, n_partitions = axis_names(dimensions), points.rdd.getNumPartitions()
 
     def tally(models: Mapping[int, np.ndarray]) -> list[np.ndarray]:
         def tally_batch(batch: pa.RecordBatch) -> np.ndarray:
@@ -203,84 +197,67 @@ def _tally_on_spark(points: DataFrame, dimensions: int, hold_out: bool = False)
             return np.vstack([_tally(located, weights * (folds != n), models[n]) for n in models])
 
         ends = np.cumsum([len(centres) for centres in models.values()])
-        totals = sum_over_batches(points, tally_batch, (ends[-1], dimensions + 2))
+        totals = sum_over_batches(points, tally_batch, (ends[-1], dimensions + 2), n_partitions)
         return np.split(totals, ends[:-1])
 
     return tally
 
 
-def _random_starts(
-    points: DataFrame,
-    tally: _Tally,
-    dimensions: int,
-    cluster_counts: Sequence[int],
-    n_starts: int,
-    seed: int,
-) -> list[np.ndarray]:
-    """``n_starts`` sets of centres for each number of clusters; at the origin if there are no points.
-
-    Each is drawn, and takes its first long steps, on a weighted sample of fixed size. That leaves
-    only the last few iterations to run over all points.
-    """
-    if n_starts < 1 or min(cluster_counts) < 1:
-        raise ValueError("k-means needs at least one start and one cluster")
-    sample, weights = _coreset(points, tally, dimensions, seed)
-    return [
-        _draw_start(sample, weights, k, np.random.default_rng([seed, k, number]))
-        for k in cluster_counts
-        for number in range(n_starts)
-    ]
+def _tally_in_sql(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The tally of a single model over unweighted points, which needs no Python in its tasks."""
+    axes = points.columns
+    cost = f"array_min(array({', '.join(squared_distance(axes, centre) for centre in centres)}))"
+    sums = [F.expr(f"sum({term})") for term in ("1", cost, *axes)]
+    totals = np.zeros((len(centres), len(sums)))
+    for nearest, *values in points.groupBy(F.expr(nearest_centre(axes, centres))).agg(*sums).collect():
+        totals[nearest] = values
+    return totals
 
 
-def _coreset(
-    points: DataFrame, tally: _Tally, dimensions: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``CORESET_SIZE`` weighted points whose k-means cost is close to that of all points.
+def _draw_starts(points: DataFrame, dimensions: int, salts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """k-means++ starts (Arthur and Vassilvitskii, SODA 2007), each with one centre per salt.
 
-    A few far outliers can carry much of the cost, so a point's chance grows with its squared
-    distance from the mean (Bachem, Lucic and Krause, KDD 2018). Taking the top priorities fixes the
-    size and gives unbiased weights (Duffield, Lund and Thorup, JACM 2007).
+    Once no point is left to draw, a start repeats its last centre, or the origin if it has none.
     """
-    axes = axis_names(dimensions)
-    size, cost, *sums = tally({0: np.zeros((1, dimensions))})[0][0]
-    if size == 0:
-        return np.zeros((1, dimensions)), np.ones(1)
-    mean = np.array(sums) / size
-    variance = cost / size - mean @ mean
-    remoteness = f"({squared_distance(axes, mean)}) / {double(variance)}" if variance > 0 else "0D"
-    top = (
-        points.selectExpr("*", f"weight * (1 + {remoteness}) AS importance")
-        .selectExpr("*", f"importance / ({uniform_draw('point_id', seed)}) AS priority")
-        .orderBy(F.desc("priority"))
-        .limit(CORESET_SIZE + 1)
-        .toArrow()
-    )
-    threshold = top["priority"][-1].as_py() if top.num_rows > CORESET_SIZE else 0.0
-    kept = top.slice(0, CORESET_SIZE).sort_by("point_id")
-    inflation = np.maximum(threshold / kept["importance"].to_numpy(), 1)
-    return matrix_of(kept, axes), kept["weight"].to_numpy() * inflation
-
-
-def _draw_start(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres drawn by k-means++ (Arthur and Vassilvitskii, SODA 2007) and settled on the coreset.
-
-    Drawing goes on beyond k centres, and each time the least useful one is dropped again. That
-    makes poor local optima much rarer (Lattanzi and Sohler, ICML 2019).
+    starts = [np.zeros((len(own), dimensions)) for own in salts]
+    for step in range(max(map(len, salts))):
+        due = {n: (starts[n][:step], own[step]) for n, own in enumerate(salts) if step < len(own)}
+        drawn = _draw_next_centres(points, dimensions, due)
+        for number in due:
+            starts[number][step] = drawn.get(number, starts[number][step - 1])
+    return starts
+
+
+def _draw_next_centres(
+    points: DataFrame, dimensions: int, starts: Mapping[int, tuple[np.ndarray, np.uint64]]
+) -> dict[int, list[float]]:
+    """For each start's centres and salt, a point drawn by its weight times its squared distance.
+
+    Every point waits an exponential time at that rate, and the first to finish wins. The times
+    follow from the points' ids, so the winner doesn't depend on which task sees which point.
     """
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    for _ in range(DRAWS_PER_CENTRE * k - 1):
-        nearest = squared_distances(points[chosen], points).min(axis=0)
-        odds = weights * nearest if nearest.any() else weights
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        if len(chosen) > k:
-            squared = squared_distances(points[chosen], points)
-            first, second = np.partition(squared, 1, axis=0)[:2]
-            chosen.pop(np.bincount(squared.argmin(axis=0), weights * (second - first), k + 1).argmin())
-
-    def tally(models: Mapping[int, np.ndarray]) -> list[np.ndarray]:
-        return [_tally(points, weights, centres) for centres in models.values()]
+    axes = axis_names(dimensions)
 
-    [fit] = _lloyd(tally, [points[chosen]], MAX_ITERATIONS, tolerance=0.0)
-    return fit.means[np.lexsort(fit.means.T[::-1])]
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            located, ids, winners = matrix_of(batch, axes), batch["point_id"].to_numpy(), []
+            for number, (centres, salt) in starts.items():
+                remoteness = squared_distances(centres, located).min(axis=0) if len(centres) else 1.0
+                rates = batch["weight"].to_numpy() * remoteness
+                if len(running := np.flatnonzero(rates)):
+                    waits = _exponential(ids[running], salt) / rates[running]
+                    point = located[running[waits.argmin()]]
+                    winners.append({"start": number, "wait": waits.min(), "point": point})
+            if winners:
+                yield pa.RecordBatch.from_pylist(winners)
+
+    candidates = points.mapInArrow(earliest, "start bigint, wait double, point array<double>")
+    return dict(candidates.groupBy("start").agg(F.expr("min(struct(wait, point)).point")).collect())
+
+
+def _exponential(ids: np.ndarray, salt: np.uint64) -> np.ndarray:
+    """A standard exponential number for each id, by the mixing steps of SplitMix64."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salt
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return -np.log1p((mixed >> np.uint64(11)) / -(2.0**53))

@@ -54,7 +54,7 @@ def sum_over_batches(
     rows: DataFrame,
     summand: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, ...],
-    max_fan_in: int = MAX_FAN_IN,
+    n_partitions: int,
 ) -> np.ndarray:
     """Add up an array of fixed ``shape`` over all Arrow batches of ``rows``, in one pass."""
 
@@ -64,7 +64,7 @@ def sum_over_batches(
 
     partials = rows.mapInArrow(sum_partition, "partial array<double>")
     total = np.zeros(shape).ravel()
-    if rows.rdd.getNumPartitions() <= max_fan_in:
+    if n_partitions <= MAX_FAN_IN:
         for (partial,) in partials.collect():
             total += partial
     else:

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from perkline.functions.literals import double, identifier
+from perkline.functions.numbers import ROUNDING
 from perkline.runtime import small_table
 
 # The features that segmentation looks at, in order.
@@ -43,7 +44,8 @@ class Projection:
     """Maps rows to the space in which they are clustered.
 
     That space is the first ``n_components`` principal components of the inputs' z-scores, or the
-    z-scores themselves if ``n_components`` is None. A constant input has deviation and z-score 0.
+    z-scores themselves if ``n_components`` is None. An input that is constant, up to rounding, has
+    deviation and z-score 0.
     """
 
     inputs: list[str]
@@ -65,6 +67,8 @@ class Projection:
         if n_components is not None and not 1 <= n_components <= len(inputs):
             raise ValueError(f"n_components must be from 1 to {len(inputs)}, got {n_components}")
         n_rows, means, covariances = _moments(rows, inputs)
+        varies = np.diag(covariances) > np.square(ROUNDING * means)
+        covariances = np.where(np.outer(varies, varies), covariances, 0.0)
         deviations = np.sqrt(np.diag(covariances))
         divisors = np.where(deviations > 0, deviations, 1.0)
         correlations = (covariances / np.outer(divisors, divisors)).clip(-1, 1)

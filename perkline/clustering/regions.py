@@ -24,7 +24,8 @@ from perkline.runtime import materialize, small_table
 POINTS_PER_REGION = 100_000
 MIN_POINTS_PER_REGION = 256
 SAMPLED_PER_REGION = 32
-MAX_SAMPLED = 2**20
+
+_CHECKS_AT_ONCE = 2**18
 
 Corners = tuple[np.ndarray, np.ndarray]
 
@@ -52,7 +53,7 @@ class Regions:
         capacity = capacity(n_points) if callable(capacity) else capacity
         cores = points.sparkSession.sparkContext.defaultParallelism
         n_regions = max(n_points / capacity, min(cores, n_points / MIN_POINTS_PER_REGION), 2)
-        share = min(n_regions * SAMPLED_PER_REGION, MAX_SAMPLED) / max(n_points, 1)
+        share = n_regions * SAMPLED_PER_REGION / max(n_points, 1)
         drawn = points.where(f"{uniform_draw('point_id', 0)} <= {double(share)}").select(*axes)
         # The origin is added so that there is something to cut even without points.
         sample = np.vstack([matrix_of(drawn.toArrow(), axes), np.zeros(dimensions)])
@@ -71,25 +72,23 @@ class Regions:
         """Run ``work`` on the rows of each region, each in a task of its own."""
         return rows.repartitionById(len(self), "region").groupBy("region").applyInPandas(work, schema)
 
-    def route(
-        self,
-        rows: DataFrame,
-        boxes: Corners,
-        admit: Callable[[pd.DataFrame, int], np.ndarray] | None = None,
-    ) -> DataFrame:
-        """A copy of each row for every region whose box is within its ``radius`` and admits it."""
-        axes, (lows, highs) = self.axes, boxes
+    def extents(self, rows: DataFrame) -> Corners:
+        """The bounding box of each region's rows. That of a region without rows is far from everything."""
+        lows = np.full((len(self), len(self.axes)), np.inf)
+        highs = -lows
+        ends = [F.array(*map(end, self.axes)) for end in (F.min, F.max)]
+        for region, low, high in rows.groupBy("region").agg(*ends).collect():
+            lows[region], highs[region] = low, high
+        return lows, highs
+
+    def route(self, rows: DataFrame, boxes: Corners, least_labels: np.ndarray | None = None) -> DataFrame:
+        """A copy of each row for each of its ``destinations``."""
+        axes = self.axes
 
         def copy_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for group in (group for batch in batches for _, group in batch.groupby("region")):
-                points, radius = group[axes].to_numpy(), group["radius"].to_numpy()
-                gaps = box_gaps(points.min(axis=0), points.max(axis=0), lows, highs)
-                for region in np.flatnonzero(gaps <= radius.max()):
-                    goes = box_gaps(points, points, lows[region], highs[region]) <= radius
-                    if admit is not None:
-                        goes &= admit(group, region)
-                    if goes.any():
-                        yield group[goes].assign(region=region)
+                for travellers, regions in destinations(group, axes, boxes, least_labels):
+                    yield group.iloc[travellers].assign(region=regions)
 
         return rows.sortWithinPartitions("region").mapInPandas(copy_rows, rows.schema)
 
@@ -112,6 +111,9 @@ class Regions:
                 return pd.DataFrame()
             return meet(guests[~visiting], guests[visiting])
 
+        if self.n_points > self.capacity:
+            # They are counted before they are received, and should be routed only once.
+            visitors = materialize(visitors)
         guests = residents.selectExpr("*", "false AS visiting").unionByName(
             visitors.selectExpr("*", "true AS visiting")
         )
@@ -139,6 +141,32 @@ class Regions:
         return small_table(visitors.sparkSession, plan, schema), max(total, 1)
 
 
+def destinations(
+    group: pd.DataFrame, axes: list[str], boxes: Corners, least_labels: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, rows of one region paired with the regions whose box is within their ``radius``.
+
+    Given ``least_labels``, a row goes only to other regions that hold a lower ``label`` than its own.
+    Regions are ruled out by label and by the group's own box before any single point is measured.
+    """
+    (lows, highs), points, radius = boxes, group[axes].to_numpy(), group["radius"].to_numpy()
+    if least_labels is None:
+        labels, least_labels = np.ones(len(group)), np.zeros(len(lows))
+        regions = np.arange(len(lows))
+    else:
+        labels = group["label"].to_numpy()
+        regions = np.setdiff1d(np.flatnonzero(least_labels < labels.max()), group["region"].iloc[:1])
+    gaps = box_gaps(points.min(axis=0), points.max(axis=0), lows[regions], highs[regions])
+    regions, gaps = regions[gaps <= radius.max()], gaps[gaps <= radius.max()]
+    step = max(_CHECKS_AT_ONCE // len(group), 1)
+    for some in (slice(start, start + step) for start in range(0, len(regions), step)):
+        rows, at = np.nonzero((labels[:, None] > least_labels[regions[some]]) & (radius[:, None] >= gaps[some]))
+        targets = regions[some][at]
+        goes = box_gaps(points[rows], points[rows], lows[targets], highs[targets]) <= radius[rows]
+        if goes.any():
+            yield rows[goes], targets[goes]
+
+
 def _flatten(root: Box) -> tuple[Callable[..., pd.Series], Corners]:
     """A function from coordinates to region number, and the unbounded cell of each region."""
     unbounded = np.full(len(root.low), np.inf)

@@ -1,51 +1,44 @@
 """The Euclidean silhouette (Rousseeuw, 1987), which MLlib offers only for squared distances.
 
-A row's score needs its summed distance to all rows of each cluster. Space is cut into regions, and
-each region tells every region how its clusters look from there: near points as they are, far ones
-as the stand-ins of a ``Crowd``. Each region then scores its own points. Every pair of rows
-contributes, yet no pairs are listed and the work grows only as n log n.
+A row's score needs its summed distance to its own cluster and to the nearest other one. Its mean
+distance to a cluster lies between the distance to that cluster's mean and the root mean square
+distance, and these two bounds rule out all but a few clusters.
+
+Space is cut into regions. Each region describes its part of a cluster to the regions that can't rule
+that cluster out: near points as they are, far ones as the stand-ins of a ``Crowd``. Each region then
+scores its own points. No pairs are listed, and the work grows only as n log n.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.clustering.crowds import BLOCK, Crowd, distance_sums
-from perkline.clustering.geometry import distances, split_boxes
-from perkline.clustering.points import (
-    as_axes,
-    axis_names,
-    distinct_points,
-    matrix_of,
-    sum_over_batches,
-    uniform_draw,
-)
+from perkline.clustering.crowds import BLOCK, Crowd
+from perkline.clustering.geometry import box_gaps, distances, split_boxes
+from perkline.clustering.points import distinct_points, uniform_draw
 from perkline.clustering.regions import POINTS_PER_REGION, Corners, Regions
 from perkline.functions.literals import double, identifier
-from perkline.runtime import collect_if_small
+from perkline.operators.joins import summary_join, with_totals
+from perkline.runtime import materialize
 from perkline.schemas import NOISE
 
 # Stand-ins per axis. With 16, a sum equals the pair-by-pair one up to floating-point rounding.
 EXACT_NODES = 16
 COARSE_NODES = 4
 
-# Beyond this, a grid of stand-ins is no smaller than the groups that it would replace.
-MAX_DIMENSIONS = 3
+# Beyond this, an exact grid of stand-ins is no smaller than the groups that it would replace.
+MAX_EXACT_DIMENSIONS = 3
 
-CELLS_BETWEEN_MEANS = 200
-N_PROBES = 4096
+ALLOWED_ERROR = 0.01
 
-# The most clusters for which a few values each are held in memory.
-MAX_CLUSTERS = 256
+# Upper bounds are widened by this factor, so that rounding never rules out the nearest cluster.
+_SAFE_REACH = 1 + 1e-6
 
 
 def silhouette(
@@ -58,202 +51,148 @@ def silhouette(
 
     Noise is scored as one more cluster, but the scores are null unless there are two real ones.
     """
+    if len(coordinates) > MAX_EXACT_DIMENSIONS:
+        raise ValueError(f"use approx_silhouette for more than {MAX_EXACT_DIMENSIONS} dimensions")
     points = distinct_points(rows, coordinates, key, apart_by=["cluster_id"])
-    return _score_points(points, len(coordinates), EXACT_NODES, region_capacity)
+    return _with_overall(_score_clusters(points, len(coordinates), EXACT_NODES, region_capacity))
 
 
-def approx_silhouette(rows: DataFrame, coordinates: Sequence[str], key: str = "user_id") -> DataFrame:
-    """``silhouette`` to within 0.01, for little more than the cost of two aggregations.
+def approx_silhouette(
+    rows: DataFrame, coordinates: Sequence[str], key: str = "user_id", allowed_error: float = ALLOWED_ERROR
+) -> DataFrame:
+    """``silhouette`` in any dimension, from as many random rows of each cluster as the error requires.
 
-    Each cluster's rows are merged into their centroid within each cell of a fine grid. No score's
-    divisor is below half the least distance between two cluster means, so that sets the grid.
+    A cluster's score has a standard error of at most about 0.5 / sqrt(rows), and four of these fit
+    into ``allowed_error``. The work therefore doesn't grow with the size of the clusters.
     """
-    axes = axis_names(len(coordinates))
-    located = rows.selectExpr(*as_axes(coordinates), "cluster_id", f"{identifier(key)} AS _key")
-    centroid = [F.expr(f"avg({axis}) AS {axis}") for axis in axes]
-    means = collect_if_small(located.groupBy("cluster_id").agg(*centroid), MAX_CLUSTERS)
-    side = 0.0 if means is None else _least_distance(matrix_of(means, axes)) / CELLS_BETWEEN_MEANS
-    cells = [F.expr(f"rint({axis} / {double(side)})" if side else axis) for axis in axes]
-    points = (
-        located.groupBy("cluster_id", *(cell.alias(f"cell{at}") for at, cell in enumerate(cells)))
-        .agg(*centroid, F.expr("bigint(min(_key)) AS point_id"), F.expr("count(*) AS weight"))
-        .select(*axes, "cluster_id", "point_id", "weight")
-    )
-    return _score_points(points, len(coordinates), COARSE_NODES, POINTS_PER_REGION)
+    located = materialize(rows.select(*map(identifier, [key, "cluster_id", *coordinates])))
+    sizes = located.groupBy("cluster_id").agg(F.expr("count(*) AS n_users"))
+    drawn = f"{uniform_draw(key, 1)} * n_users <= {double((2 / allowed_error) ** 2)}"
+    sample = summary_join(located, sizes, "cluster_id").where(drawn)
+    points = distinct_points(sample, coordinates, key, apart_by=["cluster_id"])
+    scores = _score_clusters(points, len(coordinates), COARSE_NODES, POINTS_PER_REGION)
+    return _with_overall(sizes.join(scores.drop("n_users"), "cluster_id"))
 
 
-def sampled_silhouettes(
-    rows: DataFrame,
-    coordinates: Sequence[str],
-    labellings: Mapping[str, Sequence[int]],
-    n_probes: int = N_PROBES,
-    key: str = "user_id",
-) -> dict[str, float | None]:
-    """Estimate the overall silhouette of several labellings in one pass, in any dimension.
-
-    ``labellings`` maps each label column to the labels that it may hold. A random ``n_probes`` rows
-    are scored exactly against all rows, so the estimate is unbiased, with a standard error of
-    about 0.2 / sqrt(``n_probes``). It is None for a labelling with fewer than two real clusters.
-    """
-    clusters = [(column, label) for column, labels in labellings.items() for label in labels]
-    if len(clusters) > MAX_CLUSTERS:
-        raise ValueError(f"at most {MAX_CLUSTERS} clusters can be probed in one pass")
-    axes = axis_names(len(coordinates))
-
-    # Single precision halves the work, and its error is far below that of sampling.
-    def places(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return matrix_of(batch, axes).astype(np.float32)
-
-    def membership(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        flags = [batch[column].to_numpy() == label for column, label in clusters]
-        return np.column_stack(flags).astype(np.float32)
-
-    points, probes = _draw_probes(rows, coordinates, list(labellings), n_probes, key)
-    probe_places = places(probes)
-
-    def sizes_and_sums(batch: pa.RecordBatch) -> np.ndarray:
-        members = membership(batch)
-        return np.vstack([members.sum(axis=0), distance_sums(probe_places, places(batch), members)])
-
-    totals = sum_over_batches(points.drop("draw"), sizes_and_sums, (1 + len(probes), len(clusters)))
-    sizes, sums = totals[0], totals[1:]
-    estimates = dict.fromkeys(labellings)
-    for name in labellings:
-        used = [at for at, (column, _) in enumerate(clusters) if column == name and sizes[at]]
-        if sum(clusters[at][1] != NOISE for at in used) > 1:
-            own = membership(probes)[:, used].argmax(axis=1)
-            estimates[name] = round(float(_scores(sums[:, used], sizes[used], own).mean()), 4)
-    return estimates
-
-
-def sampled_silhouette(
-    rows: DataFrame, coordinates: Sequence[str], n_probes: int = N_PROBES, key: str = "user_id"
-) -> float | None:
-    """Like ``sampled_silhouettes``, for a ``cluster_id`` that may hold any number of labels.
-
-    Rows are sorted by cluster and then at random, which splits a large cluster over tasks and keeps
-    a small one together. Each stretch of a cluster gives one sum per probe, and Spark adds them up.
-    """
-    axes = axis_names(len(coordinates))
-    points, probes = _draw_probes(rows, coordinates, ["cluster_id"], n_probes, key)
-    places, homes = matrix_of(probes, axes), probes["cluster_id"].to_numpy()
-
-    def sum_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = (part for batch in batches for part in batch.groupby("cluster_id"))
-        for cluster_id, stretch in groupby(parts, itemgetter(0)):
-            size, sums = 0, np.zeros(len(places))
-            for _, members in stretch:
-                size += len(members)
-                sums += distance_sums(places, members[axes].to_numpy(), np.ones(len(members)))
-            measured = pd.DataFrame({"is_own": homes == cluster_id, "distance": sums})
-            yield measured.assign(probe=measured.index, cluster_id=cluster_id, size=size)
-
-    [(estimate,)] = (
-        points.orderBy("cluster_id", "draw")
-        .mapInPandas(sum_stretches, "is_own boolean, distance double, probe int, cluster_id int, size bigint")
-        .groupBy("probe", "cluster_id", "is_own")
-        .agg(F.sum("distance").alias("distance"), F.sum("size").alias("size"))
-        .groupBy("probe")
-        .agg(
-            F.expr("min(try_divide(distance, size - 1)) FILTER (WHERE is_own) AS to_own"),
-            F.expr("min(distance / size) FILTER (WHERE NOT is_own) AS to_other"),
-            F.expr(f"count_if(cluster_id != {NOISE}) AS n_clusters"),
-        )
-        .where("n_clusters > 1")
-        .selectExpr("round(avg(ifnull(try_divide(to_other - to_own, greatest(to_own, to_other)), 0)), 4)")
-        .collect()
-    )
-    return estimate
+def score_residents(seen: pd.DataFrame, axes: list[str], nodes: int) -> pd.DataFrame:
+    """Per cluster, the weight and summed score of the residents among what one region sees."""
+    residents = seen[seen["resident"]]
+    if residents.empty:
+        return pd.DataFrame()
+    ids, crowds = zip(*((name, _crowd(part, axes, nodes)) for name, part in seen.groupby("cluster_id")))
+    means, spreads = np.array([crowd.mean for crowd in crowds]), np.array([crowd.spread for crowd in crowds])
+    homes, places = np.searchsorted(ids, residents["cluster_id"]), residents[axes].to_numpy()
+    scores = np.zeros(len(residents))
+    for leaf in split_boxes(places, BLOCK).leaves():
+        reach = _two_least(_farthest(leaf.low, leaf.high, means, spreads))[1]
+        near = np.union1d(np.flatnonzero(box_gaps(leaf.low, leaf.high, means, means) <= reach), homes[leaf.members])
+        own = np.searchsorted(near, homes[leaf.members])
+        scores[leaf.members] = _scores(places[leaf.members], own, [crowds[at] for at in near])
+    scored = residents.assign(score=scores * residents["weight"])
+    return scored.groupby("cluster_id", as_index=False)[["weight", "score"]].sum()
 
 
-def _draw_probes(
-    rows: DataFrame, coordinates: Sequence[str], labels: Sequence[str], n_probes: int, key: str
-) -> tuple[DataFrame, pa.Table]:
-    """All labelled points, each with a random ``draw``; and the ``n_probes`` with the lowest draws."""
-    points = rows.selectExpr(*as_axes(coordinates), *labels, f"{uniform_draw(key, 1)} AS draw")
-    return points, points.orderBy("draw").limit(n_probes).toArrow()
+def _with_overall(clusters: DataFrame) -> DataFrame:
+    totals = (f"count_if(cluster_id != {NOISE}) > 1 AS defined", "sum(score * n_users) / sum(n_users) AS overall")
+    return with_totals(materialize(clusters), *totals).selectExpr(
+        "cluster_id",
+        "n_users",
+        "if(defined, score, NULL) AS cluster_silhouette",
+        "if(defined, overall, NULL) AS overall_silhouette",
+    )
 
 
-def _score_points(points: DataFrame, dimensions: int, nodes: int, region_capacity: int) -> DataFrame:
-    if dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"use sampled_silhouettes for more than {MAX_DIMENSIONS} dimensions")
+def _score_clusters(points: DataFrame, dimensions: int, nodes: int, region_capacity: int) -> DataFrame:
+    """Each cluster's ``n_users`` and mean ``score``."""
 
     def capacity(n_points: int) -> int:
-        """Every region hears from every other; this keeps that no larger than the region."""
-        return max(region_capacity, math.isqrt(n_points * nodes**dimensions))
+        """Every region may hear from every other; this keeps that no larger than the region."""
+        return max(region_capacity, math.isqrt(n_points * nodes ** min(dimensions, MAX_EXACT_DIMENSIONS)))
 
     regions = Regions.cut(points, dimensions, capacity)
-    axes, cells = regions.axes, regions.cells
+    axes, boxes = regions.axes, regions.extents(regions.points)
+    outlines = regions.points.groupBy("cluster_id").agg(
+        F.array(*(F.expr(f"sum({x} * weight) / sum(weight)") for x in axes)).alias("mean"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
+    )
+    reaches = _reaches(outlines, boxes)
     place = ", ".join(f"{axis} double" for axis in axes)
     views = regions.apply(
-        regions.points,
-        lambda residents: _describe_to_regions(residents, axes, nodes, cells),
+        summary_join(regions.points, outlines, "cluster_id"),
+        lambda residents: _describe_to_regions(residents, axes, nodes, boxes, reaches),
         f"{place}, weight double, cluster_id int, region int, resident boolean",
     )
     partial = regions.apply(
-        views,
-        lambda seen: _score_residents(seen, axes, nodes),
-        "cluster_id int, weight double, score double",
+        views, lambda seen: score_residents(seen, axes, nodes), "cluster_id int, weight double, score double"
     )
-    clusters = partial.groupBy("cluster_id").agg(
-        F.expr("bigint(sum(weight)) AS n_users"), F.expr("sum(score) AS score")
-    )
-    defined = f"count_if(cluster_id != {NOISE}) OVER () > 1"
-    return clusters.selectExpr(
-        "cluster_id",
-        "n_users",
-        f"if({defined}, score / n_users, NULL) AS cluster_silhouette",
-        f"if({defined}, sum(score) OVER () / sum(n_users) OVER (), NULL) AS overall_silhouette",
+    return partial.groupBy("cluster_id").agg(
+        F.expr("bigint(sum(weight)) AS n_users"), F.expr("sum(score) / sum(weight) AS score")
     )
 
 
-def _describe_to_regions(
-    residents: pd.DataFrame, axes: list[str], nodes: int, cells: Corners
-) -> pd.DataFrame:
-    """One region's clusters as seen from every ``region``. From its own, it sees its residents."""
-    home, views = residents["region"].iloc[0], []
-    for cluster_id, crowd in _crowds(residents, axes, nodes).items():
-        seen = [crowd.seen_from(low, high) for low, high in zip(*cells, strict=True)]
-        region = np.repeat(np.arange(len(seen)), [len(part) for part in seen])
-        view = pd.DataFrame(np.vstack(seen), columns=[*axes, "weight"])
-        views.append(view.assign(cluster_id=cluster_id, region=region, resident=region == home))
-    return pd.concat(views)
+def _reaches(outlines: DataFrame, boxes: Corners) -> np.ndarray:
+    """For each region, a mean distance within which all of its points have two clusters."""
 
+    def two_nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least = np.full((2, len(boxes[0])), np.inf)
+        for cluster in (cluster for batch in batches for cluster in batch.itertuples()):
+            # No spread between two bounds exceeds this (Bhatia and Davis, 2000).
+            spread = math.sqrt(np.abs((cluster.high - cluster.mean) * (cluster.mean - cluster.low)).sum())
+            least = _two_least(np.vstack([least, _farthest(*boxes, cluster.mean, spread)]))
+        yield pd.DataFrame({"region": np.tile(np.arange(least.shape[1]), 2), "bound": least.ravel()})
 
-def _score_residents(seen: pd.DataFrame, axes: list[str], nodes: int) -> pd.DataFrame:
-    """Per cluster, the weight and summed score of the residents among what one region sees."""
-    residents = seen[seen["resident"]]
-    if residents.empty:
-        return pd.DataFrame()
-    crowds = _crowds(seen, axes, nodes)
-    sizes = np.array([crowd.size for crowd in crowds.values()])
-    own = np.searchsorted(list(crowds), residents["cluster_id"])
-    places, scores = residents[axes].to_numpy(), np.zeros(len(residents))
-    for leaf in split_boxes(places, BLOCK).leaves():
-        sums = [crowd.distance_from(places[leaf.members]) for crowd in crowds.values()]
-        scores[leaf.members] = _scores(np.column_stack(sums), sizes, own[leaf.members])
-    scored = residents.assign(score=scores * residents["weight"])
-    return scored.groupby("cluster_id", as_index=False)[["weight", "score"]].sum()
+    bounds = outlines.mapInPandas(two_nearest, "region int, bound double")
+    ranked = bounds.selectExpr("*", "row_number() OVER (PARTITION BY region ORDER BY bound) AS rank")
+    return ranked.where("rank = 2").toArrow().sort_by("region")["bound"].to_numpy()
 
 
-def _crowds(points: pd.DataFrame, axes: list[str], nodes: int) -> dict[int, Crowd]:
-    """One crowd per cluster, in ascending order of ``cluster_id``."""
-    return {
-        cluster_id: Crowd(members[[*axes, "weight"]].to_numpy(dtype=float), nodes)
-        for cluster_id, members in points.groupby("cluster_id")
-    }
-
+def _describe_to_regions(
+    residents: pd.DataFrame, axes: list[str], nodes: int, boxes: Corners, reaches: np.ndarray
+) -> pd.DataFrame:
+    """One region's clusters as seen from each ``region`` that needs them. Its own sees its residents.
 
-def _scores(sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Scores from each point's summed distance to each cluster, of which ``own`` is its own."""
-    is_own = np.arange(len(sizes)) == own[:, None]
+    Who needs a cluster follows from the cluster's whole outline, so all parts of it go to the same regions.
+    """
+    home, views, names, regions = residents["region"].iloc[0], [], [], []
+    for cluster_id, members in residents.groupby("cluster_id"):
+        crowd, (mean, low, high) = _crowd(members, axes, nodes), members[["mean", "low", "high"]].iloc[0]
+        needing = (box_gaps(mean, mean, *boxes) <= reaches) | (box_gaps(low, high, *boxes) == 0)
+        for region in np.flatnonzero(needing):
+            views.append(crowd.seen_from(boxes[0][region], boxes[1][region]))
+            names.append(cluster_id)
+            regions.append(region)
+    names, regions = (np.repeat(labels, list(map(len, views))) for labels in (names, regions))
+    seen = pd.DataFrame(np.vstack(views), columns=[*axes, "weight"])
+    return seen.assign(cluster_id=names, region=regions, resident=regions == home)
+
+
+def _crowd(members: pd.DataFrame, axes: list[str], nodes: int) -> Crowd:
+    return Crowd(members[[*axes, "weight"]].to_numpy(dtype=float), nodes)
+
+
+def _farthest(low: np.ndarray, high: np.ndarray, means: np.ndarray, spreads: np.ndarray | float) -> np.ndarray:
+    """Upper bounds on the mean distance from anywhere in a box to a cluster."""
+    to_far_corner = np.square(np.maximum(np.abs(means - low), np.abs(means - high))).sum(axis=-1)
+    return np.sqrt(to_far_corner + np.square(spreads)) * _SAFE_REACH
+
+
+def _two_least(values: np.ndarray) -> np.ndarray:
+    """The two least entries along the first axis. A missing second one is infinite."""
+    return np.partition(np.concatenate([values, np.full_like(values[:1], np.inf)]), 1, axis=0)[:2]
+
+
+def _scores(points: np.ndarray, own: np.ndarray, crowds: list[Crowd]) -> np.ndarray:
+    """The scores of points that lie close together, each a member of its ``own`` of the ``crowds``."""
+    is_own = np.arange(len(crowds)) == own[:, None]
+    at_least = distances(points, np.array([crowd.mean for crowd in crowds]))
+    at_most = np.hypot(at_least, [crowd.spread for crowd in crowds]) * _SAFE_REACH
+    needed = is_own | (at_least <= np.where(is_own, np.inf, at_most).min(axis=1, keepdims=True))
+    sums, sizes = np.full(needed.shape, np.inf), np.array([crowd.size for crowd in crowds])
+    for at in np.flatnonzero(needed.any(axis=0)):
+        sums[needed[:, at], at] = crowds[at].distance_from(points[needed[:, at]])
     within = sums[is_own] / np.maximum(sizes[own] - 1, 1)
     between = np.where(is_own, np.inf, sums / sizes).min(axis=1)
     scale = np.maximum(within, between)
     defined = (sizes[own] > 1) & (scale > 0) & np.isfinite(scale)
     return np.divide(between - within, scale, out=np.zeros(len(own)), where=defined)
-
-
-def _least_distance(points: np.ndarray) -> float:
-    between = distances(points, points)[np.triu_indices(len(points), 1)]
-    return float(between.min()) if len(between) else 0.0

@@ -6,6 +6,14 @@ from collections.abc import Sequence
 
 from perkline.functions.literals import double, identifier
 
+# A spread below this share of the values themselves is what summing in another order can cause.
+ROUNDING = 1e-12
+
+
+def differ(low: str, high: str) -> str:
+    """Whether ``high`` is above ``low`` by more than ``ROUNDING``."""
+    return f"({high} - {low} > {double(ROUNDING)} * least(abs({low}), abs({high})))"
+
 
 def measured(value: str) -> str:
     """``value`` as a double, with NaN counted as missing."""

@@ -8,8 +8,9 @@ only its sums are shuffled, and the intervals don't depend on how the rows are l
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -76,18 +77,21 @@ def _resampled_sums(values: DataFrame, metrics: list[str], n_resamples: int) ->
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = _poisson_table()
-        sums = defaultdict(lambda: np.zeros((n_resamples, len(metrics) + 1)))
-        for cluster_id, members in (group for batch in batches for group in batch.groupby("cluster_id")):
-            seeds, terms = members["user_seed"].to_numpy(), members[metrics].assign(size=1.0).to_numpy()
-            for start in range(0, len(members), _ROWS_PER_DRAW):
-                block = slice(start, start + _ROWS_PER_DRAW)
-                sums[cluster_id] += counts.take(_draws(seeds[block], n_resamples)).T @ terms[block]
-        for cluster_id, totals in sums.items():
-            frame = pd.DataFrame(totals, columns=[*metrics, "size"])
+        parts = (part for batch in batches for part in batch.groupby("cluster_id"))
+        for cluster_id, stretch in groupby(parts, itemgetter(0)):
+            sums = np.zeros((n_resamples, len(metrics) + 1))
+            for _, members in stretch:
+                seeds, terms = members["user_seed"].to_numpy(), members[metrics].assign(size=1.0).to_numpy()
+                for start in range(0, len(members), _ROWS_PER_DRAW):
+                    block = slice(start, start + _ROWS_PER_DRAW)
+                    sums += counts.take(_draws(seeds[block], n_resamples)).T @ terms[block]
+            frame = pd.DataFrame(sums, columns=[*metrics, "size"])
             yield frame.assign(cluster_id=cluster_id, resample=frame.index)
 
+    # In order of segment, a task holds the sums of only one at a time.
     totals = ", ".join(f"{name} double" for name in [*metrics, "size"])
-    return values.mapInPandas(resample, f"{totals}, cluster_id int, resample int")
+    ordered = values.sortWithinPartitions("cluster_id")
+    return ordered.mapInPandas(resample, f"{totals}, cluster_id int, resample int")
 
 
 def _draws(seeds: np.ndarray, length: int) -> np.ndarray:

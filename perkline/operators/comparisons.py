@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkline.clustering.kmeans import Centres, refit_without_folds
 from perkline.clustering.projection import PLANE
 from perkline.functions.numbers import nearest_centre
+from perkline.operators.joins import summary_join
+from perkline.runtime import materialize
 
 
 def cross_table(labels: DataFrame, first: str, second: str, share: str) -> DataFrame:
     """``n_users`` per pair of labels, and their ``share`` of those with the same first label."""
-    return (
-        labels.groupBy(first, second)
-        .agg(F.expr("count(*) AS n_users"))
-        .selectExpr("*", f"n_users / sum(n_users) OVER (PARTITION BY {first}) AS {share}")
-    )
+    table = materialize(labels.groupBy(first, second).agg(F.expr("count(*) AS n_users")))
+    # An array matches itself even if the label in it is null.
+    keyed = table.selectExpr("*", f"array({first}) AS _first")
+    sizes = keyed.groupBy("_first").agg(F.expr("sum(n_users) AS _size"))
+    return summary_join(keyed, sizes, "_first").selectExpr(*table.columns, f"n_users / _size AS {share}")
 
 
 def with_adjusted_rand(table: DataFrame, first: str, second: str) -> DataFrame:
@@ -26,23 +28,13 @@ def with_adjusted_rand(table: DataFrame, first: str, second: str) -> DataFrame:
 
     It is 1 for labellings that group users alike, and near 0 for unrelated ones.
     """
-    sizes = table.selectExpr(
-        "*",
-        f"sum(n_users) OVER (PARTITION BY {first}) AS first_size",
-        f"sum(n_users) OVER (PARTITION BY {second}) AS second_size",
-        "sum(n_users) OVER () AS total",
-    )
 
-    def pairs_within(size: str) -> str:
-        return f"sum(n_users * ({size} - 1D) / 2) OVER ()"
+    def pairs_within(*labels: str) -> Column:
+        sizes = table.groupBy(*labels).agg(F.expr("sum(n_users) AS size"))
+        return sizes.selectExpr("sum(size * (size - 1D) / 2)").scalar()
 
-    pairs = sizes.selectExpr(
-        *table.columns,
-        f"{pairs_within('n_users')} AS in_both",
-        f"{pairs_within('first_size')} AS in_first",
-        f"{pairs_within('second_size')} AS in_second",
-        f"{pairs_within('total')} AS n_pairs",
-    )
+    groupings = {"in_both": (first, second), "in_first": (first,), "in_second": (second,), "n_pairs": ()}
+    pairs = table.withColumns({name: pairs_within(*labels) for name, labels in groupings.items()})
     above_chance = "n_pairs * in_both - in_first * in_second"
     attainable = "n_pairs * (in_first + in_second) / 2 - in_first * in_second"
     index = f"ifnull(try_divide({above_chance}, {attainable}), 1)"

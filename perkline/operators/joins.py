@@ -133,6 +133,12 @@ def summary_join(
     return rows.join(F.broadcast(local), _as_list(on), how)
 
 
+def with_totals(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """Add named SQL aggregates over all rows to each row. Unlike ``OVER ()``, no task gets them all."""
+    totals = rows.selectExpr(f"struct({', '.join(aggregates)})").scalar()
+    return rows.withColumn("_totals", totals).select(*map(identifier, rows.columns), "_totals.*")
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 

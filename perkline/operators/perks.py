@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.functions.numbers import clip, steady_mean
+from perkline.functions.numbers import differ, steady_mean
 from perkline.operators.cohort import CAMPAIGN, CohortRule, user_sessions
 from perkline.operators.features import add_up
 from perkline.operators.joins import summary_join
@@ -147,17 +147,17 @@ def _cluster_moments(segments: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per segment and metric: the mean, its ``offset`` from the overall mean, and the variance."""
     entries = ", ".join(
         f"""struct('{name}' AS metric, {steady_mean(name)} AS mean,
-            if(min({name}) < max({name}), var_pop({name}), 0D) AS variance)"""
+            if({differ(f'min({name})', f'max({name})')}, var_pop({name}), 0D) AS variance)"""
         for name in metrics
     )
     overall = "OVER (PARTITION BY metric)"
     weighted = f"sum(n_users * mean) {overall} / sum(n_users) {overall}"
-    overall_mean = clip(weighted, f"min(mean) {overall}", f"max(mean) {overall}")
+    unequal = differ(f"min(mean) {overall}", f"max(mean) {overall}")
     return (
         segments.groupBy("cluster_id")
         .agg(F.expr("count(*) AS n_users"), F.expr(f"array({entries}) AS moments"))
         .selectExpr("cluster_id", "n_users", "inline(moments)")
-        .selectExpr("*", f"mean - {overall_mean} AS offset")
+        .selectExpr("*", f"if({unequal}, mean - {weighted}, 0D) AS offset")
     )
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from perkline.clustering.projection import MODEL_INPUTS
 from perkline.functions.literals import double
-from perkline.functions.numbers import measured, steady_mean
+from perkline.functions.numbers import differ, measured, steady_mean
 from perkline.operators.cleaning import clean_stays
 from perkline.operators.cohort import CAMPAIGN, CohortRule, trip_visits
-from perkline.operators.joins import lookup_join, summary_join
+from perkline.operators.joins import lookup_join, summary_join, with_totals
 from perkline.schemas import NOISE, TravelTables
 
 # The axes of the radar chart, in order.
@@ -39,8 +39,8 @@ def cluster_means(segments: DataFrame, metrics: Sequence[str] = MODEL_INPUTS) ->
 def density_profile(points: DataFrame, metrics: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """``cluster_means`` of a density clustering, with its core users and its number of clusters."""
     sizes = (F.expr("count(*) AS n_users"), F.expr("count_if(is_core) AS n_core"))
-    n_clusters = f"int(count_if(cluster_id != {NOISE}) OVER ()) AS n_clusters"
-    return points.groupBy("cluster_id").agg(*sizes, *_means(metrics)).selectExpr("*", n_clusters)
+    clusters = points.groupBy("cluster_id").agg(*sizes, *_means(metrics))
+    return with_totals(clusters, f"int(count_if(cluster_id != {NOISE})) AS n_clusters")
 
 
 def scale_across_clusters(means: DataFrame, metrics: Sequence[str] = RADAR_METRICS) -> DataFrame:
@@ -50,7 +50,7 @@ def scale_across_clusters(means: DataFrame, metrics: Sequence[str] = RADAR_METRI
     """
     low, high = (f"{end}(mean_value) OVER (PARTITION BY metric)" for end in ("min", "max"))
     return means.unpivot(["cluster_id", "n_users"], list(metrics), "metric", "mean_value").selectExpr(
-        "*", f"if({high} > {low}, (mean_value - {low}) / ({high} - {low}), 0.5D) AS scaled_value"
+        "*", f"if({differ(low, high)}, (mean_value - {low}) / ({high} - {low}), 0.5D) AS scaled_value"
     )
 
 

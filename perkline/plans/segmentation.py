@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 from perkline.clustering import kmeans
 from perkline.clustering.dbscan import EPS, MIN_SAMPLES, dbscan
 from perkline.clustering.model import SegmentModel, segment_columns
+from perkline.clustering.probes import Estimate, sampled_silhouettes
 from perkline.clustering.projection import MODEL_INPUTS, Projection
-from perkline.clustering.silhouette import MAX_CLUSTERS, sampled_silhouette, sampled_silhouettes
 from perkline.operators.profiles import cluster_count
 from perkline.operators.quantiles import Bounds
 from perkline.runtime import materialize
-
-logger = logging.getLogger(__name__)
+from perkline.sources.run_log import report
 
 METHODS = ("kmeans", "dbscan")
 
-# Enough users for the silhouette in a run's summary to have a standard error of about 0.006.
-SUMMARY_PROBES = 1024
+# How far off the silhouette in a run's summary may be.
+SUMMARY_ERROR = 0.02
 
 
 @dataclass(frozen=True)
@@ -63,6 +61,7 @@ class SegmentationSummary:
     n_clusters: int
     explained_variance: float | None
     estimated_silhouette: float | None
+    silhouette_error: float | None
 
 
 @dataclass(frozen=True)
@@ -87,29 +86,23 @@ class Segmentation:
         return SegmentModel(caps, self.projection, self.centres)
 
     def count_clusters(self) -> int:
-        """Count and log the segments that have users, leaving noise out."""
-        n_clusters, n_noise = cluster_count(self.points).first()
-        logger.info("found %d clusters and %d noise users", n_clusters, n_noise)
-        return n_clusters
-
-    def estimate_silhouette(self, n_probes: int = SUMMARY_PROBES) -> float | None:
-        """The mean silhouette of ``n_probes`` random users, in the space that was clustered."""
-        coordinates = self.projection.coordinates
-        if self.centres is None or len(self.centres) > MAX_CLUSTERS:
-            return sampled_silhouette(self.points, coordinates, n_probes)
-        labelling = {"cluster_id": range(len(self.centres))}
-        return sampled_silhouettes(self.points, coordinates, labelling, n_probes)["cluster_id"]
-
-    def summarize(self) -> SegmentationSummary:
-        """Measure and log the fit's quality. The silhouette needs two clusters."""
+        """Count and report the segments that have users, leaving noise out."""
+        counts = cluster_count(self.points).first()
+        report(self.points.sparkSession, "clusters", counts.asDict())
+        return counts.n_clusters
+
+    def estimate_silhouette(self, allowed_error: float = SUMMARY_ERROR) -> Estimate | None:
+        """The mean silhouette in the space that was clustered; None with fewer than two clusters."""
+        estimates = sampled_silhouettes(self.points, self.projection.coordinates, allowed_error=allowed_error)
+        return estimates["cluster_id"]
+
+    def summarize(self, allowed_error: float = SUMMARY_ERROR) -> SegmentationSummary:
+        """Measure and report the fit's quality. The silhouette needs two clusters."""
         projection, n_clusters = self.projection, self.count_clusters()
-        summary = SegmentationSummary(
-            n_users=projection.n_rows,
-            n_clusters=n_clusters,
-            explained_variance=projection.explained_variance if projection.n_components else None,
-            estimated_silhouette=self.estimate_silhouette() if n_clusters > 1 else None,
-        )
-        logger.info("%s", summary)
+        variance = projection.explained_variance if projection.n_components else None
+        silhouette = self.estimate_silhouette(allowed_error) if n_clusters > 1 else None
+        summary = SegmentationSummary(projection.n_rows, n_clusters, variance, *(silhouette or (None, None)))
+        report(self.points.sparkSession, "segmentation", asdict(summary))
         return summary
 
 

@@ -14,11 +14,12 @@ from perkline.clustering.kmeans import (
     fit_each_start,
 )
 from perkline.clustering.points import uniform_draw
+from perkline.clustering.probes import ALLOWED_ERROR, sampled_silhouettes
 from perkline.clustering.projection import PLANE
-from perkline.clustering.silhouette import sampled_silhouettes
 from perkline.functions.literals import double
 from perkline.functions.numbers import nearest_centre
 from perkline.runtime import small_table
+from perkline.sources.run_log import report
 
 _CLUSTER_SCHEMA = "cluster_id int, centre_x double, centre_y double, n_users bigint, total_cost double"
 
@@ -38,15 +39,17 @@ def compare_starts(
 
 
 def compare_cluster_counts(
-    placed: DataFrame, cluster_counts: Sequence[int] = range(2, 9), seed: int = SEED
+    placed: DataFrame,
+    cluster_counts: Sequence[int] = range(2, 9),
+    seed: int = SEED,
+    allowed_error: float = ALLOWED_ERROR,
 ) -> DataFrame:
     """The best clusters for each k, with an estimated silhouette; ``is_chosen`` marks the highest."""
     fits = fit_best_start(placed, PLANE, cluster_counts, seed=seed)
     labels = [f"{nearest_centre(PLANE, fit.centres)} AS k{k}" for k, fit in fits.items()]
-    estimates = sampled_silhouettes(
-        placed.selectExpr("*", *labels), PLANE, {f"k{k}": range(k) for k in fits}
-    )
-    scores = dict(zip(fits, estimates.values(), strict=True))
+    estimates = sampled_silhouettes(placed.selectExpr("*", *labels), PLANE, [f"k{k}" for k in fits], allowed_error)
+    report(placed.sparkSession, "silhouettes", {name: it and it._asdict() for name, it in estimates.items()})
+    scores = {k: estimate and estimate.value for k, estimate in zip(fits, estimates.values(), strict=True)}
     chosen = max((k for k in fits if scores[k] is not None), key=scores.get, default=None)
     rows = [(k, *cluster, scores[k], k == chosen) for k in fits for cluster in fits[k].cluster_rows()]
     schema = f"k int, {_CLUSTER_SCHEMA}, overall_silhouette double, is_chosen boolean"
@@ -58,7 +61,6 @@ def segment_from_sample(
 ) -> DataFrame:
     """Fit k centres on the users marked ``in_sample``, then give every user a ``cluster_id``."""
     chance = max(fraction, min_sampled / max(placed.count(), 1))
-    # The fit draws its own sample with ``seed``, and the two draws must be independent.
     drawn = f"{uniform_draw('user_id', seed + 1)} <= {double(chance)} AS in_sample"
     marked = placed.selectExpr("*", drawn)
     fits = fit_best_start(marked.where("in_sample"), PLANE, [k], seed=seed)

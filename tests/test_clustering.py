@@ -1,24 +1,22 @@
 """The clustering operators on built point sets, with regions small enough to use every route."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from perkline.clustering import kmeans
 from perkline.clustering.components import connected_components, number_ascending
 from perkline.clustering.dbscan import dbscan
+from perkline.clustering.geometry import box_gaps, corners, distances, split_boxes
 from perkline.clustering.neighbours import kth_distances
 from perkline.clustering.points import distinct_points, matrix_of, sum_over_batches
+from perkline.clustering.probes import sampled_silhouettes
 from perkline.clustering.projection import Projection
-from perkline.clustering.regions import Regions
-from perkline.clustering.silhouette import (
-    approx_silhouette,
-    sampled_silhouette,
-    sampled_silhouettes,
-    silhouette,
-)
+from perkline.clustering.regions import Regions, destinations
+from perkline.clustering.silhouette import EXACT_NODES, approx_silhouette, score_residents, silhouette
 from perkline.plans.segmentation import SegmentationSettings, segment
-from perkline.plans.tuning import segment_from_sample
+from perkline.plans.tuning import compare_cluster_counts, segment_from_sample
 from perkline.runtime import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -129,9 +127,10 @@ def test_a_fit_on_a_tenth_of_the_users_serves_them_all(spark):
 
 
 @pytest.mark.parametrize("max_fan_in", [2, 64])
-def test_partial_sums_add_up_directly_or_through_a_shuffle(spark, max_fan_in):
+def test_partial_sums_add_up_directly_or_through_a_shuffle(spark, monkeypatch, max_fan_in):
+    monkeypatch.setattr("perkline.clustering.points.MAX_FAN_IN", max_fan_in)
     rows = spark.range(1000, numPartitions=5).selectExpr("id", "1L AS one")
-    total = sum_over_batches(rows, lambda b: matrix_of(b, ["id", "one"]).sum(0), (2,), max_fan_in)
+    total = sum_over_batches(rows, lambda b: matrix_of(b, ["id", "one"]).sum(0), (2,), n_partitions=5)
     assert total.tolist() == [499_500, 1000]
 
 
@@ -212,9 +211,8 @@ def test_silhouettes_by_hand(spark, points, labels, overall):
     rows, names = labelled(spark, points, labels)
     assert silhouette(rows, names).first().overall_silhouette == pytest.approx(overall)
     assert approx_silhouette(rows, names).first().overall_silhouette == pytest.approx(overall)
-    estimate = sampled_silhouettes(rows, names, {"cluster_id": [-1, 0, 1]})
-    assert estimate == {"cluster_id": pytest.approx(overall, abs=1e-4)}
-    assert sampled_silhouette(rows, names) == pytest.approx(overall, abs=1e-4)
+    expected = None if overall is None else pytest.approx((overall, 0), abs=1e-4)
+    assert sampled_silhouettes(rows, names) == {"cluster_id": expected}
 
 
 def test_a_silhouette_is_estimated_for_one_huge_cluster_among_hundreds_of_small_ones(spark):
@@ -224,8 +222,9 @@ def test_a_silhouette_is_estimated_for_one_huge_cluster_among_hundreds_of_small_
     rows, names = labelled(spark, points, labels)
     exact = brute_force.silhouettes(points, labels).mean()
     assert len(set(labels)) > 300
-    assert sampled_silhouette(rows, names) == pytest.approx(exact, abs=1e-4)
-    assert sampled_silhouette(rows, names, n_probes=1000) == pytest.approx(exact, abs=0.02)
+    assert sampled_silhouettes(rows, names)["cluster_id"].value == pytest.approx(exact, abs=1e-4)
+    rough = sampled_silhouettes(rows, names, allowed_error=0.06)["cluster_id"]
+    assert abs(rough.value - exact) <= rough.error <= 0.06
 
 
 @pytest.mark.parametrize("dimensions", [1, 2])
@@ -239,5 +238,84 @@ def test_silhouettes_equal_the_sum_over_all_pairs(spark, dimensions):
     assert_same_rows(exact, expected, tolerance=1e-12)
     assert "Join" not in physical_plan(exact)
     assert_same_rows(approx_silhouette(rows, names), expected, tolerance=0.002)
-    [estimate] = sampled_silhouettes(rows, names, {"cluster_id": range(3)}).values()
-    assert estimate == pytest.approx(scores.mean(), abs=0.02)
+    [estimate] = sampled_silhouettes(rows, names, ["cluster_id"]).values()
+    assert abs(estimate.value - scores.mean()) <= estimate.error <= 0.015
+
+
+def small_clusters(count):
+    """Points in clusters of about 30 that overlap here and there, equally dense whatever their count."""
+    random = np.random.default_rng(count)
+    labels = random.integers(count, size=30 * count)
+    centres = random.uniform(0, count**0.5, (count, 2))
+    return centres[labels] + random.normal(0, 0.15, (len(labels), 2)), labels
+
+
+def test_the_silhouette_of_many_clusters_and_scattered_noise_is_exact(spark):
+    points, labels = small_clusters(100)
+    labels[::20] = -1
+    scores = brute_force.silhouettes(points, labels)
+    expected = [(k, (labels == k).sum(), scores[labels == k].mean(), scores.mean()) for k in range(-1, 100)]
+    assert_same_rows(silhouette(*labelled(spark, points, labels), region_capacity=100), expected, tolerance=1e-12)
+
+
+def test_twice_the_users_and_clusters_take_about_twice_the_distances(monkeypatch):
+    def measured(count):
+        sizes, (points, labels) = [], small_clusters(count)
+        for module in ("crowds", "silhouette"):
+            monkeypatch.setattr(
+                f"perkline.clustering.{module}.distances", lambda a, b: sizes.append(len(a) * len(b)) or distances(a, b)
+            )
+        seen = pd.DataFrame(points, columns=["x", "y"]).assign(weight=1.0, cluster_id=labels, resident=True)
+        score_residents(seen, ["x", "y"], EXACT_NODES)
+        return sum(sizes)
+
+    assert measured(1000) < 2.4 * measured(500)
+
+
+def test_a_silhouette_is_estimated_in_four_dimensions(spark):
+    points = landscape(6000, 4)
+    labels = np.digitize(points.sum(axis=1), [-1.0, 4.0])
+    scores = brute_force.silhouettes(points, labels)
+    result = approx_silhouette(*labelled(spark, points, labels), allowed_error=0.06).orderBy("cluster_id").collect()
+    assert [row.n_users for row in result] == np.bincount(labels).tolist()
+    for k, row in enumerate(result):
+        assert tuple(row)[2:] == pytest.approx((scores[labels == k].mean(), scores.mean()), abs=0.06)
+
+
+def test_routing_measures_no_more_boxes_per_point_among_more_regions(monkeypatch):
+    def checks_per_point(n_regions):
+        """With all regions merged into one label by the scouts, but for one straggler in each."""
+        points, sizes = np.random.default_rng(0).normal(size=(n_regions * 2000, 2)), []
+        leaves = split_boxes(points, 2000).leaves()
+        boxes, least_labels = corners(leaves), np.zeros(len(leaves))
+
+        def counting(low, high, lows, highs):
+            sizes.append(len(low) if low.ndim > 1 else 0)
+            return box_gaps(low, high, lows, highs)
+
+        monkeypatch.setattr("perkline.clustering.regions.box_gaps", counting)
+        for region, leaf in enumerate(leaves):
+            group = pd.DataFrame(points[leaf.members], columns=["x", "y"]).assign(region=region, radius=0.5)
+            list(destinations(group.assign(label=group.index == 0), ["x", "y"], boxes, least_labels))
+        return sum(sizes) / len(points)
+
+    assert 0 < checks_per_point(64) < 0.05 and checks_per_point(1024) < 0.05
+
+
+def test_each_start_is_drawn_from_all_points_and_keeps_its_local_optimum(spark):
+    random = np.random.default_rng(1)
+    groups = np.array([(0, 0), (5, 0), (0, 7), (6, 7)])
+    points = groups[random.integers(4, size=20_000)] + random.normal(0, 0.3, (20_000, 2))
+    rows, names = frame_of(spark, points)
+    costs = [fit.cost for fit in kmeans.fit_each_start(rows, names, 3)]
+    assert max(costs) > 1.05 * min(costs)
+    for fit in kmeans.fit_each_start(rows, names, 3, max_iterations=1):
+        assert brute_force.all_distances(fit.centres, points).min(axis=1).tolist() == [0, 0, 0]
+        assert fit.means == pytest.approx(brute_force.lloyd(points, fit.centres, tolerance=np.inf))
+    assert kmeans.fit_best_start(rows, names, [3])[3].cost == pytest.approx(min(costs))
+
+
+def test_two_to_thirty_segments_can_be_compared(spark):
+    rows = frame_of(spark, small_clusters(12)[0])[0].toDF("user_id", "pca_x", "pca_y")
+    scores = compare_cluster_counts(rows, range(2, 31)).select("k", "overall_silhouette").dropna().distinct()
+    assert scores.count() == 29

@@ -45,3 +45,19 @@ def test_reports_have_nothing_to_compare(ask, n_users):
     assert ask(segments.approx_silhouette, "n_users", "overall_silhouette") == [(n_users, None)]
     assert ask(reports.perk_intervals, "ci_low", "ci_high") == [(0, 0), (0.1, 0.1), (7, 7)]
     assert ask(reports.perk_hypothesis_tests, "f_statistic", "eta_squared") == [(None, None)]
+
+
+def test_a_fare_that_varies_only_by_rounding_is_constant(spark, tmp_path):
+    visit = dict(session_start="2023-02-01", flight_booked=True)
+    visits = [(user, f"{user}-{trip}") for user in range(60) for trip in range(1 + user % 6)]
+    folder = write_tables(
+        tmp_path,
+        users=[dict(user_id=user) for user in range(60)],
+        sessions=[visit | dict(user_id=user, trip_id=trip, page_clicks=user) for user, trip in visits],
+        flights=[dict(trip_id=trip, base_fare_usd=99.9) for _, trip in visits],
+    )
+    assert rows_of(segments.standardize(spark, folder).select("avg_flight_fare").distinct()) == [(0,)]
+    correlations = segments.feature_correlations(spark, folder).where("feature_b = 'avg_flight_fare'")
+    assert rows_of(correlations.select("pearson").distinct()) == [(None,)]
+    tests = reports.perk_hypothesis_tests(spark, folder).where("metric = 'avg_flight_fare'")
+    assert rows_of(tests.select("f_statistic")) == [(None,)]
