@@ -13,19 +13,23 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from perkline.functions.literals import double, identifier
 from perkline.functions.numbers import clip, measured
-from perkline.runtime import one_partition_per_core
+from perkline.runtime import one_partition_per_core, shuffle_width
 
 LOWER_CAP, UPPER_CAP = 0.01, 0.99
 
 MAX_LISTED_VALUES = 100_000
 
-# Estimates come from a sketch that is repeatable and never off by more than 1/2000 of the ranks.
-_GUARANTEED_SKETCH = "approx_percentile({value}, array({shares}), 2000)"
+MERGE_FAN_IN = 256
+_EVEN_SHARES = (np.arange(4000) + 0.5) / 4000
+
+# Estimates come from a sketch that is repeatable and never off by more than 1/3000 of the ranks.
+_GUARANTEED_SKETCH = "approx_percentile({value}, array({shares}), 3000)"
 
 # Brackets come from a faster, randomised one. If it errs by more than usual, that costs a pass.
 _FAST_SKETCH = "kll_sketch_get_quantile_double(kll_sketch_agg_double({value}, 8192), array({shares}))"
@@ -127,25 +131,46 @@ def _value(column: str) -> str:
 def _sketch(
     frame: DataFrame, requests: Sequence[tuple[str, Sequence[float]]], sketch_sql: str
 ) -> list[ColumnSpread]:
-    """Sketch several SQL values, each at its own shares of the ranks, in one pass."""
+    """Sketch several SQL values, each at its own shares of the ranks, in one pass.
+
+    No task merges more than about ``MERGE_FAN_IN`` sketches. If that takes several tasks, each reports
+    evenly spaced values, and those are merged by their weights.
+    """
+    if not all(0 <= share <= 1 for _, shares in requests for share in shares):
+        raise ValueError("quantiles must lie between 0 and 1")
+    if not requests:
+        return []
+    n_groups = math.ceil(shuffle_width(frame.sparkSession) / MERGE_FAN_IN)
     summaries = []
     for value, shares in requests:
-        if not all(0 <= share <= 1 for share in shares):
-            raise ValueError("quantiles must lie between 0 and 1")
-        estimates = sketch_sql.format(value=value, shares=", ".join(map(double, shares)))
-        summaries.append(
-            f"struct(count({value}), min({value}), max({value}), if(count({value}) > 0, {estimates}, NULL))"
-            f" AS summary_{len(summaries)}"
-        )
-    if not summaries:
-        return []
-    [row] = one_partition_per_core(frame).selectExpr(*summaries).collect()
+        listed = ", ".join(map(double, shares if n_groups == 1 else _EVEN_SHARES))
+        estimates = f"if(count({value}) > 0, {sketch_sql.format(value=value, shares=listed)}, NULL)"
+        summary = f"struct(count({value}), min({value}), max({value}), {estimates}) AS summary_{len(summaries)}"
+        summaries.append(F.expr(summary))
+    rows = one_partition_per_core(frame)
+    if n_groups == 1:
+        groups = rows.agg(*summaries)
+    else:
+        groups = rows.withColumn("_group", F.spark_partition_id() % n_groups).groupBy("_group").agg(*summaries)
+    reported = groups.drop("_group").collect()
     return [
-        ColumnSpread(count, minimum, maximum, tuple(values or [None] * len(shares)))
-        for (count, minimum, maximum, values), (_, shares) in zip(row, requests, strict=True)
+        _merged([group[at] for group in reported if group[at][0]], shares, n_groups > 1)
+        for at, (_, shares) in enumerate(requests)
     ]
 
 
+def _merged(summaries: Sequence[Row], shares: Sequence[float], evenly_spaced: bool) -> ColumnSpread:
+    if not summaries:
+        return ColumnSpread(0, None, None, (None,) * len(shares))
+    counts, minima, maxima, values = zip(*summaries, strict=True)
+    estimates = values[0]
+    if evenly_spaced:
+        weights = np.repeat(counts, len(_EVEN_SHARES))
+        inner = np.quantile(np.ravel(values), shares, weights=weights, method="inverted_cdf").tolist()
+        estimates = map({0: min(minima), 1: max(maxima)}.get, shares, inner)
+    return ColumnSpread(sum(counts), min(minima), max(maxima), tuple(estimates))
+
+
 def _around(share: float, margin: float) -> tuple[float, float]:
     return max(share - margin, 0.0), min(share + margin, 1.0)
 

@@ -54,3 +54,12 @@ def test_winsorize_takes_any_column_name(spark):
 def test_impossible_caps_are_refused(spark, lower, upper):
     with pytest.raises(ValueError):
         winsorize(column(spark, [1]), ["x"], lower, upper)
+
+
+def test_sketches_of_many_partitions_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr("perkline.operators.quantiles.MERGE_FAN_IN", 3)
+    rows = spark.range(200_001, numPartitions=16).selectExpr("double(id) AS x", "double(NULL) AS none")
+    wanted = [200_000 * probability for probability in PROBABILITIES]
+    estimates = approx_quantiles(rows, ["x", "none"], PROBABILITIES)
+    assert estimates["x"].quantiles == pytest.approx(wanted, abs=100) and estimates["none"].count == 0
+    assert exact_quantiles(rows, ["x"], PROBABILITIES)["x"].quantiles == pytest.approx(wanted, abs=1e-9)
