@@ -15,12 +15,13 @@ from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.operators.extraction import SIGN_UPS_2022, SignUpWindow, extract_tables
 from perkline.operators.features import uncapped_features
 from perkline.plans.backfill import backfill_features
+from perkline.plans.history import SegmentHistory
 from perkline.plans.pipeline import Pipeline
 from perkline.plans.refresh import publish_perks
 from perkline.plans.reporting import report_gold
 from perkline.plans.segmentation import METHODS, THREE_SEGMENTS, SegmentationSettings
 from perkline.queries.catalog import all_queries
-from perkline.runtime import build_session, materialize
+from perkline.runtime import build_session, materialize, releasing_scratch
 from perkline.schemas import CELL_TYPES, TABLE_NAMES, ExtraColumn
 from perkline.sources.bronze import BronzeLayer, ExportDialect
 from perkline.sources.gold import GoldLayer
@@ -39,7 +40,7 @@ _EXTRA_COLUMN = re.compile(rf"({'|'.join(TABLE_NAMES)})\.([A-Za-z]\w*):({'|'.joi
 def extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export one sign-up cohort of the source tables to bronze."""
     window = SignUpWindow(options.first_sign_up, options.last_sign_up)
-    extracts = extract_tables(read_tables(spark, options.source, options.keep_column), window)
+    extracts = extract_tables(read_tables(spark, options.source, options.keep_column, options.keep_all), window)
     print(*BronzeLayer(spark, options.bronze).add(extracts.present()).values(), sep="\n")
 
 
@@ -91,6 +92,15 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     history.groupBy("as_of_date").count().orderBy("as_of_date").show()
 
 
+def history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refit the segments as of each date, and record which segment each user was in when."""
+    tables = read_tables(spark, options.source)
+    spells = SegmentHistory(spark, f"{options.output}/segment_history", _rule(options))
+    for day in sorted(options.dates):
+        spells.run(tables, day)
+    spells.read().groupBy("valid_from", "cluster_id").count().orderBy("valid_from", "cluster_id").show()
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring one streaming job up to date with the files that have landed in the source tables."""
     site = SiteStreams(spark, options.source, options.output, _rule(options), options.files_per_batch)
@@ -108,7 +118,7 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The options of one command, with the function that carries it out as ``job``."""
     parser = argparse.ArgumentParser(prog="perkline", description="Segment a travel site's users.")
     commands = _subcommands(
-        parser, "job", (extract, run, report, perks, refresh, score, backfill, stream, query)
+        parser, "job", (extract, run, report, perks, refresh, score, backfill, history, stream, query)
     )
     _add_folders(commands[extract], "source", "bronze")
     _add_extraction_options(commands[extract])
@@ -123,10 +133,11 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     for job in (report, perks):
         _add_folders(commands[job], "output")
 
-    for job in (score, backfill):
+    for job in (score, backfill, history):
         _add_folders(commands[job], "source", "output")
         _add_cohort_options(commands[job])
-    commands[backfill].add_argument("--dates", type=date.fromisoformat, nargs="+", required=True)
+    for job in (backfill, history):
+        commands[job].add_argument("--dates", type=date.fromisoformat, nargs="+", required=True)
 
     for choice in _subcommands(commands[stream], "chosen", STREAMS).values():
         _add_folders(choice, "source", "output")
@@ -155,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("perkline").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session() as spark, releasing_scratch(spark):
         options.job(spark, options)
 
 
@@ -192,6 +203,7 @@ def _add_loading_options(parser: argparse.ArgumentParser) -> None:
 def _add_extra_columns(parser: argparse.ArgumentParser) -> None:
     purpose = "a further column to carry along, such as users.birthdate:timestamp_ntz"
     parser.add_argument("--keep-column", type=extra_column, action="append", default=[], help=purpose)
+    parser.add_argument("--keep-all", action="store_true", help="carry every further column along")
 
 
 def _add_cohort_options(parser: argparse.ArgumentParser) -> None:
@@ -216,7 +228,7 @@ def _rule(options: argparse.Namespace) -> CohortRule:
 
 
 def _pipeline(spark: SparkSession, options: argparse.Namespace) -> Pipeline:
-    dialect = ExportDialect(options.multiline, options.time_format, options.keep_column)
+    dialect = ExportDialect(options.multiline, options.time_format, options.keep_column, options.keep_all)
     return Pipeline(spark, options.bronze, options.output, _rule(options), dialect=dialect)
 
 

@@ -107,9 +107,10 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def pipeline_stages(tables: TravelTables, rule: CohortRule = CAMPAIGN) -> dict[str, DataFrame]:
     """The rows that survive each stage up to the feature table, cut down to their keys."""
-    cohort = materialize(engaged_ids(tables.sessions, rule))
-    in_period = sessions_in_period(tables.sessions, rule).select("user_id", "trip_id")
-    kept = lookup_join(in_period, cohort, "user_id", "left_semi")
+    needed = ("user_id", "trip_id", "session_id", "session_start", "flight_booked", "hotel_booked")
+    in_period = materialize(sessions_in_period(tables.sessions, rule).select(*needed))
+    cohort = materialize(engaged_ids(in_period, rule))
+    kept = materialize(lookup_join(in_period.select("user_id", "trip_id"), cohort, "user_id", "left_semi"))
     users = lookup_join(tables.users.select("user_id"), cohort, "user_id", "left_semi")
     stages = tables.present() | {
         "sessions_in_period": in_period,

@@ -9,7 +9,6 @@ summed per trip first, and each session adds its trip's sums to its user.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -32,8 +31,7 @@ from perkline.operators.quantiles import (
 )
 from perkline.runtime import materialize
 from perkline.schemas import TravelTables
-
-logger = logging.getLogger(__name__)
+from perkline.sources.run_log import report
 
 # The columns of the behaviour table, in order.
 USER_ATTRIBUTES = ("user_id", "has_children", "married", "home_airport_lat", "home_airport_lon")
@@ -102,27 +100,31 @@ def trip_totals(flights: DataFrame | None, hotels: DataFrame | None) -> DataFram
 
 
 def session_totals(sessions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Totals of the sessions' own clicks and flags. Works on a batch or on a stream."""
+    """Totals of the sessions' own clicks and flags, and their ``n_visits``. Works on a stream too."""
     counts = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in _SESSION_COUNTS.items()]
-    return add_up([sessions.selectExpr(*keys, *counts, *_mean_terms(_SESSION_MEANS))], keys)
+    return add_up([sessions.selectExpr(*keys, "1L AS n_visits", *counts, *_mean_terms(_SESSION_MEANS))], keys)
 
 
-def booking_totals(
-    sessions: DataFrame, trips: DataFrame, keys: Sequence[str] = ("user_id",)
-) -> DataFrame:
-    """Totals of the sessions' bookings, given the ``trip_totals``."""
-    visits = sessions.select(*keys, "trip_id").where("trip_id IS NOT NULL")
-    return add_up([lookup_join(visits, trips, "trip_id").drop("trip_id")], keys)
+def visit_totals(sessions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The ``session_totals`` per key and trip, stored, so that nothing has to read the sessions again."""
+    return materialize(session_totals(sessions, [*keys, "trip_id"]))
+
+
+def booking_shares(visits: DataFrame, trips: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """What each row of ``visit_totals`` adds to its key: its ``trip_totals``, once for each visit."""
+    linked = visits.select(*keys, "trip_id", "n_visits").where("trip_id IS NOT NULL")
+    shares = [f"{name} * n_visits AS {name}" for name in trips.columns if name != "trip_id"]
+    return lookup_join(linked, trips, "trip_id").selectExpr(*keys, *shares)
 
 
 def user_totals(
     sessions: DataFrame, trips: DataFrame | None, keys: Sequence[str] = ("user_id",)
 ) -> DataFrame:
     """Totals over all the given sessions, and over their bookings if there are ``trip_totals``."""
-    own = session_totals(sessions, keys)
     if trips is None:
-        return own
-    return own.join(booking_totals(sessions, trips, keys), list(keys), "left")
+        return session_totals(sessions, keys)
+    visits = visit_totals(sessions, keys)
+    return add_up([visits.drop("trip_id"), booking_shares(visits, trips, keys)], keys)
 
 
 def user_metrics(totals: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -169,8 +171,7 @@ def cap_features(uncapped: DataFrame, exact: bool = True) -> FeatureTable:
     spreads = find_quantiles(rows, metrics, (LOWER_CAP, UPPER_CAP))
     bounds = {metric: spread.quantiles for metric, spread in spreads.items()}
     table = FeatureTable(clip_columns(rows, bounds), spreads)
-    kind = "exact" if exact else "estimated"
-    logger.info("built %d feature rows, capped at the %s bounds %s", table.n_users, kind, bounds)
+    report(rows.sparkSession, "features", {"n_users": table.n_users, "exact": exact, "bounds": bounds})
     return table
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
 from perkline.operators.audits import row_counts
 from perkline.operators.cleaning import clean_stays
 from perkline.operators.cohort import CAMPAIGN, CohortRule, cohort_sessions, sessions_in_period
+from perkline.operators.extraction import SignUpWindow
 from perkline.operators.joins import keep_matching
 from perkline.runtime import in_parallel
 from perkline.schemas import ID_COLUMNS, TravelTables
@@ -19,10 +21,13 @@ from perkline.sources.silver import SilverLayer
 logger = logging.getLogger(__name__)
 
 
-def write_silver(source: TravelTables, silver: SilverLayer, rule: CohortRule = CAMPAIGN) -> TravelTables:
+def write_silver(
+    source: TravelTables, silver: SilverLayer, rule: CohortRule = CAMPAIGN, **origin: str | None
+) -> TravelTables:
     """Overwrite silver with the cohort's part of ``source``, and return it as read back.
 
-    Sessions are written first, since their users and trips decide what the other tables keep.
+    Sessions are written first, since their users and trips decide what the other tables keep. The
+    seal records the rule, and whatever ``origin`` says about the source.
     """
     if source.hotels is not None:
         source = replace(source, hotels=clean_stays(source.hotels))
@@ -35,14 +40,36 @@ def write_silver(source: TravelTables, silver: SilverLayer, rule: CohortRule = C
     stored = TravelTables(sessions=sessions, **in_parallel(silver.spark, write_matching, others))
     in_period = sessions_in_period(source.sessions, rule)
     sizes = dict(row_counts({"sessions_in_period": in_period, "cohort_users": stored.users}).collect())
-    silver.seal(list(stored.present()), {"rule": repr(rule), **sizes})
+    silver.seal(list(stored.present()), {"rule": repr(rule), **origin, **sizes})
     logger.info("wrote silver to %s: %s", silver.folder, sizes)
     return stored
 
 
-def build_silver(bronze: BronzeLayer, silver: SilverLayer, rule: CohortRule = CAMPAIGN) -> TravelTables:
-    """Rebuild silver from the latest exports. Bad lines are quarantined under ``silver/intake``."""
-    return write_silver(bronze.load(f"{silver.folder}/intake").tables, silver, rule)
+def build_silver(
+    bronze: BronzeLayer, silver: SilverLayer, rule: CohortRule = CAMPAIGN, window: SignUpWindow | None = None
+) -> TravelTables:
+    """Rebuild silver from the latest exports. Bad lines are quarantined under ``silver/intake``.
+
+    ``window`` is the one that the exports were extracted by, if that is known.
+    """
+    loaded = bronze.load(f"{silver.folder}/intake").tables
+    return write_silver(loaded, silver, rule, dialect=_spelled(bronze), window=window and repr(window))
+
+
+def is_reusable(
+    bronze: BronzeLayer, silver: SilverLayer, rule: CohortRule, window: SignUpWindow | None = None
+) -> bool:
+    """Whether silver is complete and was made by this rule, this dialect and, if given, this window.
+
+    A layer that wasn't loaded from exports suits any dialect.
+    """
+    seal = silver.details()
+    return (
+        silver.is_complete()
+        and seal.get("rule") == repr(rule)
+        and seal.get("dialect", _spelled(bronze)) == _spelled(bronze)
+        and (window is None or seal.get("window") == repr(window))
+    )
 
 
 def ensure_silver(
@@ -50,9 +77,13 @@ def ensure_silver(
 ) -> tuple[TravelTables, bool]:
     """The silver tables, and whether they were reused.
 
-    A complete layer made by the same rule is reused without a look at bronze, unless ``rebuild`` is set.
+    A layer that ``is_reusable`` is taken without a look at bronze, unless ``rebuild`` is set.
     """
-    if rebuild or not silver.is_complete() or silver.details().get("rule") != repr(rule):
+    if rebuild or not is_reusable(bronze, silver, rule):
         return build_silver(bronze, silver, rule), False
     logger.info("reusing the silver layer in %s", silver.folder)
     return silver.read(), True
+
+
+def _spelled(bronze: BronzeLayer) -> str:
+    return json.dumps(asdict(bronze.dialect), sort_keys=True)

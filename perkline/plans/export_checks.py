@@ -7,15 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkline.functions.cells import read_as, read_timestamp, unless_missing
-from perkline.runtime import in_parallel, small_table
+from perkline.functions.cells import read_timestamp
+from perkline.functions.literals import identifier, string
+from perkline.runtime import in_parallel
 from perkline.schemas import COLUMN_TYPES, ID_COLUMNS, TABLE_NAMES
 from perkline.sources.archive import ExportArchive
-from perkline.sources.exports import exports_of
-from perkline.sources.records import bind_cells, header_names, sort_records, split_lines
-
-# The types that a column can be inferred to have, from narrowest to widest.
-INFERRED_TYPES = ("bigint", "double", "boolean")
+from perkline.sources.inference import CELL_COUNTS, INFERRED_TYPE, count_cells
+from perkline.sources.records import bind_cells, header_names, sort_records
 
 # The times that decide who is in a cohort and how long a stay is.
 DECISIVE_TIMES = {
@@ -27,37 +25,37 @@ DECISIVE_TIMES = {
 
 def infer_column_types(archive: ExportArchive) -> DataFrame:
     """Each export column's type, with the counts of cells that do and don't fit each type."""
-    counts = ["n_missing", "n_values", *(f"n_{kind}" for kind in INFERRED_TYPES)]
-    observed = (
-        split_lines(archive.laid_out_lines())
-        .where("well_formed")
-        .selectExpr("file_name", "posexplode(cells) AS (at, text)")
-        .selectExpr("file_name", "at + 1 AS column_position", f"{unless_missing('text')} AS cell")
-        .groupBy("file_name", "column_position")
-        .agg(
-            F.expr("count_if(cell IS NULL) AS n_missing"),
-            F.expr("count(cell) AS n_values"),
-            *(F.expr(f"count({read_as('cell', kind)}) AS n_{kind}") for kind in INFERRED_TYPES),
-        )
+    declared = (
+        archive.headers()
+        .selectExpr("file_name", "posexplode(fields) AS (at, column_name)")
+        .selectExpr("file_name", "at + 1 AS column_position", "column_name")
     )
-    declared = small_table(
-        archive.lines.sparkSession,
-        [
-            (export.file_name, position, name)
-            for export in archive.exports
-            for position, name in enumerate(header_names(export.header_line), 1)
-        ],
-        "file_name string, column_position int, column_name string",
-    )
-    fitting = " ".join(f"WHEN n_{kind} THEN '{kind}'" for kind in INFERRED_TYPES)
-    inferred = f"CASE n_values WHEN 0 THEN NULL {fitting} ELSE 'string' END AS inferred_type"
+    observed = count_cells(archive.laid_out_lines(), ["file_name"])
     return (
         declared.join(observed, ["file_name", "column_position"], "left")
-        .fillna(0, counts)
-        .selectExpr(*declared.columns, inferred, *counts)
+        .fillna(0, list(CELL_COUNTS))
+        .selectExpr(*declared.columns, f"{INFERRED_TYPE} AS inferred_type", *CELL_COUNTS)
     )
 
 
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """For each column of a table: its type, nulls and distinct values, and their extremes and mean.
+
+    Booleans count as 0 and 1. Strings have extremes of their own, by their bytes, and no mean.
+    """
+    entries = []
+    for position, (name, kind) in enumerate(rows.dtypes, 1):
+        value = identifier(name)
+        number, text = ("double(NULL)", value) if kind == "string" else (f"double({value})", "string(NULL)")
+        entries.append(f"""struct(
+            {position} AS column_position, {string(name)} AS column_name, '{kind}' AS stored_type,
+            count(*) AS n_rows, count(*) - count({value}) AS n_null, count(DISTINCT {value}) AS n_distinct,
+            min({number}) AS min_number, max({number}) AS max_number, avg({number}) AS mean_number,
+            min({text}) AS min_text, max({text}) AS max_text
+        )""")
+    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+
+
 def parse_times(archive: ExportArchive) -> DataFrame:
     """Every ``DECISIVE_TIMES`` cell of the latest exports, as written and as read."""
 
@@ -102,13 +100,12 @@ def diff_latest(archive: ExportArchive) -> DataFrame:
     """
 
     def diff(table: str) -> DataFrame:
-        names, record_id = exports_of(table, archive.file_names)[-2:], ID_COLUMNS[table][0]
+        last_two, record_id = archive.latest(table, count=2), ID_COLUMNS[table][0]
         change = "CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END"
         return (
-            archive.only(names)
-            .records(table, required=[record_id])
+            last_two.records(table, required=[record_id])
             .where("reason IS NULL")
-            .withColumn("is_new", F.col("file_name").isin(names[-1:]))
+            .withColumn("is_new", F.col("file_name").isin(sorted(last_two.file_names)[-1:]))
             .groupBy(*COLUMN_TYPES[table])
             .agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
             .groupBy(record_id)

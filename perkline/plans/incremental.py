@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +13,19 @@ from perkline.operators.features import (
     FeatureTable,
     add_up,
     assemble_features,
+    booking_shares,
     cap_features,
+    session_totals,
     trip_totals,
     user_totals,
+    visit_totals,
 )
 from perkline.runtime import materialize, small_table
 from perkline.schemas import COLUMN_TYPES, ddl
+from perkline.sources.appended_table import AppendedTable
 from perkline.sources.batch_table import BatchId, BatchTable
 
 
-@dataclass(frozen=True)
-class RunningTotals:
-    """Stored per-user sums of whatever ``totals_of`` makes of each batch of sessions."""
-
-    table: BatchTable
-    totals_of: Callable[[DataFrame], DataFrame]
-
-    @classmethod
-    def open(
-        cls, spark: SparkSession, folder: str, totals_of: Callable[[DataFrame], DataFrame]
-    ) -> RunningTotals:
-        """Continue the totals in ``folder``, or begin them if there are none."""
-        no_sessions = small_table(spark, [], ddl(COLUMN_TYPES["sessions"]))
-        schema = ddl(dict(totals_of(no_sessions).dtypes))
-        return cls(BatchTable(spark, folder, schema, key="user_id"), totals_of)
-
-    def add(self, batch: BatchId, sessions: DataFrame) -> None:
-        """Update the users in a batch. A batch that is delivered again counts once."""
-        if not self.table.has(batch):
-            self.table.commit(batch, add_up([self.table.read(sessions), self.totals_of(sessions)]))
-
-
 @dataclass(frozen=True)
 class IncrementalFeatures:
     """The feature table over all batches of sessions so far.
@@ -51,7 +33,8 @@ class IncrementalFeatures:
     Totals are kept for users who are not engaged yet, so their early sessions count once they are.
     """
 
-    totals: RunningTotals
+    totals: BatchTable
+    trips: DataFrame | None
     rule: CohortRule
 
     @classmethod
@@ -65,24 +48,58 @@ class IncrementalFeatures:
     ) -> IncrementalFeatures:
         """Continue from the state in ``folder``. The bookings must cover the batches to come."""
         trips = trip_totals(flights, hotels)
-        trips = None if trips is None else materialize(trips)
-
-        def totals_of(sessions: DataFrame) -> DataFrame:
-            return user_totals(user_sessions(sessions, rule), trips)
-
-        return cls(RunningTotals.open(spark, folder, totals_of), rule)
+        return cls(_user_table(spark, folder, trips), None if trips is None else materialize(trips), rule)
 
     def add(self, batch: BatchId, sessions: DataFrame) -> None:
-        """Merge a batch of sessions into the stored state."""
-        self.totals.add(batch, sessions)
+        """Merge a batch of sessions into the stored state. One that is delivered again counts once."""
+        if not self.totals.has(batch):
+            arrived = user_totals(user_sessions(sessions, self.rule), self.trips)
+            self.totals.commit(batch, add_up([self.totals.read(sessions), arrived]))
 
     def features(self, users: DataFrame) -> FeatureTable:
         """The current feature table, capped at the bounds of the current population."""
-        return cap_features(self._uncapped(users, self.totals.table.read()))
+        return cap_features(zero_fill(assemble_features(users, self.totals.read(), self.rule)))
 
-    def last_changed(self, users: DataFrame) -> DataFrame:
-        """The uncapped features of the engaged users that the last batch touched."""
-        return self._uncapped(users, self.totals.table.read_last_batch())
 
-    def _uncapped(self, users: DataFrame, totals: DataFrame) -> DataFrame:
-        return zero_fill(assemble_features(users, totals, self.rule))
+class LiveTotals:
+    """Stored totals of the ``users``, while sessions and the ``bookings`` tables arrive in any order.
+
+    New visits take their share of all bookings so far, and earlier visits their share of the new ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bookings: Sequence[str]) -> None:
+        trips = _trip_totals({name: _no_rows(spark, name) for name in bookings})
+        self.users = _user_table(spark, f"{folder}/totals", trips)
+        self.booking_terms = trips.drop("trip_id").columns if bookings else []
+        self._trips = BatchTable(spark, f"{folder}/trips", ddl(dict(trips.dtypes)), "trip_id") if bookings else None
+        self._visits = AppendedTable(spark, f"{folder}/visits", "user_id bigint, trip_id string, n_visits bigint")
+
+    def add(self, batch: int, arrived: Mapping[str, DataFrame]) -> None:
+        """Update the users whom a batch's sessions or bookings concern. A repeated batch counts once."""
+        if self.users.has(batch):
+            return
+        visits = visit_totals(arrived["sessions"])
+        changes = [visits.drop("trip_id")]
+        if self._trips:
+            booked = materialize(_trip_totals(arrived))
+            self._visits.append(batch, visits.select("user_id", "trip_id", "n_visits").dropna())
+            if not booked.isEmpty():
+                self._trips.commit(batch, add_up([self._trips.read(booked), booked], ["trip_id"]))
+                changes.append(booking_shares(self._visits.read(before=batch), booked))
+            changes.append(booking_shares(visits, self._trips.read(visits)))
+        change = materialize(add_up(changes))
+        self.users.commit(batch, add_up([self.users.read(change), change]))
+
+
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return small_table(spark, [], ddl(COLUMN_TYPES[table]))
+
+
+def _trip_totals(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    return trip_totals(tables.get("flights"), tables.get("hotels"))
+
+
+def _user_table(spark: SparkSession, folder: str, trips: DataFrame | None) -> BatchTable:
+    columns = session_totals(_no_rows(spark, "sessions")).dtypes
+    columns += [] if trips is None else trips.drop("trip_id").dtypes
+    return BatchTable(spark, folder, ddl(dict(columns)), key="user_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkline.operators.cohort import CAMPAIGN, CohortRule
 from perkline.operators.extraction import SIGN_UPS_2022, SignUpWindow, extract_tables
 from perkline.operators.features import build_features
-from perkline.plans.cleansing import build_silver, ensure_silver
+from perkline.plans.cleansing import build_silver, ensure_silver, is_reusable
 from perkline.plans.refresh import refresh_gold
 from perkline.plans.reporting import GoldReports, report_gold
 from perkline.plans.segmentation import (
@@ -74,16 +74,17 @@ class Pipeline:
         return PipelineResult(self.gold.read(), summary, report_gold(self.gold, folder))
 
     def run_from_source(self, source: TravelTables, window: SignUpWindow = SIGN_UPS_2022) -> DataFrame:
-        """Go from the source tables to gold, starting at silver if that is already complete."""
-        if not self.silver.is_complete():
+        """Go from the source tables to gold, starting at silver if that is complete for this window."""
+        if not is_reusable(self.bronze, self.silver, self.rule, window):
             self.extract(source, window)
+            build_silver(self.bronze, self.silver, self.rule, window)
         self._write_gold(rebuild_silver=False)
         return self.gold.read()
 
     def refresh(self, since: datetime) -> DataFrame:
         """Rebuild silver, and rescore the users active from ``since`` on with the saved model."""
         tables = build_silver(self.bronze, self.silver, self.rule)
-        return refresh_gold(self.gold, tables, since, self.rule)
+        return refresh_gold(self.gold, tables, since, self.rule, self.silver.sessions_since(since))
 
     def from_saved_centres(self) -> Pipeline:
         """This pipeline, starting k-means where the last run ended so that numbers keep their meaning."""

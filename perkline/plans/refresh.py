@@ -22,16 +22,21 @@ def publish_perks(gold: GoldLayer) -> DataFrame:
 
 
 def refresh_gold(
-    gold: GoldLayer, tables: TravelTables, since: datetime, rule: CohortRule = CAMPAIGN
+    gold: GoldLayer,
+    tables: TravelTables,
+    since: datetime,
+    rule: CohortRule = CAMPAIGN,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """Rescore and upsert the engaged users with a session from ``since`` on; leave the rest alone.
 
     Returns the merged gold with each user's ``outcome`` (inserted, updated or kept) and
-    ``previous_cluster_id``. Repeating a refresh leaves the same gold.
+    ``previous_cluster_id``. Repeating a refresh leaves the same gold. ``recent`` may give just those
+    sessions, where they can be read for less than all.
     """
     saved = gold.read_for_revision()
-    recent = sessions_in_period(tables.sessions, CohortRule(start=since))
-    active = replace(tables, users=keep_matching(tables.users, recent, "user_id"))
+    recent = sessions_in_period(tables.sessions if recent is None else recent, CohortRule(start=since))
+    active = replace(tables, users=materialize(keep_matching(tables.users, recent, "user_id")))
     scored = gold.model().score(uncapped_features(active, rule)).drop("centre_distance")
     if "perk" in saved.columns:
         perks = saved.select("cluster_id", "perk", "perk_score").distinct()

@@ -10,7 +10,6 @@ from perkline.runtime import in_parallel
 from perkline.schemas import COLUMN_TYPES, ID_COLUMNS, ddl
 from perkline.sources.archive import ExportArchive
 from perkline.sources.batch_table import BatchTable
-from perkline.sources.exports import exports_of
 from perkline.sources.files import safe_name
 from perkline.sources.records import sort_records
 
@@ -25,8 +24,7 @@ def merge_exports(archive: ExportArchive, table: str, folder: str) -> DataFrame:
     """
     spark, columns, key = archive.lines.sparkSession, COLUMN_TYPES[table], ID_COLUMNS[table][0]
     merged = BatchTable(spark, f"{folder}/{table}", f"{ddl(columns)}, file_name string", key)
-    in_order = archive.only(exports_of(table, archive.file_names)).file_names
-    due = [name for name in in_order if not merged.has(name)]
+    due = [name for name in archive.of(table).file_names if not merged.has(name)]
 
     def validate(name: str) -> DataFrame:
         records = archive.only([name]).records(table, required=[key])

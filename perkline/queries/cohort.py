@@ -6,11 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.functions.literals import identifier, string
 from perkline.operators import audits, cleaning, cohort, engagement
 from perkline.plans.cleansing import build_silver, write_silver
 from perkline.queries.exports import landed_bronze
 from perkline.runtime import fresh_folder
-from perkline.schemas import TravelTables
+from perkline.schemas import ESSENTIAL_COLUMNS, ID_COLUMNS, TravelTables
+from perkline.sources.bronze import ExportDialect
+from perkline.sources.inference import INFERRED_TYPES
 from perkline.sources.silver import SilverLayer
 from perkline.sources.tables import read_table, read_tables
 
@@ -95,7 +98,33 @@ def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Bad lines are quarantined. The result lists the ids and time of every silver row, by table.
     """
-    return _list_rows(build_silver(landed_bronze(spark, sf_dir), _fresh_silver(spark)))
+    return list_silver_rows(build_silver(landed_bronze(spark, sf_dir), _fresh_silver(spark)))
+
+
+def silver_extra_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build silver with only the essential columns declared, and list the values of all the others.
+
+    They are carried along with inferred types, so they never cost a line. Each value stands in the one of
+    four columns that has its type.
+    """
+    bronze = landed_bronze(spark, sf_dir, ExportDialect(declared=ESSENTIAL_COLUMNS, keep_all=True))
+    kinds = (*INFERRED_TYPES, "string")
+    cell_type = f"struct<column_name:string,{','.join(f'{kind}_value:{kind}' for kind in kinds)}>"
+
+    def listing(table: str, rows: DataFrame) -> DataFrame:
+        cells = [
+            f"struct({string(name)}, {', '.join(identifier(name) if kind == own else 'NULL' for kind in kinds)})"
+            for name, own in rows.dtypes
+            if name not in ESSENTIAL_COLUMNS[table]
+        ]
+        return rows.selectExpr(
+            f"'{table}' AS table_name",
+            f"string({ID_COLUMNS[table][0]}) AS record_id",
+            f"inline(CAST(array({', '.join(cells)}) AS array<{cell_type}>))",
+        )
+
+    silver = build_silver(bronze, _fresh_silver(spark))
+    return reduce(DataFrame.union, [listing(*table) for table in silver.present().items()])
 
 
 def silver_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +137,7 @@ def silver_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build silver from the source tables, and list its rows as a later job would find them."""
     silver = _fresh_silver(spark)
     write_silver(read_tables(spark, sf_dir), silver)
-    return _list_rows(silver.read())
+    return list_silver_rows(silver.read())
 
 
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,7 +197,7 @@ def _attributed(bookings: DataFrame, details: tuple[str, ...], sessions: DataFra
     return pairs.select(*cohort.VISIT_COLUMNS, *details)
 
 
-def _list_rows(silver: TravelTables) -> DataFrame:
+def list_silver_rows(silver: TravelTables) -> DataFrame:
     """The ids, time and nights of every silver row, null where its table has none."""
 
     def listing(name: str, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cohort, its silver tables and the audits as DuckDB SQL."""
 
-from perkline.queries.exports_sql import loaded
+from perkline.queries.exports_sql import TYPED_CELLS, essentially_readable, loaded
+from perkline.schemas import ESSENTIAL_COLUMNS
 from perkline.queries.extracts_sql import FLIGHTS, HOTELS, SESSIONS, USERS
 
 CAMPAIGN_SESSIONS = f"SELECT * FROM {SESSIONS} WHERE session_start >= TIMESTAMP '2023-01-04'"
@@ -70,6 +71,22 @@ WITH users AS ({loaded("users")}), sessions AS ({loaded("sessions")}),
 {SILVER_ROWS}
 """
 
+EXTRA_SILVER_VALUES = f"""
+WITH users AS ({essentially_readable("users")}), sessions AS ({essentially_readable("sessions")}),
+     flights AS ({essentially_readable("flights")}), hotels AS ({essentially_readable("hotels")}),
+silver AS (
+    SELECT 'users' AS table_name, line_id, user_id::VARCHAR AS record_id FROM ({COHORT_USERS})
+    UNION ALL SELECT 'sessions', line_id, session_id FROM ({COHORT_SESSIONS})
+    UNION ALL SELECT 'flights', line_id, trip_id FROM ({COHORT_FLIGHTS})
+    UNION ALL SELECT 'hotels', line_id, trip_id FROM ({COHORT_STAYS})
+), essential(table_name, names) AS (
+    VALUES {", ".join(f"('{table}', {list(names)})" for table, names in ESSENTIAL_COLUMNS.items())}
+)
+SELECT table_name, record_id, column_name, bigint_value, double_value, boolean_value, string_value
+FROM silver JOIN ({TYPED_CELLS}) USING (table_name, line_id) JOIN essential USING (table_name)
+WHERE NOT list_contains(names, column_name)
+"""
+
 STAGE_COUNTS = f"""
 SELECT 'users' AS stage, count(*) AS n_rows FROM users
 UNION ALL SELECT 'sessions', count(*) FROM sessions

@@ -5,21 +5,23 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkline.functions.cells import written_zone
 from perkline.plans import export_checks
 from perkline.plans.snapshots import merge_exports
-from perkline.runtime import fresh_folder
+from perkline.runtime import fresh_folder, in_parallel
 from perkline.schemas import TABLE_NAMES
 from perkline.sources.archive import ExportArchive
-from perkline.sources.bronze import BronzeLayer
+from perkline.sources.bronze import USUAL_DIALECT, BronzeLayer, ExportDialect
 from perkline.sources.exports import EXPORT_SUFFIX
+from perkline.sources.tables import write_table
 
 
-def landed_bronze(spark: SparkSession, sf_dir: str) -> BronzeLayer:
-    """A fresh bronze folder that holds every archived export."""
-    bronze = BronzeLayer(spark, fresh_folder(spark, "bronze"))
-    ExportArchive.read(spark, sf_dir).land(bronze.folder)
+def landed_bronze(spark: SparkSession, sf_dir: str, dialect: ExportDialect = USUAL_DIALECT) -> BronzeLayer:
+    """A fresh bronze folder that holds the archive's latest export of each table."""
+    bronze = BronzeLayer(spark, fresh_folder(spark, "bronze"), dialect)
+    ExportArchive.read(spark, sf_dir).latest(*TABLE_NAMES).land(bronze.folder)
     return bronze
 
 
@@ -27,7 +29,7 @@ def latest_snapshot_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw lines of each table's latest export."""
     archive = ExportArchive.read(spark, sf_dir)
     scans = [
-        archive.latest(table).own_lines().selectExpr(f"'{table}' AS table_name", "*")
+        archive.latest(table).lines.selectExpr(f"'{table}' AS table_name", "*")
         for table in TABLE_NAMES
     ]
     return reduce(DataFrame.union, scans)
@@ -54,11 +56,26 @@ def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One junk cell makes a column a string, so the cells that do fit each type are counted beside it.
     """
-    archive = ExportArchive.read(spark, sf_dir)
-    exports = archive.only(name for name in archive.file_names if name.endswith(EXPORT_SUFFIX))
+    exports = ExportArchive.read(spark, sf_dir).named(F.col("file_name").endswith(EXPORT_SUFFIX))
     return export_checks.infer_column_types(exports)
 
 
+def csv_inferred_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load each table's latest export with no schema at all, and profile the columns as stored.
+
+    This is a first look at another system's exports: a junk cell makes its column a string but costs no row.
+    """
+    bronze = landed_bronze(spark, sf_dir, ExportDialect(declared={}, keep_all=True))
+    folder = fresh_folder(spark, "inferred")
+    loaded = bronze.load(f"{folder}/intake").tables.present()
+
+    def store_and_profile(name: str) -> DataFrame:
+        profile = export_checks.profile_columns(write_table(loaded[name], folder, name))
+        return profile.selectExpr(f"'{name}' AS table_name", "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, store_and_profile, loaded).values())
+
+
 def parse_mixed_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each sign-up, session start, check-in and check-out time as written and as read.
 

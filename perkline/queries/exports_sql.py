@@ -1,6 +1,6 @@
 """Reading the CSV exports, as DuckDB SQL."""
 
-from perkline.schemas import COLUMN_TYPES, ID_COLUMNS, TABLE_NAMES
+from perkline.schemas import COLUMN_TYPES, ESSENTIAL_COLUMNS, ID_COLUMNS, TABLE_NAMES
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
@@ -110,6 +110,46 @@ SELECT file_name, column_position, column_name,
 FROM counted
 """
 
+LATEST_COLUMN_TYPES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, file_name, column_position, column_name,
+           coalesce(inferred_type, 'string') AS stored_type
+    FROM ({INFERRED_COLUMN_TYPES}) WHERE file_name = {_latest(table)}
+    """
+    for table in TABLE_NAMES
+)
+
+_STORED_VALUES = ", ".join(
+    f"CASE WHEN stored_type = '{kind}' THEN {_read('cells[column_position]', kind)} END AS {kind}_value"
+    for kind in ("bigint", "double", "boolean", "string")
+)
+
+TYPED_CELLS = f"""
+SELECT table_name, column_position, column_name, stored_type, line_id, {_STORED_VALUES}
+FROM ({LATEST_COLUMN_TYPES}) LEFT JOIN (SELECT * FROM ({SPLIT_LINES}) WHERE well_formed) USING (file_name)
+"""
+
+COLUMN_PROFILES = f"""
+SELECT table_name, column_position, column_name, stored_type, count(line_id) AS n_rows,
+       count(line_id) - count(number) - count(string_value) AS n_null,
+       count(DISTINCT bigint_value) + count(DISTINCT double_value) + count(DISTINCT boolean_value)
+           + count(DISTINCT string_value) AS n_distinct,
+       min(number) AS min_number, max(number) AS max_number, avg(number) AS mean_number,
+       min(string_value) AS min_text, max(string_value) AS max_text
+FROM (SELECT *, coalesce(bigint_value::DOUBLE, double_value, boolean_value::DOUBLE) AS number FROM ({TYPED_CELLS}))
+GROUP BY ALL
+"""
+
+
+def essentially_readable(table: str) -> str:
+    """The lines of a table's latest export whose essential columns are all readable."""
+    return f"""
+    SELECT line_id, {", ".join(COLUMN_TYPES[table])}
+    FROM ({records(table, f"file_name = {_latest(table)}")})
+    WHERE well_formed AND NOT list_has_any(string_split(unreadable, ','), {list(ESSENTIAL_COLUMNS[table])})
+    """
+
+
 PARSED_TIMES = f"""
 WITH wanted(file_name, column_name) AS (
     SELECT {_latest("users")}, 'sign_up_date' UNION ALL

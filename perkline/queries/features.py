@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkline.clustering.projection import MODEL_INPUTS
 from perkline.functions.literals import wall_clock
@@ -99,13 +100,12 @@ def incremental_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "feature-state")
     state = IncrementalFeatures.open(spark, folder, tables.flights, tables.hotels)
     april, july = map(wall_clock, DELIVERY_DATES)
-    batches = {
-        "winter": f"session_end < {april}",
-        "spring": f"session_end >= {april} AND session_end < {july}",
-        "rest": f"session_end >= {july} OR session_end IS NULL",
-    }
-    for name, condition in batches.items():
-        state.add(name, tables.sessions.where(condition))
+    season = f"CASE WHEN session_end < {april} THEN 'winter' WHEN session_end < {july} THEN 'spring' ELSE 'rest' END"
+    sessions, landing = tables.sessions.withColumn("batch", F.expr(season)), fresh_folder(spark, "deliveries")
+    # Each batch gets its own files, so that adding it can't touch the others.
+    sessions.write.parquet(landing, partitionBy="batch")
+    for name in ("winter", "spring", "rest"):
+        state.add(name, spark.read.schema(sessions.schema).parquet(landing).where(f"batch = '{name}'"))
     return state.features(tables.users).rows
 
 
@@ -152,5 +152,5 @@ def winsorize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _booking_metrics(sessions: DataFrame, trips: DataFrame) -> DataFrame:
-    totals = features.booking_totals(user_sessions(sessions), trips)
+    totals = features.add_up([features.booking_shares(features.visit_totals(user_sessions(sessions)), trips)])
     return features.user_metrics(totals.join(engaged_ids(sessions), "user_id"))

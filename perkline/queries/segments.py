@@ -14,9 +14,19 @@ from perkline.clustering.neighbours import kth_distances
 from perkline.clustering.projection import MODEL_INPUTS, PLANE, Projection
 from perkline.functions.literals import double, wall_clock
 from perkline.operators import comparisons, profiles
-from perkline.operators.cohort import CAMPAIGN, CohortRule
-from perkline.operators.features import build_features, uncapped_features
+from perkline.operators.cleaning import zero_fill
+from perkline.operators.cohort import CAMPAIGN, CohortRule, user_sessions
+from perkline.operators.features import (
+    add_up,
+    assemble_features,
+    build_features,
+    cap_features,
+    trip_totals,
+    uncapped_features,
+    user_totals,
+)
 from perkline.plans import tuning
+from perkline.plans.history import SegmentHistory
 from perkline.plans.refresh import refresh_gold
 from perkline.plans.segmentation import (
     BY_DENSITY,
@@ -26,8 +36,8 @@ from perkline.plans.segmentation import (
     SegmentationSettings,
     segment,
 )
-from perkline.queries.features import user_features
-from perkline.runtime import fresh_folder
+from perkline.queries.features import HISTORY_DATES, user_features
+from perkline.runtime import fresh_folder, materialize
 from perkline.schemas import TravelTables
 from perkline.sources.gold import GoldLayer
 from perkline.sources.models import load_model, save_model
@@ -98,7 +108,7 @@ def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segment users with the defaults: standardise, project on two components, then k-means with five.
 
-    The best of ten starts is kept. The explained variance and an estimated silhouette are logged.
+    The best of ten starts is kept. The explained variance and an estimated silhouette are reported.
     """
     return _summarized(user_features(spark, sf_dir), FIVE_SEGMENTS)
 
@@ -106,7 +116,7 @@ def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def segment_users_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find five k-means segments on all seven z-scores, so that projection loses nothing.
 
-    The best of ten starts is kept, and an estimated silhouette is logged.
+    The best of ten starts is kept, and an estimated silhouette is reported.
     """
     return _summarized(user_features(spark, sf_dir), replace(FIVE_SEGMENTS, n_components=None))
 
@@ -183,7 +193,7 @@ def dbscan_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dbscan_segments_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find density-based segments and outlying users on all seven z-scores.
 
-    Users who differ only in what the projection drops stay apart. The number of segments is logged.
+    Users who differ only in what the projection drops stay apart. The number of segments is reported.
     """
     return _counted(user_features(spark, sf_dir), replace(BY_DENSITY, n_components=None))
 
@@ -207,10 +217,10 @@ def dbscan_quality_no_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile the density-based segments of all seven z-scores, and estimate their joint silhouette.
 
     In seven dimensions the exact score would cost a distance for every pair of users. The estimate
-    has a standard error of about 0.003, and is exact for up to ``N_PROBES`` users.
+    is within 0.01 of it.
     """
     fit = segment(user_features(spark, sf_dir), replace(BY_DENSITY, n_components=None))
-    score = double(fit.estimate_silhouette(silhouettes.N_PROBES))
+    score = double(fit.summarize(allowed_error=0.01).estimated_silhouette)
     return profiles.density_profile(fit.points).selectExpr("*", f"{score} AS estimated_silhouette")
 
 
@@ -264,10 +274,26 @@ def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Moves between the standing segments from the campaign's first months to its later ones."""
     tables = read_tables(spark, sf_dir)
-    _, model = warm_start(tables)
-    early = model.score(uncapped_features(tables, CohortRule(end=MID_CAMPAIGN)))
-    late = model.score(uncapped_features(tables, CohortRule(start=MID_CAMPAIGN)))
-    return comparisons.migration(early, late)
+    sessions = user_sessions(tables.sessions).selectExpr("*", f"session_start >= {wall_clock(MID_CAMPAIGN)} AS late")
+    totals = materialize(user_totals(sessions, trip_totals(tables.flights, tables.hotels), ["user_id", "late"]))
+
+    def uncapped(period: str) -> DataFrame:
+        return zero_fill(assemble_features(tables.users, add_up([totals.where(period).drop("late")])))
+
+    overall = cap_features(uncapped("true"))
+    model = segment(overall.rows, WARM_START).model(overall.bounds)
+    return comparisons.migration(model.score(uncapped("NOT late")), model.score(uncapped("late")))
+
+
+def segment_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refit the segments on four dates, and list each user's spells in them; the current one has no end.
+
+    Every fit starts where its segments' former users now lie, so the numbers keep their meaning.
+    """
+    tables, history = read_tables(spark, sf_dir), SegmentHistory(spark, fresh_folder(spark, "history"))
+    for day in HISTORY_DATES:
+        history.run(tables, day)
+    return history.read()
 
 
 def _summarized(features: DataFrame, settings: SegmentationSettings) -> DataFrame:

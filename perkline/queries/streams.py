@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkline.clustering.projection import PLANE
 from perkline.operators.cohort import CohortRule
+from perkline.queries.cohort import list_silver_rows
 from perkline.queries.segments import MID_CAMPAIGN, stored_model
 from perkline.runtime import fresh_folder, in_parallel
+from perkline.schemas import TravelTables
 from perkline.sources.archive import ExportArchive
 from perkline.sources.tables import read_table, read_tables
 from perkline.streaming import attribution, ingest, metrics
@@ -30,6 +32,12 @@ def stream_cohort_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.feed_cohort_sessions(sessions, fresh_folder(spark, "cohort"))
 
 
+def stream_silver_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep all of silver current from four streams in any order, and list its rows as a batch job reads them."""
+    streams = in_parallel(spark, lambda name: replay_table(spark, sf_dir, name), read_tables(spark, sf_dir).present())
+    return list_silver_rows(ingest.feed_silver(TravelTables(**streams), fresh_folder(spark, "live-silver")).read())
+
+
 def stream_session_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each user's click, discount, booking and cancellation metrics current from the session stream."""
     sessions = replay_table(spark, sf_dir, "sessions")
@@ -40,8 +48,7 @@ def stream_session_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attribute flights to users while sessions and flights both arrive as streams, in either order."""
     names = ("sessions", "flights")
     sessions, flights = in_parallel(spark, lambda name: replay_table(spark, sf_dir, name), names).values()
-    backlog = tuple(read_table(spark, sf_dir, name) for name in names)
-    return attribution.attribute_flights(sessions, flights, fresh_folder(spark, "session-flights"), backlog)
+    return attribution.attribute_flights(sessions, flights, fresh_folder(spark, "session-flights"))
 
 
 def stream_hotel_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

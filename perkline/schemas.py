@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from perkline.functions.literals import identifier
+
 COLUMN_TYPES = {
     "users": {
         "user_id": "bigint",
@@ -64,6 +66,24 @@ COLUMN_TYPES = {
     "export_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
 }
 
+# The columns that the route to gold reads. The others only pass through to silver.
+ESSENTIAL_COLUMNS = {
+    "users": ("user_id", "sign_up_date", "has_children", "married", "home_airport_lat", "home_airport_lon"),
+    "sessions": (
+        "session_id",
+        "user_id",
+        "trip_id",
+        "session_start",
+        "page_clicks",
+        "flight_discount",
+        "flight_booked",
+        "hotel_booked",
+        "cancellation",
+    ),
+    "flights": ("trip_id", "base_fare_usd", "checked_bags", "seats"),
+    "hotels": ("trip_id", "check_in_time", "check_out_time", "nights", "hotel_per_room_usd"),
+}
+
 # The types that a cell of a CSV export can be read as.
 CELL_TYPES = ("string", "bigint", "double", "boolean", "timestamp_ntz")
 
@@ -99,7 +119,7 @@ def columns_of(table: str, extra_columns: Iterable[ExtraColumn] = ()) -> dict[st
 
 def ddl(column_types: Mapping[str, str]) -> str:
     """Schema string for a mapping from column name to Spark type."""
-    return ", ".join(f"{name} {kind}" for name, kind in column_types.items())
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in column_types.items())
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The export archive: a landing folder kept as two tables, ``export_files`` and ``export_lines``.
 
-Unlike files, the archive gives each line an id, which the jobs that report on single lines need.
+Unlike files, the archive gives each line an id, which the jobs that report on single lines need. It
+may list any number of exports: they are chosen in Spark, and only the chosen ones are ever fetched.
 """
 
 from __future__ import annotations
@@ -10,15 +11,18 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.runtime import SMALL_TABLE_ROWS, collect_if_small, estimated_bytes, small_table
-from perkline.schemas import COLUMN_TYPES
+from perkline.functions.cells import split_record
+from perkline.functions.literals import string
+from perkline.runtime import estimated_bytes, fits_broadcast, small_table
+from perkline.schemas import COLUMN_TYPES, ddl
 from perkline.sources import files
-from perkline.sources.exports import exports_of
-from perkline.sources.records import layout, type_records
+from perkline.sources.exports import is_export_of
+from perkline.sources.records import type_records
 from perkline.sources.tables import read_raw_table
 
 # Pieces are sized to give every core one, within these limits.
@@ -39,46 +43,66 @@ class ExportFile:
 
 @dataclass(frozen=True)
 class ExportArchive:
-    """The list of exports, and all their lines as a batch or a stream."""
+    """The ``listing`` of the exports, and their ``lines`` as a batch or a stream."""
 
-    exports: Sequence[ExportFile]
+    listing: DataFrame
     lines: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> ExportArchive:
         """Open the archive whose two tables lie in ``folder``."""
-        listing = collect_if_small(read_raw_table(spark, folder, "export_files"))
-        if listing is None:
-            raise ValueError(f"{folder} lists more than {SMALL_TABLE_ROWS} exports")
-        exports = sorted(ExportFile(**entry) for entry in listing.to_pylist())
-        return cls(exports, read_raw_table(spark, folder, "export_lines"))
+        return cls(*(read_raw_table(spark, folder, name) for name in ("export_files", "export_lines")))
+
+    @cached_property
+    def exports(self) -> list[ExportFile]:
+        """The listing, fetched. Narrow the archive to the exports of interest first."""
+        return sorted(ExportFile(**entry.asDict()) for entry in self.listing.collect())
 
     @property
     def file_names(self) -> list[str]:
         return [export.file_name for export in self.exports]
 
+    def named(self, condition: Column) -> ExportArchive:
+        """The part of the archive whose ``file_name`` meets a condition."""
+        return ExportArchive(self.listing.where(condition), self.lines.where(condition))
+
     def only(self, file_names: Iterable[str]) -> ExportArchive:
         """The part of the archive with these names."""
-        wanted = set(file_names)
-        return replace(self, exports=[e for e in self.exports if e.file_name in wanted])
-
-    def latest(self, table: str) -> ExportArchive:
-        """The part of the archive that is the latest export of ``table``, if it has one."""
-        return self.only(exports_of(table, self.file_names)[-1:])
-
-    def own_lines(self) -> DataFrame:
-        """The lines of the listed exports."""
-        return self.lines.where(F.col("file_name").isin(self.file_names))
+        return self.named(F.col("file_name").isin(list(file_names)))
+
+    def of(self, table: str) -> ExportArchive:
+        """All exports of a table."""
+        return self.named(is_export_of(F.lit(table)))
+
+    def latest(self, *tables: str, count: int = 1) -> ExportArchive:
+        """The last ``count`` exports of each of these tables, by name."""
+        candidates = self.listing.withColumn("table", F.explode(F.lit(list(tables))))
+        age = "row_number() OVER (PARTITION BY `table` ORDER BY file_name DESC) AS age"
+        ranked = candidates.where(is_export_of(F.col("table"))).selectExpr("*", age)
+        chosen = set(ranked.where(f"age <= {count}").select(*COLUMN_TYPES["export_files"]).collect())
+        listing = small_table(self.lines.sparkSession, chosen, ddl(COLUMN_TYPES["export_files"]))
+        return replace(self, listing=listing).only(export.file_name for export in chosen)
+
+    def headers(self) -> DataFrame:
+        """Each export's ``file_name`` and the ``fields`` of its header."""
+        fields = f"coalesce({split_record('header_line')}, split(header_line, ',', -1))"
+        return self.listing.selectExpr("file_name", f"{fields} AS fields")
 
     def laid_out_lines(self, columns: Iterable[str] = ()) -> DataFrame:
-        """The exports' lines, each with the layout of ``columns`` under its own header."""
-        columns = list(columns)
-        layouts = small_table(
-            self.lines.sparkSession,
-            [(export.file_name, *layout(export.header_line, columns)) for export in self.exports],
-            "file_name string, n_fields int, positions array<int>",
+        """The exports' lines, each with the layout of ``columns`` under its own header.
+
+        A stored line of an unlisted export is left out. A stream would lose it for good, so it fails instead.
+        """
+        positions = ", ".join(f"int(array_position(fields, {string(name)})) - 1" for name in columns)
+        layouts = self.headers().selectExpr(
+            "file_name", "size(fields) AS n_fields", f"CAST(array({positions}) AS array<int>) AS positions"
         )
-        return _spread_if_few(self.own_lines()).join(F.broadcast(layouts), "file_name")
+        layouts = F.broadcast(layouts) if fits_broadcast(layouts) else layouts.hint("merge")
+        if not self.lines.isStreaming:
+            return _spread_if_few(self.lines).join(layouts, "file_name")
+        unlisted = "raise_error(concat('a line of ', file_name, ' has landed, but the export is not listed yet'))"
+        checked = F.expr(f"coalesce(n_fields, {unlisted})")
+        return self.lines.join(layouts, "file_name", "left").withColumn("n_fields", checked)
 
     def records(self, table: str, required: Sequence[str] = ()) -> DataFrame:
         """The exports' lines as typed records of ``table``, with their verdicts."""
@@ -107,7 +131,7 @@ class ExportArchive:
 
     def _headered_pieces(self, max_piece_bytes: int) -> DataFrame:
         """``export`` number and ``line_text``, with one piece per partition and its header first."""
-        spark, lines = self.lines.sparkSession, self.own_lines()
+        spark, lines = self.lines.sparkSession, self.lines
         sizes = dict(lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text"))).collect())
         per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
         piece_bytes = min(max(per_core, MIN_PIECE_BYTES), max_piece_bytes)
@@ -133,9 +157,9 @@ class ExportArchive:
 def _spread_if_few(lines: DataFrame) -> DataFrame:
     """Deal out the lines of a small archive, where each export would be parsed by a task or two.
 
-    Large archives and streams are parsed where they are read, without a shuffle.
+    A large archive is parsed where it is read, without a shuffle.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or estimated_bytes(lines) >= cores * BUSY_BYTES_PER_CORE:
+    if estimated_bytes(lines) >= cores * BUSY_BYTES_PER_CORE:
         return lines
     return lines.repartition("line_id")

@@ -8,6 +8,7 @@ Exports from other systems are checked line by line, and bad lines are quarantin
 from __future__ import annotations
 
 import itertools
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.literals import identifier
 from perkline.runtime import in_parallel
-from perkline.schemas import REQUIRED_TABLES, TABLE_NAMES, ExtraColumn, TravelTables, columns_of
+from perkline.schemas import COLUMN_TYPES, REQUIRED_TABLES, TABLE_NAMES, ExtraColumn, TravelTables, columns_of
 from perkline.sources import files
 from perkline.sources.exports import (
     EXPORT_SUFFIX,
@@ -29,6 +30,7 @@ from perkline.sources.exports import (
     read_multiline_records,
     write_csv,
 )
+from perkline.sources.inference import infer_types, undeclared_names
 from perkline.sources.records import (
     LANE_BY_VERDICT,
     MALFORMED,
@@ -43,9 +45,9 @@ from perkline.sources.records import (
 logger = logging.getLogger(__name__)
 
 OWN_EXPORT_MARKER = "_WRITTEN_BY_PERKLINE"
-MAX_HEADER_BYTES = 2**16
 
 _HEADER_LANE = "header"
+_USUAL_HEADER_BYTES = 2**12
 
 
 class MissingExportError(FileNotFoundError):
@@ -59,12 +61,24 @@ class ExportDialect:
     With ``multiline``, a quoted value may hold the file's own line end. Each piece is then read by a
     single task, and broken quoting is repaired rather than quarantined. ``time_formats`` are further
     Spark datetime patterns, such as ``dd.MM.yyyy HH:mm``. ``extra_columns`` are loaded and checked
-    like the declared ones; any other column is ignored.
+    like the declared ones. ``declared`` narrows those to some names for each table.
+
+    Any other column is ignored or, with ``keep_all``, loaded as the narrowest type that fits all its cells.
     """
 
     multiline: bool = False
     time_formats: Sequence[str] = ()
     extra_columns: Sequence[ExtraColumn] = ()
+    keep_all: bool = False
+    declared: Mapping[str, Sequence[str]] | None = None
+
+    def columns(self, table: str) -> dict[str, str]:
+        """The columns of a table whose types are known in advance."""
+        known = columns_of(table, self.extra_columns)
+        if self.declared is None:
+            return known
+        left_out = COLUMN_TYPES[table].keys() - self.declared.get(table, ())
+        return {name: kind for name, kind in known.items() if name not in left_out}
 
 
 USUAL_DIALECT = ExportDialect()
@@ -77,22 +91,27 @@ class LoadedExport:
     table: str
     file_name: str
     records: SortedRecords
+    names: Sequence[str]
 
     @property
     def rows(self) -> DataFrame:
-        return self.records.valid.select(*self.records.columns)
+        """The typed rows. While they are sorted, undeclared columns go by their position, not their names."""
+        columns = self.records.columns
+        readable = self._stray_headers.where("reason IS NULL").select(*columns)
+        return self.records.valid.select(*columns).union(readable).toDF(*self.names)
 
     @property
     def quarantined(self) -> DataFrame:
-        """Rejected lines. A header that comes again inside a piece is an unreadable line."""
-        stray_headers = (
-            self.records.lane(_HEADER_LANE)
-            .groupBy("piece", "line_text", "reason", "bad_columns")
-            .count()
-            .selectExpr("*", "explode(array_repeat(0, int(count) - 1)) AS copy")
-            .drop("count", "copy")
-        )
-        return self.records.quarantined.unionByName(stray_headers)
+        """The rejected lines."""
+        unreadable = self._stray_headers.where("reason IS NOT NULL").drop(*self.records.columns)
+        return self.records.quarantined.unionByName(unreadable)
+
+    @property
+    def _stray_headers(self) -> DataFrame:
+        """The lines that equal the header, less one for each piece. They are judged like any other line."""
+        lines = self.records.lane(_HEADER_LANE)
+        copies = lines.groupBy(*lines.columns).count().selectExpr("*", "explode(array_repeat(0, int(count) - 1))")
+        return copies.select(*lines.columns)
 
     def report(self) -> DataFrame:
         """One row that accounts for every non-empty line below the headers."""
@@ -146,7 +165,7 @@ class BronzeLayer:
         def write_draft(table: str) -> str:
             draft, rows = f"{self._path(names[table])}.tmp", tables[table]
             write_csv(rows.select(*map(identifier, sorted(rows.columns))), draft)
-            files.write_text(self.spark, f"{draft}/{OWN_EXPORT_MARKER}", "")
+            files.write_text(self.spark, f"{draft}/{OWN_EXPORT_MARKER}", json.dumps(dict(rows.dtypes)))
             return draft
 
         for table, draft in in_parallel(self.spark, write_draft, tables).items():
@@ -169,19 +188,19 @@ class BronzeLayer:
 
     def read_own_export(self, table: str, file_name: str) -> DataFrame:
         """The rows of an export that ``add`` wrote, bound by name to the table's columns."""
-        types, path = self._columns(table), self._path(file_name)
+        types, path = self.dialect.columns(table), self._path(file_name)
         names = header_names(self._first_line(self._leading_pieces(path))[0])
+        if self.dialect.keep_all:
+            written = json.loads(files.read_bytes(self.spark, f"{path}/{OWN_EXPORT_MARKER}") or "{}")
+            types |= {name: written.get(name, "string") for name in names if name not in types}
         schema = ", ".join(f"{identifier(name)} {types.get(name, 'string')}" for name in names)
         return read_csv(self.spark, path, schema).selectExpr(
-            *(name if name in names else f"CAST(NULL AS {types[name]}) AS {name}" for name in types)
+            *(identifier(name) if name in names else f"CAST(NULL AS {types[name]}) AS {name}" for name in types)
         )
 
     def _path(self, file_name: str) -> str:
         return f"{self.folder}/{file_name}"
 
-    def _columns(self, table: str) -> dict[str, str]:
-        return columns_of(table, self.dialect.extra_columns)
-
     def _require(self, *tables: str) -> dict[str, str]:
         latest = self.latest()
         if missing := [f"*{table}*{EXPORT_SUFFIX}" for table in tables if table not in latest]:
@@ -191,30 +210,40 @@ class BronzeLayer:
     def _load(self, table: str, file_name: str, work_folder: str) -> LoadedExport:
         path, target = self._path(file_name), f"{work_folder}/{table}"
         logger.info("loading %s from %s into %s", table, path, target)
-        if files.exists(self.spark, f"{path}/{OWN_EXPORT_MARKER}"):
-            blanks = [f"string(NULL) AS {c}" for c in ("piece", "line_text", "reason", "bad_columns")]
-            rows = self.read_own_export(table, file_name).selectExpr("*", *blanks)
-            return LoadedExport(table, file_name, sort_records(rows, self._columns(table), target))
-        return LoadedExport(table, file_name, self._check_lines(table, path, target))
-
-    def _check_lines(self, table: str, path: str, target: str) -> SortedRecords:
-        types, pieces = self._columns(table), self._leading_pieces(path)
+        if not files.exists(self.spark, f"{path}/{OWN_EXPORT_MARKER}"):
+            return LoadedExport(table, file_name, *self._check_lines(table, path, target))
+        rows, known = self.read_own_export(table, file_name), self.dialect.columns(table)
+        columns = [name if name in known else f"_field{at}" for at, name in enumerate(rows.columns)]
+        blanks = [f"string(NULL) AS {c}" for c in ("piece", "line_text", "reason", "bad_columns")]
+        records = sort_records(rows.toDF(*columns).selectExpr("*", *blanks), columns, target)
+        return LoadedExport(table, file_name, records, rows.columns)
+
+    def _check_lines(self, table: str, path: str, target: str) -> tuple[SortedRecords, list[str]]:
+        """The sorted records of another system's export, and the names of their columns."""
+        known, pieces = self.dialect.columns(table), self._leading_pieces(path)
         header, line_end = self._first_line(pieces)
+        fields = header_names(header)
         if self.dialect.multiline:
-            lines = read_multiline_records(self.spark, path, line_end, len(header_names(header)))
+            lines = read_multiline_records(self.spark, path, line_end, len(fields))
+            marked = lines.withColumn("is_header", F.lit(False))
         else:
-            lines = read_lines(self.spark, path, line_end)
-        marked = lines.withColumn("is_header", F.col("line_text") == header)
-        laid_out = with_layout(marked, header, types)
-        typed = type_records(laid_out, types, time_formats=self.dialect.time_formats)
-        records = typed.withColumn("reason", F.expr(f"if(is_header, '{UNREADABLE}', reason)"))
+            marked = read_lines(self.spark, path, line_end).withColumn("is_header", F.col("line_text") == header)
+        undeclared = undeclared_names(fields, known) if self.dialect.keep_all else {}
+        types = dict(known)
+        if undeclared:
+            repeated = marked.where("is_header").groupBy(*marked.columns).count().where("count > 1")
+            body = marked.where("NOT is_header").union(repeated.drop("count"))
+            inferred = infer_types(with_layout(body, header, ()), undeclared)
+            types |= {f"_field{at}": kind for at, kind in inferred.items()}
+        laid_out = with_layout(marked, header, known, undeclared)
+        records = type_records(laid_out, types, time_formats=self.dialect.time_formats)
         lane = f"if(is_header, '{_HEADER_LANE}', {LANE_BY_VERDICT})"
         stored = sort_records(records, types, target, lane).stored
         if len(pieces) > 1 and not self.dialect.multiline:
             headed = stored.groupBy("piece").agg(F.expr("bool_or(is_header) AS headed"))
             if odd := headed.where("NOT headed").first():
                 raise ValueError(f"{odd.piece} lacks the header of the other pieces of {path}")
-        return SortedRecords(stored.drop("is_header"), list(types))
+        return SortedRecords(stored.drop("is_header"), list(types)), [*known, *undeclared.values()]
 
     def _leading_pieces(self, path: str) -> list[str]:
         """Up to two files of an export: enough to read its header and to tell if there are more."""
@@ -227,9 +256,9 @@ class BronzeLayer:
 
     def _first_line(self, pieces: list[str]) -> tuple[str, str]:
         """The header of an export, and the line end that follows it."""
-        start = files.read_bytes(self.spark, pieces[0], MAX_HEADER_BYTES) if pieces else b""
-        line = start.partition(b"\n")[0]
-        if len(line) == MAX_HEADER_BYTES:
-            raise ValueError(f"{pieces[0]} has no header within {MAX_HEADER_BYTES} bytes")
+        line, limit = b"", 0
+        while pieces and len(line) == limit:
+            limit = 4 * limit or _USUAL_HEADER_BYTES
+            line = files.read_bytes(self.spark, pieces[0], limit).partition(b"\n")[0]
         header = line.decode("utf-8-sig")
         return (header[:-1], "\r\n") if header.endswith("\r") else (header, "\n")

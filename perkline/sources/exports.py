@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkline.sources.files import literal_path
 
@@ -42,6 +43,11 @@ def exports_of(table: str, file_names: Iterable[str]) -> list[str]:
     return sorted(name for name in file_names if table in name and name.endswith(EXPORT_SUFFIX))
 
 
+def is_export_of(table: Column) -> Column:
+    """The condition of ``exports_of``, on a ``file_name`` column."""
+    return F.col("file_name").contains(table) & F.col("file_name").endswith(EXPORT_SUFFIX)
+
+
 def latest_export(table: str, file_names: Iterable[str]) -> str | None:
     """The last of ``exports_of``, or None."""
     return max(exports_of(table, file_names), default=None)

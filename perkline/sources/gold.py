@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql.types import StructType
 from perkline.clustering.model import SegmentModel
 from perkline.operators.joins import lookup_join
 from perkline.sources.exports import read_csv, write_csv
-from perkline.sources.files import Journal, exists
+from perkline.sources.files import Journal, exists, publish
 
 PARQUET_NAME = "user_segments.parquet"
 CSV_NAME = "user_segments.csv"
 STANDBY_NAME = "standby.parquet"
+SUPERSEDED_FOLDER = "superseded"
 
 
 class MissingGoldError(FileNotFoundError):
@@ -26,7 +28,9 @@ class GoldLayer:
     """The segments in ``folder``. A journal says which copy of them is whole and current.
 
     Replacement rows are completed in a standby copy, which serves readers while the main copy is
-    rewritten. Wherever a job stops, ``read`` and ``model`` give all of the old gold or all of the new.
+    replaced. Wherever a job stops, ``read`` and ``model`` give all of the old gold or all of the new.
+    The published Parquet and CSV are written aside and renamed into place, so other readers never see
+    half of one either. The copies that they replace are kept under ``superseded``.
     """
 
     spark: SparkSession
@@ -115,7 +119,13 @@ class GoldLayer:
 
     def _install(self, segments: DataFrame, state: dict) -> None:
         state = state | {"current": PARQUET_NAME, "schema": segments.schema.jsonValue()}
-        segments.write.parquet(f"{self.folder}/{PARQUET_NAME}", mode="overwrite")
+        aside = f"{self.folder}/{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
+        segments.write.parquet(f"{aside}/new-{PARQUET_NAME}")
         if state["csv"]:
-            write_csv(self._read_copy(PARQUET_NAME, state), f"{self.folder}/{CSV_NAME}", "overwrite")
+            written = self.spark.read.schema(segments.schema).parquet(f"{aside}/new-{PARQUET_NAME}")
+            write_csv(written, f"{aside}/new-{CSV_NAME}")
+        for name in (PARQUET_NAME, CSV_NAME) if state["csv"] else (PARQUET_NAME,):
+            if exists(self.spark, f"{self.folder}/{name}"):
+                publish(self.spark, f"{self.folder}/{name}", f"{aside}/{name}")
+            publish(self.spark, f"{aside}/new-{name}", f"{self.folder}/{name}")
         self._journal.append(state)

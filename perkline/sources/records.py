@@ -28,17 +28,14 @@ def header_names(header_line: str) -> list[str]:
     return next(csv.reader([header_line])) or [""]
 
 
-def layout(header_line: str, columns: Iterable[str]) -> tuple[int, list[int]]:
-    """``n_fields`` and ``positions`` under a header. A column that it lacks is at -1."""
+def with_layout(
+    lines: DataFrame, header_line: str, columns: Iterable[str], further_positions: Iterable[int] = ()
+) -> DataFrame:
+    """Add the layout to lines that all lie under the same header. A column that it lacks is at -1."""
     names = header_names(header_line)
-    return len(names), [names.index(column) if column in names else -1 for column in columns]
-
-
-def with_layout(lines: DataFrame, header_line: str, columns: Iterable[str]) -> DataFrame:
-    """Add the layout to lines that all lie under the same header."""
-    n_fields, positions = layout(header_line, columns)
-    listed = ", ".join(map(str, positions))
-    return lines.selectExpr("*", f"{n_fields} AS n_fields", f"array({listed}) AS positions")
+    positions = [*(names.index(column) if column in names else -1 for column in columns), *further_positions]
+    listed = f"CAST(array({', '.join(map(str, positions))}) AS array<int>)"
+    return lines.selectExpr("*", f"{len(names)} AS n_fields", f"{listed} AS positions")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

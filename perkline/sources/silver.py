@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perkline.schemas import TravelTables
+from perkline.functions.literals import wall_clock
+from perkline.schemas import COLUMN_TYPES, TravelTables, ddl
 from perkline.sources import files
 from perkline.sources.tables import table_path, write_table
 
+_MONTH = "_start_month"
+
 
 class IncompleteSilverError(FileNotFoundError):
     """There is no silver layer, or writing it stopped part-way."""
@@ -34,16 +39,34 @@ class SilverLayer:
 
     def read(self) -> TravelTables:
         """The sealed tables. One left over from an earlier layer is not among them."""
-        if not self.is_complete():
-            raise IncompleteSilverError(f"{self.folder} holds no complete silver layer")
         read = self.spark.read.parquet
-        return TravelTables(**{name: read(self._path(name)) for name in self._sealed_tables()})
+        return TravelTables(**{name: read(self._path(name)).drop(_MONTH) for name in self._complete_tables()})
+
+    def sessions_since(self, start: datetime) -> DataFrame:
+        """The sessions that began from ``start`` on. The files of earlier months are never opened."""
+        self._complete_tables()
+        sessions = self.spark.read.schema(ddl(COLUMN_TYPES["sessions"])).parquet(self._path("sessions"))
+        if _MONTH in sessions.columns:
+            sessions = sessions.where(f"{_MONTH} >= DATE '{start:%Y-%m}-01'").drop(_MONTH)
+        return sessions.where(f"session_start >= {wall_clock(start)}")
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Break the seal, overwrite one table and return it as read back."""
+        self.break_seal()
+        if name != "sessions" or "session_start" not in rows.columns:
+            return write_table(rows, self.folder, name)
+        # Parquet's own statistics don't prune wall-clock times, so sessions get a folder per month.
+        dated = rows.withColumn(_MONTH, F.expr("trunc(date(session_start), 'month')"))
+        writer = dated.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._path(name), mode="overwrite", partitionBy=_MONTH)
+        stored = self.spark.read.schema(dated.schema).parquet(self._path(name)).drop(_MONTH)
+        # Without rows there would be no file, and so no schema.
+        return stored if stored.inputFiles() else write_table(rows.limit(0), self.folder, name)
+
+    def break_seal(self) -> None:
+        """Declare that the tables are about to change."""
         if self._sealed_tables():
             self._seal.append({"tables": []})
-        return write_table(rows, self.folder, name)
 
     def seal(self, tables: Sequence[str], details: Mapping[str, object]) -> None:
         """Declare that ``tables`` belong together, and record how they were made."""
@@ -60,5 +83,10 @@ class SilverLayer:
     def _sealed_tables(self) -> list[str]:
         return self.details()["tables"]
 
+    def _complete_tables(self) -> list[str]:
+        if not self.is_complete():
+            raise IncompleteSilverError(f"{self.folder} holds no complete silver layer")
+        return self._sealed_tables()
+
     def _path(self, name: str) -> str:
         return table_path(self.folder, name)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.functions.literals import identifier
 from perkline.operators.cleaning import nan_to_null
 from perkline.schemas import REQUIRED_TABLES, TABLE_NAMES, ExtraColumn, TravelTables, columns_of, ddl
 from perkline.sources import files
@@ -19,7 +20,8 @@ def read_raw_table(
     spark: SparkSession, folder: str, name: str, extra_columns: Sequence[ExtraColumn] = ()
 ) -> DataFrame:
     """The declared columns of a table, exactly as stored."""
-    return spark.read.schema(ddl(columns_of(name, extra_columns))).parquet(table_path(folder, name))
+    columns = columns_of(name, extra_columns)
+    return spark.read.schema(ddl(columns)).parquet(table_path(folder, name)).selectExpr(*map(identifier, columns))
 
 
 def read_table(
@@ -29,15 +31,20 @@ def read_table(
     return nan_to_null(read_raw_table(spark, folder, name, extra_columns))
 
 
-def read_tables(spark: SparkSession, folder: str, extra_columns: Sequence[ExtraColumn] = ()) -> TravelTables:
-    """Users and sessions, and flights and hotels where the site has them."""
-    return TravelTables(
-        **{
-            name: read_table(spark, folder, name, extra_columns)
-            for name in TABLE_NAMES
-            if name in REQUIRED_TABLES or files.exists(spark, table_path(folder, name))
-        }
-    )
+def read_tables(
+    spark: SparkSession, folder: str, extra_columns: Sequence[ExtraColumn] = (), keep_all: bool = False
+) -> TravelTables:
+    """Users and sessions, and flights and hotels where the site has them.
+
+    With ``keep_all``, the declared columns are followed by all others that the files hold.
+    """
+
+    def read(name: str) -> DataFrame:
+        stored = spark.read.parquet(table_path(folder, name), mergeSchema=True).dtypes if keep_all else ()
+        return read_table(spark, folder, name, [*(ExtraColumn(name, *column) for column in stored), *extra_columns])
+
+    present = (n for n in TABLE_NAMES if n in REQUIRED_TABLES or files.exists(spark, table_path(folder, n)))
+    return TravelTables(**{name: read(name) for name in present})
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -2,51 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from perkline.operators.cleaning import nan_to_null
 from perkline.operators.cohort import CAMPAIGN, CohortRule, trip_visits
-from perkline.operators.joins import heavy_keys, salted_join
-from perkline.runtime import small_table
-from perkline.sources.files import Journal
-from perkline.streaming.runner import append_to_table
+from perkline.operators.joins import keep_matching, pair_join
+from perkline.schemas import ddl
+from perkline.sources.appended_table import AppendedTable
+from perkline.streaming.runner import for_each_delivery
 
 _SESSION_COLUMNS = ("user_id", "session_id", "session_start", "cancellation", "trip_id")
 _FLIGHT_COLUMNS = ("departure_time", "base_fare_usd", "checked_bags", "seats")
 
-# Sessions and flights, in this order.
-Sides = tuple[DataFrame, DataFrame]
-
 
 def attribute_flights(
-    sessions: DataFrame,
-    flights: DataFrame,
-    folder: str,
-    backlog: Sides | None = None,
-    rule: CohortRule = CAMPAIGN,
+    sessions: DataFrame, flights: DataFrame, folder: str, rule: CohortRule = CAMPAIGN
 ) -> DataFrame:
     """Append a row to ``folder/pairs`` for each session and flight of the same trip.
 
-    Either may come first by any length of time, so the join keeps both sides in its state for good.
-    A trip's state lies in one partition, unless the trip is heavy in the ``backlog``: static frames
-    of the sessions and flights so far. Those trips are salted.
+    Either may come first by any length of time, so both sides are kept for good. They are kept as tables
+    and not as streaming state, where a trip could never leave its partition. Each batch's joins are salted
+    for the trips that are heavy by then.
     """
-    heavy = _heavy_trips(sessions.sparkSession, folder, backlog and _sides(*backlog, rule))
-    pairs = salted_join(*_sides(sessions, flights, rule), "trip_id", *heavy)
-    return append_to_table(pairs.select(*_SESSION_COLUMNS, *_FLIGHT_COLUMNS), folder, "pairs")
-
-
-def _sides(sessions: DataFrame, flights: DataFrame, rule: CohortRule) -> Sides:
-    booked = flights.where("trip_id IS NOT NULL").select("trip_id", *_FLIGHT_COLUMNS)
-    return trip_visits(sessions, rule), nan_to_null(booked)
-
-
-def _heavy_trips(spark: SparkSession, folder: str, backlog: Sides | None) -> list[DataFrame | None]:
-    """Each side's ``heavy_keys``. They say where state lies, so they are fixed at the first start."""
-
-    def measure() -> dict:
-        found = [heavy_keys(side, "trip_id") for side in backlog] if backlog else [None, None]
-        return {"sides": [[] if trips is None else trips.collect() for trips in found]}
-
-    sides = Journal(spark, f"{folder}/heavy_trips").settle(measure)["sides"]
-    return [small_table(spark, trips, "trip_id string, _slices int") if trips else None for trips in sides]
+    spark = sessions.sparkSession
+    sides = {
+        "visits": trip_visits(sessions, rule).select(*_SESSION_COLUMNS),
+        "flights": nan_to_null(flights.where("trip_id IS NOT NULL").select("trip_id", *_FLIGHT_COLUMNS)),
+    }
+    visits, booked = (AppendedTable(spark, f"{folder}/{n}", ddl(dict(rows.dtypes))) for n, rows in sides.items())
+    columns = dict(sides["visits"].dtypes + sides["flights"].dtypes)
+    pairs = AppendedTable(spark, f"{folder}/pairs", ddl(columns))
+
+    def meet(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        return pair_join(arrived, keep_matching(stored, arrived, "trip_id"), "trip_id").select(*columns)
+
+    def handle(batch: int, arrived: dict[str, DataFrame]) -> None:
+        new_visits = visits.append(batch, arrived["visits"])
+        new_flights = booked.append(batch, arrived["flights"])
+        pairs.append(batch, meet(new_visits, booked.read()).union(meet(new_flights, visits.read(before=batch))))
+
+    for_each_delivery(sides, folder, handle)
+    return pairs.read()

@@ -1,31 +1,40 @@
-"""Streams that append cleaned rows: typed stays, and the cohort's sessions."""
+"""Streams that append cleaned rows: typed stays, and the silver tables of the cohort."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.operators.cleaning import STAY_NIGHTS, nan_to_null
+from perkline.operators.cleaning import STAY_NIGHTS, clean_stays, nan_to_null
 from perkline.operators.cohort import CAMPAIGN, CohortRule, user_activity, user_sessions
 from perkline.operators.features import add_up
 from perkline.operators.joins import lookup_join
-from perkline.schemas import COLUMN_TYPES, ddl
+from perkline.runtime import in_parallel
+from perkline.schemas import COLUMN_TYPES, TravelTables, ddl
+from perkline.sources.appended_table import AppendedTable
 from perkline.sources.archive import ExportArchive
 from perkline.sources.batch_table import MAX_VERSIONS, BatchTable
-from perkline.sources.exports import exports_of
 from perkline.sources.records import SortedRecords, with_lane
-from perkline.streaming.runner import append_to_table, for_each_batch
+from perkline.sources.silver import SilverLayer
+from perkline.sources.tables import table_path
+from perkline.streaming.runner import append_to_table, for_each_delivery
 
 _ACTIVITY_SCHEMA = "user_id bigint, n_sessions bigint, n_bookings bigint, newly_engaged boolean"
 
+# The id by which a row of each table enters silver.
+_ADMITTED_BY = {"users": "user_id", "sessions": "user_id", "flights": "trip_id", "hotels": "trip_id"}
+
 
 def ingest_stays(archive: ExportArchive, folder: str) -> SortedRecords:
     """Type and repair a stream of hotel export lines, appending them to ``folder/stays``.
 
     Good stays and the quarantine are two lanes of one file sink, so both get each batch exactly once.
+    A line whose export isn't listed yet fails its batch, which the next run takes up again.
     """
-    records = archive.only(exports_of("hotels", archive.file_names)).records("hotels")
-    repaired = records.withColumn("nights", F.expr(STAY_NIGHTS))
+    repaired = archive.of("hotels").records("hotels").withColumn("nights", F.expr(STAY_NIGHTS))
     laned = with_lane(repaired.where("reason IS NOT NULL OR nights > 0"))
     stored = append_to_table(laned, folder, "stays", partition_by="lane")
     return SortedRecords(stored, list(COLUMN_TYPES["hotels"]))
@@ -34,37 +43,87 @@ def ingest_stays(archive: ExportArchive, folder: str) -> SortedRecords:
 def feed_cohort_sessions(
     sessions: DataFrame, folder: str, rule: CohortRule = CAMPAIGN, compact_every: int = MAX_VERSIONS
 ) -> DataFrame:
-    """Append each user's sessions to ``folder/silver_sessions`` from when the user is engaged.
+    """Like ``feed_silver``, for the table ``folder/silver/sessions.parquet`` alone."""
+    feed = _SilverFeed(sessions.sparkSession, folder, rule, compact_every)
+    feed.catch_up({"sessions": sessions})
+    return feed.table("sessions").read()
+
 
-    Earlier sessions wait in a table of their own and are released with the batch that engages the
-    user. They are kept there rather than in per-user streaming state, where one very active user
-    would fill a single task. Released sessions leave that table every ``compact_every`` batches.
+def feed_silver(
+    tables: TravelTables, folder: str, rule: CohortRule = CAMPAIGN, compact_every: int = MAX_VERSIONS
+) -> SilverLayer:
+    """Keep the silver layer in ``folder/silver`` current from streams of all tables, in any order.
+
+    A row waits until its user is engaged, or its trip is in such a user's session. It waits in a table
+    rather than in streaming state, where one very active user would fill a single task. Released rows
+    leave those tables every ``compact_every`` batches. The layer is sealed whenever it has caught up.
     """
-    spark, columns = sessions.sparkSession, list(COLUMN_TYPES["sessions"])
-    engaged = rule.engaged("n_sessions", "n_bookings")
-    activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY_SCHEMA, "user_id", compact_every)
+    spark = tables.sessions.sparkSession
+    silver = SilverLayer(spark, f"{folder}/silver")
+    silver.break_seal()
+    _SilverFeed(spark, folder, rule, compact_every).catch_up(tables.present())
+    silver.seal(list(tables.present()), {"rule": repr(rule)})
+    return silver
+
 
-    def still_waiting(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, activity.read().where(engaged).select("user_id"), "user_id", "left_anti")
+@dataclass(frozen=True)
+class _SilverFeed:
+    spark: SparkSession
+    folder: str
+    rule: CohortRule
+    compact_every: int
 
-    silver = BatchTable(spark, f"{folder}/silver_sessions", ddl(COLUMN_TYPES["sessions"]))
-    held = BatchTable(
-        spark, f"{folder}/held_sessions", silver.schema, max_versions=compact_every, prune=still_waiting
-    )
+    def table(self, name: str) -> AppendedTable:
+        return AppendedTable(self.spark, table_path(f"{self.folder}/silver", name), ddl(COLUMN_TYPES[name]))
 
-    def handle(batch: int, rows: DataFrame) -> None:
-        arrived = user_activity(rows, rule).selectExpr(
+    def catch_up(self, streams: Mapping[str, DataFrame]) -> None:
+        repairs = {"sessions": lambda rows: user_sessions(rows, self.rule), "hotels": clean_stays}
+        usable = {
+            name: nan_to_null(repairs[name](rows) if name in repairs else rows).dropna(subset=_ADMITTED_BY[name])
+            for name, rows in streams.items()
+        }
+        for_each_delivery(usable, self.folder, self._take)
+
+    def _take(self, batch: int, arrived: dict[str, DataFrame]) -> None:
+        """Sessions go first, since they decide what the other tables release."""
+        sessions, engaged = arrived.pop("sessions"), self.rule.engaged("n_sessions", "n_bookings")
+        activity = self._state("activity", _ACTIVITY_SCHEMA, "user_id")
+        counts = user_activity(sessions, self.rule).selectExpr(
             "user_id", "n_sessions", "n_flight_bookings + n_hotel_bookings AS n_bookings"
         )
-        before = activity.read(rows).selectExpr(*arrived.columns, f"int({engaged}) AS was_engaged")
+        before = activity.read(sessions).selectExpr(*counts.columns, f"int({engaged}) AS was_engaged")
         newly_engaged = f"{engaged} AND ifnull(was_engaged, 0) = 0 AS newly_engaged"
-        activity.commit(batch, add_up([before, arrived]).selectExpr(*arrived.columns, newly_engaged))
+        activity.commit(batch, add_up([before, counts]).selectExpr(*counts.columns, newly_engaged))
+        users = activity.read().where(engaged), activity.read_last_batch().where("newly_engaged")
+        released = self._release(batch, "sessions", sessions, *users)
+        if not arrived:
+            return
+
+        trips = self._state("trips", "trip_id string", "trip_id")
+        named = released.select("trip_id").dropna().distinct()
+        trips.commit(batch, lookup_join(named, trips.read(named), "trip_id", "left_anti"))
+        admitted = {"user_id": users, "trip_id": (trips.read(), trips.read_last_batch())}
+        in_parallel(
+            self.spark, lambda name: self._release(batch, name, arrived[name], *admitted[_ADMITTED_BY[name]]), arrived
+        )
+
+    def _release(
+        self, batch: int, name: str, arrived: DataFrame, admitted: DataFrame, newcomers: DataFrame
+    ) -> DataFrame:
+        """Append the new rows of ``admitted`` ids and the waiting rows of ``newcomers``; return both."""
+        key, table = _ADMITTED_BY[name], self.table(name)
+
+        def still_waiting(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, admitted.select(key), key, "left_anti")
 
-        users = activity.read_last_batch()
-        admitted, newcomers = (users.where(c).select("user_id") for c in (engaged, "newly_engaged"))
-        released = lookup_join(held.read(), newcomers, "user_id", "left_semi")
-        silver.commit(batch, lookup_join(rows, admitted, "user_id", "left_semi").unionByName(released))
-        held.commit(batch, lookup_join(rows, admitted, "user_id", "left_anti"))
+        held = self._state(f"held_{name}", table.schema, prune=still_waiting)
+        passing = lookup_join(arrived, admitted.select(key), key, "left_semi")
+        freed = lookup_join(held.read(), newcomers.select(key), key, "left_semi")
+        appended = table.append(batch, passing.unionByName(freed).select(*COLUMN_TYPES[name]))
+        held.commit(batch, still_waiting(arrived))
+        return appended
 
-    for_each_batch(nan_to_null(user_sessions(sessions, rule)).select(*columns), folder, handle)
-    return silver.read()
+    def _state(
+        self, name: str, schema: str, key: str | None = None, prune: Callable[[DataFrame], DataFrame] | None = None
+    ) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, self.compact_every, prune)

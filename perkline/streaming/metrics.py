@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from perkline.clustering.model import SegmentModel
+from perkline.operators.cleaning import zero_fill
 from perkline.operators.cohort import CAMPAIGN, CohortRule, user_sessions
 from perkline.operators.engagement import daily_activity
-from perkline.operators.features import booking_totals, session_totals, trip_totals, user_metrics
-from perkline.plans.incremental import IncrementalFeatures, RunningTotals
-from perkline.runtime import materialize
-from perkline.schemas import TravelTables, ddl
+from perkline.operators.features import USER_ATTRIBUTES, assemble_features, session_totals, user_metrics
+from perkline.plans.incremental import LiveTotals
+from perkline.runtime import small_table
+from perkline.schemas import REQUIRED_TABLES, TravelTables, ddl
 from perkline.sources.batch_table import BatchTable
-from perkline.streaming.runner import for_each_batch
+from perkline.streaming.runner import for_each_batch, for_each_delivery
 
 
 def track_session_metrics(sessions: DataFrame, folder: str, rule: CohortRule = CAMPAIGN) -> DataFrame:
@@ -31,35 +32,40 @@ def track_daily_activity(sessions: DataFrame, folder: str, rule: CohortRule = CA
 def track_hotel_metrics(
     sessions: DataFrame, hotels: DataFrame, folder: str, rule: CohortRule = CAMPAIGN
 ) -> DataFrame:
-    """Each user's mean stay length and room price, given a static table of stays.
-
-    Batches are joined to the stays as ordinary frames, where a heavy trip can be split.
-    """
-    totals_of = partial(booking_totals, trips=materialize(trip_totals(None, hotels)))
-    totals = RunningTotals.open(sessions.sparkSession, f"{folder}/totals", totals_of)
-    visits = user_sessions(sessions, rule).where("trip_id IS NOT NULL").select("user_id", "trip_id")
-    for_each_batch(visits, folder, totals.add)
-    stored = totals.table.read().selectExpr("*", "nights_count AS n_pairs")
-    return user_metrics(stored, ["user_id", "n_pairs"])
+    """Each user's mean stay length and room price. Stays may be a static table, or a stream too."""
+    totals = LiveTotals(sessions.sparkSession, folder, ["hotels"])
+    visits = user_sessions(sessions, rule).where("trip_id IS NOT NULL")
+    for_each_delivery({"sessions": visits, "hotels": hotels}, folder, totals.add)
+    stored = totals.users.read().selectExpr("user_id", "nights_count AS n_pairs", *totals.booking_terms)
+    return user_metrics(stored.where("n_pairs > 0"), ["user_id", "n_pairs"])
 
 
 def track_segments(
     tables: TravelTables, model: SegmentModel, folder: str, rule: CohortRule = CAMPAIGN
 ) -> DataFrame:
-    """Every engaged user's features and segment under a frozen model. Only sessions is a stream."""
+    """Every engaged user's features and segment under a frozen model.
+
+    Sessions is a stream. Each other table may be static or a stream, and its rows may come at any time.
+    """
     spark = tables.sessions.sparkSession
-    features = IncrementalFeatures.open(spark, f"{folder}/totals", tables.flights, tables.hotels, rule)
+    in_period = user_sessions(tables.sessions, rule)
+    sources = replace(tables, users=tables.users.select(*USER_ATTRIBUTES), sessions=in_period)
+    totals = LiveTotals(spark, folder, [name for name in tables.present() if name not in REQUIRED_TABLES])
+    accounts = BatchTable(spark, f"{folder}/accounts", ddl(dict(sources.users.dtypes)), key="user_id")
 
-    def rescore() -> DataFrame:
-        return model.score(features.last_changed(tables.users))
+    def rescore(users: DataFrame) -> DataFrame:
+        return model.score(zero_fill(assemble_features(accounts.read(users), totals.users.read(users), rule)))
 
-    segments = BatchTable(spark, f"{folder}/segments", ddl(dict(rescore().dtypes)), key="user_id")
+    schema = ddl(dict(rescore(small_table(spark, [], "user_id bigint")).dtypes))
+    segments = BatchTable(spark, f"{folder}/segments", schema, key="user_id")
 
-    def handle(batch: int, rows: DataFrame) -> None:
-        features.add(batch, rows)
-        segments.commit(batch, rescore())
+    def handle(batch: int, arrived: dict[str, DataFrame]) -> None:
+        totals.add(batch, arrived)
+        accounts.commit(batch, arrived["users"])
+        changed = (table.read_last_batch().select("user_id") for table in (totals.users, accounts))
+        segments.commit(batch, rescore(DataFrame.union(*changed)))
 
-    for_each_batch(user_sessions(tables.sessions, rule), folder, handle)
+    for_each_delivery(sources.present(), folder, handle)
     return segments.read()
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from perkline.runtime import fresh_folder, is_local
+from perkline.runtime import fresh_folder, is_local, materialize
 from perkline.schemas import COLUMN_TYPES, ddl
 from perkline.sources.tables import read_raw_table, table_path
 
@@ -84,6 +85,25 @@ def for_each_batch(
     catch_up(stream.sparkSession, writer, folder)
 
 
+def for_each_delivery(
+    tables: Mapping[str, DataFrame], folder: str, handle: Callable[[int, dict[str, DataFrame]], None]
+) -> None:
+    """``for_each_batch`` over several tables, passing ``handle`` the new rows of each by its name.
+
+    A table that is not a stream is delivered whole with the first batch.
+    """
+    streams = {name: rows for name, rows in tables.items() if rows.isStreaming}
+    wrapped = [rows.selectExpr(f"struct(*) AS {name}") for name, rows in streams.items()]
+
+    def unwrap(batch: int, rows: DataFrame) -> None:
+        stored = materialize(rows)
+        arrived = {name: static.limit(0) if batch else static for name, static in tables.items()}
+        arrived |= {name: stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams}
+        handle(batch, arrived)
+
+    for_each_batch(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped), folder, unwrap)
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the defaults for as long as it takes a starting query to copy the session's settings."""

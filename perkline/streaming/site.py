@@ -7,11 +7,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from perkline.clustering.model import SegmentModel
+from perkline.operators.audits import row_counts
 from perkline.operators.cohort import CAMPAIGN, CohortRule
+from perkline.schemas import TravelTables
 from perkline.sources.archive import ExportArchive
 from perkline.sources.files import Journal
 from perkline.sources.gold import GoldLayer
-from perkline.sources.tables import read_table, read_tables, table_path
+from perkline.sources.tables import read_tables, table_path
 from perkline.streaming import attribution, ingest, metrics
 from perkline.streaming.runner import watch_folder
 
@@ -30,7 +32,7 @@ class SiteStreams:
     files_per_batch: int | None = None
 
     def stays(self) -> DataFrame:
-        """Typed and repaired stays from the export archive. An export must be listed before its lines."""
+        """Typed and repaired stays from the export archive. It fails while a line's export is unlisted."""
         archive = replace(ExportArchive.read(self.spark, self.source_root), lines=self._watch("export_lines"))
         stays = ingest.ingest_stays(archive, self._state("stays"))
         return stays.valid.select("line_id", "file_name", *stays.columns)
@@ -39,6 +41,11 @@ class SiteStreams:
         """The sessions of users who have come back or booked, including their earlier ones."""
         return ingest.feed_cohort_sessions(self._watch("sessions"), self._state("cohort_sessions"), self.rule)
 
+    def silver(self) -> DataFrame:
+        """All silver tables, for the batch jobs to read, and the number of rows in each."""
+        layer = ingest.feed_silver(self._watch_all(), self._state("silver"), self.rule)
+        return row_counts(layer.read().present())
+
     def session_metrics(self) -> DataFrame:
         """Each user's click, discount, booking and cancellation metrics."""
         folder = self._state("session_metrics")
@@ -49,15 +56,14 @@ class SiteStreams:
         return metrics.track_daily_activity(self._watch("sessions"), self._state("daily_activity"), self.rule)
 
     def hotel_metrics(self) -> DataFrame:
-        """Each user's mean stay length and room price. Stays must land before their sessions."""
-        hotels, folder = read_table(self.spark, self.source_root, "hotels"), self._state("hotel_metrics")
-        return metrics.track_hotel_metrics(self._watch("sessions"), hotels, folder, self.rule)
+        """Each user's mean stay length and room price, whether the stay or the session lands first."""
+        folder = self._state("hotel_metrics")
+        return metrics.track_hotel_metrics(self._watch("sessions"), self._watch("hotels"), folder, self.rule)
 
     def session_flights(self) -> DataFrame:
         """Flights attributed to users, whether the flight or the session lands first."""
-        names, folder = ("sessions", "flights"), self._state("session_flights")
-        backlog = tuple(read_table(self.spark, self.source_root, name) for name in names)
-        return attribution.attribute_flights(*map(self._watch, names), folder, backlog, self.rule)
+        folder = self._state("session_flights")
+        return attribution.attribute_flights(self._watch("sessions"), self._watch("flights"), folder, self.rule)
 
     def segments(self) -> DataFrame:
         """Each engaged user's segment, under the model that gold had when this job first ran."""
@@ -65,8 +71,11 @@ class SiteStreams:
         frozen = Journal(self.spark, f"{folder}/model").settle(
             lambda: GoldLayer(self.spark, f"{self.output_root}/gold").model().to_dict()
         )
-        live = replace(read_tables(self.spark, self.source_root), sessions=self._watch("sessions"))
-        return metrics.track_segments(live, SegmentModel.from_dict(frozen), folder, self.rule)
+        return metrics.track_segments(self._watch_all(), SegmentModel.from_dict(frozen), folder, self.rule)
+
+    def _watch_all(self) -> TravelTables:
+        present = read_tables(self.spark, self.source_root).present()
+        return TravelTables(**{name: self._watch(name) for name in present})
 
     def _watch(self, table: str) -> DataFrame:
         return watch_folder(self.spark, table_path(self.source_root, table), table, self.files_per_batch)
@@ -83,6 +92,7 @@ class SiteStreams:
 STREAMS = (
     SiteStreams.stays,
     SiteStreams.cohort_sessions,
+    SiteStreams.silver,
     SiteStreams.session_metrics,
     SiteStreams.daily_activity,
     SiteStreams.hotel_metrics,

@@ -1,5 +1,6 @@
 """The cohort and the behaviour table on a site small enough to work out by hand."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from perkline.operators.features import build_features, uncapped_features
 from perkline.plans.segmentation import segment
 from perkline.schemas import TravelTables
 from perkline.sources.tables import read_tables
-from tests.support import assert_same_rows, physical_plan, rows_of, table
+from tests.support import assert_same_rows, executed_plans, rows_of, table
 
 USER_COLUMNS = ("user_id", "sign_up_date", "has_children", "married", "home_airport_lat")
 USERS = [
@@ -125,7 +126,19 @@ def test_flags_may_be_numbers_and_bookings_may_be_absent(spark, site):
 
 
 def test_the_feature_plan_is_native_and_reads_only_what_it_needs(spark, small_dir):
-    plan = physical_plan(uncapped_features(read_tables(spark, small_dir)))
+    plan = executed_plans(spark, lambda: uncapped_features(read_tables(spark, small_dir)).collect())
     assert "GreaterThanOrEqual(session_start" in plan
     for unwanted in ("Python", "Pandas", "Cartesian", "NestedLoop", "hotel_name", "session_end"):
         assert unwanted not in plan
+
+
+def test_the_features_read_the_sessions_once(spark, small_dir, no_broadcasts):
+    tables, n_read = read_tables(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    build_features(replace(tables, sessions=tables.sessions.mapInArrow(counting, tables.sessions.schema)))
+    assert n_read.value == tables.sessions.count()

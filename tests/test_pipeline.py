@@ -2,13 +2,17 @@
 
 import json
 import shutil
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from perkline.cli import parse_options
 from perkline.operators.cohort import CAMPAIGN, CohortRule
+from perkline.operators.extraction import SignUpWindow
 from perkline.plans.cleansing import ensure_silver
 from perkline.plans.pipeline import Pipeline
 from perkline.queries import cohort_sql, exports_sql, features_sql, streams_sql
@@ -16,9 +20,10 @@ from perkline.queries.catalog import all_queries
 from perkline.queries.features import HISTORY_DATES
 from perkline.queries.segments import warm_start
 from perkline.schemas import COLUMN_TYPES
-from perkline.sources.bronze import MissingExportError
+from perkline.sources.bronze import ExportDialect, MissingExportError
 from perkline.sources.gold import GoldLayer, MissingGoldError
 from perkline.sources.tables import read_tables
+from perkline.streaming.site import SiteStreams
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 GROWING_TABLES = ("sessions", "export_lines")
@@ -164,3 +169,61 @@ def test_streamed_segments_keep_the_model_that_they_began_with(spark, odd_dir, t
         assert_same_rows(scored.select("user_id", "cluster_id", "pca_x"), labels)
     drift = spark.read.parquet(f"{tmp_path}/reports/feature_drift.parquet")
     assert_same_rows(drift.select("mean_shift", "spread_ratio"), [(0.0, 1.0)] * 7)
+
+
+def land_in_turn(folder, source, first, run):
+    """Run a stream when only the ``first`` table has its rows, and again when all have."""
+    for early in (True, False):
+        for name in COLUMN_TYPES:
+            rows = pq.read_table(f"{source}/{name}.parquet")
+            (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            due = rows if (name == first) == early else rows[:0]
+            pq.write_table(due, folder / f"{name}.parquet" / f"{early}.parquet")
+        result = run(early)
+    return result
+
+
+@pytest.mark.parametrize("first", ["sessions", "hotels"])
+def test_stays_count_whether_they_land_before_or_after_their_sessions(spark, odd_dir, tmp_path, first):
+    site = SiteStreams(spark, str(tmp_path / "db"), str(tmp_path))
+    result = land_in_turn(tmp_path / "db", odd_dir, first, lambda _: site.hotel_metrics())
+    assert_matches_sql(result, odd_dir, streams_sql.STAY_METRICS)
+
+
+def test_late_accounts_and_bookings_reach_the_streamed_segments(spark, odd_dir, tmp_path):
+    segments = GoldLayer(spark, str(tmp_path / "gold")).overwrite(*warm_start(read_tables(spark, odd_dir)))
+    site = SiteStreams(spark, str(tmp_path / "db"), str(tmp_path))
+    result = land_in_turn(tmp_path / "db", odd_dir, "sessions", lambda _: site.segments())
+    assert_same_rows(result.select(*segments.columns), segments)
+
+
+def test_a_line_that_lands_before_its_export_is_listed_is_not_lost(spark, odd_dir, tmp_path):
+    def run(early):
+        with pytest.raises(StreamingQueryException, match="not listed yet") if early else nullcontext():
+            return SiteStreams(spark, str(tmp_path / "db"), str(tmp_path)).stays()
+
+    result = land_in_turn(tmp_path / "db", odd_dir, "export_lines", run)
+    assert_matches_sql(result, odd_dir, exports_sql.EXPORTED_STAYS)
+
+
+def test_silver_of_another_window_or_dialect_is_not_reused(spark, small_dir, tmp_path):
+    pipeline, source = Pipeline(spark, str(tmp_path / "bronze"), str(tmp_path)), read_tables(spark, small_dir)
+    pipeline.run_from_source(source)
+    earlier = pipeline.run_from_source(source, SignUpWindow(datetime(2021, 1, 1), datetime(2021, 12, 31)))
+    assert rows_of(earlier.join(source.users, "user_id").selectExpr("year(sign_up_date)").distinct()) == [(2021,)]
+    other = replace(pipeline, dialect=ExportDialect(time_formats=["dd.MM.yyyy"]))
+    assert [ensure_silver(it.bronze, it.silver)[1] for it in (pipeline, other, other)] == [True, False, True]
+
+
+def test_unnamed_columns_reach_silver_from_parquet_on_request(spark, small_dir, tmp_path):
+    source = tmp_path / "db"
+    users = read_tables(spark, small_dir).users.selectExpr("*", "date(sign_up_date) AS `born on`", "7 AS reason")
+    users.write.parquet(str(source / "users.parquet"))
+    for name in ("sessions", "flights", "hotels"):
+        shutil.copy(f"{small_dir}/{name}.parquet", source)
+    bronze = ("--bronze", tmp_path / "bronze", "--keep-all")
+    perkline(spark, "extract", "--source", source, *bronze)
+    perkline(spark, "run", *bronze, "--output", tmp_path)
+    silver = spark.read.parquet(str(tmp_path / "silver" / "users.parquet"))
+    assert silver.dtypes == users.dtypes
+    assert_same_rows(silver, users.join(silver, "user_id", "left_semi"))

@@ -26,6 +26,7 @@ QUERY_SQL = {
     exports.bronze_load: exports_sql.LOAD_REPORT,
     exports.csv_scan: exports_sql.LOADED_SESSIONS,
     exports.csv_schema_inference: exports_sql.INFERRED_COLUMN_TYPES,
+    exports.csv_inferred_load: exports_sql.COLUMN_PROFILES,
     exports.parse_mixed_timestamps: exports_sql.PARSED_TIMES,
     exports.strip_timezone: exports_sql.ZONED_TIMES,
     exports.validate_records: exports_sql.REJECTED_LINES,
@@ -43,6 +44,7 @@ QUERY_SQL = {
     cohort.session_flights: cohort_sql.COHORT_SESSION_FLIGHTS,
     cohort.session_hotels: cohort_sql.COHORT_SESSION_STAYS,
     cohort.bronze_to_silver: cohort_sql.SILVER_ROWS_FROM_EXPORTS,
+    cohort.silver_extra_columns: cohort_sql.EXTRA_SILVER_VALUES,
     cohort.silver_sink: cohort_sql.SILVER_SIZES,
     cohort.silver_scan: cohort_sql.SILVER_ROWS,
     cohort.stage_counts: cohort_sql.STAGE_COUNTS,
@@ -70,6 +72,7 @@ QUERY_SQL = {
     segments.feature_correlations: features_sql.INPUT_CORRELATIONS,
     streams.stream_bronze_hotels: exports_sql.EXPORTED_STAYS,
     streams.stream_cohort_sessions: cohort_sql.COHORT_SESSIONS,
+    streams.stream_silver_layer: cohort_sql.SILVER_ROWS,
     streams.stream_session_metrics: features_sql.SESSION_METRICS,
     streams.stream_session_flights: streams_sql.ATTRIBUTED_FLIGHTS,
     streams.stream_hotel_metrics: streams_sql.STAY_METRICS,

@@ -9,27 +9,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from perkline.operators.cohort import CohortRule
-from perkline.operators.features import uncapped_features
+from perkline.operators.features import build_features, uncapped_features
 from perkline.plans.backfill import backfill_features
+from perkline.plans.history import SegmentHistory
 from perkline.plans.incremental import IncrementalFeatures
 from perkline.plans.refresh import publish_perks, refresh_gold
 from perkline.plans.snapshots import merge_exports
 from perkline.queries import cohort_sql, exports_sql, features_sql, streams_sql
+from perkline.queries.cohort import list_silver_rows
 from perkline.queries.segments import saved_gold, stored_model
+from perkline.schemas import TABLE_NAMES, TravelTables
+from perkline.sources.appended_table import AppendedTable
 from perkline.sources.archive import ExportArchive
 from perkline.sources.batch_table import BatchTable
-from perkline.sources.files import Journal
 from perkline.sources.tables import read_table, read_tables
 from perkline.streaming import attribution, ingest, metrics
 from perkline.streaming.runner import replay_table, watch_folder
-from tests.odd_site import odd_site
 from tests.support import (
     Stopped,
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     rows_of,
     stop_at_journal_entry,
-    write_tables,
 )
 
 N_DELIVERIES = 3
@@ -110,20 +112,38 @@ def test_a_stateful_batch_that_is_stored_but_comes_again(feed, state):
     assert_matches_sql(job(), feed.source, features_sql.SESSION_METRICS)
 
 
-def test_attributing_flights_keeps_the_salting_that_it_began_with(spark, tmp_path, state):
-    site = odd_site()
-    visit = dict(user_id=1, session_start="2023-02-01")
-    site["sessions"] += [visit | {"trip_id": "much visited"}] * 5000 + [visit | {"trip_id": "much booked"}]
-    site["flights"] += [{"trip_id": "much booked"}] * 5000 + [{"trip_id": "much visited"}] * 2
-    feed = Feed(spark, write_tables(tmp_path / "db", **site), tmp_path, "sessions", "flights")
-    backlog = tuple(read_table(spark, feed.source, name) for name in feed.tables)
-    for part in range(N_DELIVERIES):
-        feed.deliver(part)
-        streams = map(feed.stream, feed.tables)
-        pairs = attribution.attribute_flights(*streams, state, backlog if part == 0 else None)
-    salted = Journal(spark, f"{state}/heavy_trips").latest()["sides"]
-    assert [[trip for trip, _ in side] for side in salted] == [["much visited"], ["much booked"]]
-    assert_matches_sql(pairs, feed.source, streams_sql.ATTRIBUTED_FLIGHTS)
+def test_a_trip_that_turns_heavy_in_a_later_batch_is_spread(spark, tmp_path, state):
+    visit = dict(user_id=1, session_start="2023-02-01", trip_id="hot")
+    feed = Feed(spark, None, tmp_path, "sessions", "flights")
+    for part, records in enumerate([([visit], [visit] * 2), ([visit] * 40_000, [])]):
+        for name, rows in zip(feed.tables, records, strict=True):
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{part}.parquet")
+        pairs = attribution.attribute_flights(*map(feed.stream, feed.tables), state)
+    sizes = [size for _, size in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 80_002 and max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize("entry", [3, 7])
+def test_streamed_silver_survives_a_stop_and_serves_the_batch_jobs(spark, odd_dir, tmp_path, state, entry):
+    feed = Feed(spark, odd_dir, tmp_path, *TABLE_NAMES)
+
+    def job():
+        return ingest.feed_silver(TravelTables(*map(feed.stream, TABLE_NAMES)), state)
+
+    silver = feed.run_with_a_stop(job, entry)
+    assert_matches_sql(list_silver_rows(silver.read()), odd_dir, cohort_sql.SILVER_ROWS)
+    assert_matches_sql(spark.read.parquet(f"{silver.folder}/hotels.parquet"), odd_dir, cohort_sql.COHORT_STAYS)
+    assert_matches_sql(build_features(silver.read()).rows, odd_dir, features_sql.USER_FEATURES)
+
+
+def test_a_batch_that_was_entered_but_not_moved_in_is_finished(spark, state):
+    table = AppendedTable(spark, state, "id bigint")
+    table.append(0, spark.range(3))
+    with stop_at_journal_entry(1, after=True), pytest.raises(Stopped):
+        table.append(1, spark.range(3, 5))
+    assert rows_of(table.append(1, spark.range(99))) == [(3,), (4,)]
+    assert table.read(before=1).count() == 3 and spark.read.parquet(state).count() == 5
 
 
 def test_attributed_flights_are_not_doubled_when_a_batch_comes_again(feed, state):
@@ -213,3 +233,22 @@ def test_repeating_a_refresh_leaves_the_same_gold_and_keeps_perks(spark, odd_dir
     assert refresh_gold(gold, tables, since).where("outcome = 'inserted'").isEmpty()
     assert_same_rows(gold.read(), once)
     assert_same_rows(gold.read().select("cluster_id", "perk").distinct(), perks)
+
+
+def test_a_stopped_or_repeated_run_leaves_the_segment_history_whole(spark, odd_dir, state):
+    tables, history = read_tables(spark, odd_dir), SegmentHistory(spark, state)
+    before, early, late = date(2022, 1, 1), date(2023, 3, 1), date(2023, 6, 1)
+    history.run(tables, before)
+    assert history.last_run() is None
+    history.run(tables, early)
+    first = rows_of(history.read())
+    with stop_at_journal_entry(3), pytest.raises(Stopped):
+        history.run(tables, late)
+    assert rows_of(history.read()) == first
+    history.run(tables, late)
+    second = rows_of(history.read())
+    history.run(tables, late)
+    assert rows_of(history.read()) == second != first
+    assert history.model(early) != history.model(late)
+    with pytest.raises(ValueError, match="already reached"):
+        history.run(tables, early)

@@ -10,6 +10,7 @@ import pytest
 from perkline.operators.perks import PERKS
 from perkline.queries import exports_sql, extracts_sql, features_sql, pipelines, reports, streams
 from perkline.queries import segments as queries
+from perkline.sources.run_log import last_report
 from tests import brute_force
 from tests.brute_force import INPUTS, PLANE, Model, uncapped_features
 from tests.support import (
@@ -497,3 +498,36 @@ def test_exports_without_lines_give_empty_gold(spark, tmp_path):
 def test_exports_without_bookings_lack_model_inputs(spark, empty_dir):
     with pytest.raises(ValueError, match="avg_flight_fare, avg_hotel_price, nights, checked_bags"):
         pipelines.end_to_end(spark, empty_dir)
+
+
+def test_segment_history(spark, site):
+    spells, current = [], {}
+    for day, rows in run_sql(site.folder, features_sql.FEATURE_HISTORY).to_pandas().groupby("as_of_date"):
+        scores = ((rows[INPUTS] - rows[INPUTS].mean()) / rows[INPUTS].std(ddof=0)).fillna(0).to_numpy()
+        axes = np.linalg.eigh(scores.T @ scores)[1][:, :-3:-1]
+        points = scores @ (axes * np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]]))
+        before = np.array([current[user][3] if user in current else -1 for user in rows.user_id])
+        start = [points[before == k].mean(axis=0) if k in before else at for k, at in enumerate(brute_force.START)]
+        labels = brute_force.nearest(points, brute_force.lloyd(points, np.array(start)))
+        for user, label in zip(rows.user_id[labels != before], labels[labels != before].tolist()):
+            if user in current:
+                current[user][2] = day
+            current[user] = [user, day, None, label]
+            spells.append(current[user])
+    assert len(spells) > len(current)
+    assert_same_rows(queries.segment_history(spark, site.folder), list(map(tuple, spells)))
+
+
+def test_runs_report_their_figures(spark, site):
+    labels = by_user(queries.segment_users(spark, site.folder)).cluster_id.to_numpy()
+    features, summary = last_report(spark, "features"), last_report(spark, "segmentation")
+    caps = uncapped_features(site.folder)[brute_force.CAPPED].quantile([0.01, 0.99])
+    bounds = {name: pytest.approx(list(caps[name])) for name in caps}
+    assert features == {"n_users": len(labels), "exact": True, "bounds": bounds}
+    assert (summary["n_users"], summary["n_clusters"]) == (len(labels), 5)
+    assert summary["explained_variance"] == pytest.approx(site.model.variances[:2].sum() / site.model.variances.sum())
+    exact = brute_force.silhouettes(site.points, labels).mean()
+    assert abs(summary["estimated_silhouette"] - exact) <= summary["silhouette_error"] + 1e-4
+
+    density = by_user(queries.dbscan_segments(spark, site.folder)).cluster_id
+    assert last_report(spark, "clusters") == {"n_clusters": density.max() + 1, "n_noise": (density < 0).sum()}

@@ -1,10 +1,12 @@
 """The stored layers and tables, and what they look like after a stop."""
 
+from datetime import datetime
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from perkline.runtime import fresh_folder, materialize, shared_folder, small_table
+from perkline.runtime import fresh_folder, materialize, releasing_scratch, shared_folder, small_table
 from perkline.sources import files
 from perkline.sources.batch_table import BatchTable
 from perkline.sources.gold import PARQUET_NAME, GoldLayer, MissingGoldError
@@ -123,3 +125,29 @@ def test_a_batch_that_was_written_but_not_entered_is_invisible(spark, tmp_path):
     assert not table.has("first") and rows_of(table.read()) == []
     table.commit("second", segments(spark, (2, 2)))
     assert rows_of(table.read()) == [(2, 2)]
+
+
+def test_only_the_scratch_tables_of_a_block_are_released(spark):
+    kept = materialize(spark.range(3))
+    with releasing_scratch(spark):
+        [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert not files.exists(spark, file) and kept.count() == 3
+
+
+def test_published_gold_stays_whole_while_its_replacement_is_written(spark, tmp_path):
+    gold = GoldLayer(spark, str(tmp_path))
+    gold.overwrite(segments(spark, (1, 0)))
+    with mock.patch("perkline.sources.gold.write_csv", side_effect=Stopped), pytest.raises(Stopped):
+        gold.upsert(segments(spark, (2, 1)))
+    assert rows_of(spark.read.parquet(str(tmp_path / PARQUET_NAME))) == [(1, 0)]
+    assert rows_of(gold.read()) == [(1, 0), (2, 1)]
+
+
+def test_a_cutoff_skips_the_silver_files_of_earlier_months(spark, tmp_path):
+    silver = SilverLayer(spark, str(tmp_path))
+    starts = [(datetime(2023, month, day),) for month in (1, 2, 3) for day in (1, 20)]
+    silver.write_table("sessions", small_table(spark, starts, "session_start timestamp_ntz"))
+    silver.seal(["sessions"], {})
+    for file in tmp_path.glob("sessions.parquet/*=2023-01-01/*.parquet"):
+        file.write_text("Made unreadable for this test.")
+    assert_same_rows(silver.sessions_since(datetime(2023, 2, 10)).select("session_start"), starts[3:])
