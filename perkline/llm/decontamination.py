@@ -176,7 +176,8 @@ def _verify(alignments: DataFrame, excerpts: DataFrame, items: DataFrame, rule:
         .withColumn("words", F.expr(f"slice(words, low + 1, int(last_hit) + {rule.window} - low)"))
     )
     aligned = lookup_join(around, items.selectExpr("digest AS item", "item_id", "words AS theirs"), "item")
-    agreeing = "array_compact(transform(words, (word, i) -> if(word = get(theirs, int(low + i - shift)), low + i, NULL)))"
+    agrees = "word = get(theirs, int(low + i - shift))"
+    agreeing = f"array_compact(transform(words, (word, i) -> if({agrees}, low + i, NULL)))"
     stretches = f"transform(agreeing, (at, i) -> struct(at AS start, get(agreeing, i + {needed - 1}) + 1 AS end))"
     windows = aligned.selectExpr("digest", "item_id", f"{agreeing} AS agreeing").selectExpr(
         "digest", "item_id", f"inline(filter({stretches}, span -> span.end - span.start <= {rule.window}))"
