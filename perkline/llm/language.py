@@ -58,9 +58,9 @@ def identify_languages(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """Each row's ``doc_id``, likeliest language ``lang_pred``, its probability ``score``, and ``rejected``.
 
     A prediction rests on the whole text and nothing else, and ties go to the first language by name.
-    It is rejected if its score is not above the model's calibrated threshold. A text that is null or has
-    no letter is ``und`` with the score 0 and rejected; so is every text if the model knows no language.
-    Repeated rows each get their result, and ids may be null.
+    It is rejected if its score is not above the calibrated threshold for its length. A text that is null
+    or has no letter is ``und`` with the score 0 and rejected; so is every text if the model knows no
+    language. Repeated rows each get their result, and ids may be null.
     """
     return _predict(documents, ["doc_id"], model).toDF("doc_id", "lang_pred", "score", "rejected")
 
@@ -88,12 +88,13 @@ def _predict(documents: DataFrame, carried: list[str], model: SubwordModel) -> D
 
 def _classify(texts: list[str], model: SubwordModel) -> dict[str, pa.Array]:
     choice, score = np.full(len(texts), len(model.labels)), np.zeros(len(texts))
+    logits, counts = model.evidence(texts)
     if model.labels:
         lettered = np.array([any(map(str.isalpha, text)) for text in texts])
-        probabilities = model.probabilities(*model.evidence(texts))[lettered]
+        probabilities = model.probabilities(logits, counts)[lettered]
         choice[lettered], score[lettered] = probabilities.argmax(axis=1), probabilities.max(axis=1)
     return {
         "lang_pred": pa.array([*model.labels, UNDETERMINED]).take(choice),
         "score": pa.array(score),
-        "rejected": pa.array(score <= model.threshold),
+        "rejected": pa.array(model.rejects(score, counts)),
     }

@@ -11,10 +11,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from perkline.llm.arrays import offsets_of, run_offsets
+from perkline.llm.arrays import run_offsets
 
 LONGEST_SUBWORD = 4
 
+# No answer is accepted unless it is more likely right than wrong.
+EVEN_ODDS = 0.5
+
 _CHARACTERS_AT_ONCE = 1 << 16
 _BOUNDARY = 1
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -40,7 +43,8 @@ class SubwordModel:
     """A fitted classifier.
 
     A mean says nothing of how much evidence is behind it, so the logits of ``n`` subwords are scaled
-    by ``sharpness * n / (n + hesitation)``. A probability up to ``threshold`` is too low to act on.
+    by ``sharpness * n / (n + hesitation)``. ``thresholds`` pairs numbers of subwords with the probability
+    that texts from that length on must exceed to be accepted.
     """
 
     labels: tuple[str, ...]
@@ -48,7 +52,7 @@ class SubwordModel:
     weights: np.ndarray
     sharpness: float = 1.0
     hesitation: float = 1.0
-    threshold: float = 0.5
+    thresholds: tuple[tuple[float, float], ...] = ((0, EVEN_ODDS),)
 
     def evidence(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's raw logits and its number of subwords."""
@@ -64,6 +68,11 @@ class SubwordModel:
         """Calibrated probabilities from the ``evidence``, one column per label."""
         return _softmax(logits * (self.sharpness * counts / (counts + self.hesitation))[:, None])
 
+    def rejects(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Which of these probabilities are too low to act on, for texts with so many subwords."""
+        lengths, needed = np.array(self.thresholds).T
+        return scores <= needed[np.searchsorted(lengths[1:], counts, side="right")]
+
 
 def subwords(texts: Sequence[str], n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, the text that each subword belongs to, ascending, and the bucket that it hashes to."""
@@ -160,7 +169,7 @@ def _descend(
 def _calibrate(
     model: SubwordModel, pools: list[list[str]], training: Training, random: np.random.Generator
 ) -> SubwordModel:
-    """Choose the likeliest temperature (Guo et al., ICML 2017), then the lowest safe threshold."""
+    """Choose the likeliest temperature (Guo et al., ICML 2017), then the lowest safe thresholds."""
     texts, truth = _snippets(pools, training.calibration_snippets, training.longest_snippet, random)
     evidence = model.evidence(texts)
 
@@ -170,9 +179,20 @@ def _calibrate(
     grid = [(sharp, slow) for sharp in np.geomspace(0.25, 16, 13) for slow in np.geomspace(1, 1024, 11)]
     model = max((replace(model, sharpness=s, hesitation=h) for s, h in grid), key=log_likelihood)
     probabilities = model.probabilities(*evidence)
-    order = np.argsort(-probabilities.max(axis=1), kind="stable")
-    scores, right = probabilities.max(axis=1)[order], (probabilities.argmax(axis=1) == truth)[order]
-    precision = right.cumsum() / np.arange(1, len(order) + 1)
-    # Wrong labels cap the precision that can be seen, so the goal is relative to the surest quarter.
-    accepted = np.flatnonzero(precision >= training.min_precision * precision[len(order) // 4])[-1] + 1
-    return replace(model, threshold=max([model.threshold, *scores[accepted:][:1]]))
+    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == truth
+    # Each range of lengths must be precise by itself, or long texts would hide the errors on short ones.
+    by_length = np.array_split(np.argsort(evidence[1], kind="stable"), 3)
+    thresholds = [
+        (float(evidence[1][some[0]]), _safe_threshold(scores[some], right[some], training.min_precision))
+        for some in by_length
+    ]
+    return replace(model, thresholds=tuple(thresholds))
+
+
+def _safe_threshold(scores: np.ndarray, right: np.ndarray, min_precision: float) -> float:
+    """The highest score that must be rejected for the answers above it to be precise enough."""
+    order = np.argsort(-scores, kind="stable")
+    precision = right[order].cumsum() / np.arange(1, len(order) + 1)
+    # Wrong labels cap the precision that can be seen, so the goal is relative to the surer half.
+    accepted = np.flatnonzero(precision >= min_precision * precision[len(order) // 2])[-1] + 1
+    return float(scores[order[accepted:]].max(initial=EVEN_ODDS))
