@@ -12,7 +12,7 @@ positions, which makes a round's cost follow the number of edits rather than the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from perkline.llm.arrays import (
     run_offsets,
     whole_groups,
 )
-from perkline.llm.minimizers import cut_stretches, doubling_steps
+from perkline.llm.minimizers import Stretches, cut_stretches, doubling_steps
 from perkline.llm.steps import store
 from perkline.operators.joins import lookup_join
 
@@ -44,12 +44,13 @@ OFFSET_BITS = 20
 SEED_BYTES = 32
 SEED_ANCHOR_BYTES = 12
 
-# A minimizer with more distinct stretches than this has them ranked position by position instead.
+# A bucket with more stretches than this is busy: its copies are merged, and if need be it is split.
 BUCKET_SIZE = 20_000
 
 # Runs of pairs are ranked in blocks of this many first ranks, which bounds those buckets.
 BLOCK = 128
 
+_BYTES_AT_ONCE = 1 << 20
 _POSITIONS_AT_ONCE = 1 << 16
 
 Keys = Callable[[pa.RecordBatch], np.ndarray]
@@ -72,42 +73,78 @@ def repeated_prefixes(pieces: DataFrame, length: int, bucket_size: int = BUCKET_
 
 
 def _seed_ranks(pieces: DataFrame, seed: int, bucket_size: int) -> DataFrame:
-    """Rank all positions by their first ``seed`` bytes, comparing the bytes themselves."""
+    """Rank all positions by their first ``seed`` bytes, comparing the bytes themselves.
 
-    def cut(batches: Batches) -> Batches:
-        for batch in by_size(batches, "content", 1 << 18):
-            data, offsets = flat_bytes(batch["content"])
-            owner, start, count, minimizer = cut_stretches(data, offsets, seed, min(SEED_ANCHOR_BYTES, seed))
-            sizes = count + seed - 1
-            content = binary_array(data[ranges(start, sizes)], offsets_of(sizes))
-            position = (numbers(batch, "piece")[owner] << OFFSET_BITS) + start - offsets[owner]
-            bucket = (minimizer >> 16).astype(np.int32)
-            yield pa.record_batch({"bucket": bucket, "content": content, "position": position})
+    In a quiet bucket, a stretch brings all its ``positions`` along. Those of a busy one stay behind.
+    """
 
     def prefixes(batch: pa.RecordBatch) -> np.ndarray:
         data, offsets = flat_bytes(batch["content"])
         return sliding_window_view(data, seed)[ranges(offsets[:-1], numbers(batch, "count"))]
 
-    key, schema = ["bucket", "content"], "bucket int, content binary, position bigint"
-    stretches = pieces.select("piece", "content").mapInArrow(cut, schema)
-    distinct = store(_distinct(stretches, key))
-    crowded = store(distinct.groupBy("bucket").count().where(f"count > {bucket_size}"))
-    if not crowded.isEmpty():
-        stretches = _split_crowded(stretches, crowded, seed)
-        distinct = _distinct(stretches, key)
-    counted = distinct.selectExpr("*", f"length(content) - {seed - 1} AS count")
-    ranked = store(_rank(counted, ["bucket"], ["content"], prefixes))
-    return _hand_back(stretches, ranked, ["content"])
-
-
-def _split_crowded(stretches: DataFrame, crowded: DataFrame, seed: int) -> DataFrame:
-    marked = lookup_join(stretches, crowded, "bucket", "left")
-    singles = marked.selectExpr("*", f"explode(sequence(0, nvl2(count, length(content) - {seed}, 0))) AS at")
+    def rank(rows: DataFrame, key: str) -> DataFrame:
+        return _rank(rows.selectExpr("*", f"length(content) - {seed - 1} AS count"), ["bucket"], [key], prefixes)
+
+    stretches = store(_cut_pieces(pieces, seed))
+    sizes = stretches.groupBy("bucket").agg(
+        F.expr(f"sum(copies) > {bucket_size} AS busy"), F.expr(f"count(*) > {bucket_size} AS varied")
+    )
+    marked = lookup_join(stretches, store(sizes.where("busy")), "bucket", "left")
+    quiet = rank(marked.where("busy IS NULL").select(*stretches.columns), "positions")
+    busy = store(_split_varied(marked.where("busy"), seed))
+    ranked = store(rank(_distinct(busy, ["bucket", "content"]), "content"))
+    answered = quiet.unionByName(lookup_join(busy, ranked, "content").select("positions", "runs"))
+    return _place_runs(answered.selectExpr("explode(positions) AS position", "runs"))
+
+
+def _cut_pieces(pieces: DataFrame, seed: int) -> DataFrame:
+    """The stretches of the pieces, each with its first ``position`` and all its ``positions`` in one batch.
+
+    Similar pieces tend to have the same least minimizer. Sorting by it puts most copies in one batch.
+    """
+
+    def stretches_of(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Stretches]]:
+        for batch in by_size(batches, "content", _BYTES_AT_ONCE):
+            data, offsets = flat_bytes(batch["content"])
+            yield batch, data, offsets, cut_stretches(data, offsets, seed, min(SEED_ANCHOR_BYTES, seed))
+
+    def sign(batches: Batches) -> Batches:
+        for batch, _, _, (owner, _, _, minimizer) in stretches_of(batches):
+            yield batch.append_column("least", pa.array(np.minimum.reduceat(minimizer, run_offsets(owner)[:-1])))
+
+    def cut(batches: Batches) -> Batches:
+        for batch, data, offsets, (owner, start, count, minimizer) in stretches_of(batches):
+            sizes = count + seed - 1
+            contents = binary_array(data[ranges(start, sizes)], offsets_of(sizes)).dictionary_encode()
+            order = np.argsort(contents.indices.to_numpy(), kind="stable")
+            groups = run_offsets(contents.indices.to_numpy()[order])
+            position = (numbers(batch, "piece")[owner] << OFFSET_BITS) + start - offsets[owner]
+            bucket = (minimizer[order[groups[:-1]]] >> 16).astype(np.int32)
+            columns = [bucket, contents.dictionary, list_array(position[order], groups)]
+            yield pa.record_batch(columns, ["bucket", "content", "positions"])
+
+    return (
+        pieces.select("piece", "content")
+        .where(f"length(content) >= {seed}")
+        .mapInArrow(sign, "piece bigint, content binary, least bigint")
+        .hint("rebalance", "least")
+        .sortWithinPartitions("least")
+        .mapInArrow(cut, "bucket int, content binary, positions array<bigint>")
+        .selectExpr("*", "array_min(positions) AS position", "bigint(size(positions)) AS copies")
+    )
+
+
+def _split_varied(stretches: DataFrame, seed: int) -> DataFrame:
+    """Cut the stretches of ``varied`` buckets into single prefixes, and bucket those by their own hash."""
     prefix = f"substr(content, at + 1, {seed})"
-    return singles.selectExpr(
-        f"nvl2(count, hash({prefix}), bucket) AS bucket",
-        f"nvl2(count, {prefix}, content) AS content",
+    return stretches.selectExpr(
+        "*", f"explode(sequence(0, if(varied, length(content) - {seed}, 0))) AS at"
+    ).selectExpr(
+        f"if(varied, hash({prefix}), bucket) AS bucket",
+        f"if(varied, {prefix}, content) AS content",
+        "transform(positions, each -> each + at) AS positions",
         "position + at AS position",
+        "copies",
     )
 
 
@@ -149,13 +186,13 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         return np.column_stack([ranges(rank, count), ranges(rank + gap, count)]).view(np.uint8)
 
     key = ["rank", "gap", "count"]
-    distinct = _distinct(pairs, key).selectExpr("*", f"rank div {BLOCK} AS block")
-    return _hand_back(pairs, store(_rank(distinct, ["block", "gap"], key, rank_pairs)), key)
+    distinct = _distinct(pairs.selectExpr("*", "1 AS copies"), key).selectExpr("*", f"rank div {BLOCK} AS block")
+    return _place_runs(lookup_join(pairs, store(_rank(distinct, ["block", "gap"], key, rank_pairs)), key))
 
 
 def _distinct(stretches: DataFrame, key: list[str]) -> DataFrame:
     """Merge equal stretches into their first, so that a passage with any number of copies is one row."""
-    return stretches.groupBy(*key).agg(F.expr("min(position) AS position"), F.expr("count(*) AS copies"))
+    return stretches.groupBy(*key).agg(F.expr("min(position) AS position"), F.expr("sum(copies) AS copies"))
 
 
 def _rank(distinct: DataFrame, bucket: list[str], key: list[str], keys_of: Keys) -> DataFrame:
@@ -169,9 +206,9 @@ def _rank(distinct: DataFrame, bucket: list[str], key: list[str], keys_of: Keys)
             offsets = run_offsets(*(numbers(batch, name) for name in bucket))
             for some in portions(np.add.reduceat(numbers(batch, "count"), offsets[:-1]), _POSITIONS_AT_ONCE):
                 part = batch[offsets[some.start] : offsets[some.stop]]
-                yield part.select([*key, "copies"]).append_column("runs", _first_positions(part, keys_of(part)))
+                yield part.select(key).append_column("runs", _first_positions(part, keys_of(part)))
 
-    kept = distinct.select(*key, "copies").schema.toDDL().replace(" NOT NULL", "")
+    kept = distinct.select(*key).schema.toNullable().toDDL()
     ordered = distinct.repartition(*bucket).sortWithinPartitions(*bucket)
     ranked = ordered.mapInArrow(rank, f"{kept}, runs array<struct<at:bigint,rank:bigint,count:bigint>>")
     return ranked.where("size(runs) > 0")
@@ -192,8 +229,7 @@ def _first_positions(stretches: pa.RecordBatch, keys: np.ndarray) -> pa.Array:
     return list_array(runs, np.searchsorted(owner[heads], np.arange(len(start) + 1)))
 
 
-def _hand_back(stretches: DataFrame, ranked: DataFrame, key: list[str]) -> DataFrame:
-    """Give every copy of a stretch the runs of its first."""
-    joined = lookup_join(stretches.select(*key, "position"), ranked.drop("copies"), key)
-    runs = joined.selectExpr("position", "inline(runs)")
+def _place_runs(stretches: DataFrame) -> DataFrame:
+    """The ``runs`` of each stretch, counted from its own ``position``."""
+    runs = stretches.selectExpr("position", "inline(runs)")
     return runs.selectExpr("position + at AS position", "rank", "count")

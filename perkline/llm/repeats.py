@@ -6,7 +6,6 @@ once are set aside first, which can't lose a repeat. ``prefix_doubling`` then de
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,12 +73,13 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     if not 0 < window <= 2 ** (OFFSET_BITS - 1):
         raise ValueError(f"min_bytes must be from 1 to {2 ** (OFFSET_BITS - 1)}")
     long_enough = texts.where(f"doc_id IS NOT NULL AND length(content) >= {window}")
-    pieces = sum_before(store(_suspect_pieces(long_enough, window)), [*_TEXT, "offset"], "1", "piece")
-    later = repeated_prefixes(pieces, window).where("rank < position")
+    pieces, place = store(_suspect_pieces(long_enough, window)), [*_TEXT, "offset"]
+    numbers = sum_before(pieces.select(*place), place, "1", "piece").hint("merge")
+    later = repeated_prefixes(pieces.join(numbers, place), window).where("rank < position")
     windows = later.selectExpr(
         f"shiftright(position, {OFFSET_BITS}) AS piece", f"position % {2**OFFSET_BITS} AS at", "count"
     )
-    spans = windows.join(pieces.drop("content").hint("merge"), "piece").selectExpr(
+    spans = windows.join(numbers, "piece").selectExpr(
         *_TEXT, "offset + at AS start", f"offset + at + count + {window - 1} AS end"
     )
     return merge_spans(spans, _TEXT)
@@ -100,7 +100,7 @@ def _suspect_pieces(texts: DataFrame, window: int) -> DataFrame:
 
 def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     """For ids with a single text, the ``suspects``: runs of window starts whose minimizer occurs twice."""
-    anchor = (window + 2) // 3
+    anchor = (window + 1) // 2
 
     def cut(batches: Batches) -> Batches:
         for batch in by_size(batches, "content", _TEXT_BYTES_AT_ONCE):

@@ -31,7 +31,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def store(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives executors, and free its shuffles."""
     with releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+        return materialize(frame, "zstd")
 
 
 def sum_before(rows: DataFrame, order: Sequence[str | Column], value: str, name: str) -> DataFrame:
