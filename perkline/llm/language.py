@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from perkline.functions.literals import identifier
-from perkline.llm.arrays import Batches, by_size
+from perkline.llm.arrays import by_size
 from perkline.llm.subword_model import SubwordModel, Training, fit
 from perkline.operators.joins import summary_join
 
@@ -18,7 +16,6 @@ UNDETERMINED = "und"
 MAX_EXAMPLES = 12_000
 EXAMPLE_CHARACTERS = 1000
 
-_PREDICTION = "lang_pred string, score double, rejected boolean"
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
 
@@ -62,39 +59,32 @@ def identify_languages(documents: DataFrame, model: SubwordModel) -> DataFrame:
     or has no letter is ``und`` with the score 0 and rejected; so is every text if the model knows no
     language. Repeated rows each get their result, and ids may be null.
     """
-    return _predict(documents, ["doc_id"], model).toDF("doc_id", "lang_pred", "score", "rejected")
+    return documents.select("doc_id", _prediction(documents, model).alias("it")).select("doc_id", "it.*")
 
 
 def drop_rejected(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` does not reject. Nothing is shuffled."""
-    accepted = _predict(documents, documents.columns, model).where("NOT rejected")
-    return accepted.drop("lang_pred", "score", "rejected").toDF(*documents.columns)
+    return documents.where(~_prediction(documents, model)["rejected"])
 
 
-def _predict(documents: DataFrame, carried: list[str], model: SubwordModel) -> DataFrame:
-    """The ``carried`` columns, under neutral names, followed by the prediction."""
-    renamed = [f"{identifier(name)} AS _{at}" for at, name in enumerate(carried)]
-    rows = documents.selectExpr(*renamed, "binary(text) AS text")
+def _prediction(documents: DataFrame, model: SubwordModel) -> Column:
+    # The model's size is fixed by its ``Training``, whatever the corpus.
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Batches) -> Batches:
-        for batch in by_size(batches, "text", _TEXT_BYTES_AT_ONCE):
-            texts = [(text or b"").decode(errors="replace") for text in batch["text"].to_pylist()]
-            columns = dict(zip(batch.column_names[:-1], batch.columns, strict=False))
-            yield pa.record_batch(columns | _classify(texts, shared.value))
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = by_size([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([_classify(part["text"], shared.value) for part in parts])
 
-    return rows.mapInArrow(predict, StructType([*rows.schema[:-1], *StructType.fromDDL(_PREDICTION)]))
+    return F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")(F.col("text").cast("binary"))
 
 
-def _classify(texts: list[str], model: SubwordModel) -> dict[str, pa.Array]:
+def _classify(encoded: pa.Array, model: SubwordModel) -> pa.Array:
+    texts = [(text or b"").decode(errors="replace") for text in encoded.to_pylist()]
     choice, score = np.full(len(texts), len(model.labels)), np.zeros(len(texts))
     logits, counts = model.evidence(texts)
     if model.labels:
         lettered = np.array([any(map(str.isalpha, text)) for text in texts])
         probabilities = model.probabilities(logits, counts)[lettered]
         choice[lettered], score[lettered] = probabilities.argmax(axis=1), probabilities.max(axis=1)
-    return {
-        "lang_pred": pa.array([*model.labels, UNDETERMINED]).take(choice),
-        "score": pa.array(score),
-        "rejected": pa.array(model.rejects(score, counts)),
-    }
+    fields = [pa.array([*model.labels, UNDETERMINED]).take(choice), score, model.rejects(score, counts)]
+    return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])

@@ -16,6 +16,7 @@ from perkline.llm import decontamination, embeddings, language, licenses, mixing
 from perkline.llm.arrays import Batches, flat_values
 from perkline.llm.secret_ledger import SecretLedger
 from perkline.llm.secret_rules import BASE_RULES
+from perkline.llm.steps import store
 from perkline.runtime import fresh_folder
 from perkline.sources.tables import table_path
 
@@ -86,7 +87,7 @@ def write_and_check_tokens(documents: DataFrame, path: str) -> DataFrame:
 
     tokens.write_tokens(documents, path, tokens.tokenizer_file(TOKENIZER))
     stored = tokens.read_tokens(documents.sparkSession, path)
-    return stored.mapInArrow(checksum, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return store(stored.mapInArrow(checksum, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

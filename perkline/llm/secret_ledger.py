@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from perkline.functions.literals import identifier
 from perkline.llm.secret_rules import ALL_RULES, SecretRule
-from perkline.llm.steps import releasing_shuffles, store
+from perkline.llm.steps import frugally, store
 from perkline.operators.joins import lookup_join
 from perkline.runtime import small_table
 from perkline.sources import files
@@ -61,7 +61,7 @@ class SecretLedger:
             # Each blob is fetched from one of its places, so its other copies don't crowd that task.
             marked = addressed.selectExpr("blob", "xxhash64(place) AS origin", "text")
             texts = lookup_join(marked, pending, ["blob", "origin"])
-            with releasing_shuffles(self.spark):
+            with frugally(self.spark):
                 _scan_blobs(texts, rules).write.parquet(self.path, mode="append")
         found = lookup_join(places, store(self._findings(rules)), "blob", "left")
         return found.selectExpr("place.*", "coalesce(findings, array()) AS findings")

@@ -14,23 +14,30 @@ from pyspark.sql.types import LongType, StructField, StructType
 from perkline.llm.arrays import Batches, numbers, offsets_of
 from perkline.runtime import materialize, small_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when their action ends, not at some later garbage collection. And Arrow batches are
+# cut by their size, since the usual ten thousand rows can be very large where a row is a document.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the block's actions with little disk and memory, and then restore the session's settings."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives executors, and free its shuffles."""
-    with releasing_shuffles(frame.sparkSession):
+    with frugally(frame.sparkSession):
         return materialize(frame, "zstd")
 
 

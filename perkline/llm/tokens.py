@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm.arrays import Batches, by_size, flat_values, list_array
-from perkline.llm.steps import add_earlier_parts, releasing_shuffles
+from perkline.llm.steps import add_earlier_parts, frugally
 from perkline.llm.token_encoder import TokenEncoder
 
 END_ID = 2
@@ -77,6 +77,7 @@ def write_tokens(
             columns = [written + offsets[:-1], np.diff(offsets), list_array(ids, offsets)]
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "start", "n_tokens", "ids"])
             written += len(ids)
+            pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     shards = (
@@ -84,7 +85,7 @@ def write_tokens(
         .mapInArrow(encode, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
         .selectExpr("doc_id", "spark_partition_id() AS shard", "start", "n_tokens", "ids")
     )
-    with releasing_shuffles(spark):
+    with frugally(spark):
         shards.write.options(**layout.options()).orc(path)
 
 

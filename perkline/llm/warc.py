@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from perkline.llm.arrays import Batches, by_size
-from perkline.llm.steps import releasing_shuffles, store
+from perkline.llm.steps import frugally, store
 from perkline.llm.warc_format import RESPONSE, REVISIT, format_record, parse_records
 from perkline.operators.joins import lookup_join
 from perkline.sources import files
@@ -88,7 +88,7 @@ def write_archives(
             yield pa.record_batch({"members": [ended[:-1]]})
 
     rows = records.mapInArrow(compress, "members binary").selectExpr("string(members)")
-    with releasing_shuffles(spark):
+    with frugally(spark):
         rows.write.option("maxRecordsPerFile", file_megabytes).text(path, "none", lineSep="\0")
     for name in list(files.list_names(spark, path)):
         if name.endswith(".txt"):
