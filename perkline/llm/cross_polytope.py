@@ -26,8 +26,8 @@ class CrossPolytope:
     hashes make buckets smaller, for larger collections; more tables or probes find more pairs.
     """
 
-    tables: int = 10
-    hashes: int = 3
+    tables: int = 16
+    hashes: int = 4
     probes: int = 5
     seed: int = 42
 
@@ -56,7 +56,10 @@ class CrossPolytope:
 
         Choosing an axis costs the square of how far its coordinate falls short of the largest.
         """
-        nearest = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, : self.probes]
+        sizes, nearest = np.abs(rotated, order="C"), np.empty((len(keys), self.probes), int)
+        for probe in range(self.probes):
+            nearest[:, probe] = sizes.argmax(axis=1)
+            sizes[np.arange(len(keys)), nearest[:, probe]] = -1
         values = np.take_along_axis(rotated, nearest, axis=1)
         corners = (2 * nearest + (values < 0)).astype(np.uint64)
         shortfalls = np.square(np.abs(values[:, :1]) - np.abs(values))

@@ -8,6 +8,7 @@ and no pair is ever listed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +26,7 @@ from perkline.operators.joins import lookup_join
 MIN_COSINE = 0.95
 
 # A tile compares about this many visitors of a bucket with this many of its residents.
-TILE_SIZE = 512
+TILE_SIZE = 128
 
 _VALUES_AT_ONCE = 1 << 16
 _TILE = ["bucket", "tile"]
@@ -55,11 +56,11 @@ def near_duplicate_vectors(
     distinct = distinct.agg(
         F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector")
     )
-    nodes = store(_with_buckets(distinct, hashing))
+    nodes = store(_with_buckets(distinct, hashing).withColumn("handle", F.monotonically_increasing_id()))
     found = store(_compare_tiles(_tiles(nodes, hashing, tile_size), hashing, min_cosine))
     roots = component_roots(found.selectExpr("node AS a", "head AS b"))
     results = (
-        nodes.join(found.groupBy("digest").agg(F.expr("sum(n_links) AS n_links")), "digest", "left")
+        nodes.join(found.groupBy("handle").agg(F.expr("sum(n_links) AS n_links")), "handle", "left")
         .join(roots, "node", "left")
         .selectExpr("digest", "copies - 1 + nvl(n_links, 0) AS n_links", "nvl(root, node) AS root")
     )
@@ -98,8 +99,8 @@ def _with_buckets(nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
 
 def _tiles(nodes: DataFrame, hashing: CrossPolytope, tile_size: int) -> DataFrame:
     """Each node once for every tile in which it ``visits`` or ``resides``. Residents visit too."""
-    entries = nodes.selectExpr("digest", "posexplode(buckets) AS (slot, bucket)").selectExpr(
-        "digest", "bucket", f"int(slot div {hashing.probes}) AS table", f"slot % {hashing.probes} = 0 AS home"
+    entries = nodes.selectExpr("handle", "posexplode(buckets) AS (slot, bucket)").selectExpr(
+        "handle", "bucket", f"int(slot div {hashing.probes}) AS table", f"slot % {hashing.probes} = 0 AS home"
     )
     sizes = entries.groupBy("bucket").agg(F.expr("count(*) AS visitors"), F.expr("count_if(home) AS residents"))
     grids = sizes.where("visitors > 1 AND residents > 0").selectExpr(
@@ -109,13 +110,13 @@ def _tiles(nodes: DataFrame, hashing: CrossPolytope, tile_size: int) -> DataFram
     down = "sequence(column, column + (height - 1) * width, width)"
     placed = (
         lookup_join(entries, store(grids), "bucket")
-        .selectExpr("*", "pmod(xxhash64(digest), height) AS row", "pmod(xxhash64(digest), width) AS column")
+        .selectExpr("*", "pmod(xxhash64(handle), height) AS row", "pmod(xxhash64(handle), width) AS column")
         .selectExpr("*", f"explode(if(home, array_union({across}, {down}), {across})) AS tile")
         .selectExpr(
-            "digest", "table", *_TILE, "tile div width = row AS visits", "home AND tile % width = column AS resides"
+            "handle", "table", *_TILE, "tile div width = row AS visits", "home AND tile % width = column AS resides"
         )
     )
-    return placed.join(nodes, "digest")
+    return placed.join(nodes, "handle")
 
 
 def _compare_tiles(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float) -> DataFrame:
@@ -130,14 +131,16 @@ def _compare_tiles(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float)
                 np.add.at(n_links, right, copies[left])
                 sets.unite(left, right)
             heads = batch["node"].take(sets.find(np.arange(batch.num_rows)))
-            columns = {"digest": batch["digest"], "node": batch["node"], "n_links": n_links, "head": heads}
+            columns = {"handle": batch["handle"], "node": batch["node"], "n_links": n_links, "head": heads}
             yield pa.record_batch(columns).filter(n_links > 0)
 
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "digest")
-    return ordered.mapInArrow(compare, "digest binary, node bigint, n_links bigint, head bigint")
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "handle")
+    return ordered.mapInArrow(compare, "handle bigint, node bigint, n_links bigint, head bigint")
 
 
-def _new_links(batch: pa.RecordBatch, hashing: CrossPolytope, min_cosine: float):
+def _new_links(
+    batch: pa.RecordBatch, hashing: CrossPolytope, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each tile, the row numbers of the visitors and residents that link and met nowhere earlier."""
     values, offsets = flat_values(batch["vector"])
     buckets = flat_values(batch["buckets"])[0].reshape(-1, hashing.tables, hashing.probes)
@@ -157,7 +160,7 @@ def _new_links(batch: pa.RecordBatch, hashing: CrossPolytope, min_cosine: float)
             if table < tables[start]:
                 met = visited_back | (ours == theirs[:, :1]).any(axis=1)
             else:
-                # Where each visits the other's home, the one with the lesser digest counts the pair.
+                # Where each visits the other's home, the one with the lesser handle counts the pair.
                 met = visited_back & (right < left)
             left, right = left[~met], right[~met]
         else:
