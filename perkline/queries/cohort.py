@@ -111,12 +111,12 @@ def silver_extra_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     kinds = (*INFERRED_TYPES, "string")
     cell_type = f"struct<column_name:string,{','.join(f'{kind}_value:{kind}' for kind in kinds)}>"
 
+    def cell(name: str, own_kind: str) -> str:
+        values = ", ".join(identifier(name) if kind == own_kind else "NULL" for kind in kinds)
+        return f"CAST(struct({string(name)}, {values}) AS {cell_type})"
+
     def listing(table: str, rows: DataFrame) -> DataFrame:
-        cells = [
-            f"struct({string(name)}, {', '.join(identifier(name) if kind == own else 'NULL' for kind in kinds)})"
-            for name, own in rows.dtypes
-            if name not in ESSENTIAL_COLUMNS[table]
-        ]
+        cells = [cell(name, kind) for name, kind in rows.dtypes if name not in ESSENTIAL_COLUMNS[table]]
         return rows.selectExpr(
             f"'{table}' AS table_name",
             f"string({ID_COLUMNS[table][0]}) AS record_id",

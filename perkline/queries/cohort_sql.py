@@ -74,11 +74,14 @@ WITH users AS ({loaded("users")}), sessions AS ({loaded("sessions")}),
 EXTRA_SILVER_VALUES = f"""
 WITH users AS ({essentially_readable("users")}), sessions AS ({essentially_readable("sessions")}),
      flights AS ({essentially_readable("flights")}), hotels AS ({essentially_readable("hotels")}),
-silver AS (
-    SELECT 'users' AS table_name, line_id, user_id::VARCHAR AS record_id FROM ({COHORT_USERS})
-    UNION ALL SELECT 'sessions', line_id, session_id FROM ({COHORT_SESSIONS})
-    UNION ALL SELECT 'flights', line_id, trip_id FROM ({COHORT_FLIGHTS})
-    UNION ALL SELECT 'hotels', line_id, trip_id FROM ({COHORT_STAYS})
+kept AS (
+    SELECT * FROM sessions WHERE session_start >= TIMESTAMP '2023-01-04' AND user_id IN ({ENGAGED_IDS})
+), silver AS (
+    SELECT 'sessions' AS table_name, line_id, session_id AS record_id FROM kept
+    UNION ALL SELECT 'users', line_id, user_id::VARCHAR FROM users SEMI JOIN kept USING (user_id)
+    UNION ALL SELECT 'flights', line_id, trip_id FROM flights SEMI JOIN kept USING (trip_id)
+    UNION ALL SELECT 'hotels', line_id, trip_id FROM hotels SEMI JOIN kept USING (trip_id)
+              WHERE check_out_time::DATE > check_in_time::DATE
 ), essential(table_name, names) AS (
     VALUES {", ".join(f"('{table}', {list(names)})" for table, names in ESSENTIAL_COLUMNS.items())}
 )
