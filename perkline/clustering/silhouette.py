@@ -158,7 +158,7 @@ def _describe_to_regions(
     for cluster_id, members in residents.groupby("cluster_id"):
         crowd, (mean, low, high) = _crowd(members, axes, nodes), members[["mean", "low", "high"]].iloc[0]
         needing = (box_gaps(mean, mean, *boxes) <= reaches) | (box_gaps(low, high, *boxes) == 0)
-        for region in np.flatnonzero(needing):
+        for region in np.flatnonzero(needing & np.isfinite(boxes[0][:, 0])):
             views.append(crowd.seen_from(boxes[0][region], boxes[1][region]))
             names.append(cluster_id)
             regions.append(region)

@@ -29,7 +29,7 @@ from perkline.operators.quantiles import (
     clip_columns,
     exact_quantiles,
 )
-from perkline.runtime import materialize
+from perkline.runtime import fits_broadcast, materialize
 from perkline.schemas import TravelTables
 from perkline.sources.run_log import report
 
@@ -149,7 +149,11 @@ def assemble_features(
 ) -> DataFrame:
     """Attributes and metrics of the engaged users who have an account, gaps still unfilled."""
     engaged = totals.where(rule.engaged("n_sessions", "total_flights + hotel_booked"))
-    return lookup_join(users.select(*USER_ATTRIBUTES), user_metrics(engaged, keys), "user_id")
+    accounts, metrics = users.select(*USER_ATTRIBUTES), user_metrics(engaged, keys)
+    # Measuring the accounts costs a scan, where measuring the metrics would compute them twice.
+    if fits_broadcast(accounts):
+        return F.broadcast(accounts).join(metrics, "user_id")
+    return lookup_join(accounts, metrics, "user_id")
 
 
 def period_totals(tables: TravelTables, rule: CohortRule = CAMPAIGN) -> DataFrame:

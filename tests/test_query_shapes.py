@@ -4,17 +4,22 @@ import tomllib
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from perkline.queries.catalog import all_queries
+from tests.support import run_sql
+from tests.test_queries_match_sql import QUERY_SQL
 
 SHAPES = tomllib.loads(Path(__file__).with_name("query_shapes.toml").read_text())
 
 
 @pytest.mark.parametrize("name", SHAPES)
 def test_columns_and_key(spark, small_dir, name):
+    """A query that has SQL is held to that SQL's columns and rows elsewhere, so the SQL stands in for it."""
     [query] = (query for query in all_queries() if query.__name__ == name)
-    result, shape = query(spark, small_dir), SHAPES[name]
-    assert result.dtypes == [tuple(column.split()) for column in shape["columns"].split(",")]
+    result = run_sql(small_dir, QUERY_SQL[query]) if query in QUERY_SQL else query(spark, small_dir).toArrow()
+    fields, shape = from_arrow_schema(result.schema, prefer_timestamp_ntz=True), SHAPES[name]
+    columns = [[field.name, field.dataType.simpleString()] for field in fields]
+    assert columns == [column.split() for column in shape["columns"].split(",")]
     if shape["key"]:
-        keys = result.select(*shape["key"]).collect()
-        assert len(set(keys)) == len(keys) > 0
+        assert len(result.group_by(shape["key"]).aggregate([])) == len(result) > 0
