@@ -4,10 +4,14 @@ Equal vectors are merged first. Buckets are sized up by id alone, so vectors tra
 that hold a pair. A crowded bucket is cut into tiles of bounded size, which different tasks compare.
 A pair counts only in the first bucket where it meets, so tiles return counts and a spanning forest,
 and no pair is ever listed.
+
+A flood of near copies isn't even compared within itself. Vectors within half the threshold's angle of
+one axis are all within the threshold of each other, so such a *clique* needs one check per member.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.clustering.geometry import DisjointSets
+from perkline.functions.literals import double
 from perkline.llm.arrays import Batches, flat_values, list_array, numbers, portions, run_offsets, whole_groups
 from perkline.llm.components import component_roots
 from perkline.llm.cross_polytope import CrossPolytope
@@ -29,7 +34,9 @@ MIN_COSINE = 0.95
 TILE_SIZE = 128
 
 _VALUES_AT_ONCE = 1 << 16
+_CLIQUE_TABLES = 3
 _TILE = ["bucket", "tile"]
+_SIDES = ("visitors", "residents")
 
 
 def near_duplicate_vectors(
@@ -57,7 +64,11 @@ def near_duplicate_vectors(
         F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector")
     )
     nodes = store(_with_buckets(distinct, hashing).withColumn("handle", F.monotonically_increasing_id()))
-    found = store(_compare_tiles(_tiles(nodes, hashing, tile_size), hashing, min_cosine))
+    members = store(_clique_members(nodes, hashing, min_cosine, tile_size))
+    cliques = store(members.groupBy("clique").agg(F.expr("sum(copies) AS size"), F.expr("min(node) AS head")))
+    within = lookup_join(members, cliques, "clique").selectExpr("handle", "node", "size - copies AS n_links", "head")
+    tiles = _tiles(lookup_join(nodes, members.select("handle", "clique"), "handle", "left"), hashing, tile_size)
+    found = store(_compare_tiles(tiles, hashing, min_cosine).unionByName(within))
     roots = component_roots(found.selectExpr("node AS a", "head AS b"))
     results = (
         nodes.join(found.groupBy("handle").agg(F.expr("sum(n_links) AS n_links")), "handle", "left")
@@ -97,26 +108,69 @@ def _with_buckets(nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
     return nodes.mapInArrow(hash_vectors, schema)
 
 
-def _tiles(nodes: DataFrame, hashing: CrossPolytope, tile_size: int) -> DataFrame:
-    """Each node once for every tile in which it ``visits`` or ``resides``. Residents visit too."""
-    entries = nodes.selectExpr("handle", "posexplode(buckets) AS (slot, bucket)").selectExpr(
-        "handle", "bucket", f"int(slot div {hashing.probes}) AS table", f"slot % {hashing.probes} = 0 AS home"
+def _clique_members(nodes: DataFrame, hashing: CrossPolytope, min_cosine: float, crowd: int) -> DataFrame:
+    """Nodes with their ``clique``: their most crowded bucket, if they lie close to its mean direction."""
+
+    def dot(first: str, second: str) -> str:
+        return f"reduce(zip_with({first}, {second}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+
+    entries = nodes.selectExpr("handle", f"explode(slice(buckets, 1, {_CLIQUE_TABLES * hashing.probes})) AS bucket")
+    crowded = store(entries.groupBy("bucket").count().where(f"count > {crowd}"))
+    chosen = lookup_join(entries, crowded, "bucket").groupBy("handle")
+    candidates = store(
+        chosen.agg(F.expr("max(struct(count, bucket)).bucket AS clique"))
+        .join(nodes, "handle")
+        .selectExpr("*", f"sqrt({dot('vector', 'vector')}) AS norm")
+        .where("norm BETWEEN 1e-100 AND 1e100")
+        .selectExpr("handle", "node", "copies", "clique", "vector", "norm")
     )
-    sizes = entries.groupBy("bucket").agg(F.expr("count(*) AS visitors"), F.expr("count_if(home) AS residents"))
-    grids = sizes.where("visitors > 1 AND residents > 0").selectExpr(
-        "bucket", f"ceil(visitors / {tile_size}) AS height", f"ceil(residents / {tile_size}) AS width"
+    sums = candidates.selectExpr("clique", "norm", "posexplode(vector) AS (at, x)").groupBy("clique", "at")
+    axes = sums.agg(F.expr("sum(x / norm) AS x")).groupBy("clique")
+    axes = store(axes.agg(F.expr("sort_array(collect_list(struct(at, x))).x AS axis")))
+    half_angle_cosine = double(math.sqrt((1 + min_cosine) / 2) + 1e-9)
+    close = f"{dot('vector', 'axis')} > {half_angle_cosine} * norm * sqrt({dot('axis', 'axis')})"
+    return lookup_join(candidates, axes, "clique").where(close).select("handle", "node", "copies", "clique")
+
+
+def _tiles(nodes: DataFrame, hashing: CrossPolytope, tile_size: int) -> DataFrame:
+    """Each node once for every tile in which it ``visits`` or ``resides``. Residents visit too.
+
+    A bucket's tiles form a grid, with visitors in the rows and residents in the columns. Its largest clique
+    takes the last of both, and the tiles where those cross are left out.
+    """
+    entries = nodes.selectExpr("handle", "clique", "posexplode(buckets) AS (slot, bucket)").selectExpr(
+        "* EXCEPT (slot)", f"int(slot div {hashing.probes}) AS table", f"slot % {hashing.probes} = 0 AS home"
     )
-    across = "sequence(row * width, row * width + width - 1)"
-    down = "sequence(column, column + (height - 1) * width, width)"
+
+    def place(side: str) -> str:
+        return f"if(inside, outer_{side} + pmod(hash(handle), inner_{side}), pmod(hash(handle), outer_{side}))"
+
+    def line(side: str, tile: str) -> str:
+        return f"transform(array_repeat(0, int(outer_{side} + if(inside, 0, inner_{side}))), (_, at) -> {tile})"
+
+    across, down = line("residents", "row * width + at"), line("visitors", "at * width + column")
     placed = (
-        lookup_join(entries, store(grids), "bucket")
-        .selectExpr("*", "pmod(xxhash64(handle), height) AS row", "pmod(xxhash64(handle), width) AS column")
+        lookup_join(entries, store(_grids(entries, tile_size)), "bucket")
+        .selectExpr("*", "nvl(clique = largest, false) AS inside", "outer_residents + inner_residents AS width")
+        .selectExpr("*", f"{place('visitors')} AS row", f"if(home, {place('residents')}, -1) AS column")
         .selectExpr("*", f"explode(if(home, array_union({across}, {down}), {across})) AS tile")
-        .selectExpr(
-            "handle", "table", *_TILE, "tile div width = row AS visits", "home AND tile % width = column AS resides"
-        )
+        .selectExpr("handle", "table", *_TILE, "tile div width = row AS visits", "tile % width = column AS resides")
+    )
+    return placed.join(nodes.drop("digest"), "handle")
+
+
+def _grids(entries: DataFrame, tile_size: int) -> DataFrame:
+    """For buckets with a pair: the ``largest`` clique, and the rows and columns that it and the rest need."""
+    counts = F.expr("count(*) AS visitors"), F.expr("count_if(home) AS residents")
+    sizes = entries.groupBy("bucket").agg(*counts).where("visitors > 1 AND residents > 0")
+    shares = entries.where("clique IS NOT NULL").groupBy("bucket", "clique").agg(*counts)
+    largest = shares.groupBy("bucket").agg(F.expr("max(struct(visitors, residents, clique)) AS top"))
+    return sizes.join(largest, "bucket", "left").selectExpr(
+        "bucket",
+        "top.clique AS largest",
+        *(f"ceil(nvl(top.{side}, 0) / {tile_size}) AS inner_{side}" for side in _SIDES),
+        *(f"ceil(({side} - nvl(top.{side}, 0)) / {tile_size}) AS outer_{side}" for side in _SIDES),
     )
-    return placed.join(nodes, "handle")
 
 
 def _compare_tiles(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float) -> DataFrame:
@@ -145,12 +199,15 @@ def _new_links(
     values, offsets = flat_values(batch["vector"])
     buckets = flat_values(batch["buckets"])[0].reshape(-1, hashing.tables, hashing.probes)
     visits, resides, tables = (numbers(batch, name) for name in ("visits", "resides", "table"))
+    cliques = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    circles = np.where(cliques >= 0, cliques, -1 - np.arange(batch.num_rows))
     for start, stop in pairwise(run_offsets(*(numbers(batch, name) for name in _TILE)).tolist()):
         vectors = _rescaled(values[offsets[start] : offsets[stop]].reshape(stop - start, -1))
         norms = np.sqrt(np.square(vectors).sum(axis=1))
         visitors, residents = np.flatnonzero(visits[start:stop]), np.flatnonzero(resides[start:stop])
         cosines = vectors[visitors] @ vectors[residents].T / (norms[visitors, None] * norms[residents])
-        left, right = np.nonzero((cosines >= min_cosine) & (visitors[:, None] != residents))
+        strangers = circles[start + visitors, None] != circles[start + residents]
+        left, right = np.nonzero((cosines >= min_cosine) & strangers)
         left, right = start + visitors[left], start + residents[right]
         for table in range(tables[start] + 1):
             if not len(left):

@@ -50,6 +50,14 @@ def test_each_verified_pair_counts_once_across_tables_probes_and_tiles(spark, ma
     assert_same_rows(result, expected_rows(found))
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    random = np.random.default_rng(1)
+    vectors = np.vstack([1 + random.normal(0, 0.03, (30_000, 32)), random.normal(size=(100, 32))])
+    result = near_duplicate_vectors(frame(spark, list(enumerate(vectors.tolist())), SCHEMA))
+    expected = [(node, 29_999, 0, node == 0) for node in range(30_000)]
+    assert_same_rows(result, expected + [(node, 0, node, True) for node in range(30_000, 30_100)])
+
+
 def test_the_query_equals_brute_force(spark, medium_dir):
     rows = sorted(stored(medium_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = unit(np.array([row["embedding"] for row in rows]))
