@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkline.llm.arrays import by_size
+from perkline.llm.steps import share
 from perkline.llm.subword_model import SubwordModel, Training, fit
 from perkline.operators.joins import summary_join
 
@@ -69,7 +70,7 @@ def drop_rejected(documents: DataFrame, model: SubwordModel) -> DataFrame:
 
 def _prediction(documents: DataFrame, model: SubwordModel) -> Column:
     # The model's size is fixed by its ``Training``, whatever the corpus.
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def predict(texts: pa.Array) -> pa.Array:
         parts = by_size([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)

@@ -135,4 +135,6 @@ def _spanning_links(members: DataFrame, radius: int) -> DataFrame:
             heads = nodes[sets.find(np.arange(batch.num_rows))]
             yield pa.record_batch({"a": nodes[nodes != heads], "b": heads[nodes != heads]})
 
-    return members.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET).mapInArrow(link, "a bigint, b bigint")
+    # With a total order, a task that is run again chooses the same forest.
+    ordered = members.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "fingerprint")
+    return ordered.mapInArrow(link, "a bigint, b bigint")

@@ -1,12 +1,14 @@
-"""Steps that several operators take: storing a result, and summing along an order."""
+"""Steps that several operators take: storing a result, sharing a model, and summing along an order."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -41,6 +43,16 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame, "zstd")
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code, so that executors need no copy of this package."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def sum_before(rows: DataFrame, order: Sequence[str | Column], value: str, name: str) -> DataFrame:
     """Add as ``name`` the sum of the integer SQL ``value`` over all rows that come earlier in ``order``.
 

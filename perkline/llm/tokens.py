@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm.arrays import Batches, by_size, flat_values, list_array
-from perkline.llm.steps import add_earlier_parts, frugally
+from perkline.llm.steps import add_earlier_parts, frugally, share
 from perkline.llm.token_encoder import TokenEncoder
 
 END_ID = 2
@@ -67,7 +67,7 @@ def write_tokens(
     """
     spark = documents.sparkSession
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder has learnt.
-    encoder = spark.sparkContext.broadcast(TokenEncoder(Path(tokenizer).read_text(encoding="utf-8")))
+    encoder = share(spark, TokenEncoder(Path(tokenizer).read_text(encoding="utf-8")))
 
     def encode(batches: Batches) -> Batches:
         written = 0

@@ -1,4 +1,6 @@
 import random
+import subprocess
+import sys
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -7,8 +9,9 @@ import pytest
 from perkline.llm import selection
 from perkline.llm.arrays import whole_groups
 from perkline.llm.components import component_roots
+from perkline.llm.cross_polytope import CrossPolytope
 from perkline.llm.spans import merge_spans
-from perkline.llm.steps import sum_before
+from perkline.llm.steps import share, sum_before
 from tests.llm.corpus import frame, least_reachable
 from tests.support import assert_same_rows
 
@@ -38,6 +41,12 @@ def test_components_of_a_long_path_a_star_and_loops_are_found_across_tasks(spark
     assert_same_rows(roots, [(node, root) for node, root in least_reachable(nodes, links).items() if node != root])
 
 
+def test_a_shared_object_loads_where_the_package_is_not_installed(spark, tmp_path):
+    stored = share(spark, CrossPolytope(tables=7))._path
+    script = f"import pickle, sys; sys.modules['perkline'] = None; print(pickle.load(open({stored!r}, 'rb')).tables)"
+    assert subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, text=True).strip() == "7"
+
+
 def test_spans_that_touch_or_contain_each_other_are_united(spark):
     spans = [(1, 0, 10), (1, 2, 3), (1, 2, 3), (1, 10, 12), (1, 13, 14), (None, 0, 1)]
     merged = merge_spans(spark.createDataFrame(spans, "id int, start int, end int"), ["id"])
