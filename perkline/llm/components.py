@@ -35,12 +35,16 @@ def component_roots(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) ->
         if held:
             yield _stars(pa.concat_batches(held))
 
+    n_tasks = None
     while True:
-        ordered = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        edges = store(ordered.distinct().mapInArrow(contract, "node bigint, root bigint"))
+        ordered = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+        ordered = ordered.coalesce(n_tasks) if n_tasks else ordered
+        edges = store(ordered.mapInArrow(contract, "node bigint, root bigint"))
         if _only_stars(edges):
             return edges
-        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        # The more links a task holds, the more it can contract; but every core should still have one.
+        n_tasks = max(edges.count() // links_in_memory, edges.sparkSession.sparkContext.defaultParallelism)
+        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")).coalesce(n_tasks))
         hooked = lookup_join(edges, parents, "node")
         hooked = lookup_join(hooked, parents.toDF("root", "above"), "root", "left")
         links = hooked.selectExpr("if(root = parent, node, parent) AS a", "coalesce(above, root) AS b")
