@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkline.llm import decontamination, language, mixing, selection, simhash
 from perkline.llm.queries import HELD_OUT, SOURCE_WEIGHT_CYCLE, read_corpus_table, write_and_check_tokens
 from perkline.llm.steps import store
-from perkline.runtime import build_session, fresh_folder
+from perkline.runtime import build_session, fresh_folder, releasing_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,10 +72,10 @@ def main() -> None:
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the ORC shards and their index")
     options = parser.parse_args()
-    spark = build_session("corpus-pipeline")
-    docs = select_documents(spark, options.tables)
-    index = encode_tokens(spark, docs, options.tables, f"{options.output}/tokens")
-    index.write.parquet(f"{options.output}/index.parquet")
+    with build_session("corpus-pipeline") as spark, releasing_scratch(spark):
+        docs = select_documents(spark, options.tables)
+        index = encode_tokens(spark, docs, options.tables, f"{options.output}/tokens")
+        index.write.parquet(f"{options.output}/index.parquet")
 
 
 if __name__ == "__main__":

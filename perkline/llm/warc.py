@@ -139,6 +139,17 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = True) -> DataFram
     return responses.unionByName(resolved.drop("name"), allowMissingColumns=True)
 
 
+def deduplicate_archives(spark: SparkSession, source: str, path: str, captured_at: datetime | None = None) -> None:
+    """Rewrite the archives at ``source``, such as those of several crawls, so that they share their payloads.
+
+    All headers are made afresh. A revisit whose original is missing fails the job, as its page would be lost.
+    """
+    missing = "raise_error(concat('no original for the revisit of ', nvl(url, 'an unknown address')))"
+    records = resolve_revisits(read_archives(spark, source))
+    pages = records.selectExpr("page_id", "url", f"coalesce(payload, {missing}) AS html")
+    write_archives(plan_records(pages), path, captured_at)
+
+
 def _member(content: bytes) -> bytes:
     return gzip.compress(content, _COMPRESSION_LEVEL, mtime=0)
 

@@ -87,6 +87,16 @@ def test_each_record_is_a_gzip_member_and_a_payload_is_stored_once(spark, tmp_pa
             assert fields["WARC-Refers-To-Target-URI"] == "http://49.example/"
 
 
+def test_the_archives_of_two_crawls_come_to_share_their_payloads(spark, tmp_path):
+    for crawl in (0, 10):
+        pages = frame(spark, [(crawl, "u", "same"), (crawl + 1, "u", "same"), (crawl + 2, "u", str(crawl))], SCHEMA)
+        warc.write_archives(warc.plan_records(pages), str(tmp_path / f"crawl-{crawl}"))
+    warc.deduplicate_archives(spark, str(tmp_path / "crawl-*"), str(tmp_path / "merged"))
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "merged")))
+    expected = [(0, 11), (1, 11), (2, None), (10, 11), (11, None), (12, None)]
+    assert_same_rows(records.select("page_id", "refers_to"), expected)
+
+
 def foreign_record(kind, block, *fields):
     header = ["WARC/1.0", f"warc-type: {kind}", *fields, f"Content-Length: {len(block)}"]
     return ("\r\n".join(header) + f"\r\n\r\n{block}\r\n\r\n").encode()
