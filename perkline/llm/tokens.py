@@ -1,30 +1,40 @@
 """A corpus as token ids in ORC, in ascending ``doc_id`` order.
 
 Each file is one ``shard``: a range of ids, with a row per document. ORC run-length encodes the
-integers and cuts a file into stripes, which Spark reads in parallel. Row indexes and a Bloom filter
-on ``doc_id`` let a reader skip the files, stripes and row groups that can't hold a wanted document.
+integers and cuts a file into stripes, which Spark reads in parallel. A manifest lets a reader skip the
+files that can't hold a wanted document; row indexes and a Bloom filter on ``doc_id`` do the same for
+stripes and row groups.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm.arrays import Batches, by_size, flat_values, list_array
-from perkline.llm.steps import add_earlier_parts, frugally, share
+from perkline.llm.steps import add_earlier_parts, frugally, share, store
 from perkline.llm.token_encoder import TokenEncoder
+from perkline.operators.joins import summary_join
+from perkline.sources import files
 
 END_ID = 2
 
 # ``start`` counts the ids before a document in its own shard.
 SHARD_SCHEMA = "doc_id bigint, shard int, start bigint, n_tokens bigint, ids array<int>"
 
+# ``shard_start`` counts the ids in all earlier shards.
+MANIFEST_SCHEMA = (
+    "shard int, file string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint, shard_start bigint"
+)
+
+_MANIFEST = "_manifest"
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
 
@@ -39,6 +49,7 @@ class OrcLayout:
     def options(self) -> dict[str, str]:
         return {
             "compression": "zstd",
+            "maxRecordsPerFile": "0",
             "orc.stripe.size": str(self.stripe_bytes),
             "orc.rows.between.memory.checks": str(self.rows_per_index_entry),
             "orc.row.index.stride": str(self.rows_per_index_entry),
@@ -87,6 +98,14 @@ def write_tokens(
     )
     with frugally(spark):
         shards.write.options(**layout.options()).orc(path)
+    _describe_shards(spark, path).write.parquet(f"{path}/{_MANIFEST}")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each shard; see ``MANIFEST_SCHEMA``. Shards that were copied without it are scanned for it."""
+    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_MANIFEST}/_SUCCESS"):
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{files.literal_path(path)}/{_MANIFEST}/*.parquet")
+    return _describe_shards(spark, path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -94,5 +113,55 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the files' indexes and Bloom filters.
     """
-    shards = spark.read.schema(SHARD_SCHEMA).orc(path)
-    return add_earlier_parts(shards, "shard", "n_tokens", "start").drop("shard")
+    return _in_stream(_read_shards(spark, [path]), read_manifest(spark, path))
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Iterable[int]) -> DataFrame:
+    """The rows of ``read_tokens`` with these ids. Only the shards whose range holds one are opened."""
+    wanted = sorted(set(doc_ids))
+    ids = F.lit(wanted).cast("array<bigint>")
+    holds_one = F.exists(ids, lambda each: each.between(F.col("first_id"), F.col("last_id")))
+    return _read_chosen(spark, path, holds_one).where(F.col("doc_id").isin(wanted))
+
+
+def read_stream(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The stream of ids from ``start`` until before ``stop``, such as what a resumed training run still needs.
+
+    The rows are those of ``read_tokens``, with the first and last cut to fit. No other shard is opened.
+    """
+
+    def part_within(first: str) -> tuple[str, str]:
+        return f"greatest({first}, {start}L)", f"least({first} + n_tokens, {stop}L)"
+
+    rows = _read_chosen(spark, path, F.expr(" < ".join(part_within("shard_start"))))
+    low, high = part_within("start")
+    ids = f"slice(ids, int({low} - start) + 1, int({high} - {low})) AS ids"
+    return rows.where(f"{low} < {high}").selectExpr("doc_id", f"{low} AS start", f"{high} - {low} AS n_tokens", ids)
+
+
+def _read_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(SHARD_SCHEMA).orc(list(map(files.literal_path, paths)))
+
+
+def _describe_shards(spark: SparkSession, path: str) -> DataFrame:
+    shards = _read_shards(spark, [path]).groupBy("shard", F.expr("_metadata.file_name AS file"))
+    described = shards.agg(
+        F.expr("min(doc_id) AS first_id"),
+        F.expr("max(doc_id) AS last_id"),
+        F.expr("count(*) AS n_documents"),
+        F.expr("sum(n_tokens) AS n_tokens"),
+        F.expr("0L AS shard_start"),
+    )
+    return add_earlier_parts(store(described), "shard", "n_tokens", "shard_start")
+
+
+def _read_chosen(spark: SparkSession, path: str, condition: Column) -> DataFrame:
+    """``read_tokens`` for the shards whose row of the manifest meets the condition."""
+    chosen = read_manifest(spark, path).where(condition)
+    folder = path if files.is_folder(spark, path) else os.path.dirname(path)
+    return _in_stream(_read_shards(spark, [f"{folder}/{name}" for (name,) in chosen.select("file").collect()]), chosen)
+
+
+def _in_stream(shards: DataFrame, manifest: DataFrame) -> DataFrame:
+    placed = summary_join(shards, manifest.select("shard", "shard_start"), "shard")
+    return placed.selectExpr("doc_id", "shard_start + start AS start", "n_tokens", "ids")

@@ -10,7 +10,15 @@ from tokenizers import Tokenizer
 
 from perkline.llm import queries, token_encoder
 from perkline.llm.token_encoder import TokenEncoder
-from perkline.llm.tokens import OrcLayout, read_tokens, tokenizer_file, write_tokens
+from perkline.llm.tokens import (
+    OrcLayout,
+    read_documents,
+    read_manifest,
+    read_stream,
+    read_tokens,
+    tokenizer_file,
+    write_tokens,
+)
 from tests.llm.corpus import documents, frame, prose, stored
 from tests.support import assert_same_rows, physical_plan
 
@@ -82,5 +90,27 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_bloom_filters(spark,
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_documents_and_parts_of_the_stream_are_read_without_opening_other_shards(spark, tmp_path, path, many_tasks):
+    folder, texts = tmp_path / "tokens[1]", [prose(doc, doc % 9) for doc in range(400)]
+    write_tokens(frame(spark, [(None, "no id"), *enumerate(texts)]), str(folder), path)
+    rows = read_tokens(spark, str(folder)).orderBy("start").collect()
+    stream = [token for ids in library_ids(path, ["no id", *texts]) for token in [*ids, 2]]
+    shards = read_manifest(spark, str(folder)).orderBy("shard").collect()
+    assert len(shards) > 4 and sum(shard.n_documents for shard in shards) == 401
+    # Made-up damage, which fails any read that opens one of these shards.
+    for shard in [*shards[:2], *shards[4:]]:
+        (folder / shard.file).write_bytes(b"damaged")
+
+    wanted = [shards[2].first_id, shards[2].last_id, shards[3].last_id, 10**12]
+    found = read_documents(spark, str(folder), wanted * 2).orderBy("start").collect()
+    assert len(found) == 3 and found == [row for row in rows if row.doc_id in wanted]
+    first, middle, last = (shard.shard_start for shard in shards[2:5])
+    for start, stop in [(first, last), (middle - 3, middle + 5), (middle, middle), (len(stream), 10**12)]:
+        parts = read_stream(spark, str(folder), start, stop).orderBy("start").collect()
+        assert [token for part in parts for token in part.ids] == stream[start:stop]
+        assert all(part.ids == stream[part.start : part.start + part.n_tokens] for part in parts)
+    assert read_documents(spark, str(folder), []).isEmpty()
+
+
 def test_an_empty_table(spark, tmp_path):
     assert queries.write_and_check_tokens(documents(spark, []), str(tmp_path / "tokens")).isEmpty()
