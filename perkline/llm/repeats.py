@@ -114,14 +114,15 @@ def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
         stretches.groupBy("minimizer")
         .agg(F.expr("count(*) AS n"), F.expr("max(doc_id) AS doc_id"), F.expr("max(run) AS run"))
         .where("n = 1")
-        .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(run)) AS runs"))
     )
     start = f"shiftright(run, {OFFSET_BITS})"
     unpacked = f"transform(runs, run -> struct({start} AS start, {start} + run % {2**OFFSET_BITS} AS end))"
-    shared_ids = texts.groupBy("doc_id").count().where("count > 1")
+    # Shared ids go before the runs are listed, so that no list outgrows one text.
+    shared_ids = store(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     return (
-        unique.selectExpr("doc_id", f"{unpacked} AS spans")
+        lookup_join(unique.select("doc_id", "run"), shared_ids, "doc_id", "left_anti")
+        .groupBy("doc_id")
+        .agg(F.expr("sort_array(collect_list(run)) AS runs"))
+        .selectExpr("doc_id", f"{unpacked} AS spans")
         .selectExpr("doc_id", f"{_gaps('spans', _NO_END)} AS suspects")
-        .join(shared_ids.hint("merge"), "doc_id", "left_anti")
     )

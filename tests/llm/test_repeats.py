@@ -93,3 +93,14 @@ def test_null_and_repeated_ids(spark):
 @pytest.mark.parametrize("texts", [[], [prose(5, 100)]])
 def test_nothing_to_remove(spark, texts):
     assert find_repeats(documents(spark, texts)).isEmpty()
+
+
+def test_texts_that_all_share_one_id_are_judged_one_by_one(spark):
+    passage = prose(7, 40)
+    rows = [(0, passage), *((1, f"{prose(100 + at, 30)}<{at}>{passage}") for at in range(9))]
+    removed = remove_repeats(frame(spark, rows))
+    kept = [(0, passage), *((1, text.removesuffix(passage)) for _, text in rows[1:])]
+    # All but the first of the texts also lose the bracket that they have before the passage.
+    found = sorted((row.doc_id, bytes(row.kept).decode()) for row in removed.collect())
+    assert [(doc, text.rstrip(">")) for doc, text in found] == sorted((doc, text.rstrip(">")) for doc, text in kept)
+    assert sum(text.endswith(">") for _, text in found) == 1
