@@ -4,18 +4,34 @@ Each stage takes the documents that the one before it kept, and all but the last
 columns unchanged. Stages accept nulls, repeated rows, extra columns and empty tables.
 
     python corpus_pipeline.py TABLES OUTPUT
+
+The command keeps every stage's result under OUTPUT. If it is stopped, run it again to go on from there.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkline.llm import decontamination, language, mixing, selection, simhash
-from perkline.llm.queries import HELD_OUT, SOURCE_WEIGHT_CYCLE, read_corpus_table, write_and_check_tokens
-from perkline.llm.steps import store
+from perkline.llm import decontamination, language, mixing, selection, simhash, tokens
+from perkline.llm.queries import (
+    HELD_OUT,
+    SOURCE_WEIGHT_CYCLE,
+    TOKENIZER,
+    read_corpus_table,
+    token_index,
+    write_and_check_tokens,
+)
+from perkline.llm.steps import frugally, store
 from perkline.runtime import build_session, fresh_folder, releasing_scratch
+from perkline.sources import files
+from perkline.sources.tables import table_path
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return selection.repeat_documents(docs, mixing.plan_mix(docs, SOURCE_WEIGHT_CYCLE, mixing.prose_quality()))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids as ORC shards, and return its place, length and checksum in them."""
-    return write_and_check_tokens(docs, path or fresh_folder(spark, "tokens"))
+    return write_and_check_tokens(docs, fresh_folder(spark, "tokens"))
 
 
 STAGES = [
@@ -56,26 +72,62 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all ``STAGES``, storing each result as Parquet for the next."""
-    return encode_tokens(spark, select_documents(spark, sf_dir), sf_dir)
-
-
-def select_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents that all ``STAGES`` before the last one leave."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
+    for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
 
 
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like ``run``, but into ``output``, and without repeating a stage that an earlier call finished.
+
+    The documents after each stage go to ``stages/<name>.parquet``, the shards to ``tokens`` and their
+    checksums to ``index.parquet``. Returns how many rows each stage left. An ``output`` that was begun from
+    other input files is refused.
+    """
+    inputs = _input_versions(spark, sf_dir)
+    if files.Journal(spark, f"{output}/_inputs").settle(lambda: inputs) != inputs:
+        raise ValueError(f"{output} was begun from other input files; choose a new folder")
+
+    def once(name: str, write: Callable[[str], None]) -> str:
+        """The path of a result, which gets its name only when it is whole."""
+        path = f"{output}/{name}"
+        if not files.exists(spark, path):
+            draft = f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}"
+            with releasing_scratch(spark), frugally(spark):
+                write(draft)
+            files.publish(spark, draft, path)
+        return path
+
+    def write_stage(stage: Stage, docs: DataFrame, path: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+
+    docs, left = read_corpus_table(spark, sf_dir), {}
+    *selecting, (last_name, _) = STAGES
+    for name, stage in selecting:
+        docs = spark.read.parquet(once(f"stages/{name}.parquet", partial(write_stage, stage, docs)))
+        left[name] = docs.count()
+    shards = once("tokens", lambda path: tokens.write_tokens(docs, path, tokens.tokenizer_file(TOKENIZER)))
+    index = once("index.parquet", lambda path: token_index(spark, shards).write.parquet(path))
+    return left | {last_name: spark.read.parquet(index).count()}
+
+
+def _input_versions(spark: SparkSession, sf_dir: str) -> dict[str, int]:
+    """For each input table, a hash of its files' names, sizes and times. No file is opened for it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    version = "bit_xor(xxhash64(path, length, modificationTime))"
+    tables = ("documents", "benchmark")
+    return {name: listing.load(table_path(sf_dir, name)).selectExpr(version).first()[0] for name in tables}
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the ORC shards and their index")
+    parser.add_argument("output", help="a new folder for the results, or that of a run to finish")
     options = parser.parse_args()
-    with build_session("corpus-pipeline") as spark, releasing_scratch(spark):
-        docs = select_documents(spark, options.tables)
-        index = encode_tokens(spark, docs, options.tables, f"{options.output}/tokens")
-        index.write.parquet(f"{options.output}/index.parquet")
+    with build_session("corpus-pipeline") as spark:
+        for name, n_rows in prepare(spark, options.tables, options.output).items():
+            print(f"{name}: {n_rows} rows")
 
 
 if __name__ == "__main__":

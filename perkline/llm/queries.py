@@ -77,7 +77,13 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_and_check_tokens(documents: DataFrame, path: str) -> DataFrame:
-    """``tokens.write_tokens``, then the stored rows with the CRC-32 of their ids as little-endian words."""
+    """``tokens.write_tokens``, then the ``token_index`` of what was written."""
+    tokens.write_tokens(documents, path, tokens.tokenizer_file(TOKENIZER))
+    return token_index(documents.sparkSession, path)
+
+
+def token_index(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of stored token shards, with the CRC-32 of their ids as little-endian words in place of the ids."""
 
     def checksum(batches: Batches) -> Batches:
         for batch in batches:
@@ -85,8 +91,7 @@ def write_and_check_tokens(documents: DataFrame, path: str) -> DataFrame:
             sums = [zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)]
             yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    tokens.write_tokens(documents, path, tokens.tokenizer_file(TOKENIZER))
-    stored = tokens.read_tokens(documents.sparkSession, path)
+    stored = tokens.read_tokens(spark, path)
     return store(stored.mapInArrow(checksum, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 

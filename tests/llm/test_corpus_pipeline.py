@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from perkline.llm.steps import store
 from tests.llm.corpus import frame, prose
+from tests.support import assert_same_rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 ITEM = prose(999, 25)
@@ -41,6 +42,27 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert [row.start + row.n_tokens for row in index] == list(accumulate(row.n_tokens for row in index))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    docs = frame(spark, [*map(clean_row, range(60)), (60, None, None, None), clean_row(3)], SCHEMA)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    output, stages = str(tmp_path / "out"), corpus_pipeline.STAGES
+    failing = [(name, lambda spark, docs, sf_dir: docs.where("raise_error('stopped') = doc_id")) for name, _ in stages]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.prepare(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    left = corpus_pipeline.prepare(spark, folder, output)
+    assert list(left.items()) == list(zip(dict(stages), [61, 60, 60, 60, 60], strict=True))
+    mixed = spark.read.parquet(f"{output}/stages/source_mixing.parquet")
+    expected = corpus_pipeline.encode_tokens(spark, mixed, folder).collect()
+    assert_same_rows(spark.read.parquet(f"{output}/index.parquet"), list(map(tuple, expected)))
+
+    docs.limit(1).write.parquet(f"{folder}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.prepare(spark, folder, output)
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     frame(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
