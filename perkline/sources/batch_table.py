@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkline.runtime import small_table
+from perkline.sources import files
 from perkline.sources.files import Journal
 
 # A stream numbers its batches in ascending order; other deliveries go by name.
@@ -24,7 +26,7 @@ class BatchTable:
 
     Each batch is written to a folder of its own and then entered in a journal, so a stop leaves
     either all of it or none. An upsert writes only the changed rows, and readers take each key's
-    newest version.
+    newest version. An entry names only its own batch; earlier named batches each have a receipt file.
 
     After ``max_versions`` batches, the next one rewrites the table without its outdated rows: the
     older versions of each key or, in an appended table, whatever ``prune`` leaves out.
@@ -39,13 +41,16 @@ class BatchTable:
 
     def has(self, batch: BatchId) -> bool:
         """Whether the batch is already in the table."""
-        return _includes(self._state(), batch)
+        return self._includes(self._state(), batch)
 
     def commit(self, batch: BatchId, rows: DataFrame) -> None:
         """Add a batch, unless the table has it. An upsert holds each key at most once."""
         state = self._state()
-        if _includes(state, batch):
+        if self._includes(state, batch):
             return
+        for name in state["names"]:
+            if not files.exists(self.spark, self._receipt(name)):
+                files.write_text(self.spark, self._receipt(name), name)
         version = state["version"] + 1
         entry = _including(state, batch) | {"version": version}
         versioned = rows.selectExpr("*", f"{version}L AS _version")
@@ -79,6 +84,14 @@ class BatchTable:
     def _state(self) -> dict:
         return self._journal.latest() or _EMPTY
 
+    def _includes(self, state: dict, batch: BatchId) -> bool:
+        if isinstance(batch, str):
+            return batch in state["names"] or files.exists(self.spark, self._receipt(batch))
+        return batch <= state["last_number"]
+
+    def _receipt(self, name: str) -> str:
+        return f"{self.folder}/_receipts/{hashlib.sha256(name.encode()).hexdigest()}"
+
     def _path(self, version: int) -> str:
         return f"{self.folder}/version-{version:010d}"
 
@@ -94,11 +107,5 @@ class BatchTable:
         return versioned.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
 
-def _includes(state: dict, batch: BatchId) -> bool:
-    return batch in state["names"] if isinstance(batch, str) else batch <= state["last_number"]
-
-
 def _including(state: dict, batch: BatchId) -> dict:
-    if isinstance(batch, str):
-        return state | {"names": [*state["names"], batch]}
-    return state | {"last_number": batch}
+    return state | ({"names": [batch]} if isinstance(batch, str) else {"names": [], "last_number": batch})

@@ -151,3 +151,16 @@ def test_a_cutoff_skips_the_silver_files_of_earlier_months(spark, tmp_path):
     for file in tmp_path.glob("sessions.parquet/*=2023-01-01/*.parquet"):
         file.write_text("Made unreadable for this test.")
     assert_same_rows(silver.sessions_since(datetime(2023, 2, 10)).select("session_start"), starts[3:])
+
+
+def test_journal_entries_stay_small_while_every_named_batch_is_remembered(spark, tmp_path):
+    table, names = BatchTable(spark, str(tmp_path), SCHEMA), ["a/b", "", "long" * 100, "last"]
+    for user, name in enumerate(names):
+        with stop_at_journal_entry(1), pytest.raises(Stopped):
+            table.commit(name, segments(spark, (user, 9)))
+        assert not table.has(name)
+        table.commit(name, segments(spark, (user, 0)))
+    for name in names:
+        table.commit(name, segments(spark, (9, 9)))
+    assert_same_rows(table.read(), [(user, 0) for user in range(4)])
+    assert files.Journal(spark, f"{tmp_path}/_journal").latest()["names"] == ["last"]
