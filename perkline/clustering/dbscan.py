@@ -28,7 +28,7 @@ from perkline.clustering.points import as_axes, distinct_points, uniform_draw
 from perkline.clustering.regions import POINTS_PER_REGION, Regions
 from perkline.functions.literals import double
 from perkline.operators.joins import lookup_join
-from perkline.runtime import in_parallel, materialize
+from perkline.runtime import fits_broadcast, in_parallel, materialize
 from perkline.schemas import NOISE
 
 EPS = 0.5
@@ -62,7 +62,9 @@ def dbscan(
     numbered = lookup_join(points.where("label IS NOT NULL"), numbers, "label")
     noise = points.where("label IS NULL").withColumn("cluster_id", F.lit(NOISE))
     clusters = numbered.unionByName(noise).select(*axes, "cluster_id", "is_core")
-    return lookup_join(rows.selectExpr("*", *as_axes(coordinates)), clusters, axes).drop(*axes)
+    # The planner can't size a join, but this one has a row per stored point and fewer columns.
+    placed = rows.selectExpr("*", *as_axes(coordinates))
+    return lookup_join(placed, clusters, axes, fits=fits_broadcast(points)).drop(*axes)
 
 
 def compare_radii(

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from perkline.operators.quantiles import (
     clip_columns,
     exact_quantiles,
 )
-from perkline.runtime import fits_broadcast, materialize
+from perkline.runtime import fits_broadcast, in_parallel, materialize
 from perkline.schemas import TravelTables
 from perkline.sources.run_log import report
 
@@ -110,11 +111,13 @@ def visit_totals(sessions: DataFrame, keys: Sequence[str] = ("user_id",)) -> Dat
     return materialize(session_totals(sessions, [*keys, "trip_id"]))
 
 
-def booking_shares(visits: DataFrame, trips: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def booking_shares(
+    visits: DataFrame, trips: DataFrame, keys: Sequence[str] = ("user_id",), trips_fit: bool | None = None
+) -> DataFrame:
     """What each row of ``visit_totals`` adds to its key: its ``trip_totals``, once for each visit."""
     linked = visits.select(*keys, "trip_id", "n_visits").where("trip_id IS NOT NULL")
     shares = [f"{name} * n_visits AS {name}" for name in trips.columns if name != "trip_id"]
-    return lookup_join(linked, trips, "trip_id").selectExpr(*keys, *shares)
+    return lookup_join(linked, trips, "trip_id", fits=trips_fit).selectExpr(*keys, *shares)
 
 
 def user_totals(
@@ -123,8 +126,9 @@ def user_totals(
     """Totals over all the given sessions, and over their bookings if there are ``trip_totals``."""
     if trips is None:
         return session_totals(sessions, keys)
-    visits = visit_totals(sessions, keys)
-    return add_up([visits.drop("trip_id"), booking_shares(visits, trips, keys)], keys)
+    steps = partial(visit_totals, sessions, keys), partial(fits_broadcast, trips)
+    visits, trips_fit = in_parallel(sessions.sparkSession, call, steps).values()
+    return add_up([visits.drop("trip_id"), booking_shares(visits, trips, keys, trips_fit)], keys)
 
 
 def user_metrics(totals: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:

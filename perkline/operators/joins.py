@@ -31,10 +31,15 @@ COPIES_PER_LOT = 10_000
 Keys = str | Sequence[str]
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key: inner, left, semi or anti."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", fits: bool | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table with at most one row per key: inner, left, semi or anti.
+
+    ``fits`` is what ``fits_broadcast`` has already said of the lookup, or of a table that is no smaller.
+    """
     keys = _as_list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if fits is None else fits:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, heavy_keys(rows, keys), None, how)
 
