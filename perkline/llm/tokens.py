@@ -104,7 +104,9 @@ def write_tokens(
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A row for each shard; see ``MANIFEST_SCHEMA``. Shards that were copied without it are scanned for it."""
     if files.is_folder(spark, path) and files.exists(spark, f"{path}/{_MANIFEST}/_SUCCESS"):
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{files.literal_path(path)}/{_MANIFEST}/*.parquet")
+        names = [name for name in files.list_names(spark, f"{path}/{_MANIFEST}") if name.endswith(".parquet")]
+        parts = [files.literal_path(f"{path}/{_MANIFEST}/{name}") for name in names]
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(*parts)
     return _describe_shards(spark, path)
 
 
