@@ -50,6 +50,14 @@ def component_roots(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) ->
         links = hooked.selectExpr("if(root = parent, node, parent) AS a", "coalesce(above, root) AS b")
 
 
+def shared_id_links(rows: DataFrame, nodes: DataFrame, row_id: str, content: str) -> DataFrame:
+    """Links from each ``row_id`` that several rows have to the ``node`` of every ``content`` among them."""
+    owned = rows.selectExpr(f"{row_id} AS a", content).where("a IS NOT NULL")
+    shared = store(owned.groupBy("a").count().where("count > 1").select("a"))
+    contents = lookup_join(owned, shared, "a", "left_semi").distinct()
+    return lookup_join(contents, nodes.selectExpr(content, "node AS b"), content).select("a", "b")
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every ``node`` occurs in one edge alone."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_child)")

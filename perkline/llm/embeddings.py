@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from perkline.clustering.geometry import DisjointSets
 from perkline.functions.literals import double
 from perkline.llm.arrays import Batches, flat_values, list_array, numbers, portions, run_offsets, whole_groups
-from perkline.llm.components import component_roots
+from perkline.llm.components import component_roots, shared_id_links
 from perkline.llm.cross_polytope import CrossPolytope
 from perkline.llm.steps import store
 from perkline.operators.joins import lookup_join
@@ -69,14 +69,16 @@ def near_duplicate_vectors(
     within = lookup_join(members, cliques, "clique").selectExpr("handle", "node", "size - copies AS n_links", "head")
     tiles = _tiles(lookup_join(nodes, members.select("handle", "clique"), "handle", "left"), hashing, tile_size)
     found = store(_compare_tiles(tiles, hashing, min_cosine).unionByName(within))
-    roots = component_roots(found.selectExpr("node AS a", "head AS b"))
+    near = found.selectExpr("node AS a", "head AS b")
+    roots = component_roots(near.union(shared_id_links(rows, nodes, "vec_id", "digest")))
     results = (
         nodes.join(found.groupBy("handle").agg(F.expr("sum(n_links) AS n_links")), "handle", "left")
         .join(roots, "node", "left")
         .selectExpr("digest", "copies - 1 + nvl(n_links, 0) AS n_links", "nvl(root, node) AS root")
     )
     linked = lookup_join(rows.where("digest IS NOT NULL").drop("vector"), store(results), "digest")
-    apart = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
+    unusable = rows.where("digest IS NULL").selectExpr("vec_id AS node")
+    apart = lookup_join(unusable, roots, "node", "left").selectExpr("node", "0L", "nvl(root, node)")
     return (
         linked.selectExpr("vec_id", "n_links", "root AS component_id")
         .union(apart)

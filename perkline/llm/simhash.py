@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from perkline.clustering.geometry import DisjointSets
 from perkline.llm.arrays import Batches, by_size, numbers, run_offsets, whole_groups
 from perkline.llm.bit_planes import BITS, bits_of, near_pairs
-from perkline.llm.components import component_roots
+from perkline.llm.components import component_roots, shared_id_links
 from perkline.llm.steps import store
 from perkline.operators.joins import lookup_join
 
@@ -62,7 +62,8 @@ def group_fingerprints(
         raise ValueError("max_distance must be from 0 to 63, and bucket_size at least 2 to that power")
     prints = store(prints.select("doc_id", "fingerprint"))
     nodes = store(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = component_roots(_spanning_links(_buckets(nodes, max_distance, bucket_size), max_distance))
+    near = _spanning_links(_buckets(nodes, max_distance, bucket_size), max_distance)
+    roots = component_roots(near.union(shared_id_links(prints, nodes, "doc_id", "fingerprint")))
     groups = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS root")
     return lookup_join(prints, groups, "fingerprint", "left").selectExpr(
         "doc_id", "fingerprint", "nvl2(doc_id, root, NULL) AS component_id"

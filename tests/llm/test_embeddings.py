@@ -76,5 +76,13 @@ def test_odd_vectors_have_defined_results(spark):
     assert_same_rows(near_duplicate_vectors(frame(spark, rows, SCHEMA)), expected)
 
 
+def test_an_id_with_several_vectors_unites_their_components(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, east), (2, north), (9, east), (9, north), (9, None), (4, None), (4, None), (6, None), (6, east)]
+    expected = [(1, 2, 1, True), (2, 1, 1, False), (9, 2, 1, False), (9, 1, 1, False), (9, 0, 1, False)]
+    expected += [(4, 0, 4, True)] * 2 + [(6, 0, 1, False), (6, 2, 1, False)]
+    assert_same_rows(near_duplicate_vectors(frame(spark, rows, SCHEMA)), expected)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(frame(spark, [], SCHEMA)).isEmpty()

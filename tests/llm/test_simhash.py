@@ -82,5 +82,11 @@ def test_null_and_repeated_ids(spark):
     assert_same_rows(groups, [(5, 5), (5, 5), (7, 5), (None, None), (None, None)])
 
 
+def test_an_id_with_two_texts_unites_the_groups_of_both(spark):
+    rows = [(1, "a"), (2, "b"), (9, "a"), (9, "b"), (3, "c"), (None, "a"), (None, "c")]
+    groups = simhash.near_duplicate_groups(frame(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(1, 1), (2, 1), (9, 1), (9, 1), (3, 3), (None, None), (None, None)])
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
