@@ -5,6 +5,10 @@
 2. Their seeds are joined with the benchmark's, which aligns an excerpt with an item.
 3. Each alignment is verified word by word around its hits.
 
+A seed that many items share, such as one from a common instruction, would align each of them with every
+excerpt that has it. Around such seeds both sides are hashed under the ``full_masks`` instead. Sharing one of
+those hashes is an overlap already, so the first item that has it stands for all the others.
+
 The benchmark is never broadcast. A very large one fills the table, which costs time but no result.
 """
 
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.llm.arrays import Batches, by_size, flat_values, list_array, numbers, offsets_of, ranges
-from perkline.llm.spaced_seeds import hashed_words, is_lossless, seed_hashes, within_texts
+from perkline.llm.spaced_seeds import full_masks, hashed_words, is_lossless, seed_hashes, within_texts
 from perkline.llm.spans import merge_spans
 from perkline.llm.steps import store
 from perkline.operators.joins import lookup_join, pair_join
@@ -26,6 +30,9 @@ from perkline.operators.joins import lookup_join, pair_join
 # The table takes 2**26 bits, or 8 MB. A million benchmark words mark a twentieth of them.
 TABLE_BITS = 26
 
+# A seed with more places in the benchmark than this is crowded, and gives way to the full masks.
+SEED_PLACES = 64
+
 _TEXT_BYTES_AT_ONCE = 256 << 10
 
 
@@ -54,6 +61,7 @@ def find_overlaps(
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     table_bits: int = TABLE_BITS,
+    seed_places: int = SEED_PLACES,
 ) -> DataFrame:
     """The maximal runs of words, from ``start`` until before ``end``, that overlap the benchmark.
 
@@ -61,10 +69,10 @@ def find_overlaps(
     letters and digits, counted from 0; case, punctuation and spacing make no difference.
     """
     items = store(_item_words(benchmark))
-    item_seeds = store(_seeds(items, rule).toDF("item", "item_at", "seed"))
+    item_seeds = store(_seeds(items, rule))
     places = store(_excerpts(documents, _seed_table(item_seeds, table_bits), rule))
     excerpts = store(places.select("digest", "words").dropDuplicates(["digest"]))
-    hits = pair_join(store(_seeds(excerpts, rule)), item_seeds, "seed")
+    hits = _hits(excerpts, items, item_seeds, rule, seed_places)
     alignments = hits.groupBy("digest", "item", F.expr("at - item_at AS shift")).agg(
         F.expr("min(at) AS first_hit"), F.expr("max(at) AS last_hit")
     )
@@ -129,6 +137,36 @@ def _seeds(passages: DataFrame, rule: OverlapRule) -> DataFrame:
     return passages.select("digest", "words").mapInArrow(hash_seeds, "digest binary, at bigint, seed bigint")
 
 
+def _hits(
+    excerpts: DataFrame, items: DataFrame, item_seeds: DataFrame, rule: OverlapRule, seed_places: int
+) -> DataFrame:
+    """Seeds that an excerpt's ``digest`` has ``at`` a word, and an ``item`` at its word ``item_at``."""
+    of_item = ["digest AS item", "at AS item_at", "seed"]
+    seeds = store(_seeds(excerpts, rule))
+    crowded = store(item_seeds.groupBy("seed").count().where(f"count > {seed_places}").select("seed"))
+    if crowded.isEmpty():
+        return pair_join(seeds, item_seeds.selectExpr(*of_item), "seed")
+    rare = store(lookup_join(item_seeds, crowded, "seed", "left_anti").selectExpr(*of_item))
+    ours = _full_seeds(excerpts, lookup_join(seeds, crowded, "seed", "left_semi"), rule)
+    theirs = _full_seeds(items, lookup_join(item_seeds, crowded, "seed", "left_semi"), rule)
+    firsts = theirs.groupBy("seed").agg(F.expr("min(struct(item_id IS NULL, item_id, digest, at)) AS first"))
+    standing = store(firsts.select("seed", "first.digest", "first.at").selectExpr(*of_item))
+    return pair_join(seeds, rare, "seed").unionByName(lookup_join(ours, standing, "seed"))
+
+
+def _full_seeds(passages: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The passages' hashes under all ``full_masks``, from each word whose window can hold one of ``seeds``."""
+    slack = rule.window - min(map(len, rule.masks))
+    nearby = seeds.selectExpr("digest", f"explode(sequence(greatest(at - {slack}, 0), at)) AS at")
+    starts = store(nearby.groupBy("digest").agg(F.expr("collect_set(at) AS starts")))
+    cut = f"inline(transform(starts, at -> struct(at, slice(words, int(at) + 1, {rule.window})))) AS (at, words)"
+    names = passages.drop("words").columns
+    windows = store(lookup_join(passages, starts, "digest").selectExpr(*names, cut).hint("rebalance"))
+    masked = windows.withColumn("ones", F.explode(F.lit(full_masks(rule.window, rule.substitutions))))
+    chosen = ", ".join(f"words[ones[{number}]]" for number in range(rule.window - rule.substitutions))
+    return masked.where("array_max(ones) < size(words)").selectExpr(*names, "at", f"xxhash64(ones, {chosen}) AS seed")
+
+
 def _seed_table(seeds: DataFrame, table_bits: int) -> np.ndarray:
     """Packed bits, set at the leading ``table_bits`` of every seed."""
     slots = seeds.selectExpr(f"shiftrightunsigned(seed, {64 - table_bits}) AS slot")

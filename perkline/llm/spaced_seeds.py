@@ -69,5 +69,10 @@ def is_lossless(masks: Sequence[str], window: int, substitutions: int) -> bool:
     )
 
 
+def full_masks(window: int, substitutions: int) -> list[list[int]]:
+    """Every way in which just enough words of a window can agree, as their places after the first of them."""
+    return [[0, *later] for later in combinations(range(1, window), window - substitutions - 1)]
+
+
 def _ones(mask: str) -> list[int]:
     return [at for at, sign in enumerate(mask) if sign == "1"]

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from perkline.llm import queries
+from perkline.llm import decontamination, queries
 from perkline.llm.decontamination import OverlapRule, find_overlaps, flag_contaminated
 from tests.llm.corpus import documents, frame, prose, stored, words
 from tests.support import assert_same_rows
@@ -62,6 +62,34 @@ def test_overlaps_equal_brute_force_even_if_the_table_is_full(spark, table_bits)
     assert len(found) > 100 and sorted(found) == sorted(overlapping_words(enumerate(texts), items))
 
 
+def test_crowded_seeds_change_no_span_and_no_item(spark):
+    chance = random.Random(4)
+    items, texts = (
+        [" ".join(chance.choices("abc", k=chance.randint(0, 60))) for _ in range(count)] for count in (40, 60)
+    )
+    tables = documents(spark, texts), benchmark(spark, [(at or None, item) for at, item in enumerate(items)])
+    paired = find_overlaps(*tables, seed_places=1000).collect()
+    found = {(row.doc_id, at) for row in paired for at in range(row.start, row.end)}
+    assert len(found) > 100 and found == overlapping_words(enumerate(texts), items)
+    for seed_places in (0, 1):
+        assert_same_rows(find_overlaps(*tables, seed_places=seed_places), list(map(tuple, paired)))
+
+
+def test_a_phrase_of_every_item_and_every_document_does_not_pair_them_all(spark, monkeypatch):
+    verify, n_alignments = decontamination._verify, []
+
+    def counting(alignments, *others):
+        n_alignments.append(alignments.count())
+        return verify(alignments, *others)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    items = [(item, f"{' '.join(ITEM[:14])} question{item}") for item in range(5, 505)]
+    texts = [f"page{doc} {replaced(ITEM[:14], {6})} end{doc}" for doc in range(500)]
+    spans = find_overlaps(documents(spark, texts), benchmark(spark, items))
+    assert_same_rows(spans, [(doc, 1, 15, 5) for doc in range(500)])
+    assert n_alignments == [500]
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     texts = [(row["doc_id"], row["text"]) for row in stored(small_dir)]
     covered = [doc for doc, _ in overlapping_words(texts, [row["text"] for row in stored(small_dir, "benchmark")])]
