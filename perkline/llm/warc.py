@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +31,15 @@ RECORD_SCHEMA = (
     "payload_digest string, payload binary"
 )
 
-# A file holds about this many megabytes of payload at most, since a reading task holds a whole file.
+# A file holds about this many megabytes of payload at most, since one task reads all of it.
 FILE_MEGABYTES = 64
 
 _COMPRESSION_LEVEL = 3
 _RECORDS_AT_ONCE = 256
+_PAYLOAD_BYTES_AT_ONCE = 8 << 20
+
+# Spark's text reader unzips an archive as it goes, and cuts it wherever these bytes stand.
+_RECORD_OPENING = b"WARC/1."
 
 
 def plan_records(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
@@ -98,21 +104,25 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The responses and revisits in the ``.warc`` and ``.warc.gz`` files at ``path``; see ``RECORD_SCHEMA``.
 
-    A revisit has no payload of its own. A damaged file fails the job with its name.
+    A revisit has no payload of its own. A damaged file fails the job with its name. A ``.warc.gz`` file is
+    read record by record, so it may have any size. A plain one is read whole, and must be under 2 GB.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Batches) -> Batches:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"], strict=True):
-                try:
-                    for records in batched(parse_records(content.as_py()), _RECORDS_AT_ONCE):
-                        yield pa.RecordBatch.from_pylist(list(records), schema)
-                except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                    raise ValueError(f"{name} is damaged: {error}") from error
+        small = by_size(batches, "content", _PAYLOAD_BYTES_AT_ONCE)
+        for name, rows in groupby((row for batch in small for row in batch.to_pylist()), itemgetter("path")):
+            pieces = (_RECORD_OPENING + row["content"] if at else row["content"] for at, row in enumerate(rows))
+            try:
+                for records in _in_lots(parse_records(pieces)):
+                    yield pa.RecordBatch.from_pylist(records, schema)
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+                raise ValueError(f"{name} is damaged: {error}") from error
 
-    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return archives.select("path", "content").mapInArrow(parse, RECORD_SCHEMA)
+    # The text reader would divide a plain file among tasks, perhaps inside a payload that quotes a record.
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
+    zipped = spark.read.text(path, lineSep=_RECORD_OPENING.decode(), pathGlobFilter="*.warc.gz")
+    return plain.union(zipped.selectExpr("_metadata.file_path", "binary(value)")).mapInArrow(parse, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame, with_payloads: bool = True) -> DataFrame:
@@ -150,6 +160,19 @@ def deduplicate_archives(spark: SparkSession, source: str, path: str, captured_a
     write_archives(plan_records(pages), path, captured_at)
 
 
+def _in_lots(records: Iterator[dict]) -> Iterator[list[dict]]:
+    """The records in lists that are neither long nor, apart from their last payload, large."""
+    lot, size = [], 0
+    for record in records:
+        lot.append(record)
+        size += len(record["payload"] or b"")
+        if len(lot) == _RECORDS_AT_ONCE or size >= _PAYLOAD_BYTES_AT_ONCE:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 def _member(content: bytes) -> bytes:
     return gzip.compress(content, _COMPRESSION_LEVEL, mtime=0)
 

@@ -6,7 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -16,7 +16,7 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _NO_URI = "about:invalid"
 _RECORD_END = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FIRST_BYTE = b"\x1f"
 
 
 def digest(content: bytes) -> str:
@@ -56,13 +56,14 @@ def format_record(record: Mapping) -> bytes:
     return _header("WARC/1.1", fields) + block + _RECORD_END
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
+def parse_records(pieces: Iterable[bytes]) -> Iterator[dict]:
     """The responses and revisits of a plain or gzipped archive. A damaged one raises ``ValueError``.
 
+    Its bytes may come in ``pieces`` that are cut anywhere, and each is asked for only when it is needed.
     A response's digest is computed from its payload, a revisit's is the one that it states.
     """
-    raw = io.BytesIO(archive)
-    stream = gzip.GzipFile(fileobj=raw) if archive.startswith(_GZIP_MAGIC) else raw
+    raw = io.BufferedReader(_Concatenation(pieces))
+    stream = gzip.GzipFile(fileobj=raw) if raw.peek(1)[:1] == _GZIP_FIRST_BYTE else raw
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"a record begins with {version[:20]!r}")
@@ -74,6 +75,22 @@ def parse_records(archive: bytes) -> Iterator[dict]:
             yield _describe(fields, block)
 
 
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        count = min(len(buffer), len(rest))
+        buffer[:count], self._rest = rest[:count], rest[count:]
+        return count
+
+
 def _describe(fields: Mapping[str, str], block: BinaryIO) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         block.readline()

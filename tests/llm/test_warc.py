@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 
 from perkline.llm import queries, warc
 from perkline.llm.queries_sql import ARCHIVED_PAGES
+from perkline.llm.warc_format import parse_records
 from tests.llm.corpus import frame
 from tests.support import assert_same_rows
 
@@ -119,5 +120,32 @@ def test_a_damaged_archive_fails_with_its_name(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_zipped_archive_that_breaks_off_fails_with_its_name(spark, tmp_path):
+    # Cut short on purpose, for this test.
+    whole = b"".join(gzip.compress(foreign_record("response", f"body {page}")) for page in range(3))
+    (tmp_path / "cut.warc.gz").write_bytes(whole[:-30])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_a_zipped_archive_may_be_larger_than_any_file_that_spark_reads_whole(spark, tmp_path):
+    bodies = [f"{page}\r\n\r\nWARC/1.0\r\n\0 WARC/WARC/1.WARC/1." * (page % 50) for page in range(3000)]
+    records = (gzip.compress(foreign_record("response", body)) for body in bodies)
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(records))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        payloads = [bytes(row.payload) for row in warc.read_archives(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert payloads == [body.encode() for body in bodies]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_an_archive_may_arrive_a_byte_at_a_time(pack):
+    archive = pack(foreign_record("response", "one") + foreign_record("response", "two"))
+    pieces = (piece for byte in archive for piece in (b"", bytes([byte])))
+    assert [record["payload"] for record in parse_records(pieces)] == [b"one", b"two"]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert round_trip(spark, tmp_path, []).isEmpty()
