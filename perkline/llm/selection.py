@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.llm.steps import store
@@ -16,11 +16,20 @@ def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_once(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each ``doc_id`` of ``wanted``. Of rows that share an id, the one with the least hash."""
-    ids = store(wanted.selectExpr(_key("doc_id")).distinct())
-    same_id = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    firsts = _keyed(documents, "doc_id").withColumn("number", F.row_number().over(same_id)).where("number = 1")
-    return firsts.join(ids.hint("merge"), "key", "left_semi").select("row.*")
+    """One row for each ``doc_id`` of ``wanted``. Of rows that share an id, the one with the least hash.
+
+    Ids alone settle most rows. Each task sends on one row for a shared id, however many have that id.
+    """
+    keyed = _keyed(documents, "doc_id")
+    ids = wanted.selectExpr(_key("doc_id"), "true AS wanted").distinct()
+    counted = keyed.groupBy("key").count().join(ids.hint("merge"), "key", "left")
+    unsettled = store(counted.where("count > 1 OR wanted IS NULL").select("key", "wanted"))
+    kept = lookup_join(keyed, unsettled.select("key"), "key", "left_anti")
+    shared = unsettled.where("wanted").select("key")
+    if not shared.isEmpty():
+        rivals = lookup_join(keyed, shared, "key", "left_semi").groupBy("key")
+        kept = kept.unionByName(rivals.agg(F.expr("min_by(row, xxhash64(string(row))) AS row")))
+    return kept.select("row.*")
 
 
 def repeat_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:

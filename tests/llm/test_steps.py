@@ -65,3 +65,18 @@ def test_decisions_are_carried_out_on_rows_with_null_and_repeated_ids(spark):
         result = carry_out(docs, plan)
         assert result.dtypes == docs.dtypes
         assert_same_rows(result.select("doc_id", "source"), expected)
+
+
+def test_a_flooded_id_keeps_the_same_row_under_any_partitioning(spark, no_broadcasts):
+    docs = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text", "map(id, 1) AS extra")
+    wanted = spark.range(0, 9000, 2).toDF("doc_id")
+    first, second = (selection.keep_once(docs.repartition(parts), wanted).drop("extra") for parts in (1, 7))
+    assert_same_rows(first.select("doc_id"), [(doc,) for doc in range(0, 9000, 2) if doc % 3 or not doc])
+    assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_texts_with_distinct_ids_stay_where_they_are_when_few_go(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = selection.keep_once(docs, docs.where("doc_id > 4"))
+    assert kept.count() == 95
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
