@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from perkline.llm.steps import store
 from perkline.operators.joins import lookup_join
+from perkline.runtime import fits_broadcast
+
+# Keys too many to broadcast are marked in a table of at most 2**20 words, or 8 MB of bits.
+_WORD_BITS = 20
 
 
 def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def keep_once(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     ids = wanted.selectExpr(_key("doc_id"), "true AS wanted").distinct()
     counted = keyed.groupBy("key").count().join(ids.hint("merge"), "key", "left")
     unsettled = store(counted.where("count > 1 OR wanted IS NULL").select("key", "wanted"))
-    kept = lookup_join(keyed, unsettled.select("key"), "key", "left_anti")
+    kept = _without(keyed, unsettled.select("key"))
     shared = unsettled.where("wanted").select("key")
     if not shared.isEmpty():
         rivals = lookup_join(keyed, shared, "key", "left_semi").groupBy("key")
@@ -43,6 +47,22 @@ def repeat_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
+def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not one of ``keys``. Those that the bit table clears are never shuffled.
+
+    Very many keys fill the table, which costs time but no result.
+    """
+    if fits_broadcast(keys):
+        return lookup_join(keyed, keys, "key", "left_anti", fits=True)
+    word = f"shiftrightunsigned(xxhash64(key), {64 - _WORD_BITS}) AS word"
+    bit = "shiftleft(1L, int(xxhash64(key) & 63))"
+    table = store(keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits")))
+    screened = keyed.selectExpr("*", word).join(F.broadcast(table), "word", "left")
+    marked = F.expr(f"(nvl(bits, 0) & {bit}) != 0")
+    cleared, suspects = (screened.where(condition).select(*keyed.columns) for condition in (~marked, marked))
+    return cleared.unionByName(lookup_join(suspects, keys, "key", "left_anti", fits=False))
+
+
 def _key(*columns: str) -> str:
     """SQL for a ``key`` that is never null, and equal exactly where these columns are."""
     return f"to_json(array({', '.join(f'string({name})' for name in columns)})) AS key"
