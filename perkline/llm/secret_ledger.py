@@ -100,7 +100,7 @@ def _scan_blobs(texts: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For each match, its ``number``, how far its end is beyond the previous one's, and its secret's length."""
+    """For each match, its ``number``, how far its end is beyond the previous one's, and its finding's length."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -113,7 +113,7 @@ def _matches(rule: SecretRule) -> Column:
             F.lit(rule.version).alias("rule"),
             number.alias("number"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
-            F.length(match["secret"]).alias("length"),
+            F.length(match["whole" if rule.whole_match else "secret"]).alias("length"),
             (F.length(match["secret"]) >= rule.min_length).alias("passes"),
         )
 

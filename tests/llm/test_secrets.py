@@ -18,7 +18,7 @@ KINDS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "
 
 def findings(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,6 +58,20 @@ def test_jumbled_and_odd_rows_equal_brute_force(spark, tmp_path):
     assert scan(SecretLedger(spark, str(tmp_path / "ledger")), frame(spark, rows)) == expected
 
 
+def test_an_assignment_runs_from_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    rows = [(1, "😀 Token = 'abcdef'"), (2, "password=abcde"), (3, f"api_key:{HEX}")]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = [(1, 1, 0, 0, "assign:2:17"), (2, 0, 0, 0, ""), (3, 1, 0, 1, "assign:0:32,hex:8:32")]
+    expected = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in listed]
+    assert_same_rows(queries.secret_scan(spark, str(tmp_path)), expected)
+
+
+def test_a_ledger_keeps_whole_matches_apart_from_bare_values(spark, tmp_path):
+    ledger, versions = SecretLedger(spark, str(tmp_path / "ledger")), frame(spark, [(1, "token=abcdef")])
+    assert scan(ledger, versions, rules=[replace(BASE_RULES[0], whole_match=False)]) == [(1, [("assign", 6, 12)])]
+    assert scan(ledger, versions) == [(1, [("assign", 0, 12)])]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger, keys = SecretLedger(spark, str(tmp_path / "ledger")), ["path", "commit"]
 
