@@ -1,5 +1,7 @@
 """The clustering operators on built point sets, with regions small enough to use every route."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -282,6 +284,44 @@ def test_a_silhouette_is_estimated_in_four_dimensions(spark):
         assert tuple(row)[2:] == pytest.approx((scores[labels == k].mean(), scores.mean()), abs=0.06)
 
 
+def test_thousands_of_probes_are_measured_against_few_rows_at_a_time(spark, monkeypatch):
+    def bounded(points, others):
+        if len(points) * len(others) > 200_000:
+            raise MemoryError(f"{len(points)} by {len(others)} distances at once")
+        return distances(points, others)
+
+    points, labels = small_clusters(100)
+    labellings = {"cluster_id": labels, "scattered": np.arange(len(points)) % 150}
+    rows, names = frame_of(spark, points, **labellings)
+    monkeypatch.setattr("perkline.clustering.probes.distances", bounded)
+    estimates = sampled_silhouettes(rows, names, list(labellings), allowed_error=0.001)
+    for name, column in labellings.items():
+        assert estimates[name] == pytest.approx((brute_force.silhouettes(points, column).mean(), 0), abs=1e-4)
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_distances_take_no_more_room_in_more_dimensions():
+    points = np.random.default_rng(0).normal(size=(500, 7))
+    found, peak = with_peak_bytes(lambda: distances(points, points))
+    assert np.allclose(found, np.linalg.norm(points[:, None] - points, axis=2), rtol=1e-14, atol=0)
+    assert peak < 2.5 * found.nbytes
+
+
+def test_routing_a_batch_to_many_regions_takes_little_room():
+    axes, boxes = list("abcdefg"), (np.zeros((40, 7)), np.ones((40, 7)))
+    group = pd.DataFrame(np.random.default_rng(0).random((10_000, 7)), columns=axes).assign(radius=0.5)
+    copies, peak = with_peak_bytes(lambda: sum(len(rows) for rows, _ in destinations(group, axes, boxes, None)))
+    assert copies == 40 * 10_000
+    assert peak < 20 * 2**20
+
+
 def test_routing_measures_no_more_boxes_per_point_among_more_regions(monkeypatch):
     def checks_per_point(n_regions):
         """With all regions merged into one label by the scouts, but for one straggler in each."""
