Profile columns without sorting a copy of each row per column

Symptom: csv_inferred_load held 319 MB in one task to profile 0.03 GB of input, so larger splits spill to disk.
Evidence: one count(DISTINCT) per column planned an Expand under a SortAggregate, which sorted 14 full-width copies of every session; that stage and its reducer took 40 of 89 JVM CPU seconds.
Fix: profile_columns turns each cell into a narrow row, counts equal values with a hash aggregate, and derives the profile from those counts, still in one scan; means are added up in another order, so their last digits can move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 618 s, shuffle 0.59 -> 0.61 GB, spill 0.23 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 3893 -> 1556 s, shuffle 3.36 -> 3.54 GB, spill 3.93 -> 0.00 GB, read 14.32 -> 14.32 GB, longest task 97 -> 16 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 1137 -> 565 s, shuffle 0.59 -> 0.61 GB, spill 0.22 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 31 -> 5 s, peak JVM execution memory of a task 805 -> 235 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.functions.cells import read_timestamp
-from perkline.functions.literals import identifier, string
-from perkline.runtime import in_parallel
+from perkline.functions.literals import identifier
+from perkline.runtime import in_parallel, small_table
 from perkline.schemas import COLUMN_TYPES, ID_COLUMNS, TABLE_NAMES
 from perkline.sources.archive import ExportArchive
 from perkline.sources.inference import CELL_COUNTS, INFERRED_TYPE, count_cells
@@ -43,17 +43,26 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Booleans count as 0 and 1. Strings have extremes of their own, by their bytes, and no mean.
     """
-    entries = []
-    for position, (name, kind) in enumerate(rows.dtypes, 1):
-        value = identifier(name)
-        number, text = ("double(NULL)", value) if kind == "string" else (f"double({value})", "string(NULL)")
-        entries.append(f"""struct(
-            {position} AS column_position, {string(name)} AS column_name, '{kind}' AS stored_type,
-            count(*) AS n_rows, count(*) - count({value}) AS n_null, count(DISTINCT {value}) AS n_distinct,
-            min({number}) AS min_number, max({number}) AS max_number, avg({number}) AS mean_number,
-            min({text}) AS min_text, max({text}) AS max_text
-        )""")
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+    # The columns are listed beside their values, so that those of an empty table get a profile too.
+    listed = [(position, name, kind) for position, (name, kind) in enumerate(rows.dtypes, 1)]
+    columns = small_table(rows.sparkSession, listed, "column_position int, column_name string, stored_type string")
+    return (
+        _count_values(rows)
+        .unionByName(columns.coalesce(1), allowMissingColumns=True)
+        .groupBy("column_position")
+        .agg(
+            F.expr("max(column_name) AS column_name"),
+            F.expr("max(stored_type) AS stored_type"),
+            F.expr("ifnull(sum(n_cells), 0) AS n_rows"),
+            F.expr("ifnull(sum(n_cells) FILTER (WHERE number IS NULL AND text IS NULL), 0) AS n_null"),
+            F.expr("count(number) + count(text) AS n_distinct"),
+            F.expr("min(number) AS min_number"),
+            F.expr("max(number) AS max_number"),
+            F.expr("sum(number * n_cells) / sum(n_cells) FILTER (WHERE number IS NOT NULL) AS mean_number"),
+            F.expr("min(text) AS min_text"),
+            F.expr("max(text) AS max_text"),
+        )
+    )
 
 
 def parse_times(archive: ExportArchive) -> DataFrame:
@@ -123,3 +132,27 @@ def diff_latest(archive: ExportArchive) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(diff, TABLE_NAMES))
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    """Each different ``number`` or ``text`` at each ``column_position``, null included, and its ``n_cells``.
+
+    A ``count(DISTINCT)`` per column would have Spark copy each row once per column, at full width, and sort
+    the copies. Here a cell becomes one narrow row, and a task holds only the different values that it meets.
+    Values are compared in a field of their own type, since a double can't tell large integers apart.
+    """
+    number_kinds = sorted({kind for _, kind in rows.dtypes} - {"string"})
+    numbers = [f"number_{at}" for at in range(len(number_kinds))]
+    cells = []
+    for position, (name, kind) in enumerate(rows.dtypes, 1):
+        fields = [identifier(name) if k == kind else f"CAST(NULL AS {k})" for k in ("string", *number_kinds)]
+        cells.append(f"{position}, {', '.join(fields)}")
+    keys = ["column_position", "text", *numbers]
+    # The number is aggregated rather than taken from the key, in which -0.0 loses its sign.
+    as_double = ", ".join(f"double({number})" for number in numbers) or "double(NULL)"
+    return (
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(keys)})")
+        .groupBy(*keys)
+        .agg(F.expr(f"min(coalesce({as_double})) AS number"), F.expr("count(*) AS n_cells"))
+        .drop(*numbers)
+    )
