Read only a table's own rows from a stored stream batch

Symptom: stream_silver_layer read 49,507,018 rows to take in 2,569,480.
Evidence: a batch of all four tables is stored together, and Parquet cannot push down the struct IS NOT NULL test that picked one, so a pass over 93,753 users scanned all 769,279 rows of the batch.
Fix: for_each_delivery stores each row's table name and filters on that, so Parquet's statistics skip the other tables' row groups without any sort or shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1150 -> 1066 s, shuffle 3.23 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.91 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 3678 -> 2875 s, shuffle 24.20 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 28.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1152 -> 980 s, shuffle 3.28 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.91 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -93,12 +93,13 @@ def for_each_delivery(
     A table that is not a stream is delivered whole with the first batch.
     """
     streams = {name: rows for name, rows in tables.items() if rows.isStreaming}
-    wrapped = [rows.selectExpr(f"struct(*) AS {name}") for name, rows in streams.items()]
+    # Each stored file holds one table's rows, so Parquet's statistics on ``_table`` let a reader skip the others.
+    wrapped = [rows.selectExpr(f"'{name}' AS _table", f"struct(*) AS {name}") for name, rows in streams.items()]
 
     def unwrap(batch: int, rows: DataFrame) -> None:
         stored = materialize(rows)
         arrived = {name: static.limit(0) if batch else static for name, static in tables.items()}
-        arrived |= {name: stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams}
+        arrived |= {name: stored.where(f"_table = '{name}'").select(f"{name}.*") for name in streams}
         handle(batch, arrived)
 
     for_each_batch(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped), folder, unwrap)
