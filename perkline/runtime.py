Match each batch of streamed silver against known ids only once

Symptom: stream_silver_layer ran 263 stages and shuffled 458 MB for 0.07 GB of input.
Evidence: every table's new rows were sampled, shuffled and joined twice, for those that pass and those that wait; each batch ranked all earlier user activity four times for those joins, and joined its trips to the known ones twice.
Fix: one left join marks a table's new rows, and both outputs read it from a scratch copy that is removed afterwards; sessions are matched against just the users updated in their batch, and one anti join finds the new trips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1150 -> 1066 s, shuffle 3.23 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.91 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 3678 -> 2875 s, shuffle 24.20 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 28.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1152 -> 980 s, shuffle 3.28 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.91 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -84,8 +84,12 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for path in _SCRATCH_SCOPES.pop():
-            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove_fresh_folder(spark, path)
+
+
+def _remove_fresh_folder(spark: SparkSession, path: str) -> None:
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
@@ -99,6 +103,18 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copy(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed at the end of the block."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "copy")
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        _remove_fresh_folder(spark, path)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can keep busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

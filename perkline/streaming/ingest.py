@@ -12,7 +12,7 @@ from perkline.operators.cleaning import STAY_NIGHTS, clean_stays, nan_to_null
 from perkline.operators.cohort import CAMPAIGN, CohortRule, user_activity, user_sessions
 from perkline.operators.features import add_up
 from perkline.operators.joins import lookup_join
-from perkline.runtime import in_parallel
+from perkline.runtime import in_parallel, temporary_copy
 from perkline.schemas import COLUMN_TYPES, TravelTables, ddl
 from perkline.sources.appended_table import AppendedTable
 from perkline.sources.archive import ExportArchive
@@ -94,33 +94,48 @@ class _SilverFeed:
         before = activity.read(sessions).selectExpr(*counts.columns, f"int({engaged}) AS was_engaged")
         newly_engaged = f"{engaged} AND ifnull(was_engaged, 0) = 0 AS newly_engaged"
         activity.commit(batch, add_up([before, counts]).selectExpr(*counts.columns, newly_engaged))
-        users = activity.read().where(engaged), activity.read_last_batch().where("newly_engaged")
-        released = self._release(batch, "sessions", sessions, *users)
+        # Everyone with a new session has just been updated, so the sessions need no earlier activity.
+        visitors = activity.read_last_batch()
+        users = activity.read().where(engaged), visitors.where("newly_engaged")
+        released = self._release(batch, "sessions", sessions, *users, candidates=visitors.where(engaged))
         if not arrived:
             return
 
-        trips = self._state("trips", "trip_id string", "trip_id")
-        named = released.select("trip_id").dropna().distinct()
-        trips.commit(batch, lookup_join(named, trips.read(named), "trip_id", "left_anti"))
+        # A trip is entered only once, so there are no older versions to rank or to prune.
+        trips = self._state("trips", "trip_id string", prune=lambda rows: rows)
+        named = released.select("trip_id").dropna()
+        trips.commit(batch, lookup_join(named, trips.read(), "trip_id", "left_anti").distinct())
         admitted = {"user_id": users, "trip_id": (trips.read(), trips.read_last_batch())}
         in_parallel(
             self.spark, lambda name: self._release(batch, name, arrived[name], *admitted[_ADMITTED_BY[name]]), arrived
         )
 
     def _release(
-        self, batch: int, name: str, arrived: DataFrame, admitted: DataFrame, newcomers: DataFrame
+        self,
+        batch: int,
+        name: str,
+        arrived: DataFrame,
+        admitted: DataFrame,
+        newcomers: DataFrame,
+        candidates: DataFrame | None = None,
     ) -> DataFrame:
-        """Append the new rows of ``admitted`` ids and the waiting rows of ``newcomers``; return both."""
+        """Append the new rows of ``admitted`` ids and the waiting rows of ``newcomers``; return both.
+
+        One join tells the new rows that pass from those that wait. It looks only at ``candidates``, if the
+        caller knows that no other admitted id has a new row.
+        """
         key, table = _ADMITTED_BY[name], self.table(name)
 
         def still_waiting(rows: DataFrame) -> DataFrame:
             return lookup_join(rows, admitted.select(key), key, "left_anti")
 
         held = self._state(f"held_{name}", table.schema, prune=still_waiting)
-        passing = lookup_join(arrived, admitted.select(key), key, "left_semi")
         freed = lookup_join(held.read(), newcomers.select(key), key, "left_semi")
-        appended = table.append(batch, passing.unionByName(freed).select(*COLUMN_TYPES[name]))
-        held.commit(batch, still_waiting(arrived))
+        ids = (admitted if candidates is None else candidates).selectExpr(key, "true AS _admitted")
+        with temporary_copy(lookup_join(arrived, ids, key, "left")) as marked:
+            passing = marked.where("_admitted").drop("_admitted")
+            appended = table.append(batch, passing.unionByName(freed).select(*COLUMN_TYPES[name]))
+            held.commit(batch, marked.where("_admitted IS NULL").drop("_admitted"))
         return appended
 
     def _state(

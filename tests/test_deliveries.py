@@ -1,9 +1,23 @@
 """What a stream of several tables hands over in each batch, and how much it reads to do so."""
 
+import re
+
 import pyarrow.parquet as pq
 
+from perkline.schemas import TABLE_NAMES, TravelTables
+from perkline.sources.batch_table import BatchTable
+from perkline.streaming.ingest import feed_silver
 from perkline.streaming.runner import for_each_delivery, watch_folder
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, executed_plans, rows_of
+
+
+def visit(user_id, trip_id=None, session_id="s"):
+    return dict(session_id=session_id, user_id=user_id, trip_id=trip_id, session_start="2023-02-01")
+
+
+def bookings(*trip_ids):
+    """Records that serve as flights or as stays."""
+    return [dict(trip_id=trip, check_in_time="2023-03-01", check_out_time="2023-03-02", nights=1) for trip in trip_ids]
 
 
 def deliver(spark, folder, part, **tables):
@@ -20,6 +34,12 @@ def first_delivery(spark, folder, **tables):
     return arrived
 
 
+def feed_batch(spark, folder, part, user_ids=(), sessions=(), trip_ids=(), **options):
+    users, booked = [dict(user_id=user) for user in user_ids], bookings(*trip_ids)
+    streams = deliver(spark, folder, part, users=users, sessions=sessions, flights=booked, hotels=booked)
+    return feed_silver(TravelTables(**streams), str(folder / "state"), **options).read()
+
+
 def rows_scanned(frame):
     frame.collect()
     scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -36,3 +56,44 @@ def test_a_delivery_keeps_blank_and_repeated_rows_and_empty_tables(spark, tmp_pa
     arrived = first_delivery(spark, tmp_path, **tables)
     for name, records in tables.items():
         assert_same_rows(arrived[name], arrow_table(name, records))
+
+
+def test_a_batch_of_silver_reads_the_earlier_ids_once_for_each_table_that_needs_them(spark, tmp_path, no_broadcasts):
+    def feed(part):
+        feed_batch(spark, tmp_path, part, [part], [visit(part, f"t{part}")] * 2, [f"t{part}", "unseen"])
+
+    feed(0)
+    actions = executed_plans(spark, lambda: feed(1)).split("== Physical Plan ==")
+
+    def n_readers(table):
+        return sum(bool(re.search(rf"Location: .*/{table}/version-0+1\b", plan)) for plan in actions)
+
+    # Each is read for its own update. Besides that, activity admits accounts, and trips admit flights and stays.
+    assert (n_readers("activity"), n_readers("trips")) == (2, 3)
+    holding = [plan for plan in actions if re.search(r"Arguments: .*/held_\w+/version", plan)]
+    assert len(holding) == len(TABLE_NAMES) and not any("Join" in plan for plan in holding)
+    [new_trips] = [plan for plan in actions if re.search("Arguments: .*/trips/version", plan)]
+    assert "LeftSemi" not in new_trips and "Window" not in new_trips
+
+
+def test_null_repeated_and_late_rows_enter_silver_as_often_as_they_came(spark, tmp_path, no_broadcasts):
+    early = [visit(1, "a"), visit(1, "a"), visit(2, "b"), visit(3, "c")]
+    late = [visit(1, "a", session_id=None), visit(3), visit(3, "")]
+    shut_out = [visit(None, "d"), visit(None, "d"), visit(4, "d", session_id=None), visit(4, "d", session_id=None)]
+    batches = [
+        ([3, 3, 4, None], early + shut_out, ["b", "c", "c", "d", "A", "", None]),
+        ([], [visit(2)], []),
+        ([], [], []),
+        ([1, 2], late, ["a", "a", "b", "a "]),
+    ]
+    for part, batch in enumerate(batches):
+        silver = feed_batch(spark, tmp_path, part, *batch, compact_every=2)
+    assert rows_of(silver.users.select("user_id")) == [(1,), (2,), (3,), (3,)]
+    assert_same_rows(silver.sessions, arrow_table("sessions", [*early, visit(2), *late]))
+    for name in ("flights", "hotels"):
+        assert_same_rows(getattr(silver, name), arrow_table(name, bookings("", *"aabbcc")))
+    # The third batch compacted the state, so only the user who was released after it lingers beside the one who waits.
+    assert rows_of(BatchTable(spark, f"{tmp_path}/state/held_sessions", "user_id bigint").read()) == [(3,), (4,), (4,)]
+    trips = BatchTable(spark, f"{tmp_path}/state/trips", "trip_id string").read()
+    assert rows_of(trips) == [("",), ("a",), ("b",), ("c",)]
+    assert len({file.rpartition("/")[0] for file in trips.inputFiles()}) == 2

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from perkline.runtime import fresh_folder, materialize, releasing_scratch, shared_folder, small_table
+from perkline.runtime import fresh_folder, materialize, releasing_scratch, shared_folder, small_table, temporary_copy
 from perkline.sources import files
 from perkline.sources.batch_table import BatchTable
 from perkline.sources.gold import PARQUET_NAME, GoldLayer, MissingGoldError
@@ -134,6 +134,15 @@ def test_only_the_scratch_tables_of_a_block_are_released(spark):
     assert not files.exists(spark, file) and kept.count() == 3
 
 
+def test_a_temporary_copy_is_removed_even_after_a_stop(spark):
+    source = materialize(spark.range(3, numPartitions=1))
+    with pytest.raises(Stopped), temporary_copy(source) as copy:
+        [file] = copy.inputFiles()
+        assert_same_rows(copy, source)
+        raise Stopped
+    assert not files.exists(spark, file) and source.count() == 3
+
+
 def test_published_gold_stays_whole_while_its_replacement_is_written(spark, tmp_path):
     gold = GoldLayer(spark, str(tmp_path))
     gold.overwrite(segments(spark, (1, 0)))
